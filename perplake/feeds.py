@@ -3,6 +3,7 @@
 A *series* is one (endpoint, symbol, period). Funding has no period, so its series carry a null.
 """
 
+import re
 from collections.abc import Mapping
 from dataclasses import dataclass
 from typing import Literal
@@ -55,6 +56,9 @@ class Feed:
     max_pages: int | None = 1
 
     def __post_init__(self) -> None:
+        for name in (self.endpoint, self.table, *[field.source_name for field in self.fields]):
+            if not re.fullmatch(r"[\w-]+", name):
+                raise ValueError(f"{name!r} cannot be used in a path or as a column name")
         if not self.fields or self.fields[0].sql_type != "bigint":
             raise ValueError(f"{self.endpoint}: the first field must be the time, a bigint")
         if len({field.slot is None for field in self.fields}) > 1:

@@ -13,7 +13,7 @@ class Folder:
 
     def __init__(self, spark: SparkSession, path: str):
         context = spark.sparkContext
-        location = context._jvm.org.apache.hadoop.fs.Path(path)
+        location = getattr(context._jvm, "org.apache.hadoop.fs.Path")(path)
         self.spark = spark
         self._files = location.getFileSystem(context._jsc.hadoopConfiguration())
         self._location = self._files.makeQualified(location)

@@ -1 +1,5 @@
-"""Column expressions: numbers, times, JSON payloads and market formulas."""
+"""Column expressions: numbers, times, JSON payloads and market formulas.
+
+Helpers ending in ``_sql`` take and return SQL text. Wide generated expressions are assembled that
+way, because every operator on a ``Column`` is a dozen calls into the JVM.
+"""

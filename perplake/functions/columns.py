@@ -24,10 +24,7 @@ def any_of(conditions: Iterable[Column]) -> Column:
 
 def switch(key: ColumnOrName, cases: Mapping[str, object]) -> Column:
     """The column or constant listed for each row's key; null for other keys."""
-    chain = F
-    for label, value in cases.items():
-        chain = chain.when(as_column(key) == label, value)
-    return chain
+    return F.create_map(*[F.lit(part) for case in cases.items() for part in case])[as_column(key)]
 
 
 def each_of(values: Iterable[object]) -> Column:

@@ -14,10 +14,14 @@ NUMBER_PATTERNS = {
 }
 
 
-def parse_number(text: ColumnOrName, sql_type: str) -> Column:
-    """Text as a ``double`` or ``bigint``; null if it is no such number."""
-    text = as_column(text)
-    return F.when(text.rlike(rf"\A{NUMBER_PATTERNS[sql_type]}\z"), text.try_cast(sql_type))
+def parse_number_sql(text: str, sql_type: str) -> str:
+    """A text expression as a ``double`` or ``bigint``; null if it is no such number."""
+    is_number = rf"{text} RLIKE r'\A{NUMBER_PATTERNS[sql_type]}\z'"
+    return f"if({is_number}, try_cast({text} AS {sql_type}), NULL)"
+
+
+def parse_number(text: str, sql_type: str) -> Column:
+    return F.expr(parse_number_sql(text, sql_type))
 
 
 def is_finite(*values: ColumnOrName) -> Column:

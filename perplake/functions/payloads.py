@@ -30,16 +30,14 @@ def json_array_size(text: ColumnOrName) -> Column:
     return F.when(is_json(text), F.json_array_length(text))
 
 
-def json_elements(text: ColumnOrName, element_type: str) -> Column:
+def json_elements_sql(text: str, element_type: str) -> str:
     """Parse a JSON array; an element of another shape comes out empty and keeps its position.
 
     One stray element makes ``from_json`` give up the whole array, so only such arrays are parsed
     again, element by element.
     """
-    one_by_one = F.transform(
-        F.from_json(text, "array<string>"), lambda element: F.from_json(element, element_type)
-    )
-    return F.coalesce(F.from_json(text, f"array<{element_type}>"), one_by_one)
+    one_by_one = f"transform(from_json({text}, 'array<string>'), e -> from_json(e, '{element_type}'))"
+    return f"coalesce(from_json({text}, 'array<{element_type}>'), {one_by_one})"
 
 
 def json_string(text: ColumnOrName) -> Column:

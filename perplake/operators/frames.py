@@ -3,12 +3,17 @@
 from collections.abc import Iterable, Sequence
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from perplake.feeds import SERIES, Feed, Tables
 
 
+def empty_frame(spark: SparkSession, schema: str) -> DataFrame:
+    """A frame that the optimizer knows to be empty, so that it drops joins and unions with it."""
+    return spark.createDataFrame([], schema).limit(0)
+
+
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:
     """Append frames by column name; a column that one of them lacks is null there."""
     return reduce(lambda left, right: left.unionByName(right, allowMissingColumns=True), frames)

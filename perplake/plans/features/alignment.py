@@ -16,7 +16,7 @@ from perplake.feeds import (
     Feed,
     Tables,
 )
-from perplake.functions.columns import all_of, each_of
+from perplake.functions.columns import each_of
 from perplake.functions.times import floor_time
 from perplake.operators.frames import union_all
 
@@ -34,19 +34,16 @@ READING_NAMES = {INDEX_KLINES: "index_close", FUNDING: "funding_rate", **SNAPSHO
 def at_periods(tables: Tables, periods: Sequence[str]) -> Tables:
     """Keep the rows of some periods. Funding has none, and is repeated under each."""
     label = F.lit(periods[0]) if len(periods) == 1 else each_of(periods)
+    is_wanted = F.col("period").isin(*periods)
     return {
-        feed: (
-            rows.withColumn("period", label)
-            if feed.period == "absent"
-            else rows.where(F.col("period").isin(*periods))
-        )
+        feed: rows.withColumn("period", label) if feed.period == "absent" else rows.where(is_wanted)
         for feed, rows in tables.items()
     }
 
 
 def has(*feeds: Feed) -> Column:
     """Whether an aligned hour has a row in all of these feeds."""
-    return all_of(F.col(f"has_{feed.table}") for feed in feeds)
+    return F.expr(" AND ".join(f"has_{feed.table}" for feed in feeds))
 
 
 def align_hours(
@@ -62,21 +59,17 @@ def align_hours(
     candle_columns = [name for name in columns if name not in READING_NAMES.values()]
     readings, aggregates = [], []
     for number, (feed, rows) in enumerate(tables.items()):
+        payload, is_own, values = [], f"feed = {number}", {}
         if feed == KLINES and candle_columns:
-            payload = [F.struct(*candle_columns).alias("candle")]
-            is_own = F.col("candle").isNotNull()
-            values = {name: F.col("candle")[name] for name in candle_columns}
-        else:
-            wanted = READING_NAMES.get(feed) in columns
-            payload = [F.col(feed.main_value).alias("value")] if wanted else []
-            is_own = F.col("feed") == number
-            values = {READING_NAMES[feed]: F.col("value")} if wanted else {}
-        readings.append(
-            rows.select(*keys, F.col(feed.time).alias("time"), F.lit(number).alias("feed"), *payload)
-        )
-        own_time = F.when(is_own, F.col("time"))
-        aggregates.append(F.bool_or(is_own).alias(f"has_{feed.table}"))
-        aggregates += [F.min_by(value, own_time).alias(name) for name, value in values.items()]
+            payload, is_own = [f"struct({', '.join(candle_columns)}) AS candle"], "candle IS NOT NULL"
+            values = {name: f"candle.{name}" for name in candle_columns}
+        elif READING_NAMES.get(feed) in columns:
+            payload, values = [f"{feed.main_value} AS value"], {READING_NAMES[feed]: "value"}
+        readings.append(rows.selectExpr(*keys, f"{feed.time} AS time", f"{number} AS feed", *payload))
+        aggregates.append(f"bool_or({is_own}) AS has_{feed.table}")
+        aggregates += [
+            f"min_by({value}, time) FILTER (WHERE {is_own}) AS {name}" for name, value in values.items()
+        ]
 
     by_hour = union_all(readings).withColumn("ts", floor_time("time")).repartition(*keys, "ts")
-    return by_hour.groupBy(*keys, "ts").agg(*aggregates)
+    return by_hour.groupBy(*keys, "ts").agg(*map(F.expr, aggregates))

@@ -66,11 +66,13 @@ _ROWS_WITH_HOURLY_CANDLES = f"""
 
 FEATURE_MATRIX_FINE_PERIODS = matrix_of(_ROWS_WITH_HOURLY_CANDLES, "'5m', '15m'", ", bar_count")
 
+# Materialized on purpose: DuckDB 2.0 mismatches an as-of join whose sides are inlined here.
+_RATED_SETTLEMENTS = f"f AS MATERIALIZED (FROM ({HOURLY_SETTLEMENTS}) WHERE fundingrate IS NOT NULL)"
+
 FEATURE_MATRIX_ASOF = f"""
+    WITH m AS MATERIALIZED ({FEATURE_MATRIX}), {_RATED_SETTLEMENTS}
     SELECT m.* EXCLUDE (funding_rate), f.fundingrate AS funding_rate, f.ts AS funding_ts
-    FROM ({FEATURE_MATRIX}) m
-    ASOF LEFT JOIN (SELECT * FROM ({HOURLY_SETTLEMENTS}) WHERE fundingrate IS NOT NULL) f
-        ON m.symbol = f.symbol AND m.ts >= f.ts
+    FROM m ASOF LEFT JOIN f ON m.symbol = f.symbol AND m.ts >= f.ts
 """
 
 FEATURE_MATRIX_VIEW = f"""
@@ -99,11 +101,10 @@ BASIS_AND_TAKER_HISTORY = f"""
 """
 
 FUNDING_ASOF = f"""
+    WITH {_RATED_SETTLEMENTS}
     SELECT k.symbol, period, open_time, f.ts AS funding_ts, fundingrate AS funding_rate, markprice,
            open_time - f.ts AS age_ms
-    FROM klines k
-    ASOF LEFT JOIN (SELECT * FROM ({HOURLY_SETTLEMENTS}) WHERE fundingrate IS NOT NULL) f
-        ON k.symbol = f.symbol AND k.open_time >= f.ts
+    FROM klines k ASOF LEFT JOIN f ON k.symbol = f.symbol AND k.open_time >= f.ts
 """
 
 

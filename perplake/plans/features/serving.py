@@ -8,7 +8,7 @@ from perplake.folders import Scratch, materialize
 from perplake.functions.times import HOURLY, floor_time, utc_day, whole_steps
 from perplake.operators.latest import keep_last, upsert
 from perplake.plans.features.matrix import FEATURES, hourly_matrix
-from perplake.sources.table import KeyedTable
+from perplake.sources.table import KeyedTable, Partitions
 
 MATRIX_KEY = ("symbol", "ts")
 MATRIX_SCHEMA = "symbol string, ts bigint, " + ", ".join(
@@ -53,11 +53,12 @@ class ServedMatrix:
         self._table.recover()
         scratch = scratch or Scratch(self._table.spark)
         stale = scratch.save(stale)
+        symbols = Partitions(stale.select("symbol"))
         recent = {
-            feed: rows.join(stale, "symbol").where(F.col(feed.time) >= F.col("since"))
+            feed: symbols.select(rows).join(stale, "symbol").where(f"{feed.time} >= since")
             for feed, rows in tables.items()
         }
-        served = self._table.read_partitions(stale.select("symbol")).join(stale, "symbol")
+        served = symbols.select(self.read()).join(stale, "symbol")
         is_stale = F.col("ts") >= F.col("since")
         inherited = (
             served.where(~is_stale)

@@ -14,6 +14,7 @@ from perplake.feeds import SERIES, Feed, Tables
 from perplake.folders import Scratch
 from perplake.operators.latest import keep_last, upsert
 from perplake.plans.ingest.planning import resume_time, with_cursor
+from perplake.session import together
 from perplake.sources.replies import (
     ARRIVAL,
     FETCH,
@@ -101,10 +102,13 @@ def decode_batch(
 
 
 def commit(store: MarketStore, batch: Batch, clock_ms: int | None = None) -> None:
-    """Write a batch's rows, then its cursors, then the report of what it discarded."""
+    """Write a batch's rows, and only then its cursors and the report of what it discarded."""
     store.upsert(batch.tables())
-    store.advance_cursors(batch.records, clock_ms)
-    store.add_report("discarded_fetches", batch.discarded)
+    together(
+        store.spark,
+        lambda: store.advance_cursors(batch.records, clock_ms),
+        lambda: store.add_report("discarded_fetches", batch.discarded),
+    )
 
 
 def load(

@@ -112,7 +112,7 @@ def cursor_advance(
     store = folder.working_store(feeds=())
     good_pages = replies.pages_of_good_fetches(folder.pages().where(replies.is_storable(FEEDS)))
     records = loader.eligible_records(good_pages, FEEDS, store.cursors())
-    store.advance_cursors(materialize(records.select(*loader.RECORD_KEY)), clock_ms)
+    store.advance_cursors(records, clock_ms)
     return store.cursors()
 
 

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from perplake.feeds import Tables
 from perplake.operators.frames import stack_tables
 from perplake.session import task_count
-from perplake.sources.objects import write_objects
+from perplake.sources.objects import OBJECT_SCHEMA, write_objects
 from perplake.sources.store import segment
 
 # The ASCII characters that are percent-encoded in a folder or file name.
@@ -40,7 +40,7 @@ def export_with_source_names(tables: Tables, root: str) -> int:
         {feed: rows.select(*feed.columns, segment(feed).alias("segment")) for feed, rows in tables.items()}
     )
     spread = rows.repartition(task_count(rows.sparkSession), *map(F.col, file_key))
-    files = spread.groupBy(*file_key).applyInArrow(encode, "object_key string, content binary")
+    files = spread.groupBy(*file_key).applyInArrow(encode, OBJECT_SCHEMA)
     return write_objects(files, root)
 
 

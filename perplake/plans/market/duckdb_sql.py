@@ -195,13 +195,14 @@ FEATURE_PROFILE = f"""
 """
 
 FEATURE_RETURN_CORRELATION = f"""
+    WITH cells AS MATERIALIZED ({RATIO_VALUES}), m AS MATERIALIZED ({FEATURE_MATRIX})
     SELECT symbol, feature, horizon_hours, count(*) AS observations,
            if(count(*) >= 3 AND min(value) < max(value) AND min(later) < max(later),
               corr(value, later), NULL) AS correlation
     FROM (
         SELECT a.symbol, feature, horizon_hours, value, ln(b.close / a.close) AS later
-        FROM (SELECT *, unnest([1, 8, 24]) AS horizon_hours FROM ({RATIO_VALUES})) a
-        JOIN ({FEATURE_MATRIX}) b ON a.symbol = b.symbol AND b.ts = a.ts + horizon_hours * 3600000
+        FROM (SELECT *, unnest([1, 8, 24]) AS horizon_hours FROM cells) a
+        JOIN m b ON a.symbol = b.symbol AND b.ts = a.ts + horizon_hours * 3600000
         WHERE value IS NOT NULL AND {positive("a.close", "b.close")}
     )
     GROUP BY GROUPING SETS ((symbol, feature, horizon_hours), (feature, horizon_hours))

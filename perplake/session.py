@@ -5,7 +5,7 @@ from concurrent.futures import ThreadPoolExecutor
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 Item = TypeVar("Item")
 Result = TypeVar("Result")
@@ -32,6 +32,15 @@ def task_count(spark: SparkSession) -> int:
     return max(shuffle_partitions, spark.sparkContext.defaultParallelism)
 
 
+def spread(scan: DataFrame, column: str) -> DataFrame:
+    """Share out a scan that has fewer splits than there are cores; leave a larger one as it is.
+
+    Splits go by compressed size, which understates the work in rows that hold whole documents.
+    """
+    cores = scan.sparkSession.sparkContext.defaultParallelism
+    return scan.repartition(cores, column) if scan.rdd.getNumPartitions() < cores else scan
+
+
 def in_parallel(
     spark: SparkSession, job: Callable[[Item], Result], items: Collection[Item]
 ) -> dict[Item, Result]:
@@ -42,3 +51,8 @@ def in_parallel(
     with ThreadPoolExecutor(max_workers=max(len(items), 1)) as pool:
         futures = {item: pool.submit(inheritable_thread_target(spark)(job), item) for item in items}
     return {item: future.result() for item, future in futures.items()}
+
+
+def together(spark: SparkSession, *jobs: Callable[[], object]) -> None:
+    """Run unrelated jobs side by side."""
+    in_parallel(spark, lambda job: job(), jobs)

@@ -6,32 +6,42 @@ from pyspark.sql import DataFrame, SparkSession
 
 from perplake.feeds import FEEDS, Feed, Tables
 from perplake.folders import scratch_path
-from perplake.session import apply_defaults
-from perplake.sources.replies import PAGE_SCHEMA
-from perplake.sources.store import CURSOR_SCHEMA, MarketStore
+from perplake.session import apply_defaults, together
+from perplake.sources.objects import OBJECT_SCHEMA
+from perplake.sources.replies import read_pages
+from perplake.sources.store import CURSOR_SCHEMA, MarketStore, is_store, landing_path
 from perplake.sources.trades import TRADE_SCHEMA
 
 CONFIG_SCHEMA = "collector_id bigint, symbols string, period string"
 
 
 class DataFolder:
-    """The tables under ``path``, each a file or folder called ``<name>.parquet``."""
+    """The tables under ``path``, each a file or folder called ``<name>.parquet``.
+
+    The root of a store serves as a data folder too, for its feeds, cursors and landed pages.
+    """
 
     def __init__(self, spark: SparkSession, path: str):
         apply_defaults(spark)
         self.spark = spark
         self.path = path
+        self._store = MarketStore(spark, path) if is_store(spark, path) else None
 
     def table(self, feed: Feed) -> DataFrame:
+        if self._store:
+            return self._store.read(feed).select(*feed.columns)
         return self._read(feed.table, feed.schema)
 
     def tables(self, feeds: Sequence[Feed] = FEEDS) -> Tables:
         return {feed: self.table(feed) for feed in feeds}
 
     def pages(self) -> DataFrame:
-        return self._read("api_pages", PAGE_SCHEMA)
+        path = landing_path(self.path) if self._store else f"{self.path}/api_pages.parquet"
+        return read_pages(self.spark, path)
 
     def cursors(self) -> DataFrame:
+        if self._store:
+            return self._store.cursors()
         return self._read("series_cursors", CURSOR_SCHEMA)
 
     def configs(self) -> DataFrame:
@@ -41,7 +51,7 @@ class DataFolder:
         return self._read("trades", TRADE_SCHEMA)
 
     def lake_objects(self) -> DataFrame:
-        return self._read("lake_objects", "object_key string, content binary")
+        return self._read("lake_objects", OBJECT_SCHEMA)
 
     def empty_store(self, feeds: Sequence[Feed] = FEEDS) -> MarketStore:
         """A store in scratch space, for jobs that write: the folder itself is never changed."""
@@ -50,9 +60,10 @@ class DataFolder:
     def working_store(self, feeds: Sequence[Feed] = FEEDS, *, cursors: bool = True) -> MarketStore:
         """A store in scratch space that starts as a copy of this folder's tables and cursors."""
         store = self.empty_store(feeds)
-        store.replace(self.tables(feeds))
+        copies = [lambda: store.replace(self.tables(feeds))]
         if cursors:
-            store.put_cursors(self.cursors())
+            copies.append(lambda: store.put_cursors(self.cursors()))
+        together(self.spark, *copies)
         return store
 
     def _read(self, name: str, schema: str) -> DataFrame:

@@ -9,7 +9,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from perplake.folders import Folder
-from perplake.operators.frames import union_all
+from perplake.operators.frames import empty_frame, union_all
+
+OBJECT_SCHEMA = "object_key string, content binary"
 
 
 def read_objects(spark: SparkSession, root: str, folder: str, pattern: str) -> DataFrame:
@@ -20,7 +22,7 @@ def read_objects(spark: SparkSession, root: str, folder: str, pattern: str) -> D
     """
     top = Folder(spark, root)
     if not top.child(folder).exists():
-        return spark.createDataFrame([], "object_key string, content binary").limit(0)
+        return empty_frame(spark, OBJECT_SCHEMA)
     files = spark.read.load(
         top.child(folder).path, "binaryFile", recursiveFileLookup=True, pathGlobFilter=pattern
     )

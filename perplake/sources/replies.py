@@ -4,17 +4,19 @@ A *page* is one reply, and a *fetch* is the pages of one run and series. A page
 status is 200 and its body a complete JSON array, whose elements are its *records*.
 """
 
+from collections import defaultdict
 from collections.abc import Callable, Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from perplake.feeds import SERIES, Feed
 from perplake.folders import materialize
-from perplake.functions.columns import any_of, switch
-from perplake.functions.numbers import parse_number
-from perplake.functions.payloads import is_json_object, json_array_size, json_elements
+from perplake.functions.columns import switch
+from perplake.functions.numbers import parse_number_sql
+from perplake.functions.payloads import is_json_object, json_array_size, json_elements_sql
 from perplake.operators.frames import join_null_safe
+from perplake.session import spread
 
 PAGE_SCHEMA = (
     "page_id bigint, run_id bigint, collector_id bigint, endpoint string, symbol string, "
@@ -27,8 +29,13 @@ FETCH = ("run_id", *SERIES)
 ARRIVAL = ("fetched_at", "page_id", "position")
 
 
+def read_pages(spark: SparkSession, path: str) -> DataFrame:
+    """All pages landed in a Parquet file, or anywhere under a folder."""
+    return spread(spark.read.schema(PAGE_SCHEMA).parquet(path, recursiveFileLookup=True), "page_id")
+
+
 def per_feed(feeds: Sequence[Feed], value: Callable[[Feed], object]) -> Column:
-    """A column or constant chosen by each row's endpoint."""
+    """A constant or plain column chosen by each row's endpoint."""
     return switch("endpoint", {feed.endpoint: value(feed) for feed in feeds})
 
 
@@ -38,12 +45,8 @@ def of_endpoints(feeds: Sequence[Feed]) -> Column:
 
 def is_storable(feeds: Sequence[Feed]) -> Column:
     """Whether a row belongs to one of the feeds and has a period just if that feed wants one."""
-    period_fits = {
-        "required": F.col("period").isNotNull(),
-        "absent": F.col("period").isNull(),
-        "optional": F.lit(True),
-    }
-    return any_of((F.col("endpoint") == feed.endpoint) & period_fits[feed.period] for feed in feeds)
+    fits = {"required": "period IS NOT NULL", "absent": "period IS NULL", "optional": "true"}
+    return of_endpoints(feeds) & _per_feed_sql(feeds, lambda feed: fits[feed.period])
 
 
 def record_count() -> Column:
@@ -86,31 +89,23 @@ def fetch_verdicts(outcomes: DataFrame) -> DataFrame:
     One bad page withholds all records of its fetch, since loading the others would move the
     cursor past a hole. ``error`` describes the first bad page.
     """
-    is_bad = F.col("record_count").isNull()
-    status = F.coalesce(F.concat(F.lit("status "), "status"), F.lit("no reply"))
-    problem = F.struct("page_no", F.concat_ws(": ", status, "message").alias("text"))
+    problem = "concat(coalesce('status ' || status, 'no reply'), ': ', message)"
     fetches = outcomes.groupBy(*FETCH).agg(
-        F.count("*").alias("page_count"),
-        F.count_if(is_bad).alias("bad_pages"),
-        F.bool_or("refused").alias("refused"),
-        F.coalesce(F.sum("record_count"), F.lit(0)).alias("records"),
-        F.min(F.when(is_bad, problem))["text"].alias("error"),
+        F.expr("count(*) AS page_count"),
+        F.expr("count_if(record_count IS NULL) AS bad_pages"),
+        F.expr("bool_or(refused) AS refused"),
+        F.expr("coalesce(sum(record_count), 0) AS records"),
+        F.expr(f"min(struct(page_no, {problem} AS text)) FILTER (WHERE record_count IS NULL) AS bad"),
     )
-    discarded = F.col("bad_pages") > 0
-    verdict = (
-        F.when(F.col("refused"), "fetch_failed")
-        .when(discarded, "error")
-        .when(F.col("records") == 0, "empty")
-        .otherwise("ok")
-    )
-    return fetches.select(
+    return fetches.selectExpr(
         *FETCH,
-        verdict.alias("verdict"),
+        """CASE WHEN refused THEN 'fetch_failed' WHEN bad_pages > 0 THEN 'error'
+                WHEN records = 0 THEN 'empty' ELSE 'ok' END AS verdict""",
         "page_count",
         "bad_pages",
-        F.when(discarded, 0).otherwise(F.col("records")).alias("records_passed"),
-        F.when(discarded, F.col("records")).otherwise(0).alias("records_withheld"),
-        "error",
+        "if(bad_pages > 0, 0, records) AS records_passed",
+        "if(bad_pages > 0, records, 0) AS records_withheld",
+        "bad.text AS error",
     )
 
 
@@ -141,56 +136,61 @@ def explode_records(pages: DataFrame, feeds: Sequence[Feed]) -> DataFrame:
     the raw values, which ``typed_rows`` parses once it is known which records are kept.
     """
 
-    def finished(feed: Feed) -> Column:
+    def finished(feed: Feed) -> str:
         if feed.closes_at is None:
-            return F.lit(True)
-        return record_value(feed, feed.closes_at) <= F.col("fetched_at")
+            return "true"
+        return f"coalesce({record_value_sql(feed, feed.closes_at)} <= fetched_at, false)"
 
     kept = [column for column in pages.columns if column != "body"]
-    records = pages.select(
-        *kept, F.posexplode(per_feed(feeds, _record_texts)).alias("position", "texts")
-    )
-    return records.withColumns(
+    records = F.posexplode(_per_feed_sql(feeds, _record_texts_sql)).alias("position", "texts")
+    return pages.select(*kept, records).withColumns(
         {
-            "time_ms": per_feed(feeds, lambda feed: record_value(feed, feed.time)),
-            "finished": F.coalesce(per_feed(feeds, finished), F.lit(False)),
+            "time_ms": _per_feed_sql(feeds, lambda feed: record_value_sql(feed, feed.time)),
+            "finished": _per_feed_sql(feeds, finished),
         }
     )
 
 
-def record_value(feed: Feed, column: str, texts: Column | None = None) -> Column:
-    """One of a feed's columns, parsed from a record's raw values; null if missing or no number."""
-    index, field = next(entry for entry in enumerate(feed.fields) if entry[1].name == column)
-    text = F.get(F.col("texts") if texts is None else texts, field.slot if feed.positional else index)
-    return parse_number(text, field.sql_type)
+def record_value_sql(feed: Feed, column: str) -> str:
+    """One of a feed's columns, parsed from a record's ``texts``; null if missing or no number."""
+    index = [field.name for field in feed.fields].index(column)
+    field = feed.fields[index]
+    slot = field.slot if feed.positional else index
+    return parse_number_sql(f"get(texts, {slot})", field.sql_type)
 
 
 def record_times(feeds: Sequence[Feed]) -> Column:
     """The times of a good page's records as an array, for summaries that stay with the page."""
-    return per_feed(
-        feeds,
-        lambda feed: F.transform(
-            _record_texts(feed), lambda texts: record_value(feed, feed.time, texts)
-        ),
-    )
+
+    def times(feed: Feed) -> str:
+        return f"transform({_record_texts_sql(feed)}, texts -> {record_value_sql(feed, feed.time)})"
+
+    return _per_feed_sql(feeds, times)
 
 
 def typed_rows(records: DataFrame, feed: Feed, *extra: str) -> DataFrame:
     """One feed's records in the columns and types of its table."""
-    return records.where(F.col("endpoint") == feed.endpoint).select(
+    return records.where(F.col("endpoint") == feed.endpoint).selectExpr(
         *feed.series_columns,
-        F.col("time_ms").alias(feed.time),
-        *[record_value(feed, column).alias(column) for column in feed.values],
+        f"time_ms AS `{feed.time}`",
+        *[f"{record_value_sql(feed, column)} AS `{column}`" for column in feed.values],
         *extra,
     )
 
 
-def _record_texts(feed: Feed) -> Column:
+def _record_texts_sql(feed: Feed) -> str:
     # Values are read as text first, because the exchange quotes some numbers and not others.
     if feed.positional:
-        return json_elements("body", "array<string>")
-    names = [field.source_name for field in feed.fields]
-    record_type = "struct<" + ", ".join(f"`{name}`: string" for name in names) + ">"
-    return F.transform(
-        json_elements("body", record_type), lambda record: F.array(*[record[n] for n in names])
-    )
+        return json_elements_sql("body", "array<string>")
+    names = [f"`{field.source_name}`" for field in feed.fields]
+    records = json_elements_sql("body", f"struct<{', '.join(f'{it}: string' for it in names)}>")
+    return f"transform({records}, record -> array({', '.join(f'record.{it}' for it in names)}))"
+
+
+def _per_feed_sql(feeds: Sequence[Feed], expression: Callable[[Feed], str]) -> Column:
+    """Evaluate only the expression of each row's feed. Feeds that agree share a branch."""
+    branches = defaultdict(list)
+    for feed in feeds:
+        branches[expression(feed)].append(f"'{feed.endpoint}'")
+    cases = [f"WHEN endpoint IN ({', '.join(names)}) THEN {sql}" for sql, names in branches.items()]
+    return F.expr(f"CASE {' '.join(cases)} END")

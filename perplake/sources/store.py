@@ -4,6 +4,7 @@
 
     <root>/endpoint=<endpoint>/symbol=<symbol>/segment=<period>-<year>/*.parquet
     <root>/_meta/cursors/feed=<endpoint>/*.json
+    <root>/_meta/landing/run-<id>/*.parquet
     <root>/_meta/reports/<name>/run=<id>/*.parquet
 
 A segment is one year of one series, at most about 105,000 rows at the finest period. An increment
@@ -17,9 +18,11 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from perplake.feeds import FEEDS, SERIES, Feed, Tables
+from perplake.folders import Folder
 from perplake.functions.times import iso_utc, now_ms, utc_day
+from perplake.operators.latest import upsert
 from perplake.session import in_parallel
-from perplake.sources.table import KeyedTable
+from perplake.sources.table import KeyedTable, Partitions
 
 # A cursor as it is written in JSON. Frames use the same names in lower case.
 CURSOR_RECORD_SCHEMA = (
@@ -43,6 +46,14 @@ def endpoint_path(root: str, feed: Feed) -> str:
     return f"{root}/endpoint={feed.endpoint}"
 
 
+def landing_path(root: str) -> str:
+    return f"{root}/_meta/landing"
+
+
+def is_store(spark: SparkSession, path: str) -> bool:
+    return Folder(spark, f"{path}/_meta").exists()
+
+
 class MarketStore:
     """The tables of ``feeds`` under ``root``. Nothing needs to exist before the first write."""
 
@@ -67,17 +78,19 @@ class MarketStore:
             CURSOR_RECORD_SCHEMA,
             SERIES,
             {"feed": F.col("endpoint")},
-            version=["last_startTime"],
             file_format="json",
         )
 
     def read(self, feed: Feed, symbols: DataFrame | None = None) -> DataFrame:
         """A feed's rows with their origin. Given ``symbols``, no other symbol's files are read."""
-        table = self._tables[feed]
-        return table.read() if symbols is None else table.read_partitions(symbols.select("symbol"))
+        rows = self._tables[feed].read()
+        if symbols is None:
+            return rows
+        listed = symbols.select("symbol")
+        return Partitions(listed).select(rows).join(listed, "symbol", "left_semi")
 
-    def tables(self, symbols: DataFrame | None = None) -> Tables:
-        return in_parallel(self.spark, lambda feed: self.read(feed, symbols), self.feeds)
+    def tables(self) -> Tables:
+        return in_parallel(self.spark, self.read, self.feeds)
 
     def replace(self, tables: Tables) -> None:
         """Overwrite every year of a series that the rows cover; all other files stay."""
@@ -94,8 +107,10 @@ class MarketStore:
 
     def put_cursors(self, cursors: DataFrame) -> None:
         """Store cursor records, except those that would move a series back."""
-        names = self._cursors.schema.names
-        self._cursors.upsert(cursors.select(*[F.col(name.lower()).alias(name) for name in names]))
+        records = cursors.selectExpr(*[f"{name.lower()} AS {name}" for name in self._cursors.columns])
+        self._cursors.recover()
+        merged = upsert(self._cursors.read(), records, SERIES, version=["last_startTime"])
+        self._cursors.replace(merged)
 
     def advance_cursors(self, loaded: DataFrame, clock_ms: int | None = None) -> None:
         """Move each series' cursor to its greatest ``time_ms`` in ``loaded``."""

@@ -4,19 +4,52 @@ from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType, StructField, StructType
+from pyspark.sql.types import StructType
 
 from perplake.folders import Folder, OwnFolder
+from perplake.operators.frames import empty_frame
 from perplake.operators.latest import upsert
 from perplake.session import apply_defaults, task_count
 
-# Up to this many wanted partitions are named in the scan's filter; more are found by a join.
+# Up to this many wanted partitions are named in a scan's filter; more are found by a join.
 MAX_LISTED_PARTITIONS = 200_000
 
 _CHANGE = "_change"
 _READY = "_READY"
 _RECOVERED = "_RECOVERED"
 
+# On a plain file system Hadoop puts a checksum file beside every file, doubling their number.
+_WITHOUT_CHECKSUM_FILES = {
+    "fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem",
+    "fs.file.impl.disable.cache": "true",
+}
+
+
+class Partitions:
+    """The partitions that a frame of partition columns names, in a form that scans can skip by.
+
+    Spark's dynamic pruning is dropped whenever it does not plan a broadcast, so it cannot be
+    counted on. Partitions are listed by hash, which keeps arbitrary text out of the filter; a
+    collision merely lets one more whole partition through.
+    """
+
+    def __init__(self, wanted: DataFrame):
+        self._wanted = wanted
+        self._identity = f"xxhash64({', '.join(wanted.columns)})"
+        self._listed = wanted.selectExpr(self._identity).distinct().take(MAX_LISTED_PARTITIONS + 1)
+
+    def __bool__(self) -> bool:
+        return bool(self._listed)
+
+    def select(self, rows: DataFrame) -> DataFrame:
+        if not self._listed:
+            return rows.limit(0)
+        if len(self._listed) > MAX_LISTED_PARTITIONS:
+            matching = rows.join(self._wanted.distinct(), self._wanted.columns, "left_semi")
+            return matching.select(*rows.columns)
+        hashes = ", ".join(f"{row[0]}L" for row in self._listed)
+        return rows.where(f"{self._identity} IN ({hashes})")
+
 
 class KeyedTable:
     """A table with one row per key, in which a write touches only the partitions it has rows for.
@@ -43,39 +76,29 @@ class KeyedTable:
         version: Sequence[str] = (),
         file_format: str = "parquet",
     ):
-        apply_defaults(spark)
         self.spark = spark
         self.folder = Folder(spark, path)
-        self.schema = StructType.fromDDL(schema)
+        self.columns = StructType.fromDDL(schema).names
         self.key = key
         self.partitions = dict(partitions)
         self.version = version
         self.file_format = file_format
-        derived = [name for name in partitions if name not in self.schema.names]
-        self._file_schema = StructType(
-            [*self.schema, *[StructField(name, StringType()) for name in derived]]
-        )
+        derived = [f"{name} string" for name in partitions if name not in self.columns]
+        self._file_schema = ", ".join([schema, *derived])
         self._staging = self.folder.child("_staging")
 
     def read(self) -> DataFrame:
         """All rows. A missing folder is an empty table; any other read error is raised."""
-        return self._scan().select(*self.schema.names)
-
-    def read_partitions(self, wanted: DataFrame) -> DataFrame:
-        """The rows of the partitions named by ``wanted``, which holds partition columns only."""
-        rows = _prune(self._scan(), wanted)
-        if rows is None:
-            return self._no_rows().select(*self.schema.names)
-        return rows.join(wanted, wanted.columns, "left_semi").select(*self.schema.names)
+        return self._scan().select(*self.columns)
 
     def replace(self, rows: DataFrame) -> None:
         """Make ``rows`` the whole content of the partitions they fall into."""
         rows = rows.withColumns(self.partitions)
-        if self.folder.exists():
-            self.recover()
-            self._stage_and_publish(rows.withColumn(_CHANGE, F.lit("update")))
-        else:
+        if not self.folder.exists():
             self._save(rows, "append")
+            return
+        self.recover()
+        self._stage_and_publish(rows)
 
     def upsert(self, rows: DataFrame) -> None:
         """Merge in rows with distinct keys, rewriting only partitions in which something changes.
@@ -87,8 +110,8 @@ class KeyedTable:
             self._save(rows, "append")
             return
         self.recover()
-        stored = _prune(self._scan(), rows.select(*self.partitions))
-        if stored is not None:
+        if touched := Partitions(rows.select(*self.partitions)):
+            stored = touched.select(self._scan())
             merged = upsert(stored, rows, self.key, version=self.version, change=_CHANGE)
             self._stage_and_publish(merged)
 
@@ -102,52 +125,34 @@ class KeyedTable:
 
     def _scan(self) -> DataFrame:
         if not self.folder.exists():
-            return self._no_rows()
+            return empty_frame(self.spark, self._file_schema)
+        apply_defaults(self.spark)
         rows = self.spark.read.schema(self._file_schema).load(self.folder.path, self.file_format)
         # Spark reads an empty partition value back as null.
         return rows.fillna("", subset=list(self.partitions))
 
-    def _no_rows(self) -> DataFrame:
-        return self.spark.createDataFrame([], self._file_schema).limit(0)
-
     def _stage_and_publish(self, rows: DataFrame) -> None:
         staged = OwnFolder(self.spark, self._staging.path)
-        rows.write.parquet(f"{staged.path}/rows")
+        path = f"{staged.path}/rows"
+        rows.write.parquet(path)
         staged.mark(_READY)
-        self._publish(self.spark.read.schema(rows.schema).parquet(f"{staged.path}/rows"))
+        self._publish(self.spark.read.schema(rows.schema).parquet(path))
         # Unmarked first, so that a half-removed folder is never taken for a complete one.
         staged.unmark(_READY)
         staged.remove()
 
-    def _publish(self, staged: DataFrame) -> None:
-        changes = staged.where(F.col(_CHANGE).isNotNull())
-        rows = _prune(staged.drop(_CHANGE), changes.select(*self.partitions))
-        if rows is not None:
+    def _publish(self, rows: DataFrame) -> None:
+        if _CHANGE not in rows.columns:
             self._save(rows, "overwrite")
+        elif changed := Partitions(rows.where(f"{_CHANGE} IS NOT NULL").select(*self.partitions)):
+            self._save(changed.select(rows).drop(_CHANGE), "overwrite")
 
     def _save(self, rows: DataFrame, mode: str) -> None:
+        options = {"partitionOverwriteMode": "dynamic", "ignoreNullFields": "false"}
+        if self.file_format == "parquet" and self.folder.path.startswith("file:"):
+            # Parquet pages carry checksums of their own.
+            options |= _WITHOUT_CHECKSUM_FILES
         # Ranges give most partitions one file and spread an oversized one over several tasks.
         order = list(dict.fromkeys([*self.partitions, *self.key]))
-        (
-            rows.repartitionByRange(task_count(self.spark), *order)
-            .sortWithinPartitions(*order)
-            .write.format(self.file_format)
-            .options(partitionOverwriteMode="dynamic", ignoreNullFields="false")
-            .partitionBy(*self.partitions)
-            .save(self.folder.path, mode=mode)
-        )
-
-
-def _prune(rows: DataFrame, wanted: DataFrame) -> DataFrame | None:
-    """Narrow rows to the wanted partitions, in a way that a scan can skip folders by.
-
-    Returns None if none is wanted. Partitions are listed by hash, which keeps arbitrary text out
-    of the filter; a collision merely lets one more whole partition through.
-    """
-    identity = f"xxhash64({', '.join(wanted.columns)})"
-    listed = wanted.selectExpr(identity).distinct().take(MAX_LISTED_PARTITIONS + 1)
-    if not listed:
-        return None
-    if len(listed) > MAX_LISTED_PARTITIONS:
-        return rows.join(wanted.distinct(), wanted.columns, "left_semi").select(*rows.columns)
-    return rows.where(f"{identity} IN ({', '.join(f'{row[0]}L' for row in listed)})")
+        ranges = rows.repartitionByRange(task_count(self.spark), *order).sortWithinPartitions(*order)
+        ranges.write.save(self.folder.path, self.file_format, mode, list(self.partitions), **options)

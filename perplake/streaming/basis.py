@@ -13,7 +13,7 @@ from perplake.sources.replies import (
     explode_records,
     is_storable,
     record_count,
-    record_value,
+    record_value_sql,
 )
 from perplake.sources.table import KeyedTable
 from perplake.streaming.runtime import Inbox
@@ -39,7 +39,7 @@ def start_basis(inbox: Inbox, table: KeyedTable) -> StreamingQuery:
     candles = explode_records(pages, CANDLE_FEEDS).where("finished AND time_ms IS NOT NULL")
 
     def newest(feed: Feed) -> Column:
-        version = F.struct(*ARRIVAL, record_value(feed, "close").alias("close"))
+        version = F.struct(*ARRIVAL, F.expr(record_value_sql(feed, "close")).alias("close"))
         return F.max(F.when(F.col("endpoint") == feed.endpoint, version))
 
     bars = candles.groupBy("symbol", "period", F.col("time_ms").alias("open_time")).agg(

@@ -61,7 +61,7 @@ class SeriesHealth:
                 "failure_streak": F.coalesce("streak", F.lit(0)),
             }
         )
-        self._table.upsert(scratch.save(health.select(*self._table.schema.names)))
+        self._table.upsert(scratch.save(health.select(*self._table.columns)))
 
 
 def _tallies(pages: DataFrame) -> DataFrame:
