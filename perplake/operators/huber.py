@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from perplake.folders import Scratch
 
 _MAX_STEPS = 500
-_RELATIVE_GAIN = 1e-14
+_RELATIVE_GAIN = 2.0**-52
 _MIN_DAMPING = 1e-9
 _SUM_COUNT = 9
 

@@ -42,7 +42,8 @@ class ServedMatrix:
 
     def build(self, tables: Tables) -> None:
         """Write the whole matrix of ``tables``."""
-        self._table.replace(hourly_matrix(tables))
+        with Scratch(self._table.spark) as scratch:
+            self._table.replace(scratch.save(hourly_matrix(tables)))
 
     def refresh(self, tables: Tables, stale: DataFrame, scratch: Scratch | None = None) -> DataFrame:
         """Recompute the hours named by ``stale_from``, merge them in, and return those changed.
@@ -53,7 +54,7 @@ class ServedMatrix:
         self._table.recover()
         scratch = scratch or Scratch(self._table.spark)
         stale = scratch.save(stale)
-        symbols = Partitions(stale.select("symbol"))
+        symbols = Partitions(stale, ["symbol"])
         recent = {
             feed: symbols.select(rows).join(stale, "symbol").where(f"{feed.time} >= since")
             for feed, rows in tables.items()

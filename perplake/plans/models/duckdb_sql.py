@@ -1,6 +1,6 @@
-"""The results of the models that have a closed form, stated in DuckDB SQL."""
+"""The models that have a closed form, and the cases of those that do not, in DuckDB SQL."""
 
-from perplake.plans.features.duckdb_sql import FEATURE_MATRIX
+from perplake.plans.features.duckdb_sql import FEATURE_MATRIX, HOURLY_SETTLEMENTS
 from perplake.plans.market.duckdb_sql import HOURLY_BASIS, positive
 
 BASIS_HALF_LIFE = f"""
@@ -41,3 +41,34 @@ WALK_FORWARD_REGRESSION = f"""
            sqrt(avg(y * y)) AS zero_rmse
     FROM fits JOIN observations USING (day) GROUP BY ALL
 """
+
+DIRECTION_CASES = f"""
+    WITH m AS MATERIALIZED ({FEATURE_MATRIX})
+    SELECT a.symbol, a.ts,
+           if({positive("a.close", "b.close")}, (b.close > a.close)::INTEGER, NULL) AS outcome
+    FROM m a LEFT JOIN m b ON a.symbol = b.symbol AND b.ts = a.ts + 3600000
+    WHERE a.ts >= 1709251200000
+"""
+
+RANGE_CASES = f"""
+    WITH m AS MATERIALIZED (
+        SELECT symbol, ts, (high - low) / close AS size FROM ({FEATURE_MATRIX})
+        WHERE {positive("high", "low", "close")} AND high >= low
+    )
+    SELECT a.symbol, a.ts, a.size AS current_range, b.size AS next_range
+    FROM m a LEFT JOIN m b ON a.symbol = b.symbol AND b.ts = a.ts + 3600000
+    WHERE a.ts >= 1709251200000
+"""
+
+FUNDING_CASES = f"""
+    WITH m AS MATERIALIZED ({FEATURE_MATRIX}),
+    s AS MATERIALIZED (
+        SELECT symbol, ts, fundingrate AS actual_rate,
+               lag(fundingrate) OVER (PARTITION BY symbol ORDER BY ts) AS previous_rate
+        FROM ({HOURLY_SETTLEMENTS}) WHERE isfinite(fundingrate)
+    )
+    SELECT s.* FROM s
+    SEMI JOIN m ON m.symbol = s.symbol AND isfinite(basis_rate)
+        AND m.ts BETWEEN s.ts - 28800000 AND s.ts - 3600000
+    WHERE previous_rate IS NOT NULL AND s.ts >= 1709251200000
+"""

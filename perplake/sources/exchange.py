@@ -1,9 +1,10 @@
 """The exchange's REST interface as a page source."""
 
-import time
 from collections.abc import Callable
 from dataclasses import dataclass
 from http import HTTPStatus
+from http.client import HTTPException
+from time import sleep
 from typing import NamedTuple
 from urllib.error import HTTPError
 from urllib.parse import urlencode
@@ -80,14 +81,14 @@ class ExchangeSource:
         for retry in range(self.attempts - 1):
             if not _is_transient(reply.status):
                 break
-            time.sleep(self.first_wait_s * 2**retry if asked_wait_s is None else asked_wait_s)
+            sleep(self.first_wait_s * 2**retry if asked_wait_s is None else asked_wait_s)
             reply, asked_wait_s = self._attempt(request)
         return reply
 
     def _attempt(self, request: PageRequest) -> tuple[Reply, float | None]:
         try:
             response = self.get(self.url(request), self.timeout_s)
-        except OSError as error:
+        except (OSError, HTTPException) as error:
             return Reply(None, None, f"{type(error).__name__}: {error}"), None
         return Reply(response.status, response.body), response.retry_after_s
 

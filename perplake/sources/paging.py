@@ -39,6 +39,7 @@ class Reply(NamedTuple):
 
 
 PageSource = Callable[[PageRequest], Reply]
+_TimedSource = Callable[[PageRequest], tuple[int, Reply]]
 
 
 def land_pages(
@@ -99,12 +100,10 @@ def describe_pages(pages: DataFrame, feeds: Sequence[Feed] = FEEDS) -> DataFrame
     ).drop("body", "times")
 
 
-def _follow_chain(ask: PageSource, feed: Feed, series: dict) -> Iterator[dict]:
+def _follow_chain(ask: _TimedSource, feed: Feed, series: dict) -> Iterator[dict]:
     request = PageRequest(*[series[name] for name in PageRequest._fields])
     for page_no in itertools.islice(itertools.count(1), series["max_pages"]):
-        # Stamped before asking: a candle that closes in flight may have been sent unfinished.
-        fetched_at = now_ms()
-        reply = ask(request)
+        fetched_at, reply = ask(request)
         yield request._asdict() | reply._asdict() | {"page_no": page_no, "fetched_at": fetched_at}
         next_start = _next_start(feed, request, reply)
         if next_start is None:
@@ -134,18 +133,20 @@ def _record_time(feed: Feed, record: list | dict) -> int | None:
         return None
 
 
-def _paced(source: PageSource, interval: float) -> PageSource:
+def _paced(source: PageSource, interval: float) -> _TimedSource:
     """Space requests ``interval`` seconds apart, and turn a source's exceptions into replies."""
     not_before = 0.0
 
-    def ask(request: PageRequest) -> Reply:
+    def ask(request: PageRequest) -> tuple[int, Reply]:
         nonlocal not_before
         time.sleep(max(0.0, not_before - time.monotonic()))
         not_before = time.monotonic() + interval
+        # Stamped before asking: a candle that closes in flight may have been sent unfinished.
+        asked_at = now_ms()
         try:
-            return source(request)
+            return asked_at, source(request)
         except Exception as error:
-            return Reply(None, None, f"{type(error).__name__}: {error}")
+            return asked_at, Reply(None, None, f"{type(error).__name__}: {error}")
 
     return ask
 

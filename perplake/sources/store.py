@@ -87,7 +87,7 @@ class MarketStore:
         if symbols is None:
             return rows
         listed = symbols.select("symbol")
-        return Partitions(listed).select(rows).join(listed, "symbol", "left_semi")
+        return Partitions(listed, ["symbol"]).select(rows).join(listed, "symbol", "left_semi")
 
     def tables(self) -> Tables:
         return in_parallel(self.spark, self.read, self.feeds)

@@ -1,6 +1,7 @@
 """Upserts into a partitioned folder of plain files, for one writer at a time."""
 
-from collections.abc import Mapping, Sequence
+import math
+from collections.abc import Iterable, Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -14,6 +15,10 @@ from perplake.session import apply_defaults, task_count
 # Up to this many wanted partitions are named in a scan's filter; more are found by a join.
 MAX_LISTED_PARTITIONS = 200_000
 
+# A year of one series at the finest period fits; a larger partition is written by several tasks.
+ROWS_PER_FILE = 250_000
+
+_PARTITIONS_PER_TASK = 8
 _CHANGE = "_change"
 _READY = "_READY"
 _RECOVERED = "_RECOVERED"
@@ -26,29 +31,45 @@ _WITHOUT_CHECKSUM_FILES = {
 
 
 class Partitions:
-    """The partitions that a frame of partition columns names, in a form that scans can skip by.
+    """The partitions that some rows fall into, as far as an aggregate ``having`` holds for them.
 
-    Spark's dynamic pruning is dropped whenever it does not plan a broadcast, so it cannot be
-    counted on. Partitions are listed by hash, which keeps arbitrary text out of the filter; a
-    collision merely lets one more whole partition through.
+    They are listed by hash, which keeps arbitrary text out of filters; a collision merely lets one
+    more whole partition through.
     """
 
-    def __init__(self, wanted: DataFrame):
-        self._wanted = wanted
-        self._identity = f"xxhash64({', '.join(wanted.columns)})"
-        self._listed = wanted.selectExpr(self._identity).distinct().take(MAX_LISTED_PARTITIONS + 1)
+    def __init__(self, rows: DataFrame, columns: Iterable[str], having: str = "true"):
+        self._columns = list(columns)
+        self._identity = f"xxhash64({', '.join(self._columns)})"
+        groups = rows.groupBy(*self._columns).agg(
+            F.expr("count(*) AS _rows"), F.expr(f"{having} AS _wanted")
+        )
+        self._wanted = groups.where("_wanted")
+        listed = self._wanted.selectExpr(self._identity, "_rows").take(MAX_LISTED_PARTITIONS + 1)
+        self._sizes = dict(listed) if len(listed) <= MAX_LISTED_PARTITIONS else None
 
     def __bool__(self) -> bool:
-        return bool(self._listed)
+        return self._sizes != {}
 
     def select(self, rows: DataFrame) -> DataFrame:
-        if not self._listed:
-            return rows.limit(0)
-        if len(self._listed) > MAX_LISTED_PARTITIONS:
-            matching = rows.join(self._wanted.distinct(), self._wanted.columns, "left_semi")
-            return matching.select(*rows.columns)
-        hashes = ", ".join(f"{row[0]}L" for row in self._listed)
-        return rows.where(f"{self._identity} IN ({hashes})")
+        """Narrow any rows to these partitions, in a way that lets a scan skip the other folders.
+
+        Spark's dynamic pruning would be dropped whenever no broadcast is planned.
+        """
+        if self._sizes is None:
+            return rows.join(self._wanted, self._columns, "left_semi").select(*rows.columns)
+        hashes = ", ".join(f"{identity}L" for identity in self._sizes)
+        return rows.where(f"{self._identity} IN ({hashes})" if hashes else "false")
+
+    def distribute(self, rows: DataFrame, order: Sequence[str]) -> DataFrame:
+        """Shuffle these partitions' rows so that each gets one file, unless it is oversized."""
+        if self._sizes is None:
+            return rows.hint("rebalance", *self._columns)
+        sizes = self._sizes.values()
+        for_files = min(task_count(rows.sparkSession), math.ceil(len(sizes) / _PARTITIONS_PER_TASK))
+        tasks = max(1, for_files, math.ceil(sum(sizes) / ROWS_PER_FILE))
+        if max(sizes, default=0) > ROWS_PER_FILE:
+            return rows.repartitionByRange(tasks, *order)
+        return rows.repartition(tasks, *self._columns)
 
 
 class KeyedTable:
@@ -56,7 +77,8 @@ class KeyedTable:
 
     Spark's dynamic overwrite is not atomic: a crash while it commits can leave a partition
     missing. New partition contents are therefore staged first, and the next writer finishes any
-    overwrite that was staged but not completed.
+    overwrite that was staged but not completed. Rows to be written are read twice, so they
+    should be cheap to read.
 
     Args:
         schema: The columns, as DDL.
@@ -95,22 +117,19 @@ class KeyedTable:
         """Make ``rows`` the whole content of the partitions they fall into."""
         rows = rows.withColumns(self.partitions)
         if not self.folder.exists():
-            self._save(rows, "append")
+            self._save(rows, Partitions(rows, self.partitions), "append")
             return
         self.recover()
         self._stage_and_publish(rows)
 
     def upsert(self, rows: DataFrame) -> None:
-        """Merge in rows with distinct keys, rewriting only partitions in which something changes.
-
-        The rows are read twice, so they should be cheap to read.
-        """
+        """Merge in rows with distinct keys, rewriting only partitions that really change."""
         rows = rows.withColumns(self.partitions)
         if not self.folder.exists():
-            self._save(rows, "append")
+            self._save(rows, Partitions(rows, self.partitions), "append")
             return
         self.recover()
-        if touched := Partitions(rows.select(*self.partitions)):
+        if touched := Partitions(rows, self.partitions):
             stored = touched.select(self._scan())
             merged = upsert(stored, rows, self.key, version=self.version, change=_CHANGE)
             self._stage_and_publish(merged)
@@ -142,17 +161,15 @@ class KeyedTable:
         staged.remove()
 
     def _publish(self, rows: DataFrame) -> None:
-        if _CHANGE not in rows.columns:
-            self._save(rows, "overwrite")
-        elif changed := Partitions(rows.where(f"{_CHANGE} IS NOT NULL").select(*self.partitions)):
-            self._save(changed.select(rows).drop(_CHANGE), "overwrite")
+        has_changed = f"count({_CHANGE}) > 0" if _CHANGE in rows.columns else "true"
+        if changed := Partitions(rows, self.partitions, has_changed):
+            self._save(changed.select(rows).drop(_CHANGE), changed, "overwrite")
 
-    def _save(self, rows: DataFrame, mode: str) -> None:
+    def _save(self, rows: DataFrame, partitions: Partitions, mode: str) -> None:
         options = {"partitionOverwriteMode": "dynamic", "ignoreNullFields": "false"}
         if self.file_format == "parquet" and self.folder.path.startswith("file:"):
             # Parquet pages carry checksums of their own.
             options |= _WITHOUT_CHECKSUM_FILES
-        # Ranges give most partitions one file and spread an oversized one over several tasks.
         order = list(dict.fromkeys([*self.partitions, *self.key]))
-        ranges = rows.repartitionByRange(task_count(self.spark), *order).sortWithinPartitions(*order)
-        ranges.write.save(self.folder.path, self.file_format, mode, list(self.partitions), **options)
+        writer = partitions.distribute(rows, order).sortWithinPartitions(*order).write
+        writer.save(self.folder.path, self.file_format, mode, list(self.partitions), **options)
