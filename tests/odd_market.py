@@ -112,6 +112,8 @@ class _Market:
                 labels = {"endpoint": feed.endpoint, "symbol": symbol, "period": period}
                 labels |= {"run_id": run_id, "collector_id": self.dice.randrange(3)}
                 pages += [labels | page for page in self._fetch(feed, symbol, width, run_id)]
+        refusal = {"endpoint": "klines", "symbol": "NO SUCH", "period": "1h", "status": 400}
+        pages.append(pages[0] | refusal | {"body": '{"msg":""}', "error": None})
         self.dice.shuffle(pages)
         pages = [page | {"page_id": page_id} for page_id, page in enumerate(pages)]
         return pages + self.dice.sample(pages, 40)

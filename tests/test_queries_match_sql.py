@@ -5,6 +5,7 @@ import importlib
 import pytest
 
 from perplake.cli import named_queries
+from tests.background import in_background
 from tests.comparison import assert_matches_sql
 
 QUERIES = named_queries()
@@ -15,14 +16,17 @@ def expected_sql(name):
     return getattr(importlib.import_module(f"{package}.duckdb_sql"), name.upper(), None)
 
 
-STATED = [name for name in QUERIES if expected_sql(name)]
+@pytest.fixture(scope="module")
+def compared_rows(request, spark, odd_dir, sample_dir):
+    def compare(name, tables):
+        data_dir = odd_dir if tables == "odd" else sample_dir
+        return assert_matches_sql(QUERIES[name](spark, data_dir), expected_sql(name), data_dir)
 
+    with in_background(request, compare, "name", "tables") as comparisons:
+        yield comparisons
 
-@pytest.mark.parametrize("name", STATED)
-def test_on_odd_rows(spark, odd_dir, name):
-    assert assert_matches_sql(QUERIES[name](spark, odd_dir), expected_sql(name), odd_dir) > 0
 
-
-@pytest.mark.parametrize("name", STATED)
-def test_on_sample_tables(spark, sample_dir, name):
-    assert assert_matches_sql(QUERIES[name](spark, sample_dir), expected_sql(name), sample_dir) > 0
+@pytest.mark.parametrize("tables", ["odd", "sample"])
+@pytest.mark.parametrize("name", [name for name in QUERIES if expected_sql(name)])
+def test_result_equals_sql(compared_rows, name, tables):
+    assert compared_rows[name, tables].result() > 0
