@@ -7,6 +7,8 @@ from typing import Self
 
 from pyspark.sql import DataFrame, SparkSession
 
+from perplake.session import is_local
+
 
 class Folder:
     """A path with the few metadata operations that DataFrames do not offer."""
@@ -101,7 +103,7 @@ def _shared_root(spark: SparkSession) -> str:
     root = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if root:
         return root
-    if context.master != "local" and not context.master.startswith("local["):
+    if not is_local(spark):
         raise ValueError("set spark.checkpoint.dir to a folder that every executor can reach")
     context.setCheckpointDir(tempfile.mkdtemp(prefix="perplake-"))
     return context.getCheckpointDir()

@@ -36,7 +36,8 @@ def json_elements_sql(text: str, element_type: str) -> str:
     One stray element makes ``from_json`` give up the whole array, so only such arrays are parsed
     again, element by element.
     """
-    one_by_one = f"transform(from_json({text}, 'array<string>'), e -> from_json(e, '{element_type}'))"
+    elements = f"from_json({text}, 'array<string>')"
+    one_by_one = f"transform({elements}, element -> from_json(element, '{element_type}'))"
     return f"coalesce(from_json({text}, 'array<{element_type}>'), {one_by_one})"
 
 

@@ -106,7 +106,8 @@ def correlated_series(
             yield from _measure_tile(tile, min_shared, min_correlation)
 
     pairs = tiles.mapInPandas(measure, PAIR_SCHEMA)
-    return pairs.withColumns({"left": F.least("left", "right"), "right": F.greatest("left", "right")})
+    ends = ("left", "right")
+    return pairs.withColumns({"left": F.least(*ends), "right": F.greatest(*ends)})
 
 
 def _measure_tile(

@@ -41,22 +41,18 @@ def huber_lines(
     The loss is quadratic for residuals up to ``delta`` and linear beyond.
     """
     scratch = Scratch(points.sparkSession)
-    points = scratch.save(points.select(key, x, y, F.rand().alias("lot")))
+    # The lot assigns points to pieces. It is written down, so that a retry draws the same.
+    points = scratch.save(points.select(key, x, y, F.rand()).toDF(key, "x", "y", "lot"))
     sizes = points.groupBy(key).agg(F.count("*").alias("n"))
-    piece = F.floor(F.col("lot") * F.ceil(F.col("n") / rows_per_task))
-    pieces = (
-        points.join(sizes, key)
-        .groupBy(key, "n", piece.alias("piece"))
-        .agg(F.collect_list(F.struct(x, y)).alias("points"))
-        .select(key, "n", F.col("points")[x].alias("x"), F.col("points")[y].alias("y"))
-    )
-    is_large = F.col("n") > rows_per_task
+    large = scratch.save(sizes.where(F.col("n") > rows_per_task))
 
     solve = _per_row(lambda xs, ys: _solve(xs, ys, delta))
-    fits = pieces.where(~is_large).select(key, "n", solve("x", "y").alias("search"))
-    if not sizes.where(is_large).isEmpty():
-        large = scratch.save(pieces.where(is_large))
-        fits = fits.unionByName(_solve_across_tasks(large, key, delta, scratch))
+    whole = _packed(points.join(large, key, "left_anti"), key)
+    fits = whole.select(key, F.size("x").cast("bigint").alias("n"), solve("x", "y").alias("search"))
+    if not large.isEmpty():
+        piece = F.floor(F.col("lot") * F.ceil(F.col("n") / rows_per_task))
+        pieces = _packed(points.join(large, key).withColumn("piece", piece), key, "n", "piece")
+        fits = fits.unionByName(_solve_across_tasks(scratch.save(pieces), key, delta, scratch))
     return fits.select(
         key,
         "n",
@@ -66,6 +62,11 @@ def huber_lines(
     )
 
 
+def _packed(points: DataFrame, *keys: str) -> DataFrame:
+    groups = points.groupBy(*keys).agg(F.collect_list(F.struct("x", "y")).alias("points"))
+    return groups.select(*keys, "points.x", "points.y")
+
+
 def _solve(x: np.ndarray, y: np.ndarray, delta: float) -> _Search:
     search = _Search()
     while not search.done:
@@ -94,7 +95,7 @@ def _solve_across_tasks(pieces: DataFrame, key: str, delta: float, scratch: Scra
 
 
 def _sums(x: np.ndarray, y: np.ndarray, search: _Search, delta: float) -> np.ndarray:
-    """At the next line: the loss, the downhill gradient, and the inliers' and outliers' curvature."""
+    """At the next line: the loss, the downhill gradient, and the curvature in and out of delta."""
     residual = y - search.next_intercept - search.next_slope * x
     pull = np.clip(residual, -delta, delta)
     is_inlier = np.abs(residual) <= delta

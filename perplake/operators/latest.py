@@ -48,7 +48,8 @@ def upsert(
         change: Names a column to add: ``insert``, ``update``, or null if the row is as before.
     """
     both = union_all(
-        [stored.withColumn("_incoming", F.lit(False)), incoming.withColumn("_incoming", F.lit(True))]
+        side.withColumn("_incoming", F.lit(is_incoming))
+        for side, is_incoming in ((stored, False), (incoming, True))
     )
     newest_first = Window.partitionBy(*keys).orderBy(*map(F.desc, [*version, "_incoming"]))
     columns = {"_rank": F.row_number().over(newest_first)}

@@ -39,6 +39,20 @@ def over_nearby_rows(
     return rows.where(F.col("_block") == floor_time(time, width)).drop("_block")
 
 
+def trailing_sum(value: ColumnOrName, window: WindowSpec, span_ms: int) -> Column:
+    """The sum over the rows less than ``span_ms`` back, this one included; 0 without values.
+
+    Spark adds a sliding frame up anew for every row. Two growing frames cost one addition per row,
+    but their difference is exact only for integers and decimals, so do not pass doubles.
+    """
+
+    def up_to(offset_ms: int) -> Column:
+        total = F.sum(value).over(window.rangeBetween(Window.unboundedPreceding, offset_ms))
+        return F.coalesce(total, F.lit(0))
+
+    return up_to(0) - up_to(-span_ms)
+
+
 def value_at(value: ColumnOrName, window: WindowSpec, offset_ms: int) -> Column:
     """The value in the row exactly ``offset_ms`` away. Unlike ``lag``, it is null across a gap."""
     return F.first(value).over(window.rangeBetween(offset_ms, offset_ms))

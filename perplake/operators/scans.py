@@ -99,12 +99,9 @@ def scan(
         .orderBy(F.asc_nulls_last("_seed"), *order)
         .rowsBetween(Window.unboundedPreceding, 0 if inclusive else -1)
     )
-    return (
-        union_all([rows, seeds])
-        .withColumns({name: it.accumulate(F.col(name)).over(so_far) for name, it in columns.items()})
-        .where(F.col("_seed").isNull())
-        .drop("_block", "_seed")
-    )
+    running = {name: it.accumulate(F.col(name)).over(so_far) for name, it in columns.items()}
+    scanned = union_all([rows, seeds]).withColumns(running)
+    return scanned.where(F.col("_seed").isNull()).drop("_block", "_seed")
 
 
 def scan_by_range(

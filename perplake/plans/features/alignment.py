@@ -61,14 +61,17 @@ def align_hours(
     for number, (feed, rows) in enumerate(tables.items()):
         payload, is_own, values = [], f"feed = {number}", {}
         if feed == KLINES and candle_columns:
-            payload, is_own = [f"struct({', '.join(candle_columns)}) AS candle"], "candle IS NOT NULL"
+            payload = [f"struct({', '.join(candle_columns)}) AS candle"]
+            is_own = "candle IS NOT NULL"
             values = {name: f"candle.{name}" for name in candle_columns}
         elif READING_NAMES.get(feed) in columns:
             payload, values = [f"{feed.main_value} AS value"], {READING_NAMES[feed]: "value"}
-        readings.append(rows.selectExpr(*keys, f"{feed.time} AS time", f"{number} AS feed", *payload))
+        labels = [*keys, f"{feed.time} AS time", f"{number} AS feed"]
+        readings.append(rows.selectExpr(*labels, *payload))
         aggregates.append(f"bool_or({is_own}) AS has_{feed.table}")
         aggregates += [
-            f"min_by({value}, time) FILTER (WHERE {is_own}) AS {name}" for name, value in values.items()
+            f"min_by({value}, time) FILTER (WHERE {is_own}) AS {name}"
+            for name, value in values.items()
         ]
 
     by_hour = union_all(readings).withColumn("ts", floor_time("time")).repartition(*keys, "ts")

@@ -67,7 +67,7 @@ _ROWS_WITH_HOURLY_CANDLES = f"""
 FEATURE_MATRIX_FINE_PERIODS = matrix_of(_ROWS_WITH_HOURLY_CANDLES, "'5m', '15m'", ", bar_count")
 
 # Materialized on purpose: DuckDB 2.0 mismatches an as-of join whose sides are inlined here.
-_RATED_SETTLEMENTS = f"f AS MATERIALIZED (FROM ({HOURLY_SETTLEMENTS}) WHERE fundingrate IS NOT NULL)"
+_RATED_SETTLEMENTS = f"f AS MATERIALIZED (FROM ({HOURLY_SETTLEMENTS}) WHERE fundingrate NOT NULL)"
 
 FEATURE_MATRIX_ASOF = f"""
     WITH m AS MATERIALIZED ({FEATURE_MATRIX}), {_RATED_SETTLEMENTS}

@@ -44,7 +44,8 @@ def candle_funding(klines: DataFrame, funding: DataFrame) -> DataFrame:
         .where(F.col("funding_rate").isNotNull())
         .select("symbol", F.col("ts").alias("funding_ts"), "funding_rate", "markprice")
     )
-    funded = asof_join(klines.select(*KLINES.key), settlements, ["symbol"], "open_time", "funding_ts")
+    candles = klines.select(*KLINES.key)
+    funded = asof_join(candles, settlements, ["symbol"], "open_time", "funding_ts")
     return funded.withColumn("age_ms", F.col("open_time") - F.col("funding_ts"))
 
 

@@ -26,7 +26,8 @@ def newest_rows(matrix: DataFrame) -> DataFrame:
 def stale_from(loaded: DataFrame) -> DataFrame:
     """Per symbol, the first matrix hour, ``since``, that newly loaded records can have changed."""
     in_matrix = (F.col("period") == HOURLY) | (F.col("endpoint") == FUNDING.endpoint)
-    return loaded.where(in_matrix).groupBy("symbol").agg(floor_time(F.min("time_ms")).alias("since"))
+    since = floor_time(F.min("time_ms")).alias("since")
+    return loaded.where(in_matrix).groupBy("symbol").agg(since)
 
 
 class ServedMatrix:
@@ -45,7 +46,9 @@ class ServedMatrix:
         with Scratch(self._table.spark) as scratch:
             self._table.replace(scratch.save(hourly_matrix(tables)))
 
-    def refresh(self, tables: Tables, stale: DataFrame, scratch: Scratch | None = None) -> DataFrame:
+    def refresh(
+        self, tables: Tables, stale: DataFrame, scratch: Scratch | None = None
+    ) -> DataFrame:
         """Recompute the hours named by ``stale_from``, merge them in, and return those changed.
 
         A row depends on earlier ones only through the funding rate it inherits, and the last

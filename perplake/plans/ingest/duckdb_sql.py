@@ -51,12 +51,20 @@ FAILED_FETCH_GATE = f"""
            if(bad_pages > 0, records, 0) AS records_withheld
     FROM (
         SELECT run_id, endpoint, symbol, period, count(*) AS page_count,
-               count(*) - count(items) AS bad_pages, coalesce(sum(len(items)), 0)::BIGINT AS records,
+               count(*) - count(items) AS bad_pages,
+               coalesce(sum(len(items)), 0)::BIGINT AS records,
                bool_or(status <> 200 AND shape = 'OBJECT') AS refused
         FROM ({PAGES}) GROUP BY ALL
     )
 """
 
+BAD_PAGE_REPORT = f"""
+    SELECT run_id, endpoint, symbol, period, page_id, page_no, status,
+           coalesce(status <> 200 AND shape = 'OBJECT', false) AS refused,
+           coalesce(nullif(explanation, ''), nullif(error, ''), 'no message') AS message
+    FROM ({PAGES}) WHERE items IS NULL
+"""
+
 RECORD_DISPOSITIONS = f"""
     SELECT page_id, position, endpoint, symbol, period, time_ms,
            coalesce(obstacle, if(row_number() OVER (

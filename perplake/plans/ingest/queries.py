@@ -56,6 +56,11 @@ def failed_fetch_gate(spark: SparkSession, data_dir: str) -> DataFrame:
     return replies.fetch_verdicts(outcomes).drop("error")
 
 
+def bad_page_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every bad page, with its status and what the exchange or the transport said."""
+    return replies.bad_pages(replies.page_outcomes(DataFolder(spark, data_dir).pages()))
+
+
 def record_dispositions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Why each raw record is, or is not, loaded."""
     folder = DataFolder(spark, data_dir)

@@ -41,6 +41,14 @@ SERIES_LIMIT = f"""
     FROM ({SNAPSHOT_ROWS}) QUALIFY recency <= 500
 """
 
+SERIES_LIMIT_FROM_START = f"""
+    SELECT endpoint, symbol, period, "timestamp",
+           (row_number() OVER (PARTITION BY endpoint, symbol, period
+                               ORDER BY "timestamp"))::INTEGER AS position,
+           coalesce(sumopeninterest, longshortratio) AS main_value
+    FROM ({SNAPSHOT_ROWS}) WHERE "timestamp" >= 1706918400000 QUALIFY position <= 500
+"""
+
 IMPORT_CURSORS = rf"""
     SELECT object_key, parts.endpoint AS endpoint, parts.symbol AS symbol,
            nullif(parts.period, 'None') AS period,

@@ -37,7 +37,7 @@ def export_with_source_names(tables: Tables, root: str) -> int:
 
     file_key = ["endpoint", "symbol", "segment"]
     rows = stack_tables(
-        {feed: rows.select(*feed.columns, segment(feed).alias("segment")) for feed, rows in tables.items()}
+        {feed: rows.withColumn("segment", segment(feed)) for feed, rows in tables.items()}
     )
     spread = rows.repartition(task_count(rows.sparkSession), *map(F.col, file_key))
     files = spread.groupBy(*file_key).applyInArrow(encode, OBJECT_SCHEMA)

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from perplake.feeds import KLINES, OPEN_INTEREST, PERIODIC_FEEDS, SERIES, SNAPSHOT_FEEDS, Feed
 from perplake.folders import scratch_path
-from perplake.functions.times import HOURLY
+from perplake.functions.times import HOURLY, epoch_ms
 from perplake.operators.frames import union_all, with_series
 from perplake.plans.features.alignment import at_periods
 from perplake.plans.ingest.planning import collector_symbols
@@ -15,6 +15,8 @@ from perplake.sources.catalog import declare_tables, unused_database_name
 from perplake.sources.data_folder import DataFolder
 from perplake.sources.objects import write_objects
 
+CATCH_UP_START_MS = epoch_ms("2024-02-03")
+
 
 def partitioned_sink(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write all feeds as a lake, replace its hourly series, and take stock of what is there."""
@@ -48,6 +50,19 @@ def series_limit(
     return newest.select(*SERIES, F.col("time_ms").alias("timestamp"), "recency", "main_value")
 
 
+def series_limit_from_start(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    start_ms: int = CATCH_UP_START_MS,
+    limit: int = OPEN_INTEREST.page_size,
+) -> DataFrame:
+    """The first page of every snapshot series from a start time: what one run catches up on."""
+    tables = DataFolder(spark, data_dir).tables(SNAPSHOT_FEEDS)
+    first = contents.earliest_from(tables, start_ms, limit)
+    return first.select(*SERIES, F.col("time_ms").alias("timestamp"), "position", "main_value")
+
+
 def import_lake(spark: SparkSession, data_dir: str) -> DataFrame:
     """Unpack an older deployment's files, import its series, and list every value stored."""
     folder = DataFolder(spark, data_dir)

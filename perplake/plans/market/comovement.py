@@ -16,7 +16,12 @@ def correlated_symbols(
 ) -> DataFrame:
     """Every pair that is correlated over exactly the hours in which both have a return."""
     pairs = correlated_series(
-        returns, "symbol", "ts", "log_return", min_shared=min_shared, min_correlation=min_correlation
+        returns,
+        key="symbol",
+        time="ts",
+        value="log_return",
+        min_shared=min_shared,
+        min_correlation=min_correlation,
     )
     return pairs.toDF("symbol_a", "symbol_b", "shared_hours", "correlation")
 

@@ -54,8 +54,9 @@ def return_correlations(matrix: DataFrame, horizons: Sequence[int] = (1, 8, 24))
         return {"outlooks": F.array(*outlooks)}
 
     priced = matrix.where(is_positive("close"))
-    hours = over_nearby_rows(priced, ["symbol"], "ts", add_returns, ahead_ms=max(horizons) * HOUR_MS)
-    outlooks = hours.select("symbol", *RATIO_FEATURES, F.inline("outlooks")).where("later IS NOT NULL")
+    reach = max(horizons) * HOUR_MS
+    hours = over_nearby_rows(priced, ["symbol"], "ts", add_returns, ahead_ms=reach)
+    outlooks = hours.select("*", F.inline("outlooks")).where(F.col("later").isNotNull())
     observations = _finite_values(outlooks, ["symbol", "horizon_hours", "later"], RATIO_FEATURES)
 
     # F.corr raises an error on a constant side under ANSI mode.

@@ -59,7 +59,8 @@ EWMA_TREND = f"""
 
 MAX_DRAWDOWN = f"""
     WITH bars AS MATERIALIZED (
-        SELECT symbol, period, open_time, close, count(*) OVER (PARTITION BY symbol, period) AS bars,
+        SELECT symbol, period, open_time, close,
+               count(*) OVER (PARTITION BY symbol, period) AS bars,
                max(close) OVER (PARTITION BY symbol, period ORDER BY open_time) AS peak,
                1 - close / peak AS depth
         FROM klines WHERE {positive("close")}
@@ -101,7 +102,8 @@ CORRELATED_PAIRS = f"""
 COMOVEMENT_GROUPS = f"""
     WITH RECURSIVE pairs AS MATERIALIZED ({CORRELATED_PAIRS}),
     links AS (
-        SELECT symbol_a AS a, symbol_b AS b FROM pairs UNION ALL SELECT symbol_b, symbol_a FROM pairs
+        SELECT symbol_a AS a, symbol_b AS b FROM pairs
+        UNION ALL SELECT symbol_b, symbol_a FROM pairs
     ),
     reach AS (
         SELECT DISTINCT symbol, symbol AS other FROM ({HOURLY_RETURNS})

@@ -45,7 +45,8 @@ def daily_buildup(matrix: DataFrame) -> DataFrame:
 def divergence_episodes(matrix: DataFrame) -> DataFrame:
     """Each unbroken run of hours in which the crowd and the top traders lean to opposite sides."""
     crowd, top = finite_or_null("global_ls_acc_ratio"), finite_or_null("top_ls_pos_ratio")
-    side = F.when((crowd > 1) & (top < 1), "crowd_long").when((crowd < 1) & (top > 1), "crowd_short")
+    crowd_long, crowd_short = (crowd > 1) & (top < 1), (crowd < 1) & (top > 1)
+    side = F.when(crowd_long, "crowd_long").when(crowd_short, "crowd_short")
     divided = matrix.withColumn("side", side).where(F.col("side").isNotNull())
     episodes = (
         label_runs(divided, ["symbol", "side"], "ts", HOUR_MS)
@@ -75,12 +76,13 @@ def hourly_overview(matrix: DataFrame) -> DataFrame:
         is_positive("sumopeninterest", "close"), F.col("sumopeninterest") * F.col("close")
     )
     funded = F.when(is_finite("funding_rate"), notional)
+    payment = funded * F.col("funding_rate")
     return matrix.groupBy("ts").agg(
         F.count("*").alias("symbols"),
         F.count_if(move > 0).alias("advancers"),
         F.count_if(move < 0).alias("decliners"),
         F.sum(notional).alias("open_notional"),
         F.try_divide(F.max(notional), F.sum(notional)).alias("top_share"),
-        F.try_divide(F.sum(funded * F.col("funding_rate")), F.sum(funded)).alias("weighted_funding"),
+        F.try_divide(F.sum(payment), F.sum(funded)).alias("weighted_funding"),
         F.median(finite_or_null("basis_rate")).alias("median_basis"),
     )

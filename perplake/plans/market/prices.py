@@ -8,7 +8,7 @@ from perplake.functions.numbers import is_positive
 from perplake.functions.times import DAY_MS, HOUR_MS, HOURLY, utc_day
 from perplake.operators.decay import decayed_sums
 from perplake.operators.latest import first_rows
-from perplake.operators.nearby import WindowStep, over_nearby_rows, value_at
+from perplake.operators.nearby import WindowStep, over_nearby_rows, trailing_sum, value_at
 from perplake.operators.scans import running_count, running_max, scan
 
 CANDLE_SERIES = ("symbol", "period")
@@ -35,12 +35,13 @@ def realised_volatility(klines: DataFrame) -> DataFrame:
     """Each hourly return with the root mean square of those in the trailing day and week."""
 
     def add_volatility(window: WindowSpec) -> dict[str, Column]:
-        square = F.col("log_return") * F.col("log_return")
+        square = (F.col("log_return") * F.col("log_return")).cast("decimal(36, 29)")
+        has_return = F.col("log_return").isNotNull().cast("int")
         columns = {}
         for name, span in VOLATILITY_SPANS.items():
-            trailing = window.rangeBetween(1 - span, 0)
-            columns[f"n_{name}"] = F.count(square).over(trailing)
-            columns[f"vol_{name}"] = F.sqrt(F.avg(square).over(trailing))
+            count = trailing_sum(has_return, window, span)
+            total = trailing_sum(square, window, span).cast("double")
+            columns |= {f"n_{name}": count, f"vol_{name}": F.sqrt(F.try_divide(total, count))}
         return columns
 
     return hourly_returns(klines, add_volatility, back_ms=max(VOLATILITY_SPANS.values()))

@@ -15,7 +15,13 @@ from pyspark.sql import functions as F
 
 from perplake.folders import Scratch
 from perplake.functions.market import log_return, relative_range
-from perplake.functions.numbers import clip, finite_or_null, is_finite, is_positive, positive_or_null
+from perplake.functions.numbers import (
+    clip,
+    finite_or_null,
+    is_finite,
+    is_positive,
+    positive_or_null,
+)
 from perplake.functions.times import HOUR_MS
 from perplake.operators.nearby import over_nearby_rows, value_at
 from perplake.operators.scans import running_count, scan_by_range
@@ -26,18 +32,22 @@ _CHANGE_SIGNALS = {
     "top_account_ratio_change": "top_ls_acc_ratio",
     "top_position_ratio_change": "top_ls_pos_ratio",
 }
-SIGNALS = ("return", "range", "volume", "trades", "taker_flow", "basis", "funding", *_CHANGE_SIGNALS)
+_LEVEL_SIGNALS = ("return", "range", "volume", "trades", "taker_flow", "basis", "funding")
+SIGNALS = (*_LEVEL_SIGNALS, *_CHANGE_SIGNALS)
 
 # The distance that eleven jointly normal signals exceed in about one hour of 100,000.
 MIN_SCORE = 6.6
 
-_QUARTILE_RANGE_IN_DEVIATIONS = 1.349
+_MIDDLE_HALF_IN_DEVIATIONS = 1.349
+_MIDDLE_NINETY_IN_DEVIATIONS = 3.290
 _CLIP_DEVIATIONS = 4.0
 _SHARP_DEVIATIONS = 3.0
 _RIDGE = 0.05
 
 
-def rank_anomalies(matrix: DataFrame, min_score: float = MIN_SCORE, min_hours: int = 48) -> DataFrame:
+def rank_anomalies(
+    matrix: DataFrame, min_score: float = MIN_SCORE, min_hours: int = 48
+) -> DataFrame:
     """Each symbol's anomalous hours, worst first, with their ``kind`` and ``leading_signal``.
 
     A ``short_squeeze`` or ``long_squeeze`` is a sharp rise or fall while open interest shrinks. A
@@ -94,23 +104,23 @@ def _quartiles(hours: DataFrame, min_hours: int) -> DataFrame:
     """Per symbol, each signal's median and a spread that outliers do not inflate."""
     columns = []
     for signal in SIGNALS:
-        marks = F.percentile_approx(signal, [0.05, 0.25, 0.5, 0.75, 0.95], 500)
+        marks = f"percentile_approx(`{signal}`, array(0.05, 0.25, 0.5, 0.75, 0.95), 500)"
         # The wider range takes over for a signal that mostly sits at one value, as funding does.
-        spread = F.greatest(marks[3] - marks[1], (marks[4] - marks[0]) / 2.44)
+        middle_half = f"({marks}[3] - {marks}[1]) / {_MIDDLE_HALF_IN_DEVIATIONS}"
+        middle_ninety = f"({marks}[4] - {marks}[0]) / {_MIDDLE_NINETY_IN_DEVIATIONS}"
         columns += [
-            marks[2].alias(f"{signal}_median"),
-            (spread / _QUARTILE_RANGE_IN_DEVIATIONS).alias(f"{signal}_scale"),
+            F.expr(f"{marks}[2] AS {signal}_median"),
+            F.expr(f"greatest({middle_half}, {middle_ninety}) AS {signal}_scale"),
         ]
     symbols = hours.groupBy("symbol").agg(F.count("*").alias("hours"), *columns)
     return symbols.where(F.col("hours") >= min_hours)
 
 
 def _standardised(hours: DataFrame, quartiles: DataFrame) -> DataFrame:
-    def deviations(signal: str) -> Column:
-        scaled = F.try_divide(F.col(signal) - F.col(f"{signal}_median"), f"{signal}_scale")
-        return F.coalesce(finite_or_null(scaled), F.lit(0.0)).alias(signal)
-
-    return hours.join(quartiles, "symbol").select("symbol", "ts", "is_sound", *map(deviations, SIGNALS))
+    deviations = [
+        f"coalesce(try_divide(`{it}` - {it}_median, {it}_scale), 0) AS `{it}`" for it in SIGNALS
+    ]
+    return hours.join(quartiles, "symbol").selectExpr("symbol", "ts", "is_sound", *deviations)
 
 
 def _whitening(scaled: DataFrame) -> DataFrame:
@@ -127,28 +137,29 @@ def _whitening(scaled: DataFrame) -> DataFrame:
 
     tamed = scaled.withColumns({name: clip(F.col(name), _CLIP_DEVIATIONS) for name in SIGNALS})
     pairs = itertools.combinations_with_replacement(SIGNALS, 2)
-    moments = F.array(*[F.sum(F.col(a) * F.col(b)) / F.count("*") for a, b in pairs])
-    symbols = tamed.groupBy("symbol").agg(moments.alias("moments"))
+    moments = ", ".join(f"sum(`{a}` * `{b}`) / count(*)" for a, b in pairs)
+    symbols = tamed.groupBy("symbol").agg(F.expr(f"array({moments}) AS moments"))
     return symbols.select("symbol", invert("moments").alias("whitening"))
 
 
 def _distance() -> Column:
-    def whitened(row: int) -> Column:
+    def whitened(row: int) -> str:
         start = row * len(SIGNALS)
-        return sum(F.col("whitening")[start + i] * F.col(SIGNALS[i]) for i in range(row + 1))
+        return " + ".join(f"whitening[{start + i}] * `{SIGNALS[i]}`" for i in range(row + 1))
 
-    return F.sqrt(sum(F.pow(whitened(row), 2) for row in range(len(SIGNALS))))
+    return F.sqrt(F.expr(" + ".join(f"pow({whitened(row)}, 2)" for row in range(len(SIGNALS)))))
 
 
 def _leading_signal() -> Column:
-    sizes = [F.struct(F.abs(signal).alias("size"), F.lit(signal).alias("name")) for signal in SIGNALS]
-    return F.greatest(*sizes)["name"]
+    sizes = ", ".join(f"struct(abs(`{signal}`) AS size, '{signal}' AS name)" for signal in SIGNALS)
+    return F.expr(f"greatest({sizes}).name")
 
 
 def _kind() -> Column:
     move = F.col("return")
     unwinding = F.col("open_interest_change") < 0
-    lone_jump = _leading_signal().isin("basis", *_CHANGE_SIGNALS) & (F.abs(move) < _SHARP_DEVIATIONS)
+    is_calm = F.abs(move) < _SHARP_DEVIATIONS
+    lone_jump = _leading_signal().isin("basis", *_CHANGE_SIGNALS) & is_calm
     return (
         F.when(~F.col("is_sound") | lone_jump, "feed_fault")
         .when((move >= _SHARP_DEVIATIONS) & unwinding, "short_squeeze")

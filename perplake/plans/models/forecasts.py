@@ -17,7 +17,13 @@ from pyspark.sql import functions as F
 
 from perplake.functions.columns import each_of
 from perplake.functions.market import log_return, relative_range
-from perplake.functions.numbers import clip, finite_or_null, is_finite, is_positive, positive_or_null
+from perplake.functions.numbers import (
+    clip,
+    finite_or_null,
+    is_finite,
+    is_positive,
+    positive_or_null,
+)
 from perplake.functions.times import HOUR_MS
 from perplake.operators.frames import union_all
 from perplake.operators.nearby import over_nearby_rows, value_at

@@ -3,7 +3,7 @@
 import math
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from perplake.folders import materialize
@@ -21,7 +21,7 @@ GARCH_BETAS = (0.5, 0.7, 0.85, 0.92, 0.96)
 def market_betas(returns: DataFrame, min_returns: int = 48, delta: float = 0.01) -> DataFrame:
     """Regress each symbol's returns on the mean return of all symbols, with the Huber loss.
 
-    A residual beyond ``delta`` pulls no harder than one at it, so a price spike cannot bend the fit.
+    A residual beyond ``delta`` pulls no harder than one at it, so a spike cannot bend the fit.
     """
     market = returns.groupBy("ts").agg(F.avg("log_return").alias("market_return"))
     points = returns.join(market, "ts")
@@ -58,20 +58,17 @@ def garch_fits(
     terms = {name: (square - level, beta) for beta, name in excesses.items()}
     history = decayed_sums(steps.join(levels, "symbol"), ["symbol"], "step", terms, inclusive=False)
 
-    def candidate(alpha: float, beta: float) -> Column:
-        excess = F.col(excesses[beta])
-        variance = level + alpha * excess
-        final_excess = F.max_by(beta * excess + square - level, "step")
-        return F.struct(
-            (F.sum(F.log(variance) + square / variance) / F.col("n")).alias("cost"),
-            (level * (1 - alpha - beta)).alias("omega"),
-            F.lit(alpha).alias("alpha"),
-            F.lit(beta).alias("beta"),
-            F.sqrt(level + alpha * final_excess).alias("next_vol"),
-        )
+    def candidate(alpha: float, beta: float) -> str:
+        variance = f"(level + {alpha}D * {excesses[beta]})"
+        final_excess = f"max_by({beta}D * {excesses[beta]} + square - level, step)"
+        return f"""struct(
+            sum(ln({variance}) + square / {variance}) / n AS cost,
+            level * {1 - alpha - beta}D AS omega, {alpha}D AS alpha, {beta}D AS beta,
+            sqrt(level + {alpha}D * {final_excess}) AS next_vol)"""
 
     grid = [candidate(alpha, beta) for alpha in alphas for beta in betas if alpha + beta < 1]
-    fits = history.groupBy("symbol", "n", "level").agg(F.array_min(F.array(*grid)).alias("best"))
+    best = F.expr(f"array_min(array({', '.join(grid)})) AS best")
+    fits = history.groupBy("symbol", "n", "level").agg(best)
     return fits.select(
         "symbol", "n", "best.omega", "best.alpha", "best.beta", "best.cost", "best.next_vol"
     )

@@ -1,4 +1,4 @@
-"""The models, fitted on a data folder. What they save goes to scratch space unless told otherwise."""
+"""The models, fitted on a data folder. Without a ``model_path`` they are saved in scratch space."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -29,7 +29,8 @@ def garch_volatility(spark: SparkSession, data_dir: str) -> DataFrame:
 def basis_half_life(spark: SparkSession, data_dir: str) -> DataFrame:
     """How fast each symbol's basis reverts to its mean."""
     folder = DataFolder(spark, data_dir)
-    return per_symbol.basis_reversion(hourly_basis(folder.table(KLINES), folder.table(INDEX_KLINES)))
+    bases = hourly_basis(folder.table(KLINES), folder.table(INDEX_KLINES))
+    return per_symbol.basis_reversion(bases)
 
 
 def feature_components(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -99,5 +100,6 @@ def _backtest(
     forecaster: forecasts.Forecaster, cases: DataFrame, cutoff_ms: int, model_path: str | None
 ) -> DataFrame:
     cases = materialize(cases)
-    model = forecaster.train(cases, cutoff_ms, model_path or scratch_path(cases.sparkSession, "model"))
+    model_path = model_path or scratch_path(cases.sparkSession, "model")
+    model = forecaster.train(cases, cutoff_ms, model_path)
     return forecaster.score(model, cases.where(F.col("ts") >= cutoff_ms))

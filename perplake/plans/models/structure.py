@@ -53,9 +53,10 @@ def principal_components(matrix: DataFrame, features: Sequence[str] = RATIO_FEAT
 
 
 def positioning_points(matrix: DataFrame) -> DataFrame:
-    """Each symbol-hour with three usable long/short ratios, as the ``point`` of their logarithms."""
+    """Each symbol-hour with three usable long/short ratios, as the ``point`` of their logs."""
     point = F.array(*[F.log(name) for name in POSITIONING_FEATURES])
-    return matrix.where(is_positive(*POSITIONING_FEATURES)).select("symbol", "ts", point.alias("point"))
+    usable = matrix.where(is_positive(*POSITIONING_FEATURES))
+    return usable.select("symbol", "ts", point.alias("point"))
 
 
 def fit_regimes(points: DataFrame, path: str, regimes: int = 4, seed: int = 0) -> DataFrame:

@@ -93,7 +93,8 @@ def _with_fit(days: DataFrame) -> DataFrame:
     determinant = tt * bb - tb * tb
     taker_coef = F.try_divide(ty * bb - by * tb, determinant)
     basis_coef = F.try_divide(by * tt - ty * tb, determinant)
-    return days.where(F.col("inputs_vary") & (determinant > _COLLINEAR_BELOW * tt * bb)).withColumns(
+    is_unique = F.col("inputs_vary") & (determinant > _COLLINEAR_BELOW * tt * bb)
+    return days.where(is_unique).withColumns(
         {
             "intercept": mean("target") - taker_coef * mean("taker") - basis_coef * mean("basis"),
             "taker_coef": taker_coef,

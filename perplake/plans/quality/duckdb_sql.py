@@ -49,7 +49,8 @@ RETENTION_RISK = f"""
 CURSOR_AUDIT = f"""
     SELECT coalesce(r.endpoint, c.endpoint) AS endpoint, coalesce(r.symbol, c.symbol) AS symbol,
            coalesce(r.period, c.period) AS period,
-           CASE WHEN last_starttime IS NULL THEN 'no_cursor' WHEN max(time_ms) IS NULL THEN 'no_data'
+           CASE WHEN last_starttime IS NULL THEN 'no_cursor'
+                WHEN max(time_ms) IS NULL THEN 'no_data'
                 WHEN last_starttime = max(time_ms) THEN 'in_step'
                 WHEN last_starttime < max(time_ms) THEN 'behind' ELSE 'ahead' END AS state,
            last_starttime, max(time_ms) AS last_time, count(time_ms) AS row_count,
@@ -107,7 +108,8 @@ MATRIX_COVERAGE = f"""
            count(*) FILTER (traded AND 'topLongShortPositionRatio' NOT IN feeds)
                AS no_top_position_ratio,
            count(*) FILTER (whole) AS matrix_hours, first_ts, last_ts,
-           count(*) FILTER ('fundingRate' IN feeds AND NOT whole AND ts BETWEEN first_ts AND last_ts)
+           count(*) FILTER ('fundingRate' IN feeds AND NOT whole
+                            AND ts BETWEEN first_ts AND last_ts)
                AS lost_settlements
     FROM (
         SELECT *, min(ts) FILTER (whole) OVER (PARTITION BY symbol) AS first_ts,

@@ -14,13 +14,16 @@ from perplake.feeds import (
     SNAPSHOT_FEEDS,
     TOP_ACCOUNTS,
     TOP_POSITIONS,
+    Feed,
     Tables,
 )
+from perplake.folders import materialize
+from perplake.functions.bitmaps import bit_of, buckets_in, runs_in, word_of
 from perplake.functions.columns import all_of
-from perplake.functions.times import DAY_MS, HOURLY, floor_time, period_width, whole_steps
+from perplake.functions.times import DAY_MS, HOUR_MS, HOURLY, floor_time, period_width, whole_steps
 from perplake.operators.frames import join_null_safe, main_values
 from perplake.operators.scans import label_runs, last_known, scan
-from perplake.plans.features.alignment import align_hours, at_periods, has
+from perplake.plans.features.alignment import at_periods
 from perplake.plans.features.history import hourly_settlements
 from perplake.plans.features.periods import coarser_bars
 from perplake.plans.ingest.planning import with_cursor
@@ -42,23 +45,32 @@ _LACKING_FEED_COLUMNS = {
 
 def find_gaps(tables: Tables, clock_ms: int) -> DataFrame:
     """Each run of empty buckets inside a series, and whether the exchange still has its rows."""
-    buckets = _bucketed(tables).select(*SERIES, "width", "bucket").distinct()
-    steps = scan(buckets, SERIES, ["bucket"], {"previous": last_known("bucket")}, inclusive=False)
     width = F.col("width")
-    gap_start = F.col("previous") + width
+    number = whole_steps(F.col("bucket"), width)
+    runs = (
+        _bucketed(tables)
+        .groupBy(*SERIES, "width", word_of(number).alias("word"))
+        .agg(F.bit_or(bit_of(number)).alias("mask"))
+        .select(*SERIES, "width", F.inline(runs_in("word", "mask")))
+        .withColumn("start", F.col("first") * width)
+    )
+    after_previous = {"gap_start": last_known((F.col("last") + 1) * width)}
+    steps = scan(runs, SERIES, ["start"], after_previous, inclusive=False)
+    start, gap_start = F.col("start"), F.col("gap_start")
     expired = of_endpoints(SNAPSHOT_FEEDS) & (gap_start < clock_ms - SNAPSHOT_RETENTION_MS)
-    return steps.where(gap_start < F.col("bucket")).select(
+    return steps.where(gap_start < start).select(
         *SERIES,
-        gap_start.alias("gap_start"),
-        (F.col("bucket") - width).alias("gap_end"),
-        whole_steps(F.col("bucket") - gap_start, width).alias("missing"),
+        gap_start,
+        (start - width).alias("gap_end"),
+        whole_steps(start - gap_start, width).alias("missing"),
         (~expired).alias("recoverable"),
     )
 
 
 def retention_backlog(snapshots: Tables, clock_ms: int) -> DataFrame:
     """How many buckets each series lags, how many are gone, and how many runs fetch the rest."""
-    series = _bucketed(snapshots).groupBy(*SERIES, "width").agg(F.max("bucket").alias("last_bucket"))
+    buckets = _bucketed(snapshots)
+    series = buckets.groupBy(*SERIES, "width").agg(F.max("bucket").alias("last_bucket"))
     last, width = F.col("last_bucket"), F.col("width")
 
     def buckets_until(moment: int) -> Column:
@@ -104,7 +116,7 @@ def audit_cursors(tables: Tables, cursors: DataFrame) -> DataFrame:
 
 
 def funding_stretches(funding: DataFrame) -> DataFrame:
-    """Each symbol's stretches of equal settlement intervals, with their worst drift off the hour."""
+    """Each symbol's stretches of equal settlement intervals, and their worst drift off the hour."""
     hours = hourly_settlements(funding).select(
         "symbol", "ts", (F.col("source_time") - F.col("ts")).alias("drift")
     )
@@ -155,21 +167,37 @@ def compare_periods(klines: DataFrame) -> DataFrame:
 
 def explain_coverage(tables: Tables) -> DataFrame:
     """Per symbol, how many candle hours the matrix drops, for lack of which feed, at what cost."""
-    hours = align_hours(at_periods(tables, [HOURLY]), columns=())
-    in_matrix = has(*PERIODIC_FEEDS)
-    matrix_hour = F.when(in_matrix, F.col("ts"))
+    hour = whole_steps(floor_time("time_ms"))
+    masks = [f"bit_or(if(endpoint = '{it.endpoint}', bit, 0)) AS {it.table}" for it in tables]
+    words = materialize(
+        main_values(at_periods(tables, [HOURLY]))
+        .select("endpoint", "symbol", word_of(hour).alias("word"), bit_of(hour).alias("bit"))
+        .groupBy("symbol", "word")
+        .agg(*map(F.expr, masks))
+    )
+
+    def lacking(wanted: Feed, mask: Column) -> Column:
+        return F.col(wanted.table).bitwiseAND(F.bitwise_not(mask))
+
+    complete = F.expr(" & ".join(feed.table for feed in PERIODIC_FEEDS))
+    counted = {
+        "kline_hours": F.col(KLINES.table),
+        **{name: lacking(KLINES, F.col(it.table)) for it, name in _LACKING_FEED_COLUMNS.items()},
+        "matrix_hours": complete,
+    }
     coverage = (
-        hours.where(has(KLINES))
+        words.where(F.col(KLINES.table) != 0)
+        .withColumn("hours", buckets_in("word", complete))
         .groupBy("symbol")
         .agg(
-            F.count("*").alias("kline_hours"),
-            *[F.count_if(~has(feed)).alias(name) for feed, name in _LACKING_FEED_COLUMNS.items()],
-            F.count(matrix_hour).alias("matrix_hours"),
-            F.min(matrix_hour).alias("first_ts"),
-            F.max(matrix_hour).alias("last_ts"),
+            *[F.sum(F.bit_count(mask)).alias(name) for name, mask in counted.items()],
+            (F.min(F.array_min("hours")) * HOUR_MS).alias("first_ts"),
+            (F.max(F.array_max("hours")) * HOUR_MS).alias("last_ts"),
         )
     )
-    unattached = hours.where(has(FUNDING) & ~in_matrix).select("symbol", "ts")
+    unattached = words.select(
+        "symbol", F.explode(buckets_in("word", lacking(FUNDING, complete))).alias("hour")
+    ).withColumn("ts", F.col("hour") * HOUR_MS)
     lost = (
         join_null_safe(unattached, coverage, ["symbol"])
         .groupBy("symbol")

@@ -4,16 +4,17 @@ A value that is null, NaN or infinite breaks ``missing_value`` and is left out o
 so that one fault is not reported under several names.
 """
 
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from perplake.feeds import KLINES, OPEN_INTEREST, SERIES, Feed, Tables
+from perplake.folders import materialize
 from perplake.functions.columns import any_of
 from perplake.functions.numbers import finite_or_null
 from perplake.functions.times import floor_time, period_width
-from perplake.operators.frames import stack_tables
+from perplake.operators.frames import stack_tables, union_all
 
 # Shares are published to four decimals, so their sums and ratios are only this exact.
 SHARE_TOLERANCE = 0.00025
@@ -23,32 +24,26 @@ _OPTIONAL_VALUES = {"cmccirculatingsupply"}
 
 def check_candles(candles: Tables) -> DataFrame:
     """All candles with ``rules``, the array of the rules that each breaks."""
-    return stack_tables(
-        {feed: rows.withColumn("rules", _broken(_candle_rules(feed))) for feed, rows in candles.items()}
-    )
+    return _checked(candles, _candle_rules)
 
 
 def check_snapshots(snapshots: Tables) -> DataFrame:
     """All snapshots with ``rules``, the array of the rules that each breaks."""
-    checked = stack_tables(
-        {
-            feed: rows.withColumn("rules", _broken(_snapshot_rules(feed)))
-            for feed, rows in snapshots.items()
-        }
-    )
+    checked = _checked(snapshots, _snapshot_rules)
     bucket_key = [*SERIES, "bucket"]
     rows = checked.withColumn("bucket", floor_time("timestamp", period_width()))
-    crowded = (
-        rows.groupBy(*bucket_key)
-        .agg(F.min("timestamp").alias("first_time"), F.count("*").alias("readings"))
-        .where(F.col("readings") > 1)
+
+    # Only a late reading can follow another in its bucket, so the punctual ones need no shuffle.
+    is_late = F.coalesce(F.col("timestamp") > F.col("bucket"), F.lit(False))
+    late = materialize(rows.where(is_late))
+    firsts = (
+        rows.join(late.select(*bucket_key).distinct(), bucket_key, "left_semi")
+        .groupBy(*bucket_key)
+        .agg(F.min("timestamp").alias("first_time"))
     )
     extra = _broken({"extra_reading": F.col("timestamp") > F.col("first_time")})
-    return (
-        rows.join(crowded, bucket_key, "left")
-        .withColumn("rules", F.concat("rules", extra))
-        .select(*checked.columns)
-    )
+    rechecked = late.join(firsts, bucket_key).withColumn("rules", F.concat("rules", extra))
+    return union_all([rows.where(~is_late), rechecked]).select(*checked.columns)
 
 
 def quarantine(checked: DataFrame, path: str) -> DataFrame:
@@ -68,6 +63,12 @@ def violations(checked: DataFrame, time: str) -> DataFrame:
     return checked.select(*SERIES, time, F.explode("rules").alias("rule"))
 
 
+def _checked(tables: Tables, rules: Callable[[Feed], Mapping[str, Column]]) -> DataFrame:
+    return stack_tables(
+        {feed: rows.withColumn("rules", _broken(rules(feed))) for feed, rows in tables.items()}
+    )
+
+
 def _broken(rules: Mapping[str, Column]) -> Column:
     names = [F.when(is_broken, name).otherwise("") for name, is_broken in rules.items()]
     return F.array_remove(F.array(*names), "")

@@ -11,16 +11,23 @@ Item = TypeVar("Item")
 Result = TypeVar("Result")
 
 
+def is_local(spark: SparkSession) -> bool:
+    """Whether the whole application runs in one process."""
+    return spark.sparkContext.master.partition("[")[0] == "local"
+
+
 def apply_defaults(spark: SparkSession) -> None:
-    """Set two tuning options, unless the session already has its own values for them."""
+    """Set a few tuning options, unless the session already has its own values for them."""
+    cores = spark.sparkContext.defaultParallelism
     defaults = {
         # Split a hot symbol in a join even when the next step groups by the same key.
-        "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+        "spark.sql.adaptive.forceOptimizeSkewedJoin": True,
         # Spark would start one task per symbol folder, which costs more than listing it.
-        "spark.sql.sources.parallelPartitionDiscovery.parallelism": str(
-            spark.sparkContext.defaultParallelism
-        ),
+        "spark.sql.sources.parallelPartitionDiscovery.parallelism": max(cores, 8),
     }
+    if is_local(spark):
+        # A stream opens a state store for each of these, and the usual 200 swamp one machine.
+        defaults["spark.sql.shuffle.partitions"] = cores
     for option, value in defaults.items():
         if spark.conf.get(option, None) is None:
             spark.conf.set(option, value)

@@ -68,6 +68,7 @@ def _member(name: str, endpoint_pattern: str) -> str:
 # Every landed page; ``items`` is null for a bad one.
 LANDED_PAGES = """
     SELECT * EXCLUDE (body, doc), json_type(doc) AS shape,
+           json_extract_string(doc, '$.msg') AS explanation,
            CASE WHEN status = 200 AND json_type(doc) = 'ARRAY' THEN json_extract(doc, '$[*]') END
                AS items
     FROM (SELECT *, CASE WHEN json_valid(body) THEN body END AS doc FROM api_pages)

@@ -1,4 +1,4 @@
-"""Whole files as rows of ``object_key`` (a relative path) and ``content``, read and written by tasks."""
+"""Whole files as rows of ``object_key``, a relative path, and ``content``."""
 
 import uuid
 from collections.abc import Iterator

@@ -81,8 +81,11 @@ def land_pages(
             yield pa.RecordBatch.from_pylist(some, arrow_schema)
 
     path = f"{landing}/run-{run_id}"
-    work = requests.select(*PageRequest._fields, "max_pages").repartition(max_concurrent, *SERIES)
-    work.sortWithinPartitions(*SERIES).mapInArrow(fetch, PAGE_SCHEMA).write.parquet(path)
+    # Hashing the series columns themselves would let Spark merge this with an earlier shuffle by
+    # series, and then coalesce the few small rows into a single task.
+    work = requests.repartition(max_concurrent, F.xxhash64(*SERIES)).sortWithinPartitions(*SERIES)
+    pages = work.select(*PageRequest._fields, "max_pages").mapInArrow(fetch, PAGE_SCHEMA)
+    pages.write.parquet(path)
     return requests.sparkSession.read.schema(PAGE_SCHEMA).parquet(path)
 
 

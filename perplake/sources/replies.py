@@ -95,7 +95,7 @@ def fetch_verdicts(outcomes: DataFrame) -> DataFrame:
         F.expr("count_if(record_count IS NULL) AS bad_pages"),
         F.expr("bool_or(refused) AS refused"),
         F.expr("coalesce(sum(record_count), 0) AS records"),
-        F.expr(f"min(struct(page_no, {problem} AS text)) FILTER (WHERE record_count IS NULL) AS bad"),
+        F.expr(f"min(if(record_count IS NULL, struct(page_no, {problem} AS text), NULL)) AS bad"),
     )
     return fetches.selectExpr(
         *FETCH,

@@ -107,7 +107,7 @@ class MarketStore:
 
     def put_cursors(self, cursors: DataFrame) -> None:
         """Store cursor records, except those that would move a series back."""
-        records = cursors.selectExpr(*[f"{name.lower()} AS {name}" for name in self._cursors.columns])
+        records = cursors.selectExpr(*[f"{it.lower()} AS {it}" for it in self._cursors.columns])
         self._cursors.recover()
         merged = upsert(self._cursors.read(), records, SERIES, version=["last_startTime"])
         self._cursors.replace(merged)

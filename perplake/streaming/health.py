@@ -53,7 +53,8 @@ class SeriesHealth:
         new_failures = tallies.where(F.col("failure").isNotNull()).select(*SERIES, "failure")
         still_open(new_failures).write.parquet(self._failures.path, mode="append")
         logged = self._spark.read.schema(_FAILURE_SCHEMA).parquet(self._failures.path)
-        streaks = still_open(logged).groupBy(*SERIES).agg(F.count_distinct("failure").alias("streak"))
+        streak = F.count_distinct("failure").alias("streak")
+        streaks = still_open(logged).groupBy(*SERIES).agg(streak)
 
         health = join_null_safe(series, streaks, SERIES, "left").withColumns(
             {

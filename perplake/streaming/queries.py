@@ -58,5 +58,6 @@ def stream_trade_bars(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_taker_ratio(spark: SparkSession, data_dir: str) -> DataFrame:
     """The taker buy/sell ratio over a sliding hour of the trade stream."""
     table = taker_flow_table(spark, scratch_path(spark, "taker_flow"))
-    replay_trades(DataFolder(spark, data_dir).trades(), lambda inbox: start_taker_flow(inbox, table))
+    trades = DataFolder(spark, data_dir).trades()
+    replay_trades(trades, lambda inbox: start_taker_flow(inbox, table))
     return table.read()

@@ -1,4 +1,4 @@
-"""What all streams share: a folder of arriving files in, a keyed table out, a checkpoint between."""
+"""What all streams share: arriving files in, a keyed table out, and a checkpoint in between."""
 
 from collections.abc import Callable
 from dataclasses import dataclass

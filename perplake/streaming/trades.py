@@ -67,7 +67,8 @@ def _each_once(inbox: Inbox, usable: Column, max_lateness: str | None) -> DataFr
     timed = trades.withColumn("event_time", F.timestamp_millis("trade_time")).drop("received_at")
     if max_lateness is None:
         return timed.dropDuplicates(["trade_id"])
-    return timed.withWatermark("event_time", max_lateness).dropDuplicates(["trade_id", "event_time"])
+    bounded = timed.withWatermark("event_time", max_lateness)
+    return bounded.dropDuplicates(["trade_id", "event_time"])
 
 
 def _per_window(
@@ -80,4 +81,5 @@ def _per_window(
 
 def _hourly_folders(spark: SparkSession, path: str, schema: str, time: str) -> KeyedTable:
     # A trigger brings all symbols but few hours, so these tables are cut by time.
-    return KeyedTable(spark, path, schema, ["symbol", time], {"hour": floor_time(time).cast("string")})
+    hour = floor_time(time).cast("string")
+    return KeyedTable(spark, path, schema, ["symbol", time], {"hour": hour})

@@ -25,7 +25,8 @@ def hour(number: int) -> int:
 def frame(spark: SparkSession, schema: str, rows: list) -> DataFrame:
     """A local frame from tuples, or from dicts that may leave columns out."""
     struct = StructType.fromDDL(schema)
-    named = [it if isinstance(it, dict) else dict(zip(struct.names, it, strict=True)) for it in rows]
+    names = struct.names
+    named = [it if isinstance(it, dict) else dict(zip(names, it, strict=True)) for it in rows]
     return spark.createDataFrame(pa.Table.from_pylist(named, to_arrow_schema(struct)), struct)
 
 

@@ -27,7 +27,8 @@ def assert_same_rows(actual: list[tuple], expected: list[tuple], tolerance: floa
     assert len(actual) == len(expected), f"{len(actual)} rows, expected {len(expected)}"
     pairs = zip(sorted(actual, key=_sort_key), sorted(expected, key=_sort_key), strict=True)
     for got, wanted in pairs:
-        same = got == wanted or all(_close(a, b, tolerance) for a, b in zip(got, wanted, strict=True))
+        cells = zip(got, wanted, strict=True)
+        same = got == wanted or all(_close(a, b, tolerance) for a, b in cells)
         assert same, f"{got} is not {wanted}"
 
 
@@ -43,7 +44,8 @@ def assert_matches_sql(frame: DataFrame, sql: str, data_dir: str) -> int:
 
 def _close(a: object, b: object, tolerance: float) -> bool:
     if isinstance(a, float) and isinstance(b, float):
-        return math.isclose(a, b, rel_tol=tolerance, abs_tol=1e-13) or (math.isnan(a) and math.isnan(b))
+        both_nan = math.isnan(a) and math.isnan(b)
+        return both_nan or math.isclose(a, b, rel_tol=tolerance, abs_tol=1e-13)
     return a == b
 
 

@@ -50,11 +50,6 @@ def odd_dir(tmp_path_factory):
     return write_odd_market(tmp_path_factory.mktemp("odd"))
 
 
-@pytest.fixture(scope="session")
-def empty_dir(tmp_path_factory):
-    return write_odd_market(tmp_path_factory.mktemp("empty"), keep_rows=False)
-
-
 @pytest.fixture(params=["sample_dir", "odd_dir"])
 def data_dir(request):
     return request.getfixturevalue(request.param)

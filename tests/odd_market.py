@@ -153,7 +153,7 @@ class _Market:
     def _record(self, feed: Feed, symbol: str, time: int, width: int) -> list | dict:
         row = self._row(feed, symbol, time, width)
         values = {
-            field: self._sometimes(self.dice.choice([str, lambda it: it])(row[field.name]), ODD_TEXTS)
+            field: self._sometimes(self._maybe_quoted(row[field.name]), ODD_TEXTS)
             for field in feed.fields
         }
         if feed.positional:
@@ -190,6 +190,9 @@ class _Market:
             "longshortratio": round(long / (1 - long), 4),
         }
 
+    def _maybe_quoted(self, number: float | None) -> object:
+        return self.dice.choice([str(number), number])
+
     def _sometimes(self, usual: object, others: list, share: float = 0.02) -> object:
         return self.dice.choice(others) if self.dice.random() < share else usual
 

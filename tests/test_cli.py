@@ -17,20 +17,23 @@ def test_every_query_is_listed_with_its_purpose(capsys):
 
 def test_collect_publish_stream_and_query_one_store(spark, tmp_path):
     root, database = f"{tmp_path}/store", unused_database_name()
-    replies = [page(symbol, {0: 2.0, 1: 3.0}, feed) for feed in FEEDS for symbol in ("007", "OTHER")]
+    replies = [page(name, {0: 2.0, 1: 3.0}, feed) for feed in FEEDS for name in ("007", "OTHER")]
     pages(spark, *replies).write.parquet(f"{tmp_path}/pages")
-    main(f"collect --store {root} --symbols 007,NONE --pages {tmp_path}/pages --database {database}".split())
+    options = f"--symbols 007,NONE --pages {tmp_path}/pages --database {database}"
+    main(f"collect --store {root} {options}".split())
 
     served = spark.sql(f"SELECT symbol, ts, close FROM {database}.feature_matrix")
     assert rows_of(served) == [("007", hour(0), 2.0), ("007", hour(1), 3.0)]
-    report = json.loads(MarketStore(spark, root).reports("collector_reports").first().body)["summary"]
+    filed = MarketStore(spark, root).reports("collector_reports").first()
+    report = json.loads(filed.body)["summary"]
     assert report["007"]["klines"] == {"new_rows": 2, "total_rows": 2, "last_startTime": hour(1)}
     assert report["NONE"]["klines"] == "OK — no new data"
 
     pages(spark, page("007", {1: 4.0}, KLINES, run_id=2)).write.parquet(f"{tmp_path}/inbox")
     folders = f"--landing {tmp_path}/inbox --checkpoint {tmp_path}/seen --matrix {tmp_path}/matrix"
     main(f"stream --store {root} {folders}".split())
-    assert sorted(row.close for row in spark.read.parquet(f"{tmp_path}/matrix").collect()) == [2.0, 4.0]
+    assert rows_of(spark.read.parquet(f"{tmp_path}/matrix").select("close")) == [(2.0,), (4.0,)]
 
     main(f"run latest_features --data {root} --output {tmp_path}/latest".split())
-    assert rows_of(spark.read.parquet(f"{tmp_path}/latest").select("symbol", "close")) == [("007", 4.0)]
+    latest = spark.read.parquet(f"{tmp_path}/latest")
+    assert rows_of(latest.select("symbol", "close")) == [("007", 4.0)]

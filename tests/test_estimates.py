@@ -33,7 +33,8 @@ def test_feature_quantiles(spark, data_dir):
 
 
 def test_trade_size_quantiles(spark, data_dir):
-    groups = connect(data_dir).sql(f"SELECT symbol, list(price * qty) FROM ({PRICED_TRADES}) GROUP BY 1")
+    sizes = f"SELECT symbol, list(price * qty) FROM ({PRICED_TRADES}) GROUP BY symbol"
+    groups = connect(data_dir).sql(sizes)
     estimates = queries.approx_trade_size_quantiles(spark, data_dir)
     assert_percentiles(estimates, groups.fetchall(), (50, 90, 99), 0.005)
 

@@ -41,8 +41,9 @@ def test_rounding_scales_first_and_breaks_ties_away_from_zero(spark):
 
 
 def test_ratios_are_null_where_they_would_divide_by_zero(spark):
-    assert_maps(spark, "double", taker_ratio("x", F.lit(10.0)), {4.0: 0.6667, 10.0: None, 12.0: -6.0})
-    assert_maps(spark, "double", basis_rate(F.lit(101.0), "x"), {100.0: 0.01, 0.0: None, None: None})
+    of_ten, at_101 = taker_ratio("x", F.lit(10.0)), basis_rate(F.lit(101.0), "x")
+    assert_maps(spark, "double", of_ten, {4.0: 0.6667, 10.0: None, 12.0: -6.0})
+    assert_maps(spark, "double", at_101, {100.0: 0.01, 0.0: None, None: None})
     assert_maps(spark, "double", log_return("x", F.lit(1.0)), {1.0: 0.0, 0.0: None, -1.0: None})
 
 

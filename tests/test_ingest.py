@@ -1,3 +1,4 @@
+import itertools
 import json
 from collections import defaultdict
 
@@ -34,7 +35,8 @@ def values_by_hour(rows, feed=KLINES):
 
 def decoded(spark, landed, feed=KLINES, cursor=None, **options):
     known = [] if cursor is None else [landed[0] | {"last_starttime": cursor}]
-    batch = decode_batch(pages(spark, *landed), [feed], frame(spark, CURSOR_SCHEMA, known), **options)
+    cursors = frame(spark, CURSOR_SCHEMA, known)
+    batch = decode_batch(pages(spark, *landed), [feed], cursors, **options)
     return values_by_hour(batch.tables()[feed], feed)
 
 
@@ -46,7 +48,8 @@ def store(spark, tmp_path):
 def test_only_times_past_the_cursor_load_unless_there_is_a_lookback(spark):
     landed = [page("A", {1: 1.0, 2: 2.0, 3: 3.0}, FUNDING)]
     assert decoded(spark, landed, FUNDING, hour(2)) == [("A", 3, 3.0)]
-    assert decoded(spark, landed, FUNDING, hour(2), lookback_ms=HOUR_MS) == [("A", 2, 2.0), ("A", 3, 3.0)]
+    replayed = decoded(spark, landed, FUNDING, hour(2), lookback_ms=HOUR_MS)
+    assert replayed == [("A", 2, 2.0), ("A", 3, 3.0)]
 
 
 @pytest.mark.parametrize("feed, kept", [(FUNDING, 1), (OPEN_INTEREST, 2)])
@@ -112,10 +115,11 @@ def test_a_replay_rewrites_no_file(spark, store):
 def test_any_split_into_runs_equals_one_backfill(spark, tmp_path_factory, cuts, overlap):
     edges = [-5, *sorted(cuts), 25]
     runs = [
-        page("A", {n: float(n) for n in range(max(-5, edges[run] - overlap), edges[run + 1])}, run_id=run)
-        for run in range(3)
+        page("A", {n: float(n) for n in range(max(-5, start - overlap), end)}, run_id=run)
+        for run, (start, end) in enumerate(itertools.pairwise(edges))
     ]
-    one_by_one, at_once = (MarketStore(spark, str(tmp_path_factory.mktemp("s")), [KLINES]) for _ in "ab")
+    folder = tmp_path_factory.mktemp("stores")
+    one_by_one, at_once = (MarketStore(spark, f"{folder}/{name}", [KLINES]) for name in "ab")
     for run in runs:
         load(one_by_one, pages(spark, run))
     apply_runs(at_once, pages(spark, *runs))
@@ -135,7 +139,8 @@ def test_the_run_summary(spark, odd_dir):
     summary = queries.collection_run(spark, odd_dir)
     assert_matches_sql(summary.drop("error"), RUN_OUTCOMES, odd_dir)
     explained = {(row.status, bool(row.error)) for row in summary.collect()}
-    assert explained == {("ok", False), ("no_new_data", False), ("fetch_failed", True), ("error", True)}
+    failures = {("fetch_failed", True), ("error", True)}
+    assert explained == {("ok", False), ("no_new_data", False), *failures}
 
 
 def test_the_json_report_of_each_collector(spark, data_dir):

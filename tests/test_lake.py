@@ -22,7 +22,8 @@ def parquet(**columns):
 
 
 def data_key(symbol, endpoint="fundingRate", period="None"):
-    return f"market-lake/endpoint={endpoint}/symbol={symbol}/{symbol}-{endpoint}-period={period}.parquet"
+    folder = f"market-lake/endpoint={endpoint}/symbol={symbol}"
+    return f"{folder}/{symbol}-{endpoint}-period={period}.parquet"
 
 
 def test_files_of_drifting_types_import_into_one_schema(spark, tmp_path):
@@ -35,7 +36,9 @@ def test_files_of_drifting_types_import_into_one_schema(spark, tmp_path):
             markPrice=["1.5", "n/a", "", "+2e1"],
             extra=[[1]] * 4,
         ),
-        data_key("Ø-+%41"): parquet(fundingTime=[1.7e12, 1.5, math.nan], fundingRate=[math.inf, 1, 2]),
+        data_key("Ø-+%41"): parquet(
+            fundingTime=[1.7e12, 1.5, math.nan], fundingRate=[math.inf, 1, 2]
+        ),
         data_key("TEXT"): parquet(fundingTime=["8", "8.5"], fundingRate=[[1], [2]]),
         data_key("LONG"): parquet(fundingTime=[1] * 20_000, fundingRate=range(20_000)),
         data_key("NONE"): parquet(fundingTime=pa.array([], pa.int64())),
@@ -61,7 +64,8 @@ def test_files_of_drifting_types_import_into_one_schema(spark, tmp_path):
         ("Ø-+%41", 1_700_000_000_000, math.inf, None),
     ]
     legacy.import_cursor_files(store, root, without=unreadable)
-    assert rows_of(store.cursors().select("symbol", "period", "last_starttime")) == [("007", None, 3)]
+    cursors = store.cursors().select("symbol", "period", "last_starttime")
+    assert rows_of(cursors) == [("007", None, 3)]
 
 
 def test_the_sample_lake_imports_as_it_reads_file_by_file(spark, sample_dir):
@@ -73,16 +77,20 @@ def test_the_sample_lake_imports_as_it_reads_file_by_file(spark, sample_dir):
 
     feeds = {feed.endpoint: feed for feed in FEEDS}
     expected = {}
-    for key, content in connect(sample_dir).sql("SELECT object_key, content FROM lake_objects").fetchall():
+    objects = connect(sample_dir).sql("SELECT object_key, content FROM lake_objects")
+    for key, content in objects.fetchall():
         parts = re.fullmatch(r"market-lake/endpoint=(\w+)/symbol=(.+)/.*=(\w+)\.parquet", key)
         if not parts or not content.endswith(b"PAR1"):
             continue
-        feed, series = feeds[parts[1]], (*parts.groups()[:2], None if parts[3] == "None" else parts[3])
+        endpoint, symbol, period = parts.groups()
+        feed, series = feeds[endpoint], (endpoint, symbol, None if period == "None" else period)
         for record in pq.read_table(io.BytesIO(content)).to_pylist():
             values = {name.lower(): value for name, value in record.items()}
-            expected |= {(*series, values[feed.time], it): number(values.get(it)) for it in feed.values}
+            for name in feed.values:
+                expected[*series, values[feed.time], name] = number(values.get(name))
     imported = rows_of(queries.import_lake(spark, sample_dir))
-    assert_same_rows(imported, [(*key, value) for key, value in expected.items() if key[3] is not None])
+    timed = [(*key, value) for key, value in expected.items() if key[3] is not None]
+    assert_same_rows(imported, timed)
 
 
 def test_objects_cannot_escape_their_root_or_overwrite_one(spark, tmp_path):

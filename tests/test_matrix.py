@@ -19,7 +19,7 @@ HOURS = [
     ("AAA", 9000, 100, 100, 10, 5),
     ("BBB", 9, 50, 40, 8, 2),
 ]
-SETTLEMENTS = {hour(0) + 2: 0.0001, hour(8) + 3: 0.0002, hour(16) + 5: -0.0003, hour(24) + 1: 0.0004}
+SETTLEMENTS = {hour(0) + 2: 1e-4, hour(8) + 3: 2e-4, hour(16) + 5: -3e-4, hour(24) + 1: 4e-4}
 
 
 def worked_tables(spark, lacking=OPEN_INTEREST, settlements=SETTLEMENTS):
@@ -73,12 +73,14 @@ def test_each_table_is_scanned_once_and_nothing_leaves_the_jvm(spark, sample_dir
 
 
 def test_fewer_features_read_fewer_columns(spark, sample_dir, capsys):
-    plan = executed_plan(matrix.hourly_matrix(DataFolder(spark, sample_dir).tables(), ["close"]), capsys)
+    closes = matrix.hourly_matrix(DataFolder(spark, sample_dir).tables(), ["close"])
+    plan = executed_plan(closes, capsys)
     assert not any(column in plan for column in ("fundingrate", "longshortratio", "volume"))
 
 
 def test_a_symbol_filter_reaches_every_scan(spark, sample_dir, capsys):
-    one_symbol = matrix.hourly_matrix(DataFolder(spark, sample_dir).tables()).where("symbol = '007'")
+    tables = DataFolder(spark, sample_dir).tables()
+    one_symbol = matrix.hourly_matrix(tables).where("symbol = '007'")
     assert executed_plan(one_symbol, capsys).count("EqualTo(symbol,007)") == len(FEEDS)
 
 

@@ -28,7 +28,7 @@ def returns_by_symbol(data_dir, at_least):
         f"""SELECT *, avg(log_return) OVER (PARTITION BY ts) AS market
             FROM ({HOURLY_RETURNS}) ORDER BY ts"""
     )
-    return {symbol: rows for symbol, rows in returns.df().groupby("symbol") if len(rows) >= at_least}
+    return {name: rows for name, rows in returns.df().groupby("symbol") if len(rows) >= at_least}
 
 
 def garch(returns, omega, alpha, beta):
@@ -156,7 +156,9 @@ def test_every_case_gets_a_finite_prediction(spark, odd_dir, query, cases, predi
     ],
     ids=["direction", "range", "funding"],
 )
-def test_a_saved_model_scores_the_same_without_the_future(spark, odd_dir, tmp_path, forecaster, build):
+def test_a_saved_model_scores_the_same_without_the_future(
+    spark, odd_dir, tmp_path, forecaster, build
+):
     matrix = spark.createDataFrame(connect(odd_dir).sql(FEATURE_MATRIX).to_arrow_table())
     funding = DataFolder(spark, odd_dir).table(FUNDING)
     today = TRAINING_CUTOFF_MS + DAY_MS

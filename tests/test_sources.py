@@ -17,13 +17,15 @@ from perplake.sources.store import CURSOR_SCHEMA
 from tests.builders import frame
 from tests.comparison import rows_of
 
-REQUESTS = "endpoint string, symbol string, period string, start_time bigint, page_size int, max_pages int"
+REQUESTS = (
+    "endpoint string, symbol string, period string, start_time bigint, page_size int, max_pages int"
+)
 BASE_URL = "https://exchange.invalid"
 SOME_REQUEST = PageRequest("klines", "A", "1h", 5, 1500)
 
 
 def landed(spark, tmp_path, symbols, source, max_pages=None, **options):
-    requests = frame(spark, REQUESTS, [("klines", symbol, "1h", 0, 3, max_pages) for symbol in symbols])
+    requests = frame(spark, REQUESTS, [("klines", it, "1h", 0, 3, max_pages) for it in symbols])
     return describe_pages(land_pages(requests, source, str(tmp_path), run_id=1, **options))
 
 
@@ -32,7 +34,7 @@ def counting_source():
     """A symbol such as "7" has that many candles, at the times 0, 10, 20 and so on."""
 
     def source(request):
-        times = [time for time in range(0, 10 * int(request.symbol), 10) if time >= request.start_time]
+        times = [it for it in range(0, 10 * int(request.symbol), 10) if it >= request.start_time]
         return Reply(200, json.dumps([[str(time)] for time in times[: request.page_size]]))
 
     return source
@@ -40,7 +42,8 @@ def counting_source():
 
 def test_paging_ends_with_the_first_page_that_is_not_full(spark, tmp_path, counting_source):
     pages = landed(spark, tmp_path, ["0", "6", "7"], counting_source)
-    assert rows_of(pages.select("symbol", "page_no", "start_time", "record_count", "last_time")) == [
+    chains = pages.select("symbol", "page_no", "start_time", "record_count", "last_time")
+    assert rows_of(chains) == [
         ("0", 1, 0, 0, None),
         ("6", 1, 0, 3, 20),
         ("6", 2, 21, 3, 50),
@@ -58,7 +61,8 @@ def test_a_single_page_feed_leaves_the_rest_for_the_next_run(spark, tmp_path, co
 
 
 def test_requests_keep_within_the_budget(spark, tmp_path, counting_source):
-    pages = landed(spark, tmp_path, ["10"], counting_source, max_concurrent=2, requests_per_second=20)
+    budget = {"max_concurrent": 2, "requests_per_second": 20}
+    pages = landed(spark, tmp_path, ["10"], counting_source, **budget)
     asked_at = sorted(row.fetched_at for row in pages.collect())
     assert len(asked_at) == 4 and asked_at[-1] - asked_at[0] >= 3 * 100 - 5
 
@@ -72,7 +76,8 @@ def test_failures_land_as_pages_and_end_only_their_own_fetch(spark, tmp_path):
         return Reply(429, "{}") if request.symbol == "refused" else Reply(200, "[[4],[5],[")
 
     pages = landed(spark, tmp_path, ["cut", "raises", "refused", "stuck"], source)
-    assert rows_of(pages.where("page_no > 1").select("symbol", "status", "record_count", "error")) == [
+    later_pages = pages.where("page_no > 1")
+    assert rows_of(later_pages.select("symbol", "status", "record_count", "error")) == [
         ("cut", 200, None, None),
         ("raises", None, None, "TimeoutError: too slow"),
         ("refused", 429, None, None),

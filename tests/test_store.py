@@ -74,7 +74,8 @@ def test_other_symbols_files_are_never_opened(spark, store):
 def test_an_oversized_partition_is_written_by_several_tasks(spark, store, monkeypatch):
     monkeypatch.setattr(table, "ROWS_PER_FILE", 100)
     store.upsert(candles(spark, [("HOT", hour(number), 1.0) for number in range(400)]))
-    files = [pq.ParquetFile(it).read()["open_time"].to_pylist() for it in data_files(store.root, "HOT")]
+    paths = data_files(store.root, "HOT")
+    files = [pq.ParquetFile(path).read()["open_time"].to_pylist() for path in paths]
     assert len(files) == 4
     assert sum(sorted(files), []) == [hour(number) for number in range(400)]
 
@@ -123,7 +124,8 @@ def test_declaring_again_keeps_the_files_and_shows_new_symbols(spark, store):
 
 def test_scratch_space_lies_in_the_checkpoint_folder_and_is_removed(spark):
     with folders.Scratch(spark) as scratch:
-        shared = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
+        configured = spark.conf.get("spark.checkpoint.dir", None)
+        shared = configured or spark.sparkContext.getCheckpointDir()
         assert scratch.path.startswith(folders.Folder(spark, shared).path)
         assert scratch.save(spark.range(3)).count() == 3
     assert not scratch.exists()

@@ -27,13 +27,16 @@ def deliver(spark, tmp_path):
 
 
 def trades(spark, *rows):
-    return frame(spark, TRADE_SCHEMA, [(n, "A", time, price, 1.0, False, 0) for n, time, price in rows])
+    tape = [(trade_id, "A", time, price, 1.0, False, 0) for trade_id, time, price in rows]
+    return frame(spark, TRADE_SCHEMA, tape)
 
 
 def test_an_old_reply_that_arrives_late_fills_gaps_but_overwrites_nothing(spark, tmp_path, deliver):
     store = MarketStore(spark, f"{tmp_path}/store", [KLINES])
-    deliver(pages(spark, page("A", {2: 2.5, 3: 3.5}, run_id=2, fetched_at=hour(9))), start_ingest, store)
-    deliver(pages(spark, page("A", {1: 1.0, 2: 2.0}, run_id=1, fetched_at=hour(8))), start_ingest, store)
+    newer = page("A", {2: 2.5, 3: 3.5}, run_id=2, fetched_at=hour(9))
+    older = page("A", {1: 1.0, 2: 2.0}, run_id=1, fetched_at=hour(8))
+    for landed in (newer, older):
+        deliver(pages(spark, landed), start_ingest, store)
     closes = store.read(KLINES).select("open_time", "close")
     assert rows_of(closes) == [(hour(1), 1.0), (hour(2), 2.5), (hour(3), 3.5)]
     assert store.cursors().first().last_starttime == hour(3)
@@ -65,7 +68,8 @@ def test_a_lateness_bound_ignores_only_what_is_later(spark, tmp_path, deliver):
 def test_a_basis_appears_with_its_second_side_and_follows_revisions(spark, tmp_path, deliver):
     table = basis_table(spark, f"{tmp_path}/basis")
     published = []
-    for landed in (page("A", {0: 101.0}), page("A", {0: 100.0}, INDEX_KLINES), page("A", {0: 102.0})):
+    for feed, close in ((KLINES, 101.0), (INDEX_KLINES, 100.0), (KLINES, 102.0)):
+        landed = page("A", {0: close}, feed)
         deliver(pages(spark, landed), start_basis, table)
         published.append([row.basis_rate for row in table.read().collect()])
     assert published == [[], [0.01], [0.02]]

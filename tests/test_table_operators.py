@@ -26,7 +26,8 @@ def test_the_last_arrival_wins_whole(spark):
 
 
 def test_a_limit_is_applied_before_the_shuffle(spark, capsys):
-    first_rows(spark.range(10_000).selectExpr("id", "id % 2 AS key"), ["key"], ["id"], 500).explain()
+    rows = spark.range(10_000).selectExpr("id", "id % 2 AS key")
+    first_rows(rows, ["key"], ["id"], 500).explain()
     assert "500, Partial" in capsys.readouterr().out
 
 
@@ -45,16 +46,18 @@ def test_upsert_names_each_change_and_keeps_newer_rows(spark):
 
 def test_a_column_turns_numeric_only_if_every_value_parses(spark):
     schema = "whole string, mixed string, `odd.one` string, gaps string, other int"
-    coerced = coerce_numeric(frame(spark, schema, [("1", "1", "1", "1", 1), ("2", "2.5", "x", "", 2)]))
+    texts = frame(spark, schema, [("1", "1", "1", "1", 1), ("2", "2.5", "x", "", 2)])
+    coerced = coerce_numeric(texts)
     assert [kind for _, kind in coerced.dtypes] == ["bigint", "double", "string", "double", "int"]
     assert rows_of(coerced) == [(1, 1.0, "1", 1.0, 1), (2, 2.5, "x", None, 2)]
 
 
 def test_components_of_chains_stars_and_loops(spark):
     chain = random.Random(2).sample(range(100, 160), 60)
-    edges = [*itertools.pairwise(chain), *[(9, leaf) for leaf in range(3, 9)], (1, 2), (2, 1), (0, 0)]
+    star = [(9, leaf) for leaf in range(3, 9)]
+    edges = [*itertools.pairwise(chain), *star, (1, 2), (2, 1), (0, 0)]
     found = connected_components(frame(spark, "a bigint, b bigint", edges), "a", "b")
-    expected = [*[(node, 100) for node in chain], *[(node, 3) for node in range(3, 10)], (1, 1), (2, 1)]
+    expected = [(node, min(nodes)) for nodes in (chain, range(3, 10), (1, 2)) for node in nodes]
     assert_same_rows(rows_of(found), expected)
 
 
@@ -100,7 +103,8 @@ def assert_huber_optimal(spark, samples, rows_per_task):
         residual = y - line.intercept - line.slope * x
         pull = np.clip(residual, -0.01, 0.01)
         assert line.n == len(x)
-        assert line.loss == pytest.approx(np.mean(pull * (residual - pull / 2)), rel=1e-9, abs=1e-20)
+        loss = np.mean(pull * (residual - pull / 2))
+        assert line.loss == pytest.approx(loss, rel=1e-9, abs=1e-20)
         # The loss is convex, so a vanishing gradient proves the minimum.
         assert abs(pull.mean()) < 1e-8 and abs((pull * x).mean()) <= 1e-8 * np.abs(x).max()
 

@@ -42,7 +42,8 @@ def earlier_values(rows, key, time):
 @given(rows=series)
 @example(rows=[])
 def test_a_scan_sees_the_whole_past_of_its_key(spark, inclusive, rows):
-    columns = {"sum": running_sum("value"), "max": running_max("value"), "last": last_known("value")}
+    kinds = {"sum": running_sum, "max": running_max, "last": last_known}
+    columns = {name: kind("value") for name, kind in kinds.items()}
     scanned = scan(frame(spark, SCHEMA, rows), ["key"], ["time"], columns, inclusive=inclusive)
 
     def totals(values):
@@ -53,17 +54,19 @@ def test_a_scan_sees_the_whole_past_of_its_key(spark, inclusive, rows):
 
 
 def test_a_hot_key_is_scanned_by_many_tasks(spark):
-    hot = spark.range(600_000).selectExpr("'hot' AS key", "id * 3600000 AS time", "hash(id) AS value")
+    hot = spark.range(600_000).selectExpr("'hot' AS key", "id * 3600000 AS time", "hash(id) value")
     scanned = scan(hot, ["key"], ["time"], {"n": running_count(), "sum": running_sum("value")})
     is_right = F.col("n") == F.col("time") / 3600000 + 1
-    tasks = scanned.groupBy(F.spark_partition_id()).agg(F.count_if(is_right), F.max("sum")).collect()
+    by_task = scanned.groupBy(F.spark_partition_id())
+    tasks = by_task.agg(F.count_if(is_right), F.max("sum")).collect()
     assert sum(task[1] for task in tasks) == 600_000
     assert max(task[1] for task in tasks) < 200_000
 
 
 def test_ranking_by_range_is_exact_under_heavy_ties(spark):
     rows = [("hot" if n % 3 else f"k{n % 7}", n, n % 2) for n in range(3000)]
-    ranked = scan_by_range(frame(spark, SCHEMA, rows), ["key"], ["value", "time"], {"n": running_count()})
+    table = frame(spark, SCHEMA, rows)
+    ranked = scan_by_range(table, ["key"], ["value", "time"], {"n": running_count()})
     expected = []
     for key in {row[0] for row in rows}:
         members = sorted((row for row in rows if row[0] == key), key=lambda it: (it[2], it[1]))
@@ -75,10 +78,11 @@ def test_ranking_by_range_is_exact_under_heavy_ties(spark):
 def test_an_asof_join_takes_the_latest_right_row_whole(spark, left, right):
     offers = frame(spark, "key string, since bigint, offer bigint", right)
     joined = asof_join(frame(spark, SCHEMA, left), offers, ["key"], "time", "since")
-    expected = [
-        (key, time, value, *max((it[1:] for it in right if it[0] == key and it[1] <= time), default=(None, None)))
-        for key, time, value in left
-    ]
+
+    def latest_offer(key, time):
+        return max((it[1:] for it in right if it[0] == key and it[1] <= time), default=(None, None))
+
+    expected = [(key, time, value, *latest_offer(key, time)) for key, time, value in left]
     assert_same_rows(rows_of(joined), expected)
 
 
@@ -118,4 +122,5 @@ def test_decayed_sums_equal_the_recurrence(spark, inclusive):
             expected.append((key, step, term, *(sums if inclusive else before)))
     terms = {f"sum_{index}": (F.col("term"), decay) for index, decay in enumerate(decays)}
     steps = frame(spark, "key string, step bigint, term double", rows)
-    assert_same_rows(rows_of(decayed_sums(steps, ["key"], "step", terms, inclusive=inclusive)), expected)
+    found = decayed_sums(steps, ["key"], "step", terms, inclusive=inclusive)
+    assert_same_rows(rows_of(found), expected)
