@@ -7,7 +7,7 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from perplake.functions.times import HOUR_MS, HOURLY, PERIOD_WIDTHS
+from perplake.functions.times import HOUR_MS, HOURLY, PERIOD_WIDTHS, epoch_ms, now_ms
 from perplake.plans.features import queries as feature_queries
 from perplake.plans.features.serving import ServedMatrix
 from perplake.plans.features.view import publish
@@ -57,7 +57,9 @@ def main(argv: Sequence[str] | None = None) -> None:
 def _session() -> SparkSession:
     builder = SparkSession.builder.appName("perplake")
     # Recording the call site of every column expression triples the time to build a plan.
-    return builder.config("spark.python.sql.dataFrameDebugging.enabled", "false").getOrCreate()
+    builder.config("spark.python.sql.dataFrameDebugging.enabled", "false")
+    # One load compiles more classes than the default cache holds, so every trigger would recompile.
+    return builder.config("spark.sql.codegen.cache.maxEntries", "2000").getOrCreate()
 
 
 def _collect(options: argparse.Namespace) -> None:
@@ -120,7 +122,7 @@ def _publish(options: argparse.Namespace) -> None:
 
 def _run(options: argparse.Namespace) -> None:
     """Run a query over a data folder or a store."""
-    result = named_queries()[options.query](_session(), options.data)
+    result = named_queries()[options.query](_session(), options.data, **dict(options.set))
     if options.output:
         result.write.parquet(options.output)
     else:
@@ -133,6 +135,16 @@ def _list(_options: argparse.Namespace) -> None:
         print(f"{name:31}{inspect.getdoc(query).splitlines()[0]}")
 
 
+def _setting(text: str) -> tuple[str, int | str]:
+    """``name=value``. A name ending in ``_ms`` also takes an ISO 8601 time, or ``now``."""
+    name, value = text.split("=", 1)
+    if value.isdecimal():
+        return name, int(value)
+    if name.endswith("_ms"):
+        return name, now_ms() if value == "now" else epoch_ms(value)
+    return name, value
+
+
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="perplake", description="Futures market data on Spark.")
     commands = parser.add_subparsers(required=True)
@@ -174,6 +186,14 @@ def _parser() -> argparse.ArgumentParser:
     run.add_argument("query", choices=named_queries(), metavar="query")
     run.add_argument("--data", required=True, help="a data folder or the root of a store")
     run.add_argument("--output", help="write the result here as Parquet instead of showing it")
+    run.add_argument(
+        "--set",
+        type=_setting,
+        action="append",
+        default=[],
+        metavar="NAME=VALUE",
+        help="a keyword argument of the query, such as clock_ms=now or cutoff_ms=2024-03-01",
+    )
 
     command(_list, store=False)
     return parser

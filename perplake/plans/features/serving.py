@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from perplake.feeds import FUNDING, Tables
 from perplake.folders import Scratch, materialize
 from perplake.functions.times import HOURLY, floor_time, utc_day, whole_steps
+from perplake.operators.frames import empty_frame
 from perplake.operators.latest import keep_last, upsert
 from perplake.plans.features.matrix import FEATURES, hourly_matrix
 from perplake.sources.table import KeyedTable, Partitions
@@ -58,8 +59,14 @@ class ServedMatrix:
         scratch = scratch or Scratch(self._table.spark)
         stale = scratch.save(stale)
         symbols = Partitions(stale, ["symbol"])
+        if not symbols:
+            return empty_frame(self._table.spark, f"{MATRIX_SCHEMA}, change string")
+        # The constant bound reaches the scans and lets them skip old files by their statistics.
+        earliest = stale.agg(F.min("since")).first()[0]
         recent = {
-            feed: symbols.select(rows).join(stale, "symbol").where(f"{feed.time} >= since")
+            feed: symbols.select(rows)
+            .join(stale, "symbol")
+            .where(f"{feed.time} >= since AND {feed.time} >= {earliest}")
             for feed, rows in tables.items()
         }
         served = symbols.select(self.read()).join(stale, "symbol")

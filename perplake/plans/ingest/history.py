@@ -7,13 +7,13 @@ series offered. So no loop over runs is needed, and the store is written once.
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from perplake.feeds import SERIES, Tables
+from perplake.feeds import SERIES
 from perplake.folders import Scratch
 from perplake.operators.frames import join_null_safe, main_values
 from perplake.operators.latest import keep_last
 from perplake.operators.scans import running_max, running_sum, scan_by_range
 from perplake.plans.ingest.loader import RECORD_KEY, Batch, commit, eligible_records
-from perplake.plans.ingest.planning import with_cursor
+from perplake.plans.ingest.planning import is_beyond_cursor, with_cursor
 from perplake.sources.replies import (
     ARRIVAL,
     FETCH,
@@ -37,7 +37,7 @@ def apply_runs(store: MarketStore, pages: DataFrame, clock_ms: int | None = None
         offered = scratch.save(eligible_records(good_pages, store.feeds, cursors))
         fetches = scratch.save(_with_cursor_before(with_cursor(verdicts, cursors), offered))
         kept = scratch.save(_beyond_cursor(offered, fetches), partition_by=["endpoint"])
-        log = scratch.save(_run_log(fetches, kept, store.tables()))
+        log = scratch.save(_run_log(fetches, kept, main_values(store.tables()), cursors))
         commit(store, Batch(store.feeds, kept, discarded), clock_ms)
         return store.add_report("run_history", log)
 
@@ -56,15 +56,21 @@ def _with_cursor_before(fetches: DataFrame, offered: DataFrame) -> DataFrame:
 
 def _beyond_cursor(offered: DataFrame, fetches: DataFrame) -> DataFrame:
     bounded = join_null_safe(offered, fetches.select(*FETCH, "cursor_before"), FETCH)
-    is_new = F.col("cursor_before").isNull() | (F.col("time_ms") > F.col("cursor_before"))
-    return keep_last(bounded.where(is_new).drop("cursor_before"), RECORD_KEY, ARRIVAL)
+    new = bounded.where(is_beyond_cursor("cursor_before")).drop("cursor_before")
+    return keep_last(new, RECORD_KEY, ARRIVAL)
 
 
-def _run_log(fetches: DataFrame, kept: DataFrame, tables_before: Tables) -> DataFrame:
-    stored = main_values(tables_before).select(*RECORD_KEY, F.lit(True).alias("was_stored"))
+def _run_log(
+    fetches: DataFrame, kept: DataFrame, stored: DataFrame, cursors: DataFrame
+) -> DataFrame:
     sizes = stored.groupBy(*SERIES).agg(F.count("*").alias("rows_before"))
+    replaceable = (
+        with_cursor(stored, cursors)
+        .where(is_beyond_cursor())
+        .select(*RECORD_KEY, F.lit(True).alias("was_stored"))
+    )
     loads = (
-        join_null_safe(kept, stored, RECORD_KEY, "left")
+        join_null_safe(kept, replaceable, RECORD_KEY, "left")
         .groupBy(*FETCH)
         .agg(F.count("*").alias("new_rows"), F.count("was_stored").alias("replaced"))
     )

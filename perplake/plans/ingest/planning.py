@@ -51,6 +51,11 @@ def with_cursor(rows: DataFrame, cursors: DataFrame) -> DataFrame:
     return join_null_safe(rows, cursors.select(*SERIES, "last_starttime"), SERIES, "left")
 
 
+def is_beyond_cursor(cursor: str = "last_starttime") -> Column:
+    """Whether a row's ``time_ms`` lies after its series' cursor, or there is no cursor."""
+    return F.col(cursor).isNull() | (F.col("time_ms") > F.col(cursor))
+
+
 def resume_time(feeds: Sequence[Feed], lookback_ms: int = 0) -> Column:
     """The first time wanted: just past the cursor, less any lookback, or the feed's beginning."""
     beginning = per_feed(feeds, lambda feed: feed.history_start).cast("bigint")

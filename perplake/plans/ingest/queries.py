@@ -19,7 +19,6 @@ from perplake.feeds import (
 from perplake.folders import materialize
 from perplake.functions.times import DAY_MS, epoch_ms
 from perplake.operators.frames import join_null_safe, main_values, stack_tables
-from perplake.plans.features.matrix import hourly_matrix
 from perplake.plans.ingest import collection, drill, history, loader, planning, reports
 from perplake.sources import replies
 from perplake.sources.data_folder import DataFolder
@@ -148,9 +147,7 @@ def collection_run(spark: SparkSession, data_dir: str) -> DataFrame:
 def collect_and_serve(spark: SparkSession, data_dir: str) -> DataFrame:
     """Collect every configured series, then serve the hourly matrix from the updated store."""
     folder = DataFolder(spark, data_dir)
-    store = folder.working_store()
-    collection.run_collection(store, folder.configs(), folder.pages())
-    return hourly_matrix(store.tables())
+    return collection.collect_and_serve(folder.working_store(), folder.configs(), folder.pages())
 
 
 def run_summary_json(spark: SparkSession, data_dir: str) -> DataFrame:

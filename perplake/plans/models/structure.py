@@ -10,7 +10,8 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from perplake.functions.numbers import is_finite, is_positive
+from perplake.functions.columns import all_of
+from perplake.functions.numbers import is_finite, is_positive, varies
 from perplake.plans.features.matrix import POSITIONING_FEATURES, RATIO_FEATURES
 
 COMPONENT_SCHEMA = "component int, feature string, n bigint, eigenvalue double, loading double"
@@ -29,18 +30,18 @@ def principal_components(matrix: DataFrame, features: Sequence[str] = RATIO_FEAT
     are no components if a feature is constant.
     """
     pairs = list(itertools.combinations_with_replacement(range(len(features)), 2))
-    n, *moments = (
-        matrix.where(is_finite(*features))
-        .agg(F.count("*"), *[F.covar_pop(features[i], features[j]) for i, j in pairs])
-        .first()
-    )
-    covariance = np.zeros((len(features), len(features)))
-    for (i, j), moment in zip(pairs, moments, strict=True):
-        covariance[i, j] = covariance[j, i] = moment or 0.0
+    covariances = [F.covar_pop(features[i], features[j]) for i, j in pairs]
+    usable = matrix.where(is_finite(*features))
+    n, all_vary, *moments = usable.agg(
+        F.count("*"), all_of(map(varies, features)), *covariances
+    ).first()
 
     rows = []
-    deviations = np.sqrt(np.diag(covariance))
-    if deviations.all():
+    if all_vary:
+        covariance = np.zeros((len(features), len(features)))
+        for (i, j), moment in zip(pairs, moments, strict=True):
+            covariance[i, j] = covariance[j, i] = moment
+        deviations = np.sqrt(np.diag(covariance))
         eigenvalues, vectors = np.linalg.eigh(covariance / np.outer(deviations, deviations))
         for component, index in enumerate(np.argsort(-eigenvalues), start=1):
             vector = vectors[:, index]

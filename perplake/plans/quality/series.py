@@ -26,7 +26,7 @@ from perplake.operators.scans import label_runs, last_known, scan
 from perplake.plans.features.alignment import at_periods
 from perplake.plans.features.history import hourly_settlements
 from perplake.plans.features.periods import coarser_bars
-from perplake.plans.ingest.planning import with_cursor
+from perplake.plans.ingest.planning import is_beyond_cursor, with_cursor
 from perplake.sources.replies import of_endpoints, per_feed
 
 # The exchange serves snapshots for this long; candles and funding never expire.
@@ -97,7 +97,7 @@ def audit_cursors(tables: Tables, cursors: DataFrame) -> DataFrame:
         .agg(
             F.max("time_ms").alias("last_time"),
             F.count("*").alias("row_count"),
-            F.count_if(cursor.isNull() | (F.col("time_ms") > cursor)).alias("rows_after_cursor"),
+            F.count_if(is_beyond_cursor()).alias("rows_after_cursor"),
         )
     )
     state = (

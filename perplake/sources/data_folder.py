@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from perplake.feeds import FEEDS, Feed, Tables
 from perplake.folders import scratch_path
-from perplake.session import apply_defaults, together
+from perplake.session import apply_defaults, spread, together
 from perplake.sources.objects import OBJECT_SCHEMA
 from perplake.sources.replies import read_pages
 from perplake.sources.store import CURSOR_SCHEMA, MarketStore, is_store, landing_path
@@ -51,7 +51,7 @@ class DataFolder:
         return self._read("trades", TRADE_SCHEMA)
 
     def lake_objects(self) -> DataFrame:
-        return self._read("lake_objects", OBJECT_SCHEMA)
+        return spread(self._read("lake_objects", OBJECT_SCHEMA), "object_key")
 
     def empty_store(self, feeds: Sequence[Feed] = FEEDS) -> MarketStore:
         """A store in scratch space, for jobs that write: the folder itself is never changed."""

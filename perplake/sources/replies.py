@@ -128,6 +128,14 @@ def pages_of_good_fetches(pages: DataFrame) -> DataFrame:
     return without_fetches(pages, materialize(failed))
 
 
+def each_page_once(pages: DataFrame) -> DataFrame:
+    """Drop the copies of pages that landed twice, shuffling only those pages' bodies."""
+    counts = pages.groupBy("page_id").count()
+    repeated = materialize(counts.where(F.col("count") > 1).select("page_id"))
+    copies = pages.join(repeated, "page_id", "left_semi")
+    return pages.join(repeated, "page_id", "left_anti").union(copies.dropDuplicates(["page_id"]))
+
+
 def explode_records(pages: DataFrame, feeds: Sequence[Feed]) -> DataFrame:
     """One row per record of good pages, for all feeds in one pass.
 

@@ -13,7 +13,7 @@ from perplake.operators.latest import upsert
 from perplake.session import apply_defaults, task_count
 
 # Up to this many wanted partitions are named in a scan's filter; more are found by a join.
-MAX_LISTED_PARTITIONS = 200_000
+MAX_LISTED_PARTITIONS = 50_000
 
 # A year of one series at the finest period fits; a larger partition is written by several tasks.
 ROWS_PER_FILE = 250_000
@@ -56,6 +56,9 @@ class Partitions:
         Spark's dynamic pruning would be dropped whenever no broadcast is planned.
         """
         if self._sizes is None:
+            if len(self._columns) > 1:
+                # The innermost level is the time, of which an increment touches few values.
+                rows = Partitions(self._wanted, self._columns[-1:]).select(rows)
             return rows.join(self._wanted, self._columns, "left_semi").select(*rows.columns)
         hashes = ", ".join(f"{identity}L" for identity in self._sizes)
         return rows.where(f"{self._identity} IN ({hashes})" if hashes else "false")

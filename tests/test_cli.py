@@ -15,6 +15,13 @@ def test_every_query_is_listed_with_its_purpose(capsys):
     assert all(line.endswith(".") for line in lines)
 
 
+def test_a_query_takes_its_keyword_arguments(spark, odd_dir, tmp_path):
+    settings = "--set limit=1 --set start_ms=2024-03-03T12:00"
+    main(f"run series_limit_from_start --data {odd_dir} --output {tmp_path}/out {settings}".split())
+    result = spark.read.parquet(f"{tmp_path}/out").selectExpr("max(position)", "min(timestamp)")
+    assert rows_of(result) == [(1, 1709467200000)]
+
+
 def test_collect_publish_stream_and_query_one_store(spark, tmp_path):
     root, database = f"{tmp_path}/store", unused_database_name()
     replies = [page(name, {0: 2.0, 1: 3.0}, feed) for feed in FEEDS for name in ("007", "OTHER")]

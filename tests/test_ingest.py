@@ -9,6 +9,7 @@ from hypothesis import strategies as st
 from perplake.feeds import FUNDING, KLINES, MARKET_LAUNCH_MS, OPEN_INTEREST, Feed, Field
 from perplake.functions.times import HOUR_MS
 from perplake.plans.ingest import queries
+from perplake.plans.ingest.collection import collect_symbols
 from perplake.plans.ingest.duckdb_sql import COLLECTOR_SYMBOLS, RUN_OUTCOMES
 from perplake.plans.ingest.history import apply_runs
 from perplake.plans.ingest.loader import decode_batch, load
@@ -135,6 +136,20 @@ def test_a_custom_feed_may_be_positional_with_its_time_anywhere(spark, tmp_path)
     assert values_by_hour(store.read(feed), feed) == [("A", 1, 2.5)]
 
 
+def test_only_listed_series_are_collected_and_a_second_run_changes_nothing(spark, tmp_path):
+    series = itertools.product("AB", ("1h", "4h"))
+    landed = pages(spark, *[page(symbol, {0: 1.0}, period=period) for symbol, period in series])
+
+    def run():
+        summary = collect_symbols(str(tmp_path), ["A, C"], landed, period="4h")
+        stored = summary.where("total_rows > 0").select("symbol", "period", "status", "new_rows")
+        return rows_of(stored), data_files(tmp_path)
+
+    outcome, files = run()
+    assert outcome == [("A", "4h", "ok", 1)] and len(files) == 1
+    assert run() == ([("A", "4h", "no_new_data", 0)], files)
+
+
 def test_the_run_summary(spark, odd_dir):
     summary = queries.collection_run(spark, odd_dir)
     assert_matches_sql(summary.drop("error"), RUN_OUTCOMES, odd_dir)
