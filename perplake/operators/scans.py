@@ -84,22 +84,22 @@ def scan(
     """
     block = floor_time(order[0], BLOCK_MS) if block is None else block
     position = F.struct(*order) if len(order) > 1 else F.col(order[0])
-    rows = frame.withColumns({"_block": block} | {name: it.value for name, it in columns.items()})
+    aggregates = columns.items()
+    rows = frame.withColumns({"_block": block} | {name: agg.value for name, agg in aggregates})
 
     summaries = rows.groupBy(*keys, "_block").agg(
-        *[it.summarize(F.col(name), position).alias(name) for name, it in columns.items()]
+        *[agg.summarize(F.col(name), position).alias(name) for name, agg in aggregates]
     )
     blocks = Window.partitionBy(*keys).orderBy("_block")
-    seeds = summaries.withColumns(
-        {name: it.seed(F.col(name), blocks) for name, it in columns.items()}
-    ).withColumn("_seed", F.lit(True))
+    inherited = {name: agg.seed(F.col(name), blocks) for name, agg in aggregates}
+    seeds = summaries.withColumns(inherited | {"_seed": F.lit(True)})
 
     so_far = (
         Window.partitionBy(*keys, "_block")
         .orderBy(F.asc_nulls_last("_seed"), *order)
         .rowsBetween(Window.unboundedPreceding, 0 if inclusive else -1)
     )
-    running = {name: it.accumulate(F.col(name)).over(so_far) for name, it in columns.items()}
+    running = {name: agg.accumulate(F.col(name)).over(so_far) for name, agg in aggregates}
     scanned = union_all([rows, seeds]).withColumns(running)
     return scanned.where(F.col("_seed").isNull()).drop("_block", "_seed")
 

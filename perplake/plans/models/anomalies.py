@@ -118,7 +118,8 @@ def _quartiles(hours: DataFrame, min_hours: int) -> DataFrame:
 
 def _standardised(hours: DataFrame, quartiles: DataFrame) -> DataFrame:
     deviations = [
-        f"coalesce(try_divide(`{it}` - {it}_median, {it}_scale), 0) AS `{it}`" for it in SIGNALS
+        f"coalesce(try_divide(`{signal}` - {signal}_median, {signal}_scale), 0) AS `{signal}`"
+        for signal in SIGNALS
     ]
     return hours.join(quartiles, "symbol").selectExpr("symbol", "ts", "is_sound", *deviations)
 

@@ -167,24 +167,16 @@ def compare_periods(klines: DataFrame) -> DataFrame:
 
 def explain_coverage(tables: Tables) -> DataFrame:
     """Per symbol, how many candle hours the matrix drops, for lack of which feed, at what cost."""
-    hour = whole_steps(floor_time("time_ms"))
-    masks = [f"bit_or(if(endpoint = '{it.endpoint}', bit, 0)) AS {it.table}" for it in tables]
-    words = materialize(
-        main_values(at_periods(tables, [HOURLY]))
-        .select("endpoint", "symbol", word_of(hour).alias("word"), bit_of(hour).alias("bit"))
-        .groupBy("symbol", "word")
-        .agg(*map(F.expr, masks))
-    )
+    words = materialize(_hours_present(at_periods(tables, [HOURLY])))
 
     def lacking(wanted: Feed, mask: Column) -> Column:
         return F.col(wanted.table).bitwiseAND(F.bitwise_not(mask))
 
     complete = F.expr(" & ".join(feed.table for feed in PERIODIC_FEEDS))
-    counted = {
-        "kline_hours": F.col(KLINES.table),
-        **{name: lacking(KLINES, F.col(it.table)) for it, name in _LACKING_FEED_COLUMNS.items()},
-        "matrix_hours": complete,
-    }
+    counted = {"kline_hours": F.col(KLINES.table)}
+    for feed, name in _LACKING_FEED_COLUMNS.items():
+        counted[name] = lacking(KLINES, F.col(feed.table))
+    counted["matrix_hours"] = complete
     coverage = (
         words.where(F.col(KLINES.table) != 0)
         .withColumn("hours", buckets_in("word", complete))
@@ -206,6 +198,14 @@ def explain_coverage(tables: Tables) -> DataFrame:
     return join_null_safe(coverage, lost, ["symbol"], "left").fillna({"lost_settlements": 0})
 
 
+def _hours_present(tables: Tables) -> DataFrame:
+    """Per symbol and bitmap ``word``, a mask of the hours that each table has, under its name."""
+    hour = whole_steps(floor_time("time_ms"))
+    masks = [f"bit_or(if(endpoint = '{feed.endpoint}', bit, 0)) AS {feed.table}" for feed in tables]
+    bits = main_values(tables).withColumns({"word": word_of(hour), "bit": bit_of(hour)})
+    return bits.groupBy("symbol", "word").agg(*map(F.expr, masks))
+
+
 def _bucketed(tables: Tables) -> DataFrame:
     rows = main_values(tables).withColumn("width", period_width())
     known = rows.where(F.col("width").isNotNull())

@@ -18,7 +18,8 @@ def read_objects(spark: SparkSession, root: str, folder: str, pattern: str) -> D
     """The files matching ``pattern`` anywhere under ``root/folder``, keyed relative to ``root``.
 
     Spark's scans skip empty files, but those are damage that an import has to report. They are
-    added back from the list of names that Spark holds for the scan anyway.
+    added back from the list of names that Spark holds for the scan anyway. Names that begin with
+    a dot or an underscore stay hidden, as they are everywhere in Spark.
     """
     top = Folder(spark, root)
     if not top.child(folder).exists():

@@ -122,7 +122,7 @@ def _next_start(feed: Feed, request: PageRequest, reply: Reply) -> int | None:
         return None
     if not isinstance(records, list) or len(records) < request.page_size:
         return None
-    times = [it for it in (_record_time(feed, record) for record in records) if it is not None]
+    times = {_record_time(feed, record) for record in records} - {None}
     if not times or (request.start_time is not None and max(times) < request.start_time):
         return None
     return max(times) + 1

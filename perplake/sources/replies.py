@@ -191,8 +191,10 @@ def _record_texts_sql(feed: Feed) -> str:
     if feed.positional:
         return json_elements_sql("body", "array<string>")
     names = [f"`{field.source_name}`" for field in feed.fields]
-    records = json_elements_sql("body", f"struct<{', '.join(f'{it}: string' for it in names)}>")
-    return f"transform({records}, record -> array({', '.join(f'record.{it}' for it in names)}))"
+    members = ", ".join(f"{name}: string" for name in names)
+    values = ", ".join(f"record.{name}" for name in names)
+    records = json_elements_sql("body", f"struct<{members}>")
+    return f"transform({records}, record -> array({values}))"
 
 
 def _per_feed_sql(feeds: Sequence[Feed], expression: Callable[[Feed], str]) -> Column:

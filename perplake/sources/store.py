@@ -51,7 +51,7 @@ def landing_path(root: str) -> str:
 
 
 def is_store(spark: SparkSession, path: str) -> bool:
-    return Folder(spark, f"{path}/_meta").exists()
+    return any(name.startswith("endpoint=") for name in Folder(spark, path).subfolders())
 
 
 class MarketStore:
@@ -107,7 +107,8 @@ class MarketStore:
 
     def put_cursors(self, cursors: DataFrame) -> None:
         """Store cursor records, except those that would move a series back."""
-        records = cursors.selectExpr(*[f"{it.lower()} AS {it}" for it in self._cursors.columns])
+        names = self._cursors.columns
+        records = cursors.select(*map(str.lower, names)).toDF(*names)
         self._cursors.recover()
         merged = upsert(self._cursors.read(), records, SERIES, version=["last_startTime"])
         self._cursors.replace(merged)

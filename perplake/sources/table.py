@@ -68,8 +68,8 @@ class Partitions:
         if self._sizes is None:
             return rows.hint("rebalance", *self._columns)
         sizes = self._sizes.values()
-        for_files = min(task_count(rows.sparkSession), math.ceil(len(sizes) / _PARTITIONS_PER_TASK))
-        tasks = max(1, for_files, math.ceil(sum(sizes) / ROWS_PER_FILE))
+        worthwhile = max(1, len(sizes) / _PARTITIONS_PER_TASK, sum(sizes) / ROWS_PER_FILE)
+        tasks = min(math.ceil(worthwhile), task_count(rows.sparkSession))
         if max(sizes, default=0) > ROWS_PER_FILE:
             return rows.repartitionByRange(tasks, *order)
         return rows.repartition(tasks, *self._columns)
@@ -149,7 +149,8 @@ class KeyedTable:
         if not self.folder.exists():
             return empty_frame(self.spark, self._file_schema)
         apply_defaults(self.spark)
-        rows = self.spark.read.schema(self._file_schema).load(self.folder.path, self.file_format)
+        reader = self.spark.read.schema(self._file_schema).option("mode", "FAILFAST")
+        rows = reader.load(self.folder.path, self.file_format)
         # Spark reads an empty partition value back as null.
         return rows.fillna("", subset=list(self.partitions))
 

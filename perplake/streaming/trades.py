@@ -17,7 +17,9 @@ from perplake.sources.table import KeyedTable
 from perplake.sources.trades import TRADE_SCHEMA
 from perplake.streaming.runtime import Inbox
 
-BAR_SCHEMA = "symbol string, " + ", ".join(f"{it.name} {it.sql_type}" for it in KLINES.fields)
+BAR_SCHEMA = "symbol string, " + ", ".join(
+    f"{field.name} {field.sql_type}" for field in KLINES.fields
+)
 TAKER_FLOW_SCHEMA = (
     "symbol string, window_start bigint, buy_volume double, sell_volume double, "
     "num_trades bigint, taker_ls_ratio double"

@@ -10,6 +10,7 @@ from perplake import folders
 from perplake.feeds import FUNDING, KLINES
 from perplake.sources import table
 from perplake.sources.catalog import declare_tables, unused_database_name
+from perplake.sources.data_folder import DataFolder
 from perplake.sources.store import MarketStore
 from tests.builders import data_files, frame, hour, row
 from tests.comparison import rows_of
@@ -59,6 +60,16 @@ def test_an_upsert_rewrites_only_the_years_of_series_that_change(spark, store, m
     assert in_file == {"open_time": [hour(0), hour(1), hour(2)], "close": [3.0, 1.0, None]}
 
 
+def test_unordered_rows_are_written_in_time_order_one_series_per_file(spark, odd_dir, tmp_path):
+    store = MarketStore(spark, str(tmp_path), [KLINES])
+    for _write in ("first", "replacing"):
+        store.replace(DataFolder(spark, odd_dir).tables([KLINES]))
+        files = [pq.ParquetFile(path).read().to_pydict() for path in data_files(tmp_path)]
+        assert len(files) > 10
+        assert all(rows["open_time"] == sorted(rows["open_time"]) for rows in files)
+        assert all(len(set(rows["period"])) == 1 for rows in files)
+
+
 def test_replacing_drops_the_old_rows_of_the_years_covered(spark, store):
     store.replace(candles(spark, [("007", hour(5), 5.0)]))
     assert closes(store.read(KLINES)) == [STORED[0], ("007", hour(5), 5.0), STORED[3]]
@@ -110,6 +121,13 @@ def test_cursors_are_json_records_that_never_move_back(spark, store):
     }
 
 
+def test_damaged_cursors_fail_instead_of_starting_a_backfill(spark, store):
+    store.advance_cursors(frame(spark, LOADED, [("klines", "007", "1h", 5)]))
+    spoil([Path(store.root, "_meta/cursors/feed=klines/more.json")])
+    with pytest.raises(Exception, match="FAILED_READ_FILE"):
+        store.cursors().collect()
+
+
 def test_declaring_again_keeps_the_files_and_shows_new_symbols(spark, store):
     database = unused_database_name()
     declare_tables(spark, store.root, database, store.feeds)
