@@ -17,6 +17,7 @@ from perplake.plans.ingest.planning import collector_settings
 from perplake.plans.ingest.reports import collector_reports
 from perplake.plans.lake import legacy
 from perplake.plans.lake import queries as lake_queries
+from perplake.plans.lake.export import export_with_source_names
 from perplake.plans.market import queries as market_queries
 from perplake.plans.models import queries as model_queries
 from perplake.plans.quality import queries as quality_queries
@@ -115,6 +116,12 @@ def _import(options: argparse.Namespace) -> None:
     print(f"unreadable cursor files: {cursors.where('NOT readable').count()}")
 
 
+def _export(options: argparse.Namespace) -> None:
+    """Copy the store into a new lake whose files carry the exchange's field names."""
+    files = export_with_source_names(MarketStore(_session(), options.store).tables(), options.lake)
+    print(f"files written: {files}")
+
+
 def _publish(options: argparse.Namespace) -> None:
     """Declare the store's tables and the matrix view in the catalog."""
     publish(_session(), options.store, options.database)
@@ -180,6 +187,7 @@ def _parser() -> argparse.ArgumentParser:
     lake.add_argument("--lake", required=True, help="the folder that holds the prefix")
     lake.add_argument("--prefix", default=legacy.DEFAULT_PREFIX)
 
+    command(_export).add_argument("--lake", required=True, help="a folder that does not exist yet")
     command(_publish).add_argument("--database", required=True)
 
     run = command(_run, store=False)
