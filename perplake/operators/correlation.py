@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 
 from perplake.folders import Scratch
 from perplake.functions.times import floor_time
+from perplake.operators.frames import with_totals
 from perplake.operators.scans import BLOCK_MS
 from perplake.session import task_count
 
@@ -83,16 +84,13 @@ def correlated_series(
     seats = names.withColumn("group", F.pmod(F.xxhash64("name"), F.lit(groups))).withColumn(
         "slot", F.row_number().over(Window.partitionBy("group").orderBy("name")) - 1
     )
-    seated = packs.join(seats, "name")
+    seated = packs.join(scratch.save(seats), "name")
 
     # A pack goes only to groups with data in its block, so a lone long history goes nowhere.
-    company = (
-        seated.groupBy("block")
-        .agg(F.collect_set("group").alias("partners"), F.count("*").alias("series"))
-        .where(F.col("series") > 1)
-    )
+    company = [F.collect_set("group").alias("partners"), F.count("*").alias("series")]
     tiles = (
-        seated.join(company, "block")
+        with_totals(seated, "block", *company)
+        .where(F.col("series") > 1)
         .withColumn("partner", F.explode("partners"))
         .withColumns({"low": F.least("group", "partner"), "high": F.greatest("group", "partner")})
         .select(*_Pack._fields)

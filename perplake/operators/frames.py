@@ -3,10 +3,11 @@
 from collections.abc import Iterable, Sequence
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from perplake.feeds import SERIES, Feed, Tables
+from perplake.folders import materialize
 
 
 def empty_frame(spark: SparkSession, schema: str) -> DataFrame:
@@ -31,6 +32,15 @@ def join_null_safe(
     return joined.drop(*twins.values())
 
 
+def with_totals(rows: DataFrame, key: str, *aggregates: Column) -> DataFrame:
+    """Add aggregates over each row's whole key. The rows are read twice.
+
+    A window would gather a key in one task. The totals are written down instead, so that Spark
+    knows their size: it broadcasts them if they are small, and otherwise splits a skewed join.
+    """
+    return rows.join(materialize(rows.groupBy(key).agg(*aggregates)), key)
+
+
 def with_series(rows: DataFrame, feed: Feed) -> DataFrame:
     """Give a feed's rows all three columns that name a series."""
     period = F.lit(None).cast("string") if feed.period == "absent" else F.col("period")

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from perplake.functions.market import basis
 from perplake.functions.numbers import is_finite, is_positive
 from perplake.functions.times import DAY_MS, HOUR_MS, HOURLY, floor_time, utc_day, whole_steps
+from perplake.operators.frames import with_totals
 from perplake.operators.nearby import over_nearby_rows, value_at
 from perplake.operators.scans import running_count, running_sum, scan, scan_by_range
 from perplake.plans.features.history import hourly_settlements, with_index_close
@@ -41,10 +42,9 @@ def returns_by_funding_quintile(funding: DataFrame, klines: DataFrame) -> DataFr
         "ts", "symbol", "funding_rate", "later_return"
     )
     ranked = scan_by_range(members, ["ts"], ["funding_rate", "symbol"], {"rank": running_count()})
-    sizes = ranked.groupBy("ts").agg(F.count("*").alias("members"))
     quintile = whole_steps(5 * (F.col("rank") - 1), F.col("members")) + 1
     return (
-        ranked.join(sizes, "ts")
+        with_totals(ranked, "ts", F.count("*").alias("members"))
         .groupBy("ts", quintile.cast("int").alias("quintile"))
         .agg(
             F.count("*").alias("symbols"),

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from perplake.folders import materialize
 from perplake.operators.components import connected_components
 from perplake.operators.correlation import correlated_series
+from perplake.operators.frames import with_totals
 
 MIN_SHARED_HOURS = 100
 MIN_CORRELATION = 0.6
@@ -33,9 +34,9 @@ def sectors(
     returns = materialize(returns)
     pairs = correlated_symbols(returns, min_shared, min_correlation)
     linked = connected_components(pairs, "symbol_a", "symbol_b").toDF("symbol", "group_symbol")
-    sizes = linked.groupBy("group_symbol").agg(F.count("*").alias("group_size"))
+    sized = with_totals(linked, "group_symbol", F.count("*").alias("group_size"))
     symbols = returns.select("symbol").distinct()
-    return symbols.join(linked.join(sizes, "group_symbol"), "symbol", "left").select(
+    return symbols.join(sized, "symbol", "left").select(
         "symbol",
         F.coalesce("group_symbol", "symbol").alias("group_symbol"),
         F.coalesce("group_size", F.lit(1)).alias("group_size"),

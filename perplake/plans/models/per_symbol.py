@@ -10,6 +10,7 @@ from perplake.folders import materialize
 from perplake.functions.numbers import varies
 from perplake.functions.times import HOUR_MS
 from perplake.operators.decay import decayed_sums
+from perplake.operators.frames import with_totals
 from perplake.operators.huber import huber_lines
 from perplake.operators.nearby import over_nearby_rows, value_at
 from perplake.operators.scans import running_count, scan
@@ -23,8 +24,7 @@ def market_betas(returns: DataFrame, min_returns: int = 48, delta: float = 0.01)
 
     A residual beyond ``delta`` pulls no harder than one at it, so a spike cannot bend the fit.
     """
-    market = returns.groupBy("ts").agg(F.avg("log_return").alias("market_return"))
-    points = returns.join(market, "ts")
+    points = with_totals(materialize(returns), "ts", F.avg("log_return").alias("market_return"))
     lines = huber_lines(points, "symbol", "market_return", "log_return", delta=delta)
     enough = lines.where(F.col("n") >= min_returns)
     return enough.withColumnsRenamed({"intercept": "alpha", "slope": "beta"})
@@ -49,14 +49,11 @@ def garch_fits(
         )
     )
     square, level = F.col("square"), F.col("level")
-    levels = (
-        steps.groupBy("symbol")
-        .agg(F.count("*").alias("n"), F.avg(square).alias("level"))
-        .where((F.col("n") >= min_returns) & (level > 0))
-    )
+    levelled = with_totals(steps, "symbol", F.count("*").alias("n"), F.avg(square).alias("level"))
+    fittable = levelled.where((F.col("n") >= min_returns) & (level > 0))
     excesses = {beta: f"excess_{index}" for index, beta in enumerate(betas)}
     terms = {name: (square - level, beta) for beta, name in excesses.items()}
-    history = decayed_sums(steps.join(levels, "symbol"), ["symbol"], "step", terms, inclusive=False)
+    history = decayed_sums(fittable, ["symbol"], "step", terms, inclusive=False)
 
     def candidate(alpha: float, beta: float) -> str:
         variance = f"(level + {alpha}D * {excesses[beta]})"
