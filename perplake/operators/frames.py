@@ -25,7 +25,7 @@ def join_null_safe(
 ) -> DataFrame:
     """Like ``left.join(right, keys, how)``, but a null key, such as funding's period, matches."""
     twins = {key: f"_right_{key}" for key in keys}
-    matches = [F.col(key).eqNullSafe(F.col(twin)) for key, twin in twins.items()]
+    matches = F.expr(" AND ".join(f"`{key}` <=> `{twin}`" for key, twin in twins.items()))
     joined = left.join(right.withColumnsRenamed(twins), matches, how)
     if how in ("full", "right"):
         joined = joined.withColumns({key: F.coalesce(key, twin) for key, twin in twins.items()})

@@ -34,15 +34,22 @@ class _Search(NamedTuple):
 
 
 def huber_lines(
-    points: DataFrame, key: str, x: str, y: str, *, delta: float, rows_per_task: int = 100_000
+    points: DataFrame,
+    key: str,
+    time: str,
+    x: str,
+    y: str,
+    *,
+    delta: float,
+    rows_per_task: int = 100_000,
 ) -> DataFrame:
-    """Per key, ``n``, ``intercept``, ``slope`` and the mean ``loss``. Points must be finite.
+    """Per key, ``n``, ``intercept``, ``slope`` and the mean ``loss``.
 
-    The loss is quadratic for residuals up to ``delta`` and linear beyond.
+    The loss is quadratic for residuals up to ``delta`` and linear beyond. Points must be finite and
+    cheap to read again; their ``time`` serves only to deal a large key out evenly.
     """
     scratch = Scratch(points.sparkSession)
-    # The lot assigns points to pieces. It is written down, so that a retry draws the same.
-    points = scratch.save(points.select(key, x, y, F.rand()).toDF(key, "x", "y", "lot"))
+    points = points.select(key, time, x, y).toDF(key, "time", "x", "y")
     sizes = points.groupBy(key).agg(F.count("*").alias("n"))
     large = scratch.save(sizes.where(F.col("n") > rows_per_task))
 
@@ -50,7 +57,7 @@ def huber_lines(
     whole = _packed(points.join(large, key, "left_anti"), key)
     fits = whole.select(key, F.size("x").cast("bigint").alias("n"), solve("x", "y").alias("search"))
     if not large.isEmpty():
-        piece = F.floor(F.col("lot") * F.ceil(F.col("n") / rows_per_task))
+        piece = F.pmod(F.xxhash64("time"), F.ceil(F.col("n") / rows_per_task))
         pieces = _packed(points.join(large, key).withColumn("piece", piece), key, "n", "piece")
         fits = fits.unionByName(_solve_across_tasks(scratch.save(pieces), key, delta, scratch))
     return fits.select(

@@ -12,16 +12,9 @@ from perplake.folders import Scratch
 from perplake.operators.frames import join_null_safe, main_values
 from perplake.operators.latest import keep_last
 from perplake.operators.scans import running_max, running_sum, scan_by_range
-from perplake.plans.ingest.loader import RECORD_KEY, Batch, commit, eligible_records
+from perplake.plans.ingest.loader import RECORD_KEY, Batch, commit, eligible_records, judge_fetches
 from perplake.plans.ingest.planning import is_beyond_cursor, with_cursor
-from perplake.sources.replies import (
-    ARRIVAL,
-    FETCH,
-    fetch_verdicts,
-    is_storable,
-    page_outcomes,
-    without_fetches,
-)
+from perplake.sources.replies import ARRIVAL, FETCH, is_storable
 from perplake.sources.store import MarketStore
 
 
@@ -31,14 +24,12 @@ def apply_runs(store: MarketStore, pages: DataFrame, clock_ms: int | None = None
     cursors = store.cursors()
     pages = pages.where(is_storable(store.feeds))
     with Scratch(store.spark) as scratch:
-        verdicts = scratch.save(fetch_verdicts(page_outcomes(pages)))
-        discarded = verdicts.where(F.col("bad_pages") > 0)
-        good_pages = without_fetches(pages, discarded)
-        offered = scratch.save(eligible_records(good_pages, store.feeds, cursors))
-        fetches = scratch.save(_with_cursor_before(with_cursor(verdicts, cursors), offered))
+        judged = scratch.save(judge_fetches(pages, store.feeds, cursors))
+        offered = scratch.save(eligible_records(pages, store.feeds, judged))
+        fetches = scratch.save(_with_cursor_before(judged, offered))
         kept = scratch.save(_beyond_cursor(offered, fetches), partition_by=["endpoint"])
         log = scratch.save(_run_log(fetches, kept, main_values(store.tables()), cursors))
-        commit(store, Batch(store.feeds, kept, discarded), clock_ms)
+        commit(store, Batch(store.feeds, judged, kept), clock_ms)
         return store.add_report("run_history", log)
 
 

@@ -12,17 +12,18 @@ from pyspark.sql import functions as F
 
 from perplake.feeds import SERIES, Feed, Tables
 from perplake.folders import Scratch
+from perplake.operators.frames import join_null_safe
 from perplake.operators.latest import keep_last, upsert
 from perplake.plans.ingest.planning import resume_time, with_cursor
 from perplake.session import together
 from perplake.sources.replies import (
     ARRIVAL,
     FETCH,
-    discarded_fetches,
     explode_records,
+    fetch_verdicts,
     is_storable,
+    page_outcomes,
     typed_rows,
-    without_fetches,
 )
 from perplake.sources.store import ORIGIN, MarketStore
 
@@ -34,13 +35,18 @@ class Batch:
     """What a set of replies amounts to, written to scratch space so that it is decoded once.
 
     Attributes:
+        fetches: The verdict on every fetch.
         records: The records to store, one per series and time.
-        discarded: The verdicts of the fetches that were left out.
     """
 
     feeds: Sequence[Feed]
+    fetches: DataFrame
     records: DataFrame
-    discarded: DataFrame
+
+    def discarded(self) -> DataFrame:
+        """The fetches that were left out, and why."""
+        failed = self.fetches.where(F.col("bad_pages") > 0)
+        return failed.select(*FETCH, "verdict", "bad_pages", "records_withheld", "error")
 
     def tables(self) -> Tables:
         """The records as rows of their feeds' tables."""
@@ -51,16 +57,31 @@ class Batch:
         return {feed: upsert(tables[feed], rows, feed.key) for feed, rows in self.tables().items()}
 
 
-def with_resume_time(
+def judge_fetches(
     pages: DataFrame, feeds: Sequence[Feed], cursors: DataFrame | None, lookback_ms: int = 0
 ) -> DataFrame:
-    """Add ``resume_from``, the least time to take from each page; null where there is no bound.
+    """Each fetch's verdict and ``resume_from``, the least time to take from it, if any.
 
-    The cursors are joined to pages rather than records, of which there are far more.
+    Args:
+        cursors: Where each series resumes. None takes every time, however old.
+        lookback_ms: How far behind a cursor to take records again, for late and revised ones.
     """
+    if lookback_ms < 0:
+        raise ValueError("a negative lookback would skip records for good")
+    verdicts = fetch_verdicts(page_outcomes(pages))
     if cursors is None:
-        return pages.withColumn("resume_from", F.lit(None).cast("bigint"))
-    return with_cursor(pages, cursors).withColumn("resume_from", resume_time(feeds, lookback_ms))
+        return verdicts.withColumn("resume_from", F.lit(None).cast("bigint"))
+    return with_cursor(verdicts, cursors).withColumn("resume_from", resume_time(feeds, lookback_ms))
+
+
+def admitted_records(pages: DataFrame, feeds: Sequence[Feed], fetches: DataFrame) -> DataFrame:
+    """All records of the fetches that were judged good, with their ``resume_from``.
+
+    Everything else is settled on the narrow fetches, so this is the only join that the bodies take
+    part in. Pass a written table: Spark then knows its size, and broadcasts it if it is small.
+    """
+    admitted = fetches.where(F.col("verdict") == "ok").select(*FETCH, "resume_from")
+    return explode_records(join_null_safe(pages, admitted, FETCH), feeds)
 
 
 def is_in_range() -> Column:
@@ -68,12 +89,9 @@ def is_in_range() -> Column:
     return F.col("time_ms") >= F.coalesce("resume_from", F.lit(-(2**63)))
 
 
-def eligible_records(
-    good_pages: DataFrame, feeds: Sequence[Feed], cursors: DataFrame | None, lookback_ms: int = 0
-) -> DataFrame:
-    """The finished records that lie beyond their series' cursor, repeats included."""
-    records = explode_records(with_resume_time(good_pages, feeds, cursors, lookback_ms), feeds)
-    eligible = records.where(is_in_range() & F.col("finished"))
+def eligible_records(pages: DataFrame, feeds: Sequence[Feed], fetches: DataFrame) -> DataFrame:
+    """The admitted records that are finished and new enough, repeats included."""
+    eligible = admitted_records(pages, feeds, fetches).where(is_in_range() & F.col("finished"))
     return eligible.select(*FETCH, "time_ms", *ARRIVAL, "texts")
 
 
@@ -82,23 +100,22 @@ def decode_batch(
     feeds: Sequence[Feed],
     cursors: DataFrame | None,
     *,
+    series: DataFrame | None = None,
     lookback_ms: int = 0,
     scratch: Scratch | None = None,
 ) -> Batch:
     """Drop failed fetches, unfinished candles and old times, and keep each time's last arrival.
 
-    Args:
-        cursors: Where each series resumes. None takes every time, however old.
-        lookback_ms: How far behind a cursor to take records again, for late and revised ones.
+    Given ``series``, the replies of all others are ignored.
     """
-    if lookback_ms < 0:
-        raise ValueError("a negative lookback would skip records for good")
     scratch = scratch or Scratch(pages.sparkSession)
     pages = pages.where(is_storable(feeds))
-    discarded = scratch.save(discarded_fetches(pages))
-    eligible = eligible_records(without_fetches(pages, discarded), feeds, cursors, lookback_ms)
-    records = scratch.save(keep_last(eligible, RECORD_KEY, ARRIVAL), partition_by=["endpoint"])
-    return Batch(feeds, records, discarded)
+    fetches = judge_fetches(pages, feeds, cursors, lookback_ms)
+    if series is not None:
+        fetches = join_null_safe(fetches, series, SERIES, "left_semi")
+    fetches = scratch.save(fetches)
+    records = keep_last(eligible_records(pages, feeds, fetches), RECORD_KEY, ARRIVAL)
+    return Batch(feeds, fetches, scratch.save(records, partition_by=["endpoint"]))
 
 
 def commit(store: MarketStore, batch: Batch, clock_ms: int | None = None) -> None:
@@ -107,15 +124,21 @@ def commit(store: MarketStore, batch: Batch, clock_ms: int | None = None) -> Non
     together(
         store.spark,
         lambda: store.advance_cursors(batch.records, clock_ms),
-        lambda: store.add_report("discarded_fetches", batch.discarded),
+        lambda: store.add_report("discarded_fetches", batch.discarded()),
     )
 
 
 def load(
-    store: MarketStore, pages: DataFrame, *, lookback_ms: int = 0, clock_ms: int | None = None
+    store: MarketStore,
+    pages: DataFrame,
+    *,
+    series: DataFrame | None = None,
+    lookback_ms: int = 0,
+    clock_ms: int | None = None,
 ) -> Batch:
-    """Load the replies of the store's feeds, resuming every series from its cursor."""
+    """Load the replies of the store's feeds, or of some ``series``, resuming from the cursors."""
     store.recover()
-    batch = decode_batch(pages, store.feeds, store.cursors(), lookback_ms=lookback_ms)
+    cursors = store.cursors()
+    batch = decode_batch(pages, store.feeds, cursors, series=series, lookback_ms=lookback_ms)
     commit(store, batch, clock_ms)
     return batch

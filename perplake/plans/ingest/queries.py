@@ -114,9 +114,9 @@ def cursor_advance(
     """The cursor records as a load of the replies leaves them, written as JSON and read back."""
     folder = DataFolder(spark, data_dir)
     store = folder.working_store(feeds=())
-    good_pages = replies.pages_of_good_fetches(folder.pages().where(replies.is_storable(FEEDS)))
-    records = loader.eligible_records(good_pages, FEEDS, store.cursors())
-    store.advance_cursors(records, clock_ms)
+    pages = folder.pages().where(replies.is_storable(FEEDS))
+    fetches = materialize(loader.judge_fetches(pages, FEEDS, store.cursors()))
+    store.advance_cursors(loader.eligible_records(pages, FEEDS, fetches), clock_ms)
     return store.cursors()
 
 
@@ -134,7 +134,7 @@ def custom_feed_load(
     early = pages.where(F.col("fetched_at") < second_run_ms)
     first_run = materialize(early.select(*replies.FETCH).distinct())
     loader.load(store, join_null_safe(pages, first_run, replies.FETCH, "left_semi"))
-    loader.load(store, replies.without_fetches(pages, first_run))
+    loader.load(store, join_null_safe(pages, first_run, replies.FETCH, "left_anti"))
     return store.read(feed).select(*feed.columns)
 
 

@@ -3,10 +3,9 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from perplake.feeds import KLINES, OPEN_INTEREST, PERIODIC_FEEDS, SERIES, SNAPSHOT_FEEDS, Feed
+from perplake.feeds import KLINES, OPEN_INTEREST, PERIODIC_FEEDS, SERIES, SNAPSHOT_FEEDS
 from perplake.folders import scratch_path
 from perplake.functions.times import HOURLY, epoch_ms
-from perplake.operators.frames import union_all, with_series
 from perplake.plans.features.alignment import at_periods
 from perplake.plans.ingest.planning import collector_symbols
 from perplake.plans.lake import contents, legacy
@@ -68,7 +67,7 @@ def import_lake(spark: SparkSession, data_dir: str) -> DataFrame:
     folder = DataFolder(spark, data_dir)
     store = folder.empty_store()
     legacy.import_series_files(store, _unpacked(folder))
-    return union_all(_cells(rows, feed) for feed, rows in store.tables().items())
+    return contents.all_values(store.tables())
 
 
 def import_cursors(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -81,12 +80,3 @@ def _unpacked(folder: DataFolder) -> str:
     root = scratch_path(folder.spark, "objects")
     write_objects(folder.lake_objects(), root)
     return root
-
-
-def _cells(rows: DataFrame, feed: Feed) -> DataFrame:
-    doubles = with_series(rows, feed).select(
-        *SERIES,
-        F.col(feed.time).alias("time_ms"),
-        *[F.col(name).cast("double") for name in feed.values],
-    )
-    return doubles.unpivot([*SERIES, "time_ms"], feed.values, "field", "value")

@@ -25,7 +25,7 @@ def market_betas(returns: DataFrame, min_returns: int = 48, delta: float = 0.01)
     A residual beyond ``delta`` pulls no harder than one at it, so a spike cannot bend the fit.
     """
     points = with_totals(materialize(returns), "ts", F.avg("log_return").alias("market_return"))
-    lines = huber_lines(points, "symbol", "market_return", "log_return", delta=delta)
+    lines = huber_lines(points, "symbol", "ts", "market_return", "log_return", delta=delta)
     enough = lines.where(F.col("n") >= min_returns)
     return enough.withColumnsRenamed({"intercept": "alpha", "slope": "beta"})
 

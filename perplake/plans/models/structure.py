@@ -104,11 +104,11 @@ def _means(members: DataFrame, dimensions: int) -> Centres:
 
 
 def _distances(centres: Centres) -> Column:
-    def distance(centre: list[float]) -> Column:
-        offsets = [F.col("point")[axis] - value for axis, value in enumerate(centre)]
-        return F.sqrt(sum(offset * offset for offset in offsets))
+    def distance(centre: list[float]) -> str:
+        squares = [f"pow(point[{axis}] - ({value!r}D), 2)" for axis, value in enumerate(centre)]
+        return f"sqrt({' + '.join(squares)})"
 
-    return F.array(*map(distance, centres)).cast("array<double>")
+    return F.expr(f"cast(array({', '.join(map(distance, centres))}) AS array<double>)")
 
 
 def _nearest(centres: Centres) -> Column:

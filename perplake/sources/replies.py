@@ -54,7 +54,7 @@ def record_count() -> Column:
     return F.when(F.col("status") == 200, json_array_size("body"))
 
 
-def page_outcomes(pages: DataFrame, *details: Column | str) -> DataFrame:
+def page_outcomes(pages: DataFrame) -> DataFrame:
     """One row per page, however often it landed, with what its body amounts to.
 
     ``refused`` marks an error that the exchange explained in a JSON object, and ``message`` is
@@ -73,7 +73,6 @@ def page_outcomes(pages: DataFrame, *details: Column | str) -> DataFrame:
         "record_count",
         refused.alias("refused"),
         F.when(F.col("record_count").isNull(), message).alias("message"),
-        *details,
     )
     return outcomes.distinct()
 
@@ -109,23 +108,10 @@ def fetch_verdicts(outcomes: DataFrame) -> DataFrame:
     )
 
 
-def discarded_fetches(pages: DataFrame) -> DataFrame:
-    """The verdicts of the fetches that have a bad page."""
-    return fetch_verdicts(page_outcomes(pages)).where(F.col("bad_pages") > 0)
-
-
-def without_fetches(pages: DataFrame, fetches: DataFrame) -> DataFrame:
-    """Drop all pages of the given fetches.
-
-    Pass a written table: Spark then knows its size, and spares the bodies a shuffle if it is small.
-    """
-    return join_null_safe(pages, fetches.select(*FETCH), FETCH, "left_anti")
-
-
 def pages_of_good_fetches(pages: DataFrame) -> DataFrame:
     """The pages of the fetches that have no bad page."""
     failed = pages.where(record_count().isNull()).select(*FETCH).distinct()
-    return without_fetches(pages, materialize(failed))
+    return join_null_safe(pages, materialize(failed), FETCH, "left_anti")
 
 
 def each_page_once(pages: DataFrame) -> DataFrame:

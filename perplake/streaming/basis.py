@@ -25,8 +25,8 @@ BASIS_SCHEMA = (
 
 
 def basis_table(spark: SparkSession, path: str) -> KeyedTable:
-    month = F.coalesce(F.trunc(utc_day("open_time"), "month").cast("string"), F.lit(""))
-    return KeyedTable(spark, path, BASIS_SCHEMA, KLINES.key, {"month": month})
+    week = F.coalesce(F.trunc(utc_day("open_time"), "week").cast("string"), F.lit(""))
+    return KeyedTable(spark, path, BASIS_SCHEMA, KLINES.key, {"week": week})
 
 
 def start_basis(inbox: Inbox, table: KeyedTable) -> StreamingQuery:

@@ -1,8 +1,8 @@
 """The health of every series, kept current while replies land in any order.
 
 Counts and latest pages are ordinary streaming aggregates. The failure streak is not: a late good
-page can cut it anywhere. So failures are also logged in a table, and the streak is counted from
-there, instead of a list in the state that would grow for as long as a series keeps failing.
+page can cut it anywhere. So the failures since each last success are kept as rows of a table and
+counted there, instead of as a list in the state that grows for as long as a series keeps failing.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -10,8 +10,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from perplake.feeds import SERIES
-from perplake.folders import Folder, Scratch
+from perplake.folders import Scratch
 from perplake.operators.frames import join_null_safe
+from perplake.session import together
 from perplake.sources.replies import PAGE_SCHEMA, record_count
 from perplake.sources.table import KeyedTable
 from perplake.streaming.runtime import Inbox
@@ -25,14 +26,14 @@ _FAILURE_SCHEMA = f"{_SERIES_SCHEMA}, failure struct<fetched_at: bigint, page_id
 
 
 class SeriesHealth:
-    """The health table under ``path``, with the log of failures that it is counted from."""
+    """The health table under ``path``, with the open failures that it is counted from."""
 
     def __init__(self, spark: SparkSession, path: str):
-        self._spark = spark
-        self._table = KeyedTable(
-            spark, f"{path}/series", HEALTH_SCHEMA, SERIES, {"endpoint": F.col("endpoint")}
+        by_endpoint = {"endpoint": F.col("endpoint")}
+        self._table = KeyedTable(spark, f"{path}/series", HEALTH_SCHEMA, SERIES, by_endpoint)
+        self._failures = KeyedTable(
+            spark, f"{path}/failures", _FAILURE_SCHEMA, [*SERIES, "failure"], by_endpoint
         )
-        self._failures = Folder(spark, f"{path}/failures")
 
     def read(self) -> DataFrame:
         return self._table.read()
@@ -43,26 +44,29 @@ class SeriesHealth:
     def _update(self, tallies: DataFrame, scratch: Scratch) -> None:
         tallies = scratch.save(tallies)
         series = tallies.where(F.col("failure").isNull()).drop("failure")
+        new_failures = tallies.where(F.col("failure").isNotNull()).select(*self._failures.columns)
 
-        def still_open(failures: DataFrame) -> DataFrame:
-            known = join_null_safe(failures, series.select(*SERIES, "last_good"), SERIES)
-            return known.where("last_good IS NULL OR failure > last_good").drop("last_good")
-
-        # A failure before a good page can never count again, so it is not even logged. A repeated
-        # micro-batch logs its failures twice, which the distinct count absorbs.
-        new_failures = tallies.where(F.col("failure").isNotNull()).select(*SERIES, "failure")
-        still_open(new_failures).write.parquet(self._failures.path, mode="append")
-        logged = self._spark.read.schema(_FAILURE_SCHEMA).parquet(self._failures.path)
-        streak = F.count_distinct("failure").alias("streak")
-        streaks = still_open(logged).groupBy(*SERIES).agg(streak)
-
-        health = join_null_safe(series, streaks, SERIES, "left").withColumns(
-            {
-                "last_good_at": F.col("last_good.fetched_at"),
-                "failure_streak": F.coalesce("streak", F.lit(0)),
-            }
+        # A failure before a good page can never count again. One that a repeated micro-batch
+        # brings a second time is absorbed by the distinct.
+        self._failures.recover()
+        failures = self._failures.read().union(new_failures).distinct()
+        still_open = scratch.save(
+            join_null_safe(failures, series.select(*SERIES, "last_good"), SERIES, "left")
+            .where("last_good IS NULL OR failure > last_good")
+            .drop("last_good")
+        )
+        streaks = still_open.groupBy(*SERIES).agg(F.count("*").alias("failure_streak"))
+        health = (
+            join_null_safe(series, streaks, SERIES, "left")
+            .withColumn("last_good_at", F.col("last_good.fetched_at"))
+            .select(*self._table.columns)
+            .fillna({"failure_streak": 0})
+        )
+        together(
+            scratch.spark,
+            lambda: self._failures.replace(still_open),
+            lambda: self._table.upsert(scratch.save(health)),
         )
-        self._table.upsert(scratch.save(health.select(*self._table.columns)))
 
 
 def _tallies(pages: DataFrame) -> DataFrame:

@@ -6,6 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from perplake.feeds import Feed, Field
+from perplake.functions.bitmaps import bit_of, runs_in, word_of
 from perplake.functions.market import basis_rate, log_return, taker_ratio
 from perplake.functions.numbers import is_finite, is_positive, parse_number, round_scaled
 from perplake.functions.payloads import json_array_size, json_elements_sql, json_string, symbol_list
@@ -56,6 +57,16 @@ def test_times_are_floored_in_utc(spark):
     assert epoch_ms("2024-03-07T03:00:00.123+01:00") == 1709776800123
 
 
+def test_bitmaps_give_back_the_runs_of_their_buckets(spark):
+    present = [-65, -64, -1, *range(64), 64, 66, 66, 67, 127]
+    number = F.col("x")
+    words = frame(spark, "x bigint", [(x,) for x in present]).groupBy(word_of(number).alias("word"))
+    masks = words.agg(F.bit_or(bit_of(number)).alias("mask"))
+    runs = masks.select(F.inline(runs_in("word", "mask")))
+    expected = [(-65, -65), (-64, -64), (-1, -1), (0, 63), (64, 64), (66, 67), (127, 127)]
+    assert sorted(map(tuple, runs.collect())) == expected
+
+
 def test_only_one_complete_array_has_a_size(spark):
     # Made-up corrupted bodies.
     broken = ["[1,", "[1] x", "[1][2]", "[1]]", "[1,]", "['a']", "[NaN]", "{}", "3", "", None]

@@ -4,7 +4,10 @@ from pyspark.sql import functions as F
 from perplake.feeds import FEEDS, FUNDING, INDEX_KLINES, KLINES, OPEN_INTEREST, PERIODIC_FEEDS
 from perplake.plans.features import matrix
 from perplake.plans.features.serving import ServedMatrix
+from perplake.plans.features.view import publish
+from perplake.sources.catalog import unused_database_name
 from perplake.sources.data_folder import DataFolder
+from perplake.sources.store import MarketStore
 from tests.builders import data_files, frame, hour, row
 from tests.comparison import rows_of
 
@@ -84,6 +87,17 @@ def test_a_symbol_filter_reaches_every_scan(spark, sample_dir, capsys):
     assert executed_plan(one_symbol, capsys).count("EqualTo(symbol,007)") == len(FEEDS)
 
 
+def test_the_view_reads_only_the_symbol_asked_for_and_each_table_once(spark, tmp_path, capsys):
+    tables, database = worked_tables(spark), unused_database_name()
+    MarketStore(spark, str(tmp_path)).replace(tables)
+    publish(spark, str(tmp_path), database)
+    for path in data_files(tmp_path, "BBB"):
+        path.write_bytes(b"made-up damage")
+    served = spark.sql(f"SELECT * FROM {database}.feature_matrix WHERE symbol = 'AAA'")
+    assert executed_plan(served, capsys).count("FileScan") == len(FEEDS)
+    assert rows_of(served) == rows_of(matrix.hourly_matrix(tables).where("symbol = 'AAA'"))
+
+
 def test_a_refresh_merges_what_changed_and_touches_nothing_else(spark, tmp_path):
     served = ServedMatrix(spark, f"{tmp_path}/matrix")
     served.build(worked_tables(spark, lacking=KLINES))

@@ -12,7 +12,7 @@ from perplake.functions.times import DAY_MS
 from perplake.plans.features.duckdb_sql import FEATURE_MATRIX
 from perplake.plans.features.matrix import FEATURES, POSITIONING_FEATURES, RATIO_FEATURES
 from perplake.plans.features.serving import MATRIX_SCHEMA
-from perplake.plans.market.duckdb_sql import HOURLY_RETURNS
+from perplake.plans.market.duckdb_sql import HOURLY_RETURNS, positive
 from perplake.plans.models import duckdb_sql, forecasts, queries, structure
 from perplake.plans.models.anomalies import rank_anomalies
 from perplake.plans.models.queries import TRAINING_CUTOFF_MS
@@ -198,3 +198,14 @@ def test_planted_anomalies_rank_first_and_are_named(spark):
     }
     assert [row.rank for row in found] == [1, 2, 3, 4]
     assert [row.score for row in found] == sorted((row.score for row in found), reverse=True)
+
+
+def test_every_hour_with_an_unusable_price_is_a_feed_fault(spark, odd_dir):
+    found = queries.anomalous_hours(spark, odd_dir).toPandas().sort_values("rank")
+    unusable = connect(odd_dir).sql(
+        f"SELECT symbol, ts FROM ({FEATURE_MATRIX}) WHERE ({positive('close')}) IS NOT TRUE"
+    )
+    faults = found[found.kind == "feed_fault"]
+    assert set() < set(unusable.fetchall()) <= set(zip(faults.symbol, faults.ts, strict=True))
+    assert np.isfinite(found.score).all()
+    assert (found["rank"] == found.groupby("symbol").cumcount() + 1).all()

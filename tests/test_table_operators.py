@@ -94,9 +94,9 @@ def test_correlated_series_equal_all_pairs_compared_one_by_one(spark, group_size
 
 
 def assert_huber_optimal(spark, samples, rows_per_task):
-    points = [(key, *point) for key, (x, y) in samples.items() for point in zip(x, y, strict=True)]
-    table = frame(spark, "key string, x double, y double", points)
-    lines = huber_lines(table, "key", "x", "y", delta=0.01, rows_per_task=rows_per_task).collect()
+    points = [(key, t, x[t], y[t]) for key, (x, y) in samples.items() for t in range(len(x))]
+    table = frame(spark, "key string, t int, x double, y double", points)
+    lines = huber_lines(table, *table.columns, delta=0.01, rows_per_task=rows_per_task).collect()
     assert sorted(line.key for line in lines) == sorted(samples)
     for line in lines:
         x, y = samples[line.key]
