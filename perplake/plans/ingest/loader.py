@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from perplake.feeds import SERIES, Feed, Tables
 from perplake.folders import Scratch
-from perplake.operators.frames import join_null_safe
+from perplake.operators.frames import join_null_safe, with_series
 from perplake.operators.latest import keep_last, upsert
 from perplake.plans.ingest.planning import resume_time, with_cursor
 from perplake.session import together
@@ -142,3 +142,19 @@ def load(
     batch = decode_batch(pages, store.feeds, cursors, series=series, lookback_ms=lookback_ms)
     commit(store, batch, clock_ms)
     return batch
+
+
+def load_rows(store: MarketStore, feed: Feed, rows: DataFrame, arrival: Sequence[str]) -> None:
+    """Load a feed from rows that the caller has decoded, where its source does not send JSON.
+
+    The rows have the feed's columns. Of several for one time, the last by ``arrival`` counts.
+    """
+    store.recover()
+    with Scratch(store.spark) as scratch:
+        placed = with_cursor(with_series(rows, feed), store.cursors()).withColumns(
+            {"time_ms": F.col(feed.time), "resume_from": resume_time([feed])}
+        )
+        new = scratch.save(keep_last(placed.where(is_in_range()), RECORD_KEY, arrival))
+        typed = [F.col(field.name).cast(field.sql_type) for field in feed.fields]
+        store.upsert({feed: new.select(*feed.series_columns, *typed)})
+        store.advance_cursors(new)

@@ -1,7 +1,7 @@
 """The exchange's REST interface as a page source."""
 
-from collections.abc import Callable
-from dataclasses import dataclass
+from collections.abc import Callable, Mapping
+from dataclasses import dataclass, field
 from http import HTTPStatus
 from http.client import HTTPException
 from time import sleep
@@ -56,17 +56,20 @@ class ExchangeSource:
     """Answers page requests from the exchange at ``base_url``.
 
     Timeouts, rate limiting and server errors are tried again, after the wait that the exchange asks
-    for or else a doubling one. What the last attempt brings is the reply.
+    for or else a doubling one. What the last attempt brings is the reply. A wait beyond
+    ``longest_wait_s`` is left to the next run. ``routes`` can add the endpoints of custom feeds.
     """
 
     base_url: str
     timeout_s: float = 10.0
     attempts: int = 3
     first_wait_s: float = 1.0
+    longest_wait_s: float = 120.0
+    routes: Mapping[str, Route] = field(default_factory=dict)
     get: Callable[[str, float], Response] = http_get
 
     def url(self, request: PageRequest) -> str:
-        route = ROUTES.get(request.endpoint, SNAPSHOT_ROUTE)
+        route = {**ROUTES, **self.routes}.get(request.endpoint, SNAPSHOT_ROUTE)
         parameters = {
             route.symbol_parameter: request.symbol,
             route.period_parameter: request.period,
@@ -79,9 +82,10 @@ class ExchangeSource:
     def __call__(self, request: PageRequest) -> Reply:
         reply, asked_wait_s = self._attempt(request)
         for retry in range(self.attempts - 1):
-            if not _is_transient(reply.status):
+            wait_s = self.first_wait_s * 2**retry if asked_wait_s is None else asked_wait_s
+            if not _is_transient(reply.status) or wait_s > self.longest_wait_s:
                 break
-            sleep(self.first_wait_s * 2**retry if asked_wait_s is None else asked_wait_s)
+            sleep(wait_s)
             reply, asked_wait_s = self._attempt(request)
         return reply
 

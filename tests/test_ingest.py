@@ -12,7 +12,7 @@ from perplake.plans.ingest import queries
 from perplake.plans.ingest.collection import collect_symbols
 from perplake.plans.ingest.duckdb_sql import COLLECTOR_SYMBOLS, RUN_OUTCOMES
 from perplake.plans.ingest.history import apply_runs
-from perplake.plans.ingest.loader import decode_batch, load
+from perplake.plans.ingest.loader import decode_batch, load, load_rows
 from perplake.sources import replies
 from perplake.sources.store import CURSOR_SCHEMA, MarketStore
 from tests.builders import START, data_files, frame, hour, page, pages
@@ -136,6 +136,17 @@ def test_a_custom_feed_may_be_positional_with_its_time_anywhere(spark, tmp_path)
     assert values_by_hour(store.read(feed), feed) == [("A", 1, 2.5)]
 
 
+def test_rows_decoded_by_the_caller_load_incrementally_too(spark, tmp_path):
+    feed = Feed("depth", "depth", (Field("at", "bigint"), Field("size")), "size", period="absent")
+    store = MarketStore(spark, str(tmp_path), [feed])
+    schema = "symbol string, at bigint, size int, line int"
+    first = [("A", hour(1), 1, 1), ("A", hour(1), 2, 2), ("A", None, 3, 3)]
+    second = [("A", hour(1), 9, 1), ("A", hour(2), 4, 2), ("B", hour(0), 5, 3)]
+    for rows in (first, second):
+        load_rows(store, feed, frame(spark, schema, rows), arrival=["line"])
+    assert values_by_hour(store.read(feed), feed) == [("A", 1, 2.0), ("A", 2, 4.0), ("B", 0, 5.0)]
+
+
 def test_only_listed_series_are_collected_and_a_second_run_changes_nothing(spark, tmp_path):
     series = itertools.product("AB", ("1h", "4h"))
     landed = pages(spark, *[page(symbol, {0: 1.0}, period=period) for symbol, period in series])

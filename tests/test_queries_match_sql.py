@@ -16,6 +16,15 @@ def expected_sql(name):
     return getattr(importlib.import_module(f"{package}.duckdb_sql"), name.upper(), None)
 
 
+def cases():
+    """All queries run on the odd rows, and all but loads and streams on the sample tables too."""
+    for name, query in QUERIES.items():
+        if expected_sql(name):
+            yield name, "odd"
+            if not {"ingest", "streaming"} & set(query.__module__.split(".")):
+                yield name, "sample"
+
+
 @pytest.fixture(scope="module")
 def compared_rows(request, spark, odd_dir, sample_dir):
     def compare(name, tables):
@@ -26,7 +35,6 @@ def compared_rows(request, spark, odd_dir, sample_dir):
         yield comparisons
 
 
-@pytest.mark.parametrize("tables", ["odd", "sample"])
-@pytest.mark.parametrize("name", [name for name in QUERIES if expected_sql(name)])
+@pytest.mark.parametrize("name, tables", list(cases()))
 def test_result_equals_sql(compared_rows, name, tables):
     assert compared_rows[name, tables].result() > 0

@@ -107,11 +107,18 @@ def test_index_prices_are_requested_by_pair():
     assert url == f"{BASE_URL}/fapi/v1/indexPriceKlines?pair=A&interval=1h&startTime=5&limit=1500"
 
 
+def test_a_custom_feed_brings_its_own_route():
+    source = ExchangeSource(BASE_URL, routes={"depth": exchange.Route("books", "market")})
+    url = source.url(PageRequest("depth", "A", None, None, 9))
+    assert url == f"{BASE_URL}/books/depth?market=A&limit=9"
+
+
 @pytest.mark.parametrize(
     "outcomes, waits, reply",
     [
         ([Response(429, "{}", 7.0), TimeoutError(), Response(200, "[]")], [7, 2], Reply(200, "[]")),
         ([Response(503, "")] * 3, [1, 2], Reply(503, "")),
+        ([Response(429, "{}", 3600.0)], [], Reply(429, "{}")),
         ([Response(400, "{}")], [], Reply(400, "{}")),
         ([TimeoutError("slow")] * 3, [1, 2], Reply(None, None, "TimeoutError: slow")),
     ],
