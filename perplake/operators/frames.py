@@ -3,8 +3,10 @@
 from collections.abc import Iterable, Sequence
 from functools import reduce
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from perplake.feeds import SERIES, Feed, Tables
 from perplake.folders import materialize
@@ -15,6 +17,14 @@ def empty_frame(spark: SparkSession, schema: str) -> DataFrame:
     return spark.createDataFrame([], schema).limit(0)
 
 
+def local_frame(spark: SparkSession, rows: Sequence[tuple], schema: str) -> DataFrame:
+    """A few rows as a frame. Going through Arrow spares starting Python workers to read them."""
+    if not rows:
+        return empty_frame(spark, schema)
+    struct = StructType.fromDDL(schema)
+    return spark.createDataFrame(pa.table(list(zip(*rows, strict=True)), struct.names), struct)
+
+
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:
     """Append frames by column name; a column that one of them lacks is null there."""
     return reduce(lambda left, right: left.unionByName(right, allowMissingColumns=True), frames)

@@ -9,7 +9,7 @@ from perplake.feeds import FEEDS, SERIES, Feed
 from perplake.functions.columns import each_of
 from perplake.functions.payloads import symbol_list
 from perplake.functions.times import HOURLY
-from perplake.operators.frames import join_null_safe
+from perplake.operators.frames import join_null_safe, local_frame
 from perplake.sources.data_folder import CONFIG_SCHEMA
 from perplake.sources.replies import per_feed
 
@@ -19,7 +19,7 @@ def collector_settings(
 ) -> DataFrame:
     """Settings for one collector per comma-separated symbol list, numbered from 0."""
     rows = [(number, symbols, period) for number, symbols in enumerate(symbol_lists)]
-    return spark.createDataFrame(rows, CONFIG_SCHEMA)
+    return local_frame(spark, rows, CONFIG_SCHEMA)
 
 
 def collector_symbols(configs: DataFrame) -> DataFrame:

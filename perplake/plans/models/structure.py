@@ -4,14 +4,14 @@ import itertools
 from collections.abc import Sequence
 
 import numpy as np
-import pandas as pd
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.functions import array_to_vector
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from perplake.functions.columns import all_of
 from perplake.functions.numbers import is_finite, is_positive, varies
+from perplake.operators.frames import local_frame
 from perplake.plans.features.matrix import POSITIONING_FEATURES, RATIO_FEATURES
 
 COMPONENT_SCHEMA = "component int, feature string, n bigint, eigenvalue double, loading double"
@@ -50,7 +50,7 @@ def principal_components(matrix: DataFrame, features: Sequence[str] = RATIO_FEAT
                 (component, feature, n, eigenvalues[index], loading)
                 for feature, loading in zip(features, loadings, strict=True)
             ]
-    return _small_frame(matrix.sparkSession, rows, COMPONENT_SCHEMA)
+    return local_frame(matrix.sparkSession, rows, COMPONENT_SCHEMA)
 
 
 def positioning_points(matrix: DataFrame) -> DataFrame:
@@ -81,7 +81,7 @@ def fit_regimes(points: DataFrame, path: str, regimes: int = 4, seed: int = 0) -
         elif strays <= (UNSETTLED_SHARE if len(centres) == regimes else 0):
             break
 
-    _small_frame(points.sparkSession, list(enumerate(centres)), CENTRE_SCHEMA).write.parquet(path)
+    local_frame(points.sparkSession, list(enumerate(centres)), CENTRE_SCHEMA).write.parquet(path)
     return _with_distance(members, centres)
 
 
@@ -119,7 +119,3 @@ def _nearest(centres: Centres) -> Column:
 def _with_distance(members: DataFrame, centres: Centres) -> DataFrame:
     distance = F.get(_distances(centres), F.col("regime"))
     return members.select("symbol", "ts", "regime", distance.alias("distance"))
-
-
-def _small_frame(spark: SparkSession, rows: list[tuple], schema: str) -> DataFrame:
-    return spark.createDataFrame(pd.DataFrame(rows) if rows else [], schema)
