@@ -27,7 +27,7 @@ _VECTORS_AT_ONCE = 512
 
 @dataclass(frozen=True)
 class Design:
-    """The shape of a set of independent product codes, from which every task draws the same ones."""
+    """The shape of several independent product codes, which every task draws alike."""
 
     length: int
     blocks: int

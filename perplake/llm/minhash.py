@@ -183,7 +183,7 @@ def _followers(nodes: DataFrame, scratch: Scratch) -> DataFrame:
 
 
 def _full_sets(texts: DataFrame, nodes: DataFrame, shingle_words: int) -> DataFrame:
-    """The ``shingles`` of some nodes, made anew: keeping all would take more room than the texts."""
+    """The ``shingles`` of some nodes, made anew: all sets would take more room than the texts."""
 
     def shingle(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches, "text"):
