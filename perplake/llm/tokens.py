@@ -22,7 +22,7 @@ PACKED_ID = np.dtype("<u4")
 ENCODE_BYTES = 4 << 20
 
 _MAX_REMEMBERED_BYTES = 48 << 20
-_PROBE = "It's 12 o'clock,  isn't it? \n\nYes:\tthe naïve of the 3.5 !\r\n end "
+_PROBE = "It's 12 o'clock,  isn't it? \n\nYes:\tthe naïve of the 3.5 !\r\n last\nline "
 
 
 def read_tokenizer(name: str, folder: str | None = None) -> str:
