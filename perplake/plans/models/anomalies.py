@@ -4,6 +4,9 @@ The matrix columns become *signals* that are comparable over time. Each is scale
 own median and quartiles, their correlations are learned from clipped values so that the outliers
 do not hide themselves, and an hour's score is its Mahalanobis distance. This reviews history: an
 hour is compared with later ones too.
+
+Every symbol is scored, however new. Its own hours are blended with a dozen of a typical symbol with
+uncorrelated signals, which steady a short history and vanish in a long one.
 """
 
 import itertools
@@ -43,11 +46,10 @@ _MIDDLE_NINETY_IN_DEVIATIONS = 3.290
 _CLIP_DEVIATIONS = 4.0
 _SHARP_DEVIATIONS = 3.0
 _RIDGE = 0.05
+_PRIOR_HOURS = 12
 
 
-def rank_anomalies(
-    matrix: DataFrame, min_score: float = MIN_SCORE, min_hours: int = 48
-) -> DataFrame:
+def rank_anomalies(matrix: DataFrame, min_score: float = MIN_SCORE) -> DataFrame:
     """Each symbol's anomalous hours, worst first, with their ``kind`` and ``leading_signal``.
 
     A ``short_squeeze`` or ``long_squeeze`` is a sharp rise or fall while open interest shrinks. A
@@ -56,7 +58,7 @@ def rank_anomalies(
     """
     scratch = Scratch(matrix.sparkSession)
     hours = scratch.save(_signals(matrix))
-    scaled = _standardised(hours, scratch.save(_quartiles(hours, min_hours)))
+    scaled = _standardised(hours, scratch.save(_quartiles(hours)))
     scored = scaled.join(scratch.save(_whitening(scaled)), "symbol").select(
         "symbol",
         "ts",
@@ -100,7 +102,7 @@ def _signals(matrix: DataFrame) -> DataFrame:
     )
 
 
-def _quartiles(hours: DataFrame, min_hours: int) -> DataFrame:
+def _quartiles(hours: DataFrame) -> DataFrame:
     """Per symbol, each signal's median and a spread that outliers do not inflate."""
     columns = []
     for signal in SIGNALS:
@@ -112,16 +114,18 @@ def _quartiles(hours: DataFrame, min_hours: int) -> DataFrame:
             F.expr(f"{marks}[2] AS {signal}_median"),
             F.expr(f"greatest({middle_half}, {middle_ninety}) AS {signal}_scale"),
         ]
-    symbols = hours.groupBy("symbol").agg(F.count("*").alias("hours"), *columns)
-    return symbols.where(F.col("hours") >= min_hours)
+    return hours.groupBy("symbol").agg(F.count("*").alias("hours"), *columns)
 
 
 def _standardised(hours: DataFrame, quartiles: DataFrame) -> DataFrame:
-    deviations = [
-        f"coalesce(try_divide(`{signal}` - {signal}_median, {signal}_scale), 0) AS `{signal}`"
-        for signal in SIGNALS
-    ]
-    return hours.join(quartiles, "symbol").selectExpr("symbol", "ts", "is_sound", *deviations)
+    typical = [F.percentile_approx(positive_or_null(f"{it}_scale"), 0.5) for it in SIGNALS]
+    own_weight = F.col("hours") / (F.col("hours") + _PRIOR_HOURS)
+    deviations = []
+    for signal, pooled in zip(SIGNALS, quartiles.agg(*typical).first(), strict=True):
+        scale = own_weight * F.col(f"{signal}_scale") + (1 - own_weight) * (pooled or 0.0)
+        deviation = F.try_divide(F.col(signal) - F.col(f"{signal}_median"), scale)
+        deviations.append(F.coalesce(deviation, F.lit(0.0)).alias(signal))
+    return hours.join(quartiles, "symbol").select("symbol", "ts", "is_sound", *deviations)
 
 
 def _whitening(scaled: DataFrame) -> DataFrame:
@@ -138,7 +142,10 @@ def _whitening(scaled: DataFrame) -> DataFrame:
 
     tamed = scaled.withColumns({name: clip(F.col(name), _CLIP_DEVIATIONS) for name in SIGNALS})
     pairs = itertools.combinations_with_replacement(SIGNALS, 2)
-    moments = ", ".join(f"sum(`{a}` * `{b}`) / count(*)" for a, b in pairs)
+    moments = ", ".join(
+        f"(sum(`{a}` * `{b}`) + {_PRIOR_HOURS * (a == b)}) / (count(*) + {_PRIOR_HOURS})"
+        for a, b in pairs
+    )
     symbols = tamed.groupBy("symbol").agg(F.expr(f"array({moments}) AS moments"))
     return symbols.select("symbol", invert("moments").alias("whitening"))
 

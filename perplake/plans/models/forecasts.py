@@ -3,6 +3,7 @@
 Each has a function that builds its *cases*: one row per thing to predict, with ``inputs`` from the
 past only, a ``label`` and the hour ``known_at`` which that label is settled. Inputs are clipped to
 plausible bounds and are 0 where missing, so a faulty reading can neither break nor bend a model.
+Baselines and forecasts are never clipped.
 """
 
 from collections.abc import Callable
@@ -24,7 +25,7 @@ from perplake.functions.numbers import (
     is_positive,
     positive_or_null,
 )
-from perplake.functions.times import HOUR_MS
+from perplake.functions.times import DAY_MS, HOUR_MS
 from perplake.operators.frames import union_all
 from perplake.operators.nearby import over_nearby_rows, value_at
 from perplake.operators.scans import last_known, scan
@@ -38,7 +39,8 @@ _RANGE_SPANS_HOURS = (4, 12, 48)
 _SMALLEST_RANGE = 1e-4
 _BASIS_LOOKBACK_HOURS = 8
 _WILD_BASIS = 0.005
-_WILD_RATE = 0.003
+_WILD_CHANGE = 0.003
+_LEVEL_SPAN_MS = 3 * DAY_MS
 
 # Funding follows the basis except in a dead zone around zero; these knots let a line bend there.
 _BASIS_KNOTS = (-0.0006, -0.0002, 0.0001, 0.0004, 0.0008)
@@ -141,7 +143,8 @@ def range_cases(matrix: DataFrame) -> DataFrame:
 def funding_cases(matrix: DataFrame, funding: DataFrame) -> DataFrame:
     """Every settlement with an earlier one and a basis in the eight hours before it.
 
-    The label is the change from the previous rate.
+    The label is the change from the previous rate. Inputs are measured from the symbol's own level
+    over the last days, so a symbol that always pays a high rate is forecast like any other.
     """
     rates = (
         hourly_settlements(funding)
@@ -163,16 +166,25 @@ def funding_cases(matrix: DataFrame, funding: DataFrame) -> DataFrame:
         }
 
     hours = over_nearby_rows(timeline, ["symbol"], "ts", add_basis, back_ms=reach)
-    previous, mean_basis = clip(F.col("previous_rate"), _WILD_RATE), F.col("mean_basis")
-    bends = [F.greatest(F.nvl(mean_basis, previous) - knot, F.lit(0.0)) for knot in _BASIS_KNOTS]
-    return hours.where(F.col("previous_rate").isNotNull() & (F.col("basis_hours") > 0)).select(
+    bends = [F.greatest(F.col("mean_basis") - knot, F.lit(0.0)) for knot in _BASIS_KNOTS]
+    has_basis = F.col("mean_basis").isNotNull()
+    drivers = [F.when(has_basis, it) for it in (F.col("mean_basis"), F.col("late_basis"), *bends)]
+
+    def add_inputs(window: WindowSpec) -> dict[str, Column]:
+        past = window.rangeBetween(-_LEVEL_SPAN_MS, -HOUR_MS)
+        usual_rate = F.avg(F.when(has_basis, F.col("actual_rate"))).over(past)
+        excess = clip(F.col("previous_rate") - usual_rate, _WILD_CHANGE)
+        return {"inputs": _inputs(excess, *[it - F.avg(it).over(past) for it in drivers])}
+
+    settled = hours.where(F.col("actual_rate").isNotNull() & (F.col("basis_hours") > 0))
+    cases = over_nearby_rows(settled, ["symbol"], "ts", add_inputs, back_ms=_LEVEL_SPAN_MS)
+    return cases.where(F.col("previous_rate").isNotNull()).select(
         "symbol",
         "ts",
         "actual_rate",
         "previous_rate",
-        previous.alias("baseline"),
-        _inputs(previous, mean_basis - previous, F.col("late_basis") - mean_basis, *bends),
-        (clip(F.col("actual_rate"), _WILD_RATE) - previous).alias("label"),
+        "inputs",
+        clip(F.col("actual_rate") - F.col("previous_rate"), _WILD_CHANGE).alias("label"),
         F.col("ts").alias("known_at"),
     )
 
@@ -191,13 +203,13 @@ def _direction_report(scored: DataFrame) -> DataFrame:
 
 
 def _range_report(scored: DataFrame) -> DataFrame:
-    log_range = F.least(F.col("baseline") + F.col("prediction"), F.lit(0.0))
+    log_range = F.col("baseline") + F.col("prediction")
     forecast = F.greatest(F.exp(log_range) - _SMALLEST_RANGE, F.lit(0.0))
     return scored.select("symbol", "ts", "current_range", "next_range", forecast.alias("forecast"))
 
 
 def _funding_report(scored: DataFrame) -> DataFrame:
-    forecast = F.col("baseline") + F.col("prediction")
+    forecast = F.col("previous_rate") + F.col("prediction")
     return scored.select("symbol", "ts", "actual_rate", "previous_rate", forecast.alias("forecast"))
 
 

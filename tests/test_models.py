@@ -132,6 +132,26 @@ def test_forecasts_beat_the_last_value(spark, sample_dir, query, actual, naive):
     assert len(scored) >= 100 and errors["forecast"] < 0.95 * errors[naive]
 
 
+def test_a_symbol_that_always_pays_a_high_rate_is_forecast_at_it(spark, sample_dir, tmp_path):
+    matrix = spark.createDataFrame(connect(sample_dir).sql(FEATURE_MATRIX).to_arrow_table())
+    shifted = F.expr("fundingrate + if(symbol = '007', 0.0075, 0)")
+    funding = DataFolder(spark, sample_dir).table(FUNDING).withColumn("fundingrate", shifted)
+    cases = forecasts.funding_cases(matrix, funding)
+    model = forecasts.FUNDING_RATE.train(cases, TRAINING_CUTOFF_MS, f"{tmp_path}/model")
+    later = cases.where(F.col("ts") >= TRAINING_CUTOFF_MS)
+    scored = forecasts.FUNDING_RATE.score(model, later).toPandas()
+    errors = scored[["forecast", "previous_rate"]].sub(scored.actual_rate, axis=0).abs().mean()
+    assert errors.forecast < errors.previous_rate
+    assert scored[scored.symbol == "007"].forecast.mean() == pytest.approx(0.0075, abs=0.001)
+
+
+def test_a_range_above_the_price_itself_can_be_forecast(spark, tmp_path):
+    wide = {"symbol": "A", "high": 4.0, "low": 1.0, "close": 1.0}
+    cases = forecasts.range_cases(frame(spark, MATRIX_SCHEMA, [wide | {"ts": hour(0)}]))
+    model = forecasts.RANGE.train(cases, hour(0), f"{tmp_path}/model")
+    assert forecasts.RANGE.score(model, cases).first().forecast == pytest.approx(3.0)
+
+
 @pytest.mark.parametrize(
     "query, cases, prediction",
     [
@@ -187,9 +207,11 @@ def test_planted_anomalies_rank_first_and_are_named(spark):
     rows[150] |= {"close": 75.0, "low": 74.0, "sumopeninterest": 97.0}
     rows[200] |= {"basis_rate": 150.0}
     rows[250] |= {"close": None}
-    rows.append(rows[100] | {"symbol": "TOO SHORT"})
+    rows += [row | {"symbol": "NEW"} for row in rows[245:255]]
 
-    found = rank_anomalies(frame(spark, MATRIX_SCHEMA, rows)).orderBy("rank").collect()
+    ranked = rank_anomalies(frame(spark, MATRIX_SCHEMA, rows))
+    *found, new_listing = ranked.orderBy("symbol", "rank").collect()
+    assert (*new_listing[:2], new_listing.kind) == ("NEW", hour(250), "feed_fault")
     assert {(row.symbol, row.ts, row.kind) for row in found} == {
         ("A", hour(100), "short_squeeze"),
         ("A", hour(150), "long_squeeze"),
