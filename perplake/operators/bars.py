@@ -1,6 +1,7 @@
 """Candles from trades, and series at a coarser period from the same series at a finer one."""
 
 from collections.abc import Sequence
+from decimal import Decimal
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -11,9 +12,12 @@ from perplake.functions.times import PERIOD_WIDTHS, floor_time, period_width
 _AMOUNTS = ("volume", "quote_volume", "num_trades", "taker_buy_base", "taker_buy_quote")
 
 
-def trade_aggregates() -> list[Column]:
-    """The aggregates that turn a group of trades into a candle, in batch or on a stream."""
-    sequence = F.struct("trade_time", "trade_id")
+def trade_aggregates(width: int) -> list[Column]:
+    """The aggregates that turn the trades of one bucket into a candle, in batch or on a stream."""
+    # Time and id as one number: ordering by a struct would make Spark sort all trades. The time
+    # within the bucket leaves room for every 64-bit id.
+    offset = F.pmod("trade_time", F.lit(width)).cast("decimal(15, 0)")
+    sequence = offset * F.lit(Decimal(2**64)) + F.col("trade_id")
     notional = F.col("price") * F.col("qty")
     taker_bought = ~F.col("is_buyer_maker")
     return [
@@ -37,7 +41,7 @@ def with_close_time(bars: DataFrame, width: Column | int) -> DataFrame:
 def bars_from_trades(trades: DataFrame, width: int) -> DataFrame:
     """One candle per symbol and bucket that has a trade. Every input row counts."""
     buckets = trades.groupBy("symbol", floor_time("trade_time", width).alias("open_time"))
-    return with_close_time(buckets.agg(*trade_aggregates()), width)
+    return with_close_time(buckets.agg(*trade_aggregates(width)), width)
 
 
 def roll_up_bars(bars: DataFrame, keys: Sequence[str], width: Column | int) -> DataFrame:

@@ -10,20 +10,24 @@ from pyspark.sql import functions as F
 from perplake.folders import Scratch
 
 
-def connected_components(edges: DataFrame, left: str, right: str) -> DataFrame:
-    """Each ``node`` on an edge between two nodes, with its ``component``'s smallest node."""
-    scratch = Scratch(edges.sparkSession)
-    links = scratch.save(
-        edges.where(F.col(left) != F.col(right)).select(
-            F.greatest(left, right).alias("high"), F.least(left, right).alias("low")
+def connected_components(
+    edges: DataFrame, left: str, right: str, scratch: Scratch | None = None
+) -> DataFrame:
+    """Each ``node`` on an edge between two nodes, with its ``component``'s smallest node.
+
+    The result is written to ``scratch``; the tables of the passes are removed.
+    """
+    with Scratch(edges.sparkSession) as passes:
+        links = passes.save(
+            edges.where(F.col(left) != F.col(right)).select(
+                F.greatest(left, right).alias("high"), F.least(left, right).alias("low")
+            )
         )
-    )
-    while True:
-        links = scratch.save(_small_star(scratch.save(_large_star(links))))
-        if _all_stars(links):
-            break
-    members = links.select(F.col("high").alias("node"), F.col("low").alias("component"))
-    return members.union(links.select("low", "low").distinct())
+        while not _all_stars(links):
+            links = passes.save(_small_star(passes.save(_large_star(links))))
+        members = links.select(F.col("high").alias("node"), F.col("low").alias("component"))
+        nodes = members.union(links.select("low", "low").distinct())
+        return (scratch or Scratch(edges.sparkSession)).save(nodes)
 
 
 def _least_neighbours(links: DataFrame, node: str) -> DataFrame:

@@ -13,11 +13,11 @@ from typing import NamedTuple
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from perplake.folders import Scratch
-from perplake.functions.times import floor_time
+from perplake.functions.times import HOUR_MS, floor_time
 from perplake.operators.frames import with_totals
 from perplake.operators.scans import BLOCK_MS
 from perplake.session import task_count
@@ -39,9 +39,16 @@ class _Pack(NamedTuple):
     group: int
     slot: int
     name: str
-    times: np.ndarray
+    breaks: np.ndarray
+    break_times: np.ndarray
     values: np.ndarray
 
+    def times(self) -> np.ndarray:
+        """Times are sent only for the ``breaks``: points that do not come an hour after one."""
+        lengths = np.diff(self.breaks, append=self.values.size)
+        origins = np.repeat(self.break_times - self.breaks * np.int64(HOUR_MS), lengths)
+        return origins + np.arange(self.values.size) * HOUR_MS
+
 
 def correlated_series(
     points: DataFrame,
@@ -51,7 +58,8 @@ def correlated_series(
     *,
     min_shared: int,
     min_correlation: float,
-    group_size: int = 1024,
+    group_size: int = 2048,
+    spanning: bool = False,
 ) -> DataFrame:
     """The pairs whose Pearson correlation over their common times reaches ``min_correlation``.
 
@@ -60,27 +68,37 @@ def correlated_series(
         min_shared: The common times that a pair needs.
         group_size: About how many series form a group. A task holds six square matrices of this
             size, and each point is sent to one tile per group.
+        spanning: Emit only enough of each tile's pairs to connect what all of them connect.
 
     Returns:
         ``left`` and ``right``, in that order, with ``shared`` and ``correlation``.
     """
     spark = points.sparkSession
     scratch = Scratch(spark)
+
+    def time_at(index: Column) -> Column:
+        return F.get("points", index)[time]
+
+    breaks = F.filter(
+        F.sequence(F.lit(0), F.size("points") - 1),
+        lambda index: ~(time_at(index) - time_at(index - 1)).eqNullSafe(HOUR_MS),
+    )
     packs = scratch.save(
         points.groupBy(F.col(key).alias("name"), floor_time(time, BLOCK_MS).alias("block"))
-        .agg(F.collect_list(F.struct(time, value)).alias("points"))
+        .agg(F.sort_array(F.collect_list(F.struct(time, value))).alias("points"))
+        .withColumn("breaks", breaks)
         .select(
             "name",
             "block",
             F.size("points").alias("size"),
-            F.col("points")[time].alias("times"),
+            "breaks",
+            F.transform("breaks", time_at).alias("break_times"),
             F.col("points")[value].alias("values"),
         )
     )
     names = packs.groupBy("name").agg(F.sum("size").alias("size"))
     names = names.where(F.col("size") >= min_shared).select("name")
-    # Few series still get enough tiles to keep the cluster busy.
-    groups = max(math.ceil(names.count() / group_size), math.isqrt(2 * task_count(spark)))
+    groups = max(math.ceil(names.count() / group_size), 1)
     seats = names.withColumn("group", F.pmod(F.xxhash64("name"), F.lit(groups))).withColumn(
         "slot", F.row_number().over(Window.partitionBy("group").orderBy("name")) - 1
     )
@@ -101,7 +119,7 @@ def correlated_series(
     def measure(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         rows = (_Pack(*row) for batch in batches for row in batch.itertuples(index=False))
         for _, tile in itertools.groupby(rows, lambda pack: (pack.low, pack.high)):
-            yield from _measure_tile(tile, min_shared, min_correlation)
+            yield from _measure_tile(tile, min_shared, min_correlation, spanning)
 
     pairs = tiles.mapInPandas(measure, PAIR_SCHEMA)
     ends = ("left", "right")
@@ -109,7 +127,7 @@ def correlated_series(
 
 
 def _measure_tile(
-    packs: Iterable[_Pack], min_shared: int, min_correlation: float
+    packs: Iterable[_Pack], min_shared: int, min_correlation: float, spanning: bool
 ) -> Iterator[pd.DataFrame]:
     sums = np.zeros((6, 0, 0))
     left_names, right_names = {}, {}
@@ -128,6 +146,8 @@ def _measure_tile(
     qualifies = (shared >= min_shared) & (correlation >= min_correlation)
     if left_names == right_names:
         qualifies = np.triu(qualifies, 1)
+    if spanning:
+        qualifies = _spanning_forest(qualifies, left_names == right_names)
     rows, columns = np.nonzero(qualifies)
     if rows.size:
         yield pd.DataFrame(
@@ -140,6 +160,19 @@ def _measure_tile(
         )
 
 
+def _spanning_forest(links: np.ndarray, is_one_group: bool) -> np.ndarray:
+    """Keep just those links, row by row, that join what no earlier link has joined."""
+    labels = np.arange(2 * len(links))
+    column_labels = labels[: len(links)] if is_one_group else labels[len(links) :]
+    forest = np.zeros_like(links)
+    for row in np.flatnonzero(links.any(axis=1)):
+        columns = np.flatnonzero(links[row] & (column_labels != labels[row]))
+        joined, firsts = np.unique(column_labels[columns], return_index=True)
+        forest[row, columns[firsts]] = True
+        labels[np.isin(labels, joined)] = labels[row]
+    return forest
+
+
 def _add_block(sums: np.ndarray, left: list[_Pack], right: list[_Pack]) -> None:
     """Add one block to the count and the sums of x, y, xx, yy and xy over each pair's times."""
     left_points, right_points = _flatten(left), _flatten(right)
@@ -155,8 +188,8 @@ def _add_block(sums: np.ndarray, left: list[_Pack], right: list[_Pack]) -> None:
 
 
 def _flatten(packs: list[_Pack]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    rows = np.repeat(np.arange(len(packs)), [pack.times.size for pack in packs])
-    times = np.concatenate([pack.times for pack in packs])
+    rows = np.repeat(np.arange(len(packs)), [pack.values.size for pack in packs])
+    times = np.concatenate([pack.times() for pack in packs])
     return rows, times, np.concatenate([pack.values for pack in packs])
 
 

@@ -1,23 +1,18 @@
-"""A straight line per key that minimises the Huber loss, for keys of any size.
+"""A straight line per time series that minimises the Huber loss.
 
-The search needs only sums over a key's points. A key that fits a task is solved there in one go. A
-larger one is cut into pieces, and each step of the same search becomes one aggregation over them.
+A series is solved in one task. Its points are bounded by time, not by the size of the table: a
+century of hours is 14 MB.
 """
 
-from collections.abc import Callable
 from typing import NamedTuple
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from perplake.folders import Scratch
-
-_MAX_STEPS = 500
 _RELATIVE_GAIN = 2.0**-52
 _MIN_DAMPING = 1e-9
-_SUM_COUNT = 9
 
 
 class _Search(NamedTuple):
@@ -29,76 +24,37 @@ class _Search(NamedTuple):
     next_intercept: float = 0.0
     next_slope: float = 0.0
     damping: float = 1.0
-    steps: float = 0
-    done: float = False
+    done: bool = False
 
 
 def huber_lines(
-    points: DataFrame,
-    key: str,
-    time: str,
-    x: str,
-    y: str,
-    *,
-    delta: float,
-    rows_per_task: int = 100_000,
+    points: DataFrame, key: str, x: str, y: str, *, delta: float, max_steps: int = 500
 ) -> DataFrame:
-    """Per key, ``n``, ``intercept``, ``slope`` and the mean ``loss``.
+    """Per key, ``n``, ``intercept``, ``slope`` and the mean ``loss``. Points must be finite.
 
-    The loss is quadratic for residuals up to ``delta`` and linear beyond. Points must be finite and
-    cheap to read again; their ``time`` serves only to deal a large key out evenly.
+    The loss is quadratic for residuals up to ``delta`` and linear beyond. A search that has not
+    settled after ``max_steps`` fails the job.
     """
-    scratch = Scratch(points.sparkSession)
-    points = points.select(key, time, x, y).toDF(key, "time", "x", "y")
-    sizes = points.groupBy(key).agg(F.count("*").alias("n"))
-    large = scratch.save(sizes.where(F.col("n") > rows_per_task))
-
-    solve = _per_row(lambda xs, ys: _solve(xs, ys, delta))
-    whole = _packed(points.join(large, key, "left_anti"), key)
-    fits = whole.select(key, F.size("x").cast("bigint").alias("n"), solve("x", "y").alias("search"))
-    if not large.isEmpty():
-        piece = F.pmod(F.xxhash64("time"), F.ceil(F.col("n") / rows_per_task))
-        pieces = _packed(points.join(large, key).withColumn("piece", piece), key, "n", "piece")
-        fits = fits.unionByName(_solve_across_tasks(scratch.save(pieces), key, delta, scratch))
-    return fits.select(
-        key,
-        "n",
-        _field("intercept").alias("intercept"),
-        _field("slope").alias("slope"),
-        (_field("loss") / F.col("n")).alias("loss"),
-    )
 
+    @F.pandas_udf("intercept double, slope double, loss double")
+    def solve(xs: pd.Series, ys: pd.Series) -> pd.DataFrame:
+        fits = [_solve(*series, delta, max_steps) for series in zip(xs, ys, strict=True)]
+        return pd.DataFrame(fits, columns=["intercept", "slope", "loss"])
 
-def _packed(points: DataFrame, *keys: str) -> DataFrame:
-    groups = points.groupBy(*keys).agg(F.collect_list(F.struct("x", "y")).alias("points"))
-    return groups.select(*keys, "points.x", "points.y")
+    series = points.groupBy(key).agg(
+        F.count("*").alias("n"), F.collect_list(F.struct(x, y)).alias("points")
+    )
+    fits = series.withColumn("fit", solve(F.col("points")[x], F.col("points")[y]))
+    return fits.select(key, "n", "fit.*")
 
 
-def _solve(x: np.ndarray, y: np.ndarray, delta: float) -> _Search:
+def _solve(x: np.ndarray, y: np.ndarray, delta: float, max_steps: int) -> tuple[float, ...]:
     search = _Search()
-    while not search.done:
+    for _ in range(max_steps):
         search = _advance(search, _sums(x, y, search, delta))
-    return search
-
-
-def _solve_across_tasks(pieces: DataFrame, key: str, delta: float, scratch: Scratch) -> DataFrame:
-    measure = _per_row(lambda xs, ys, search: _sums(xs, ys, _Search(*search), delta))
-    advance = _per_row(lambda search, sums: _advance(_Search(*search), sums))
-    totals = F.array(*[F.sum(F.col("sums")[index]) for index in range(_SUM_COUNT)])
-    start = F.array(*[F.lit(float(value)) for value in _Search()])
-
-    searches = pieces.select(key, "n").distinct().withColumn("search", start)
-    is_open = _field("done") == 0
-    while not searches.where(is_open).isEmpty():
-        advanced = (
-            pieces.join(searches.where(is_open), [key, "n"])
-            .withColumn("sums", measure("x", "y", "search"))
-            .groupBy(key, "n")
-            .agg(F.first("search").alias("search"), totals.alias("sums"))
-            .select(key, "n", advance("search", "sums").alias("search"))
-        )
-        searches = scratch.save(searches.where(~is_open).unionByName(advanced))
-    return searches
+        if search.done:
+            return search.intercept, search.slope, search.loss / len(x)
+    raise ArithmeticError(f"the Huber fit did not converge in {max_steps} steps")
 
 
 def _sums(x: np.ndarray, y: np.ndarray, search: _Search, delta: float) -> np.ndarray:
@@ -119,7 +75,6 @@ def _advance(search: _Search, sums: np.ndarray) -> _Search:
     which is exact once the outliers are known but undefined when there are no inliers.
     """
     loss, pull, pull_x = sums[:3]
-    search = search._replace(steps=search.steps + 1, done=search.steps + 1 >= _MAX_STEPS)
     if not loss <= search.loss:
         return search._replace(
             next_intercept=(search.intercept + search.next_intercept) / 2,
@@ -143,18 +98,3 @@ def _advance(search: _Search, sums: np.ndarray) -> _Search:
         damping=max(_MIN_DAMPING, search.damping / 10),
         done=search.done or expected_gain <= _RELATIVE_GAIN * loss or loss == search.loss,
     )
-
-
-def _per_row(function: Callable) -> Callable[..., Column]:
-    """Lift a function of arrays to an Arrow-batched one of array columns."""
-
-    @F.pandas_udf("array<double>")
-    def apply(*columns: pd.Series) -> pd.Series:
-        rows = zip(*columns, strict=True)
-        return pd.Series([np.asarray(function(*row), dtype=float) for row in rows], dtype=object)
-
-    return apply
-
-
-def _field(name: str) -> Column:
-    return F.col("search")[_Search._fields.index(name)]

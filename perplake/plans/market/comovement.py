@@ -13,9 +13,16 @@ MIN_CORRELATION = 0.6
 
 
 def correlated_symbols(
-    returns: DataFrame, min_shared: int = MIN_SHARED_HOURS, min_correlation: float = MIN_CORRELATION
+    returns: DataFrame,
+    min_shared: int = MIN_SHARED_HOURS,
+    min_correlation: float = MIN_CORRELATION,
+    *,
+    spanning: bool = False,
 ) -> DataFrame:
-    """Every pair that is correlated over exactly the hours in which both have a return."""
+    """Every pair that is correlated over exactly the hours in which both have a return.
+
+    With ``spanning``, only as many of them as it takes to connect the same symbols.
+    """
     pairs = correlated_series(
         returns,
         key="symbol",
@@ -23,6 +30,7 @@ def correlated_symbols(
         value="log_return",
         min_shared=min_shared,
         min_correlation=min_correlation,
+        spanning=spanning,
     )
     return pairs.toDF("symbol_a", "symbol_b", "shared_hours", "correlation")
 
@@ -32,7 +40,7 @@ def sectors(
 ) -> DataFrame:
     """Each symbol's group under chains of correlated pairs, named for its smallest member."""
     returns = materialize(returns)
-    pairs = correlated_symbols(returns, min_shared, min_correlation)
+    pairs = correlated_symbols(returns, min_shared, min_correlation, spanning=True)
     linked = connected_components(pairs, "symbol_a", "symbol_b").toDF("symbol", "group_symbol")
     sized = with_totals(linked, "group_symbol", F.count("*").alias("group_size"))
     symbols = returns.select("symbol").distinct()

@@ -1,8 +1,7 @@
 """Candles and taker flow from the trade stream, exact under late and repeated deliveries.
 
-By default a trade counts however late it comes, so the state remembers every trade and window. It
-is keyed by trade, which spreads a hot symbol evenly. A deployment that can name a ``max_lateness``
-gets bounded state in return for ignoring anything later.
+A trade counts however late it comes, so the state remembers every trade and window. It is keyed by
+trade, which spreads a hot symbol evenly.
 """
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -34,26 +33,20 @@ def taker_flow_table(spark: SparkSession, path: str) -> KeyedTable:
     return _hourly_folders(spark, path, TAKER_FLOW_SCHEMA, "window_start")
 
 
-def start_bars(
-    inbox: Inbox, table: KeyedTable, period: str = "5m", max_lateness: str | None = None
-) -> StreamingQuery:
+def start_bars(inbox: Inbox, table: KeyedTable, period: str = "5m") -> StreamingQuery:
     """Keep a table of candles current, correcting a bar whenever a late trade falls into it."""
     width = PERIOD_WIDTHS[period]
-    trades = _each_once(inbox, is_positive("price", "qty"), max_lateness)
-    bars = _per_window(trades, "open_time", width, width, trade_aggregates())
+    trades = _each_once(inbox, is_positive("price", "qty"))
+    bars = _per_window(trades, "open_time", width, width, trade_aggregates(width))
     return inbox.start_upserting(with_close_time(bars, width), table)
 
 
 def start_taker_flow(
-    inbox: Inbox,
-    table: KeyedTable,
-    window_ms: int = HOUR_MS,
-    slide_ms: int = 15 * MINUTE_MS,
-    max_lateness: str | None = None,
+    inbox: Inbox, table: KeyedTable, window_ms: int = HOUR_MS, slide_ms: int = 15 * MINUTE_MS
 ) -> StreamingQuery:
     """Keep a table of what takers bought and sold in each sliding window current."""
     sold = F.col("is_buyer_maker")
-    trades = _each_once(inbox, is_positive("qty") & sold.isNotNull(), max_lateness)
+    trades = _each_once(inbox, is_positive("qty") & sold.isNotNull())
     volumes = [
         F.sum(F.when(~sold, F.col("qty")).otherwise(0.0)).alias("buy_volume"),
         F.sum(F.when(sold, F.col("qty")).otherwise(0.0)).alias("sell_volume"),
@@ -64,13 +57,10 @@ def start_taker_flow(
     return inbox.start_upserting(flow.withColumn("taker_ls_ratio", ratio), table)
 
 
-def _each_once(inbox: Inbox, usable: Column, max_lateness: str | None) -> DataFrame:
+def _each_once(inbox: Inbox, usable: Column) -> DataFrame:
     trades = inbox.read(TRADE_SCHEMA).where(usable)
     timed = trades.withColumn("event_time", F.timestamp_millis("trade_time")).drop("received_at")
-    if max_lateness is None:
-        return timed.dropDuplicates(["trade_id"])
-    bounded = timed.withWatermark("event_time", max_lateness)
-    return bounded.dropDuplicates(["trade_id", "event_time"])
+    return timed.dropDuplicates(["trade_id"])
 
 
 def _per_window(
@@ -84,4 +74,4 @@ def _per_window(
 def _hourly_folders(spark: SparkSession, path: str, schema: str, time: str) -> KeyedTable:
     # A trigger brings all symbols but few hours, so these tables are cut by time.
     hour = floor_time(time).cast("string")
-    return KeyedTable(spark, path, schema, ["symbol", time], {"hour": hour})
+    return KeyedTable(spark, path, schema, ["symbol", time], {"hour": hour}, time=time)

@@ -58,11 +58,11 @@ def test_a_crash_after_a_write_loses_and_doubles_no_trade(spark, tmp_path, deliv
     assert rows_of(bars) == [(hour(0), 12.0, 10.0, 2), (hour(999), 7.0, 7.0, 1)]
 
 
-def test_a_lateness_bound_ignores_only_what_is_later(spark, tmp_path, deliver):
+def test_a_trade_counts_however_late_it_comes(spark, tmp_path, deliver):
     table = bar_table(spark, f"{tmp_path}/bars")
-    for delivery in ([(1, hour(10), 1.0)], [(2, hour(1), 1.0), (3, hour(9), 1.0)]):
-        deliver(trades(spark, *delivery), start_bars, table, max_lateness="6 hours")
-    assert rows_of(table.read().select("open_time")) == [(hour(9),), (hour(10),)]
+    for delivery in ([(1, hour(999), 1.0)], [(2, hour(1), 1.0), (3, hour(9), 1.0)]):
+        deliver(trades(spark, *delivery), start_bars, table)
+    assert rows_of(table.read().select("open_time")) == [(hour(1),), (hour(9),), (hour(999),)]
 
 
 def test_a_basis_appears_with_its_second_side_and_follows_revisions(spark, tmp_path, deliver):

@@ -5,7 +5,9 @@ from collections import Counter
 import numpy as np
 import pandas as pd
 import pytest
+from pyspark.errors import PythonException
 
+from perplake.operators.bars import bars_from_trades
 from perplake.operators.coercion import coerce_numeric
 from perplake.operators.components import connected_components
 from perplake.operators.correlation import correlated_series
@@ -13,6 +15,7 @@ from perplake.operators.huber import huber_lines
 from perplake.operators.latest import first_rows, keep_last, upsert
 from perplake.operators.scans import BLOCK_MS
 from perplake.operators.sketches import heavy_hitters
+from perplake.sources.trades import TRADE_SCHEMA
 from tests.builders import frame
 from tests.comparison import assert_same_rows, rows_of
 
@@ -93,10 +96,31 @@ def test_correlated_series_equal_all_pairs_compared_one_by_one(spark, group_size
     assert_same_rows(rows_of(found), expected)
 
 
-def assert_huber_optimal(spark, samples, rows_per_task):
+def test_a_large_sector_is_spanned_by_few_pairs(spark):
+    points = spark.range(2000 * 100).selectExpr(
+        "string(id div 100) AS name", "id % 100 * 3600000 AS t", "sin(id % 100) + rand(1) / 9 AS v"
+    )
+    options = {"min_shared": 100, "min_correlation": 0.6, "group_size": 1000, "spanning": True}
+    pairs = correlated_series(points, "name", "t", "v", **options)
+    assert pairs.count() < 2 * 2000
+    sectors = connected_components(pairs, "left", "right").groupBy("component").count()
+    assert rows_of(sectors) == [("0", 2000)]
+
+
+def test_bars_order_trades_by_any_id_without_sorting_them(spark, capsys):
+    low, high = -(2**63), 2**63 - 1
+    ordered = [(low, -300), (high, -300), (low, -299), (high - 1, -1), (high, -1)]
+    tape = [(trade, "A", time, n + 1.0, 1.0, True, 0) for n, (trade, time) in enumerate(ordered)]
+    bars = bars_from_trades(frame(spark, TRADE_SCHEMA, tape[::-1]), 300)
+    assert rows_of(bars.select("open_time", "open", "close")) == [(-300, 1.0, 5.0)]
+    bars.explain()
+    assert "Sort" not in capsys.readouterr().out
+
+
+def assert_huber_optimal(spark, samples, **options):
     points = [(key, t, x[t], y[t]) for key, (x, y) in samples.items() for t in range(len(x))]
     table = frame(spark, "key string, t int, x double, y double", points)
-    lines = huber_lines(table, *table.columns, delta=0.01, rows_per_task=rows_per_task).collect()
+    lines = huber_lines(table, "key", "x", "y", delta=0.01, **options).collect()
     assert sorted(line.key for line in lines) == sorted(samples)
     for line in lines:
         x, y = samples[line.key]
@@ -119,14 +143,16 @@ def test_huber_lines_are_optimal_even_for_awkward_points(spark):
     }
     samples |= {"exact": (x, 2 * x), "zero": (x, 0 * x), "one": (x[:1], x[:1] + 1)}
     samples["still market"] = (np.full(50, 0.003), 3 * x)
-    assert_huber_optimal(spark, samples, rows_per_task=1000)
+    assert_huber_optimal(spark, samples)
 
 
-def test_a_key_too_large_for_one_task_gets_the_same_fit(spark):
+def test_a_long_series_gets_its_fit_and_an_unsettled_one_fails(spark):
     dice = np.random.default_rng(5)
     x = dice.normal(0, 0.01, 3000)
     y = 1.3 * x + 0.004 * dice.standard_t(2, 3000)
-    assert_huber_optimal(spark, {"hot": (x, y), "small": (x[:60], y[:60])}, rows_per_task=500)
+    assert_huber_optimal(spark, {"hot": (x, y), "small": (x[:60], y[:60])})
+    with pytest.raises(PythonException, match="did not converge"):
+        assert_huber_optimal(spark, {"hurried": (x, y)}, max_steps=1)
 
 
 def test_heavy_hitters_hold_their_bounds_among_many_rare_items(spark):
