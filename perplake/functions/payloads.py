@@ -16,9 +16,11 @@ def is_json(text: ColumnOrName) -> Column:
 
     Spark's parsers stop at the end of the first value and overlook what follows it. Here the text
     is put before a sentinel field, which is reached only if the text ends where its value does.
+    Further members could hide behind the value in an object, but not in an array.
     """
     wrapped = F.concat(F.lit('{"text":'), as_column(text), F.lit(',"whole":true}'))
-    return F.from_json(wrapped, "whole boolean", _STRICT_JSON)["whole"].isNotNull()
+    is_alone = F.json_array_length(F.concat(F.lit("["), as_column(text), F.lit("]"))).eqNullSafe(1)
+    return F.from_json(wrapped, "whole boolean", _STRICT_JSON)["whole"].isNotNull() & is_alone
 
 
 def is_json_object(text: ColumnOrName) -> Column:
