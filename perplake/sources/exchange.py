@@ -2,9 +2,6 @@
 
 from collections.abc import Callable, Mapping
 from dataclasses import dataclass, field
-from http import HTTPStatus
-from http.client import HTTPException
-from time import sleep
 from typing import NamedTuple
 from urllib.error import HTTPError
 from urllib.parse import urlencode
@@ -55,16 +52,12 @@ def http_get(url: str, timeout_s: float) -> Response:
 class ExchangeSource:
     """Answers page requests from the exchange at ``base_url``.
 
-    Timeouts, rate limiting and server errors are tried again, after the wait that the exchange asks
-    for or else a doubling one. What the last attempt brings is the reply. A wait beyond
-    ``longest_wait_s`` is left to the next run. ``routes`` can add the endpoints of custom feeds.
+    It asks once; pacing and retries are the pager's. ``routes`` can add the endpoints of custom
+    feeds.
     """
 
     base_url: str
     timeout_s: float = 10.0
-    attempts: int = 3
-    first_wait_s: float = 1.0
-    longest_wait_s: float = 120.0
     routes: Mapping[str, Route] = field(default_factory=dict)
     get: Callable[[str, float], Response] = http_get
 
@@ -74,32 +67,12 @@ class ExchangeSource:
             route.symbol_parameter: request.symbol,
             route.period_parameter: request.period,
             "startTime": request.start_time,
+            "endTime": request.end_time,
             "limit": request.page_size,
         }
         query = urlencode({name: value for name, value in parameters.items() if value is not None})
         return f"{self.base_url.rstrip('/')}/{route.folder}/{request.endpoint}?{query}"
 
     def __call__(self, request: PageRequest) -> Reply:
-        reply, asked_wait_s = self._attempt(request)
-        for retry in range(self.attempts - 1):
-            wait_s = self.first_wait_s * 2**retry if asked_wait_s is None else asked_wait_s
-            if not _is_transient(reply.status) or wait_s > self.longest_wait_s:
-                break
-            sleep(wait_s)
-            reply, asked_wait_s = self._attempt(request)
-        return reply
-
-    def _attempt(self, request: PageRequest) -> tuple[Reply, float | None]:
-        try:
-            response = self.get(self.url(request), self.timeout_s)
-        except (OSError, HTTPException) as error:
-            return Reply(None, None, f"{type(error).__name__}: {error}"), None
-        return Reply(response.status, response.body), response.retry_after_s
-
-
-def _is_transient(status: int | None) -> bool:
-    return (
-        status is None
-        or status == HTTPStatus.TOO_MANY_REQUESTS
-        or status >= HTTPStatus.INTERNAL_SERVER_ERROR
-    )
+        response = self.get(self.url(request), self.timeout_s)
+        return Reply(response.status, response.body, retry_after_s=response.retry_after_s)

@@ -5,6 +5,7 @@ import itertools
 import json
 import time
 from collections.abc import Callable, Iterator, Sequence
+from http import HTTPStatus
 from typing import NamedTuple
 
 import pyarrow as pa
@@ -18,28 +19,75 @@ from perplake.functions.times import now_ms
 from perplake.sources.replies import PAGE_SCHEMA, per_feed, record_count, record_times
 
 _PAGES_PER_BATCH = 64
+_FIRST_WAIT_S = 1.0
+_LANDED_SCHEMA = f"{PAGE_SCHEMA}, end_time bigint"
 
 
 class PageRequest(NamedTuple):
-    """Asks for a series' earliest rows from ``start_time`` on, or its latest if that is None."""
+    """Asks for a series' earliest rows from ``start_time`` on, or its latest if that is None.
+
+    An ``end_time`` is the last millisecond wanted.
+    """
 
     endpoint: str
     symbol: str
     period: str | None
     start_time: int | None
     page_size: int
+    end_time: int | None = None
 
 
 class Reply(NamedTuple):
-    """An HTTP status with its body, or the ``error`` that kept any reply from arriving."""
+    """An HTTP status with its body, or the ``error`` that kept any reply from arriving.
+
+    ``retry_after_s`` is how long the source wants to be left alone.
+    """
 
     status: int | None
     body: str | None
     error: str | None = None
+    retry_after_s: float | None = None
 
 
 PageSource = Callable[[PageRequest], Reply]
-_TimedSource = Callable[[PageRequest], tuple[int, Reply]]
+
+
+class PacedSource:
+    """One task's line to a source, on which every attempt keeps ``interval_s`` from the last.
+
+    Timeouts, rate limiting and server errors are tried again after a doubling wait, and what the
+    last attempt brings is the reply. A wait that the source asks for is kept in full, and holds
+    for whatever is requested next.
+    """
+
+    def __init__(self, source: PageSource, interval_s: float, attempts: int):
+        self._source, self._interval_s, self._attempts = source, interval_s, attempts
+        self._not_before = time.monotonic()
+
+    def __call__(self, request: PageRequest) -> tuple[int, Reply]:
+        """The time of asking, and the reply."""
+        asked_at, reply = self._attempt(request)
+        for retry in range(self._attempts - 1):
+            if not _is_transient(reply.status):
+                break
+            self._hold(_FIRST_WAIT_S * 2**retry)
+            asked_at, reply = self._attempt(request)
+        return asked_at, reply
+
+    def _attempt(self, request: PageRequest) -> tuple[int, Reply]:
+        time.sleep(max(0.0, self._not_before - time.monotonic()))
+        self._hold(self._interval_s)
+        # Stamped before asking: a candle that closes in flight may have been sent unfinished.
+        asked_at = now_ms()
+        try:
+            reply = self._source(request)
+        except Exception as error:
+            reply = Reply(None, None, f"{type(error).__name__}: {error}")
+        self._hold(reply.retry_after_s or 0.0)
+        return asked_at, reply
+
+    def _hold(self, seconds: float) -> None:
+        self._not_before = max(self._not_before, time.monotonic() + seconds)
 
 
 def land_pages(
@@ -52,6 +100,7 @@ def land_pages(
     feeds: Sequence[Feed] = FEEDS,
     max_concurrent: int = 8,
     requests_per_second: float | None = None,
+    attempts: int = 1,
 ) -> DataFrame:
     """Page through every requested series on the executors, and return the pages as landed.
 
@@ -60,17 +109,21 @@ def land_pages(
     as pages too, and end only their own fetch. A retried task merely repeats its requests.
 
     Args:
-        requests: Per series, its ``start_time``, ``page_size`` and ``max_pages``.
+        requests: Per series, its ``start_time``, ``page_size`` and ``max_pages``. With an
+            ``end_time`` each, a series may be requested for several ranges.
         source: Answers one request. It is pickled and called inside tasks.
         max_concurrent: The number of tasks, each with one request in flight.
         requests_per_second: The budget of all tasks together; None for no limit.
+        attempts: How often a request is made if it keeps failing for a passing reason.
     """
     by_endpoint = {feed.endpoint: feed for feed in feeds}
     interval = max_concurrent / requests_per_second if requests_per_second else 0.0
-    arrow_schema = to_arrow_schema(StructType.fromDDL(PAGE_SCHEMA))
+    arrow_schema = to_arrow_schema(StructType.fromDDL(_LANDED_SCHEMA))
+    if "end_time" not in requests.columns:
+        requests = requests.withColumn("end_time", F.lit(None).cast("bigint"))
 
     def fetch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        ask = _paced(source, interval)
+        ask = PacedSource(source, interval, attempts)
         pages = (
             page | {"run_id": run_id, "collector_id": collector_id, "page_id": _id(run_id, page)}
             for batch in batches
@@ -84,9 +137,9 @@ def land_pages(
     # Hashing the series columns themselves would let Spark merge this with an earlier shuffle by
     # series, and then coalesce the few small rows into a single task.
     work = requests.repartition(max_concurrent, F.xxhash64(*SERIES)).sortWithinPartitions(*SERIES)
-    pages = work.select(*PageRequest._fields, "max_pages").mapInArrow(fetch, PAGE_SCHEMA)
+    pages = work.select(*PageRequest._fields, "max_pages").mapInArrow(fetch, _LANDED_SCHEMA)
     pages.write.parquet(path)
-    return requests.sparkSession.read.schema(PAGE_SCHEMA).parquet(path)
+    return requests.sparkSession.read.schema(_LANDED_SCHEMA).parquet(path)
 
 
 def describe_pages(pages: DataFrame, feeds: Sequence[Feed] = FEEDS) -> DataFrame:
@@ -103,7 +156,7 @@ def describe_pages(pages: DataFrame, feeds: Sequence[Feed] = FEEDS) -> DataFrame
     ).drop("body", "times")
 
 
-def _follow_chain(ask: _TimedSource, feed: Feed, series: dict) -> Iterator[dict]:
+def _follow_chain(ask: PacedSource, feed: Feed, series: dict) -> Iterator[dict]:
     request = PageRequest(*[series[name] for name in PageRequest._fields])
     for page_no in itertools.islice(itertools.count(1), series["max_pages"]):
         fetched_at, reply = ask(request)
@@ -136,25 +189,15 @@ def _record_time(feed: Feed, record: list | dict) -> int | None:
         return None
 
 
-def _paced(source: PageSource, interval: float) -> _TimedSource:
-    """Space requests ``interval`` seconds apart, and turn a source's exceptions into replies."""
-    not_before = 0.0
-
-    def ask(request: PageRequest) -> tuple[int, Reply]:
-        nonlocal not_before
-        time.sleep(max(0.0, not_before - time.monotonic()))
-        not_before = time.monotonic() + interval
-        # Stamped before asking: a candle that closes in flight may have been sent unfinished.
-        asked_at = now_ms()
-        try:
-            return asked_at, source(request)
-        except Exception as error:
-            return asked_at, Reply(None, None, f"{type(error).__name__}: {error}")
-
-    return ask
+def _is_transient(status: int | None) -> bool:
+    return (
+        status is None
+        or status == HTTPStatus.TOO_MANY_REQUESTS
+        or status >= HTTPStatus.INTERNAL_SERVER_ERROR
+    )
 
 
 def _id(run_id: int, page: dict) -> int:
     """A page identifier that comes out the same when a task is retried."""
-    name = json.dumps([run_id, *[page[column] for column in SERIES], page["page_no"]])
+    name = json.dumps([run_id, *[page[column] for column in (*SERIES, "start_time", "page_no")]])
     return int.from_bytes(hashlib.blake2b(name.encode(), digest_size=8).digest()) >> 1

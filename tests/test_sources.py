@@ -3,16 +3,19 @@
 import io
 import json
 from email.message import Message
+from types import SimpleNamespace
 from urllib.error import HTTPError
 
+import pyarrow.parquet as pq
 import pytest
 
 from perplake.feeds import FUNDING, KLINES, OPEN_INTEREST
 from perplake.plans.ingest.collection import fetch_configured
 from perplake.plans.ingest.planning import collector_settings
-from perplake.sources import exchange
+from perplake.sources import exchange, paging
 from perplake.sources.exchange import ExchangeSource, Response
-from perplake.sources.paging import PageRequest, Reply, describe_pages, land_pages
+from perplake.sources.paging import PacedSource, PageRequest, Reply, describe_pages, land_pages
+from perplake.sources.recorded import RecordedSource
 from perplake.sources.store import CURSOR_SCHEMA
 from tests.builders import frame
 from tests.comparison import rows_of
@@ -113,28 +116,75 @@ def test_a_custom_feed_brings_its_own_route():
     assert url == f"{BASE_URL}/books/depth?market=A&limit=9"
 
 
+@pytest.fixture
+def scripted(monkeypatch):
+    """Ask for made-up outcomes on a made-up clock, at most every 0.2 s, and note when each is."""
+    clock = SimpleNamespace(now=0.0, monotonic=lambda: clock.now)
+    clock.sleep = lambda seconds: setattr(clock, "now", clock.now + seconds)
+    monkeypatch.setattr(paging, "time", clock)
+
+    def ask_for(outcomes, requests=1, interval_s=0.2):
+        asked_at = []
+
+        def get(_url, _timeout):
+            asked_at.append(clock.now)
+            if isinstance(outcome := outcomes[len(asked_at) - 1], Exception):
+                raise outcome
+            return outcome
+
+        ask = PacedSource(ExchangeSource(BASE_URL, get=get), interval_s, attempts=3)
+        return [ask(SOME_REQUEST)[1] for _ in range(requests)], asked_at
+
+    return ask_for
+
+
 @pytest.mark.parametrize(
-    "outcomes, waits, reply",
+    "outcomes, times, reply",
     [
-        ([Response(429, "{}", 7.0), TimeoutError(), Response(200, "[]")], [7, 2], Reply(200, "[]")),
-        ([Response(503, "")] * 3, [1, 2], Reply(503, "")),
-        ([Response(429, "{}", 3600.0)], [], Reply(429, "{}")),
-        ([Response(400, "{}")], [], Reply(400, "{}")),
-        ([TimeoutError("slow")] * 3, [1, 2], Reply(None, None, "TimeoutError: slow")),
+        ([Response(429, "{}", 7.0), TimeoutError(), Response(200, "")], [0, 7, 9], Reply(200, "")),
+        ([Response(503, "")] * 3, [0, 1, 3], Reply(503, "")),
+        ([Response(429, "{}", 3600.0), Response(200, "[]")], [0, 3600], Reply(200, "[]")),
+        ([Response(400, "{}")], [0], Reply(400, "{}")),
+        ([TimeoutError("slow")] * 3, [0, 1, 3], Reply(None, None, "TimeoutError: slow")),
     ],
 )
-def test_only_transient_failures_are_tried_again(monkeypatch, outcomes, waits, reply):
-    slept, remaining = [], iter(outcomes)
-    monkeypatch.setattr(exchange, "sleep", slept.append)
-
-    def get(_url, _timeout):
-        outcome = next(remaining)
-        if isinstance(outcome, Exception):
-            raise outcome
-        return outcome
-
-    assert ExchangeSource(BASE_URL, get=get)(SOME_REQUEST) == reply
-    assert slept == waits
+def test_only_transient_failures_are_tried_again(scripted, outcomes, times, reply):
+    assert scripted(outcomes) == ([reply], times)
+
+
+def test_a_wait_holds_for_the_following_series_too(scripted):
+    outcomes = [Response(418, "{}", 600.0), Response(200, "[]"), Response(200, "[]")]
+    assert scripted(outcomes, requests=3)[1] == [0, 600, 600.2]
+
+
+def test_retries_count_against_the_budget(scripted):
+    assert scripted([Response(503, "")] * 6, requests=2, interval_s=5)[1] == [0, 5, 10, 15, 20, 25]
+
+
+def test_a_recorded_source_pages_through_each_series_from_its_own_folder(spark, tmp_path):
+    records = spark.range(12_000).selectExpr(
+        "'klines' AS endpoint",
+        "string(id % 4) AS symbol",
+        "if(id % 4 = 3, NULL, '1h') AS period",
+        "id div 4 AS time_ms",
+        "concat('[', id div 4, ']') AS record",
+    )
+    source = RecordedSource.write(records, f"file:{tmp_path}/records")
+    asked = [("0", "1h", 0, 1500, None), ("3", None, 2990, 4, 1), ("NONE", "1h", 0, 5, None)]
+    requests = frame(spark, REQUESTS, [("klines", *it) for it in [*asked, ("1", "1h", None, 5, 1)]])
+    pages = describe_pages(land_pages(requests, source, str(tmp_path), run_id=1))
+    assert rows_of(pages.select("symbol", "page_no", "first_time", "last_time")) == [
+        ("0", 1, 0, 1499),
+        ("0", 2, 1500, 2999),
+        ("0", 3, None, None),
+        ("1", 1, 2995, 2999),
+        ("3", 1, 2990, 2993),
+        ("NONE", 1, None, None),
+    ]
+    for path in tmp_path.glob("records/*/*.parquet"):
+        if "0" not in pq.ParquetFile(path).read()["symbol"].to_pylist():
+            path.write_bytes(b"made-up damage")
+    assert source(PageRequest("klines", "0", "1h", 5, 2, end_time=7)).body == "[[5],[6],[7]]"
 
 
 def test_an_error_status_is_a_response_with_its_body(monkeypatch):
