@@ -7,13 +7,15 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from perplake.feeds import PERIODIC_FEEDS
 from perplake.functions.times import HOUR_MS, HOURLY, PERIOD_WIDTHS, epoch_ms, now_ms
 from perplake.plans.features import queries as feature_queries
 from perplake.plans.features.serving import ServedMatrix
-from perplake.plans.features.view import publish
+from perplake.plans.features.view import STORED_NAME, publish
 from perplake.plans.ingest import queries as ingest_queries
 from perplake.plans.ingest.collection import fetch_configured, run_collection
 from perplake.plans.ingest.planning import collector_settings
+from perplake.plans.ingest.repair import repair_gaps
 from perplake.plans.ingest.reports import collector_reports
 from perplake.plans.lake import legacy
 from perplake.plans.lake import queries as lake_queries
@@ -88,7 +90,7 @@ def _collect(options: argparse.Namespace) -> None:
         )
     summary = run_collection(store, configs, pages, lookback_ms=lookback_ms)
     store.add_report("collector_reports", collector_reports(configs, summary))
-    if options.database:
+    if options.database and not spark.catalog.tableExists(f"{options.database}.{STORED_NAME}"):
         publish(spark, store.root, options.database)
     totals = [F.count("*").alias("series"), F.sum("new_rows").alias("new_rows")]
     summary.groupBy("status").agg(*totals).show()
@@ -107,6 +109,23 @@ def _stream(options: argparse.Namespace) -> None:
     start_ingest(inbox, store, matrix).awaitTermination()
 
 
+def _repair(options: argparse.Namespace) -> None:
+    """Fetch and load what is missing inside the stored series."""
+    outcomes = repair_gaps(
+        MarketStore(_session(), options.store, PERIODIC_FEEDS),
+        ExchangeSource(options.exchange_url),
+        clock_ms=now_ms(),
+        max_concurrent=options.max_concurrent,
+        requests_per_second=options.requests_per_second,
+    )
+    outcomes.groupBy("status").sum("new_rows", "still_missing").show()
+
+
+def _compact(options: argparse.Namespace) -> None:
+    """Merge the small files that loads leave."""
+    MarketStore(_session(), options.store).compact()
+
+
 def _import(options: argparse.Namespace) -> None:
     """Import a one-file-per-series lake and its cursors."""
     store = MarketStore(_session(), options.store)
@@ -123,7 +142,7 @@ def _export(options: argparse.Namespace) -> None:
 
 
 def _publish(options: argparse.Namespace) -> None:
-    """Declare the store's tables and the matrix view in the catalog."""
+    """Declare the store's tables and its matrix in the catalog; loads then keep them current."""
     publish(_session(), options.store, options.database)
 
 
@@ -172,9 +191,14 @@ def _parser() -> argparse.ArgumentParser:
     replies.add_argument("--exchange-url", help="fetch from the exchange at this address")
     replies.add_argument("--pages", help="load the replies already landed here")
     collect.add_argument("--lookback-hours", type=int, default=0, help="reach behind the cursors")
-    collect.add_argument("--max-concurrent", type=int, default=8)
-    collect.add_argument("--requests-per-second", type=float, default=DEFAULT_REQUESTS_PER_SECOND)
-    collect.add_argument("--database", help="also publish the tables and the view here")
+    collect.add_argument("--database", help="publish the store here, unless it already is")
+
+    repair = command(_repair)
+    repair.add_argument("--exchange-url", required=True)
+    for fetch in (collect, repair):
+        fetch.add_argument("--max-concurrent", type=int, default=8)
+        fetch.add_argument("--requests-per-second", type=float, default=DEFAULT_REQUESTS_PER_SECOND)
+    command(_compact)
 
     stream = command(_stream)
     stream.add_argument("--landing", required=True, help="the folder that page files land in")

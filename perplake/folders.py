@@ -4,6 +4,7 @@ import tempfile
 import uuid
 from collections.abc import Sequence
 from typing import Self
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -37,6 +38,17 @@ class Folder:
         entries = self._files.listStatus(self._location)
         return sorted(entry.getPath().getName() for entry in entries if entry.isDirectory())
 
+    def values_of(self, level: str) -> list[str]:
+        """The values that the partition folders directly inside stand for."""
+        names = (name.partition("=") for name in self.subfolders())
+        return [unquote(value) for name, _, value in names if name == level]
+
+    def move(self, source: str, target: str) -> None:
+        """Rename one entry of this folder to an unused place within it."""
+        old, new = self._location.suffix(f"/{source}"), self._location.suffix(f"/{target}")
+        if self._files.exists(new) or not self._files.rename(old, new):
+            raise OSError(f"could not move {source} to {target} in {self.path}")
+
     def mark(self, marker: str) -> None:
         self._files.createNewFile(self._location.suffix(f"/{marker}"))
 
@@ -54,12 +66,6 @@ class OwnFolder(Folder):
     def unmark(self, marker: str) -> None:
         self._files.delete(self._location.suffix(f"/{marker}"), False)
 
-    def move(self, source: str, target: str) -> None:
-        """Rename one entry of this folder to another place within it."""
-        old, new = self._location.suffix(f"/{source}"), self._location.suffix(f"/{target}")
-        if not self._files.rename(old, new):
-            raise OSError(f"could not move {source} to {target} in {self.path}")
-
     def remove(self) -> None:
         self._files.cancelDeleteOnExit(self._location)
         self._files.delete(self._location, True)

@@ -44,6 +44,12 @@ def utc_day(time_ms: ColumnOrName) -> Column:
     return F.date_from_unix_date(whole_steps(floor_time(time_ms, DAY_MS), DAY_MS).try_cast("int"))
 
 
+def utc_year(time_ms: ColumnOrName) -> Column:
+    """The UTC year of a time. Times outside the years 1 to 9999 count for the nearest of those."""
+    first, last = (F.lit(epoch_ms(day)) for day in ("0001-01-01", "9999-01-01"))
+    return F.year(utc_day(F.least(F.greatest(time_ms, first), last)))
+
+
 def iso_utc(time_ms: int) -> str:
     """A moment in ISO 8601, such as ``2024-03-07T02:00:00.123000+00:00``."""
     moment = datetime.fromtimestamp(0, UTC) + timedelta(milliseconds=time_ms)

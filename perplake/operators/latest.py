@@ -38,6 +38,7 @@ def upsert(
     *,
     version: Sequence[str] = (),
     change: str | None = None,
+    by: Sequence[str] = (),
 ) -> DataFrame:
     """Add incoming rows to stored ones, replacing those with the same key.
 
@@ -46,11 +47,14 @@ def upsert(
     Args:
         version: A stored row survives its replacement if it is greater in these columns.
         change: Names a column to add: ``insert``, ``update``, or null if the row is as before.
+        by: Some of the keys to shuffle by, for a caller that goes on to group by them.
     """
     both = union_all(
         side.withColumn("_incoming", F.lit(is_incoming))
         for side, is_incoming in ((stored, False), (incoming, True))
     )
+    if by:
+        both = both.repartition(*by)
     newest_first = Window.partitionBy(*keys).orderBy(*map(F.desc, [*version, "_incoming"]))
     columns = {"_rank": F.row_number().over(newest_first)}
     if change:

@@ -172,3 +172,5 @@ RESAMPLE_SNAPSHOTS = f"""
     JOIN ({WIDER_PERIODS}) USING (source_period)
     QUALIFY t = min(t) OVER (PARTITION BY endpoint, symbol, source_period, period, t // width)
 """
+
+FEATURE_MATRIX_RANGE = FEATURE_MATRIX_VIEW

@@ -57,6 +57,16 @@ def matrix_between(tables: Tables, start_ms: int, end_ms: int) -> DataFrame:
     return hourly_matrix(past).where(F.col("ts") >= start_ms)
 
 
+def last_matrix_rows(tables: Tables) -> DataFrame:
+    """Each symbol's last row of the hourly matrix. One aggregation stands in for the fill."""
+    hours = align_hours(at_periods(tables, [HOURLY]), _inputs(FEATURES))
+    order = dict.fromkeys(FEATURES, F.col("ts"))
+    order["funding_rate"] = F.when(F.col("funding_rate").isNotNull(), F.col("ts"))
+    symbols = _complete_rows(hours, ["symbol"], FEATURES).groupBy("symbol")
+    lasts = [F.max_by(name, order[name]).alias(name) for name in FEATURES]
+    return symbols.agg(F.max("ts").alias("ts"), *lasts)
+
+
 def matrix_with_last_settlement(tables: Tables) -> DataFrame:
     """The hourly matrix with the truly last known rate, and its hour as ``funding_ts``.
 

@@ -3,11 +3,11 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from perplake.feeds import CANDLE_FEEDS, FEEDS, FUNDING, INDEX_KLINES, KLINES, SNAPSHOT_FEEDS
-from perplake.folders import scratch_path
+from perplake.folders import materialize, scratch_path
 from perplake.functions.times import DAY_MS, epoch_ms
 from perplake.plans.features import history, matrix, periods, serving, view
 from perplake.plans.ingest.loader import decode_batch
-from perplake.sources.catalog import unused_database_name
+from perplake.sources.catalog import temporary_database
 from perplake.sources.data_folder import DataFolder
 
 VIEW_START_MS = epoch_ms("2024-03-01T03:00")
@@ -39,9 +39,16 @@ def feature_matrix_view(
 ) -> DataFrame:
     """Store the tables, publish them with the matrix view, and query a time range in SQL."""
     store = DataFolder(spark, data_dir).working_store(cursors=False)
-    database = unused_database_name()
-    view.publish(spark, store.root, database)
-    return view.query_view(spark, database, start_ms, end_ms)
+    with temporary_database(spark) as database:
+        view.publish(spark, store.root, database, stored_matrix=False)
+        return materialize(view.query_view(spark, database, start_ms, end_ms))
+
+
+def feature_matrix_range(
+    spark: SparkSession, data_dir: str, *, start_ms: int = VIEW_START_MS, end_ms: int = VIEW_END_MS
+) -> DataFrame:
+    """The matrix rows of a time range, read without anything that lies after it."""
+    return matrix.matrix_between(DataFolder(spark, data_dir).tables(), start_ms, end_ms)
 
 
 def feature_matrix_refresh(
@@ -53,12 +60,12 @@ def feature_matrix_refresh(
     served = serving.ServedMatrix(spark, scratch_path(spark, "feature_matrix"))
     served.build(tables)
     batch = decode_batch(folder.pages(), FEEDS, folder.cursors(), lookback_ms=lookback_ms)
-    return served.refresh(batch.applied_to(tables), serving.stale_from(batch.records))
+    return served.refresh(batch.applied_to(tables), materialize(serving.stale_from(batch.records)))
 
 
 def latest_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each symbol's newest matrix row, for scoring, and how stale it is."""
-    return serving.newest_rows(feature_matrix(spark, data_dir))
+    return serving.newest_rows(DataFolder(spark, data_dir).tables())
 
 
 def basis_and_taker_history(spark: SparkSession, data_dir: str) -> DataFrame:

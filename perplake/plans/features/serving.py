@@ -5,11 +5,12 @@ from pyspark.sql import functions as F
 
 from perplake.feeds import FUNDING, Tables
 from perplake.folders import Scratch, materialize
-from perplake.functions.times import HOURLY, floor_time, utc_day, whole_steps
+from perplake.functions.times import HOURLY, floor_time, whole_steps
 from perplake.operators.frames import empty_frame
-from perplake.operators.latest import keep_last, upsert
-from perplake.plans.features.matrix import FEATURES, hourly_matrix
-from perplake.sources.table import KeyedTable, Partitions
+from perplake.operators.latest import upsert
+from perplake.plans.features.matrix import FEATURES, hourly_matrix, last_matrix_rows
+from perplake.sources.store import MarketStore
+from perplake.sources.table import KeyedTable
 
 MATRIX_KEY = ("symbol", "ts")
 MATRIX_SCHEMA = "symbol string, ts bigint, " + ", ".join(
@@ -17,9 +18,9 @@ MATRIX_SCHEMA = "symbol string, ts bigint, " + ", ".join(
 )
 
 
-def newest_rows(matrix: DataFrame) -> DataFrame:
-    """Each symbol's last row, and by how many hours it trails the freshest symbol."""
-    newest = materialize(keep_last(matrix, ["symbol"], ["ts"]))
+def newest_rows(tables: Tables) -> DataFrame:
+    """Each symbol's last matrix row, and by how many hours it trails the freshest symbol."""
+    newest = materialize(last_matrix_rows(tables))
     freshest = newest.agg(F.max("ts")).scalar()
     return newest.withColumn("hours_behind", whole_steps(freshest - F.col("ts")))
 
@@ -35,9 +36,16 @@ class ServedMatrix:
     """A stored copy of the hourly matrix, in one folder per symbol and year."""
 
     def __init__(self, spark: SparkSession, path: str):
-        year = F.coalesce(F.year(utc_day("ts")).cast("string"), F.lit(""))
-        partitions = {"symbol": F.col("symbol"), "year": year}
-        self._table = KeyedTable(spark, path, MATRIX_SCHEMA, MATRIX_KEY, partitions)
+        by_symbol = {"symbol": F.col("symbol")}
+        self._table = KeyedTable(
+            spark, path, MATRIX_SCHEMA, MATRIX_KEY, by_symbol, time="ts", yearly=True
+        )
+
+    def exists(self) -> bool:
+        return self._table.folder.exists()
+
+    def declare(self, name: str) -> None:
+        self._table.declare(name)
 
     def read(self) -> DataFrame:
         return self._table.read()
@@ -47,6 +55,19 @@ class ServedMatrix:
         with Scratch(self._table.spark) as scratch:
             self._table.replace(scratch.save(hourly_matrix(tables)))
 
+    def follow(self, store_root: str, loaded: DataFrame) -> None:
+        """Catch up with rows just ``loaded`` into a store, reading only the files they bear on.
+
+        A symbol with a damaged file keeps the rows it has, and is filed as a report.
+        """
+        store = MarketStore(self._table.spark, store_root)
+        with Scratch(store.spark) as scratch:
+            stale = scratch.save(stale_from(loaded))
+            tables, damaged = store.tables_since(stale.withColumn("period", F.lit(HOURLY)))
+            if not damaged.isEmpty():
+                store.add_report("stale_matrix", damaged)
+            self.refresh(tables, stale.join(damaged, "symbol", "left_anti"), scratch)
+
     def refresh(
         self, tables: Tables, stale: DataFrame, scratch: Scratch | None = None
     ) -> DataFrame:
@@ -54,22 +75,24 @@ class ServedMatrix:
 
         A row depends on earlier ones only through the funding rate it inherits, and the last
         served row before the stale stretch already holds that rate. So no older input is needed.
+        ``stale`` is read many times, and should be a written table.
         """
         self._table.recover()
         scratch = scratch or Scratch(self._table.spark)
-        stale = scratch.save(stale)
-        symbols = Partitions(stale, ["symbol"])
-        if not symbols:
-            return empty_frame(self._table.spark, f"{MATRIX_SCHEMA}, change string")
         # The constant bound reaches the scans and lets them skip old files by their statistics.
         earliest = stale.agg(F.min("since")).first()[0]
+        if earliest is None:
+            return empty_frame(self._table.spark, f"{MATRIX_SCHEMA}, change string")
         recent = {
-            feed: symbols.select(rows)
-            .join(stale, "symbol")
-            .where(f"{feed.time} >= since AND {feed.time} >= {earliest}")
+            feed: rows.join(stale, "symbol").where(
+                f"{feed.time} >= since AND {feed.time} >= {earliest}"
+            )
             for feed, rows in tables.items()
         }
-        served = symbols.select(self.read()).join(stale, "symbol")
+        served, damaged = self._table.read_since(stale)
+        if damage := damaged.first():
+            raise OSError(f"the matrix must be built anew: {damage.problem}")
+        served = served.join(stale, "symbol")
         is_stale = F.col("ts") >= F.col("since")
         inherited = (
             served.where(~is_stale)

@@ -24,7 +24,7 @@ class StoppingStore(MarketStore):
         super().__init__(store.spark, store.root, store.feeds)
         self._written = written
 
-    def upsert(self, tables: Tables) -> None:
+    def upsert(self, tables: Tables) -> DataFrame:
         super().upsert({feed: tables[feed] for feed in self._written})
         raise PlannedStop
 

@@ -1,6 +1,7 @@
 """The results of the ingestion jobs, stated in DuckDB SQL."""
 
 from perplake.plans.features.duckdb_sql import hourly_matrix_of
+from perplake.plans.quality.duckdb_sql import SERIES_GAPS
 from perplake.sources.duckdb_sql import (
     CANDLE_ENDPOINTS,
     ENDPOINT_LIST,
@@ -10,6 +11,7 @@ from perplake.sources.duckdb_sql import (
     PAGED_ENDPOINTS,
     PAGES,
     PAGES_OF_GOOD_FETCHES,
+    PERIOD_WIDTHS,
     STORED_ROWS,
     as_bigint,
     as_double,
@@ -153,12 +155,12 @@ RESUME_AFTER_CRASH = f"""
     ) s LEFT JOIN ({CURSOR_ADVANCE}) c ON {same_series("s", "c")}
 """
 
-_COLLECTED_RECORDS = f"""
+COLLECTED_RECORDS = f"""
     SELECT r.* FROM ({records_beyond_cursor()}) r
     SEMI JOIN ({_CONFIGURED_SERIES}) s ON {same_series("r", "s")}
 """
 
-COLLECT_AND_SERVE = hourly_matrix_of(stored_after(_COLLECTED_RECORDS))
+COLLECT_AND_SERVE = hourly_matrix_of(stored_after(COLLECTED_RECORDS))
 
 # The run summary without its ``error`` column, whose wording SQL cannot state.
 RUN_OUTCOMES = f"""
@@ -169,11 +171,11 @@ RUN_OUTCOMES = f"""
     FROM ({_CONFIGURED_SERIES}) s
     LEFT JOIN (
         SELECT endpoint, symbol, period, count(DISTINCT time_ms) AS rows, max(time_ms) AS reach
-        FROM ({_COLLECTED_RECORDS}) GROUP BY ALL
+        FROM ({COLLECTED_RECORDS}) GROUP BY ALL
     ) n ON {same_series("s", "n")}
     LEFT JOIN (
         SELECT endpoint, symbol, period, count(*) AS rows
-        FROM ({stored_after(_COLLECTED_RECORDS)}) GROUP BY ALL
+        FROM ({stored_after(COLLECTED_RECORDS)}) GROUP BY ALL
     ) t ON {same_series("s", "t")}
     LEFT JOIN (
         SELECT endpoint, symbol, period, count(*) AS fetches, arg_max(verdict, run_id) AS verdict
@@ -236,3 +238,48 @@ CUSTOM_FEED_LOAD = f"""
            {as_bigint("json_extract_string(record, '$.orderCount')")} AS ordercount
     FROM ({last_arrivals("FROM records")})
 """
+
+GAP_REFETCH_REQUESTS = f"""
+    WITH gaps AS MATERIALIZED (
+        SELECT *, width * if(endpoint IN {CANDLE_ENDPOINTS}, 1500, 500) AS span
+        FROM ({SERIES_GAPS}) JOIN {PERIOD_WIDTHS} USING (period) WHERE recoverable
+    ),
+    requests AS MATERIALIZED (
+        SELECT endpoint, symbol, period, width, start_time,
+               least(start_time + span, gap_end + width) - 1 AS end_time,
+               row_number() OVER () AS page_id, 0 AS run_id, 1709510400000 AS fetched_at
+        FROM (SELECT *, unnest(generate_series(gap_start, gap_end, span)) AS start_time FROM gaps)
+    ),
+    replies AS MATERIALIZED (
+        SELECT *, CASE WHEN json_valid(body) THEN json_extract(body, '$[*]') END AS items
+        FROM (
+            SELECT q.*, concat('[', string_agg(record, ',' ORDER BY time_ms), ']') AS body
+            FROM requests q LEFT JOIN exchange_records e
+                ON {same_series("q", "e")} AND time_ms BETWEEN start_time AND end_time
+            GROUP BY ALL
+        )
+    ),
+    in_range AS MATERIALIZED (
+        SELECT r.*, width FROM ({records_of("FROM replies")}) r JOIN requests USING (page_id)
+        WHERE finished AND time_ms BETWEEN start_time AND end_time
+    ),
+    gains AS MATERIALIZED (
+        SELECT page_id, count(*) AS gained, count(DISTINCT time_ms // width) AS filled,
+               last({MAIN_VALUE} ORDER BY time_ms) AS last_value
+        FROM ({last_arrivals("FROM in_range")}) GROUP BY page_id
+    )
+    SELECT q.endpoint, q.symbol, q.period, start_time, end_time,
+           (end_time + 1 - start_time) // width AS buckets,
+           CASE WHEN items IS NULL THEN 'error' WHEN gained > 0 THEN 'ok' ELSE 'no_new_data' END
+               AS status,
+           coalesce(gained, 0) AS new_rows, buckets - coalesce(filled, 0) AS still_missing,
+           last_value,
+           s.rows + sum(new_rows) OVER (PARTITION BY q.endpoint, q.symbol, q.period)::BIGINT
+               AS total_rows,
+           last_starttime
+    FROM replies q LEFT JOIN gains USING (page_id)
+    JOIN (
+        SELECT endpoint, symbol, period, count(*) AS rows FROM ({STORED_ROWS}) GROUP BY ALL
+    ) s ON {same_series("q", "s")}
+    LEFT JOIN series_cursors c ON {same_series("q", "c")}
+"""

@@ -4,16 +4,18 @@ Data is written before cursors. A run that stops in between leaves cursors that
 so the next run takes the same records again and the upsert absorbs them.
 """
 
-from collections.abc import Sequence
-from dataclasses import dataclass
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
+from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from perplake.feeds import SERIES, Feed, Tables
 from perplake.folders import Scratch
-from perplake.operators.frames import join_null_safe, with_series
+from perplake.operators.frames import join_null_safe, main_values, with_series
 from perplake.operators.latest import keep_last, upsert
+from perplake.plans.features.serving import ServedMatrix
 from perplake.plans.ingest.planning import resume_time, with_cursor
 from perplake.session import together
 from perplake.sources.replies import (
@@ -25,7 +27,7 @@ from perplake.sources.replies import (
     page_outcomes,
     typed_rows,
 )
-from perplake.sources.store import ORIGIN, MarketStore
+from perplake.sources.store import ORIGIN, MarketStore, matrix_path
 
 RECORD_KEY = (*SERIES, "time_ms")
 
@@ -37,11 +39,13 @@ class Batch:
     Attributes:
         fetches: The verdict on every fetch.
         records: The records to store, one per series and time.
+        damaged: After a commit, the series that took no records, with their ``problem``.
     """
 
     feeds: Sequence[Feed]
     fetches: DataFrame
     records: DataFrame
+    damaged: DataFrame | None = None
 
     def discarded(self) -> DataFrame:
         """The fetches that were left out, and why."""
@@ -118,30 +122,60 @@ def decode_batch(
     return Batch(feeds, fetches, scratch.save(records, partition_by=["endpoint"]))
 
 
-def commit(store: MarketStore, batch: Batch, clock_ms: int | None = None) -> None:
-    """Write a batch's rows, and only then its cursors and the report of what it discarded."""
-    store.upsert(batch.tables())
+def store_rows(store: MarketStore, tables: Tables) -> DataFrame:
+    """Upsert rows, and bring the store's matrix up to date if it has published one.
+
+    Returns the series that took nothing because they are damaged, and files them as a report.
+    """
+    damaged = store.upsert(tables)
+    if not damaged.isEmpty():
+        store.add_report("damaged_series", damaged)
+    matrix = ServedMatrix(store.spark, matrix_path(store.root))
+    if matrix.exists():
+        matrix.follow(store.root, main_values(tables))
+    return damaged
+
+
+def commit(store: MarketStore, batch: Batch, clock_ms: int | None = None) -> Batch:
+    """Write a batch's rows, and only then its cursors and the report of what it discarded.
+
+    Returns the batch as stored: without the records of damaged series, whose cursors stay.
+    """
+    damaged = store_rows(store, batch.tables())
+    stored = join_null_safe(batch.records, damaged, SERIES, "left_anti")
     together(
         store.spark,
-        lambda: store.advance_cursors(batch.records, clock_ms),
+        lambda: store.advance_cursors(stored, clock_ms),
         lambda: store.add_report("discarded_fetches", batch.discarded()),
     )
+    return replace(batch, records=stored, damaged=damaged)
 
 
-def load(
+@contextmanager
+def loaded(
     store: MarketStore,
     pages: DataFrame,
     *,
     series: DataFrame | None = None,
     lookback_ms: int = 0,
     clock_ms: int | None = None,
-) -> Batch:
-    """Load the replies of the store's feeds, or of some ``series``, resuming from the cursors."""
+) -> Iterator[Batch]:
+    """Load the replies of the store's feeds, or of some ``series``, resuming from the cursors.
+
+    The batch can be read until the ``with`` block ends, when its scratch tables are removed.
+    """
     store.recover()
-    cursors = store.cursors()
-    batch = decode_batch(pages, store.feeds, cursors, series=series, lookback_ms=lookback_ms)
-    commit(store, batch, clock_ms)
-    return batch
+    with Scratch(store.spark) as scratch:
+        options = {"series": series, "lookback_ms": lookback_ms, "scratch": scratch}
+        yield commit(store, decode_batch(pages, store.feeds, store.cursors(), **options), clock_ms)
+
+
+def load(
+    store: MarketStore, pages: DataFrame, *, lookback_ms: int = 0, clock_ms: int | None = None
+) -> None:
+    """Load the replies of the store's feeds, resuming from the cursors."""
+    with loaded(store, pages, lookback_ms=lookback_ms, clock_ms=clock_ms):
+        pass
 
 
 def load_rows(store: MarketStore, feed: Feed, rows: DataFrame, arrival: Sequence[str]) -> None:
@@ -156,5 +190,5 @@ def load_rows(store: MarketStore, feed: Feed, rows: DataFrame, arrival: Sequence
         )
         new = scratch.save(keep_last(placed.where(is_in_range()), RECORD_KEY, arrival))
         typed = [F.col(field.name).cast(field.sql_type) for field in feed.fields]
-        store.upsert({feed: new.select(*feed.series_columns, *typed)})
-        store.advance_cursors(new)
+        damaged = store_rows(store, {feed: new.select(*feed.series_columns, *typed)})
+        store.advance_cursors(join_null_safe(new, damaged, SERIES, "left_anti"))

@@ -11,19 +11,23 @@ from perplake.feeds import (
     INDEX_KLINES,
     KLINES,
     OPEN_INTEREST,
+    PERIODIC_FEEDS,
     RATIO_FEEDS,
     Feed,
     Field,
     Tables,
 )
-from perplake.folders import materialize
+from perplake.folders import materialize, scratch_path
 from perplake.functions.times import DAY_MS, epoch_ms
 from perplake.operators.frames import join_null_safe, main_values, stack_tables
-from perplake.plans.ingest import collection, drill, history, loader, planning, reports
+from perplake.plans.ingest import collection, drill, history, loader, planning, repair, reports
+from perplake.session import task_count
 from perplake.sources import replies
 from perplake.sources.data_folder import DataFolder
+from perplake.sources.recorded import RecordedSource
 
 RUN_CLOCK_MS = epoch_ms("2024-03-07T02:00:00.123")
+REPAIR_CLOCK_MS = epoch_ms("2024-03-04")
 SECOND_RUN_MS = epoch_ms("2024-03-06")
 
 # A feed from outside the built-in seven. Declaring it is all that it takes to load it.
@@ -47,11 +51,12 @@ def series_requests(spark: SparkSession, data_dir: str) -> DataFrame:
     return planning.plan_requests(folder.configs(), folder.cursors())
 
 
-def failed_fetch_gate(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The verdict on every fetch. The bad pages are filed as a report, with their messages."""
-    folder = DataFolder(spark, data_dir)
-    outcomes = materialize(replies.page_outcomes(folder.pages()))
-    folder.empty_store(feeds=()).add_report("bad_pages", replies.bad_pages(outcomes))
+def failed_fetch_gate(
+    spark: SparkSession, data_dir: str, *, report_path: str | None = None
+) -> DataFrame:
+    """The verdict on every fetch. Bad pages and their messages go to ``report_path``."""
+    outcomes = materialize(replies.page_outcomes(DataFolder(spark, data_dir).pages()))
+    replies.bad_pages(outcomes).write.parquet(report_path or scratch_path(spark, "bad_pages"))
     return replies.fetch_verdicts(outcomes).drop("error")
 
 
@@ -104,8 +109,8 @@ def late_data_replay(spark: SparkSession, data_dir: str, *, lookback_ms: int = D
     """The store after a load that reaches back behind the cursors, and what became of each row."""
     folder = DataFolder(spark, data_dir)
     store = folder.working_store()
-    batch = loader.load(store, folder.pages(), lookback_ms=lookback_ms)
-    return reports.row_actions(folder.tables(), store.tables(), batch)
+    with loader.loaded(store, folder.pages(), lookback_ms=lookback_ms) as batch:
+        return materialize(reports.row_actions(folder.tables(), store.tables(), batch))
 
 
 def cursor_advance(
@@ -173,6 +178,16 @@ def resume_after_crash(spark: SparkSession, data_dir: str) -> DataFrame:
     return drill.series_state(store)
 
 
+def gap_refetch_requests(
+    spark: SparkSession, data_dir: str, *, clock_ms: int = REPAIR_CLOCK_MS
+) -> DataFrame:
+    """Ask the recorded exchange for every recoverable gap, load the replies, and report."""
+    folder = DataFolder(spark, data_dir)
+    source = RecordedSource.write(folder.exchange_records(), scratch_path(spark, "records"))
+    store = folder.working_store(PERIODIC_FEEDS)
+    return repair.repair_gaps(store, source, clock_ms=clock_ms, max_concurrent=task_count(spark))
+
+
 def _loaded_tables(spark: SparkSession, data_dir: str, feeds: Sequence[Feed]) -> Tables:
     folder = DataFolder(spark, data_dir)
     store = folder.working_store(feeds)

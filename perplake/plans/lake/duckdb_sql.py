@@ -1,7 +1,14 @@
 """The results of the lake jobs, stated in DuckDB SQL."""
 
 from perplake.plans.ingest.duckdb_sql import COLLECTOR_SYMBOLS
-from perplake.sources.duckdb_sql import ENDPOINT_LIST, MAIN_VALUE, SNAPSHOT_ROWS, STORED_ROWS
+from perplake.sources.duckdb_sql import (
+    ENDPOINT_LIST,
+    MAIN_VALUE,
+    SNAPSHOT_ROWS,
+    STORED_ROWS,
+    TABLE_NAME,
+    same_series,
+)
 
 PARTITIONED_SINK = f"""
     SELECT endpoint, symbol, period, count(*) AS row_count, min(time_ms) AS first_time,
@@ -15,13 +22,20 @@ PARTITIONED_SINK = f"""
     FROM ({STORED_ROWS}) GROUP BY endpoint, symbol, period
 """
 
+COMPACT_STORE = f"""
+    SELECT s.* EXCLUDE (files_before, files_after), last_starttime, files_before, files_after
+    FROM (
+        SELECT endpoint, symbol, period, count(*) AS row_count, min(time_ms) AS first_time,
+               max(time_ms) AS last_time, last({MAIN_VALUE} ORDER BY time_ms) AS last_value,
+               count(DISTINCT (year, greatest(time_ms, 1709251199999) // 86400000)) AS files_before,
+               count(DISTINCT year) AS files_after
+        FROM (SELECT *, year(epoch_ms(time_ms)) AS year FROM ({STORED_ROWS}))
+        GROUP BY endpoint, symbol, period
+    ) s LEFT JOIN series_cursors c ON {same_series("s", "c")}
+"""
+
 EXTERNAL_TABLES = f"""
-    SELECT CASE endpoint WHEN 'klines' THEN 'klines'
-                WHEN 'indexPriceKlines' THEN 'index_price_klines'
-                WHEN 'fundingRate' THEN 'funding_rate' WHEN 'openInterestHist' THEN 'open_interest'
-                WHEN 'globalLongShortAccountRatio' THEN 'global_ls_account_ratio'
-                WHEN 'topLongShortAccountRatio' THEN 'top_ls_account_ratio'
-                ELSE 'top_ls_position_ratio' END AS table_name,
+    SELECT {TABLE_NAME} AS table_name,
            symbol, strftime(epoch_ms(time_ms), '%Y-%m') AS month, count(*) AS row_count,
            count({MAIN_VALUE}) AS value_count, min({MAIN_VALUE}) AS min_value,
            max({MAIN_VALUE}) AS max_value

@@ -4,13 +4,16 @@ import re
 
 import pyarrow as pa
 import pyarrow.parquet as pq
+from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
-from perplake.feeds import Tables
+from perplake.feeds import FEEDS, Feed, Tables
+from perplake.functions.times import utc_year
 from perplake.operators.frames import stack_tables
-from perplake.session import task_count
+from perplake.session import in_parallel, task_count
+from perplake.sources.catalog import create_database, declare_table
 from perplake.sources.objects import OBJECT_SCHEMA, write_objects
-from perplake.sources.store import segment
+from perplake.sources.store import endpoint_path
 
 # The ASCII characters that are percent-encoded in a folder or file name.
 _UNSAFE_IN_PATH = re.compile(r"[^\w\-\x80-\U0010ffff]")
@@ -37,13 +40,30 @@ def export_with_source_names(tables: Tables, root: str) -> int:
 
     file_key = ["endpoint", "symbol", "segment"]
     rows = stack_tables(
-        {feed: rows.withColumn("segment", segment(feed)) for feed, rows in tables.items()}
+        {feed: rows.withColumn("segment", _segment(feed)) for feed, rows in tables.items()}
     )
     spread = rows.repartition(task_count(rows.sparkSession), *map(F.col, file_key))
     files = spread.groupBy(*file_key).applyInArrow(encode, OBJECT_SCHEMA)
     return write_objects(files, root)
 
 
+def declare_export(spark: SparkSession, root: str, database: str) -> None:
+    """Declare a typed table with lower-case names over each feed of an exported lake."""
+
+    def declare(feed: Feed) -> None:
+        name = f"{database}.{feed.table}"
+        declare_table(spark, name, endpoint_path(root, feed), feed.schema, ["symbol"])
+
+    create_database(spark, database, f"{root}/_meta/catalog")
+    in_parallel(spark, declare, FEEDS)
+
+
+def _segment(feed: Feed) -> Column:
+    """A row's period and year, such as ``1h-2024``, or ``2024`` alone."""
+    period = [] if feed.period == "absent" else ["period"]
+    return F.concat_ws("-", *period, utc_year(feed.time).cast("string"))
+
+
 def _escaped(text: str) -> str:
     escaped = _UNSAFE_IN_PATH.sub(lambda match: f"%{ord(match[0]):02X}", text)
     return escaped or "__HIVE_DEFAULT_PARTITION__"

@@ -1,20 +1,23 @@
 """The lake jobs, run over a data folder. The lakes they write lie in scratch space."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from perplake.feeds import KLINES, OPEN_INTEREST, PERIODIC_FEEDS, SERIES, SNAPSHOT_FEEDS
-from perplake.folders import scratch_path
-from perplake.functions.times import HOURLY, epoch_ms
+from perplake.folders import materialize, scratch_path
+from perplake.functions.times import DAY_MS, HOURLY, epoch_ms, floor_time
+from perplake.operators.frames import join_null_safe, main_values
 from perplake.plans.features.alignment import at_periods
-from perplake.plans.ingest.planning import collector_symbols
+from perplake.plans.ingest.planning import collector_symbols, with_cursor
 from perplake.plans.lake import contents, legacy
-from perplake.plans.lake.export import export_with_source_names
-from perplake.sources.catalog import declare_tables, unused_database_name
+from perplake.plans.lake.export import declare_export, export_with_source_names
+from perplake.session import task_count
+from perplake.sources.catalog import temporary_database
 from perplake.sources.data_folder import DataFolder
 from perplake.sources.objects import write_objects
 
 CATCH_UP_START_MS = epoch_ms("2024-02-03")
+DAILY_LOADS_FROM_MS = epoch_ms("2024-03-01")
 
 
 def partitioned_sink(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -27,10 +30,32 @@ def partitioned_sink(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def external_tables(spark: SparkSession, data_dir: str) -> DataFrame:
     """Export files with the exchange's field names, declare tables over them and query those."""
-    root, database = scratch_path(spark, "lake"), unused_database_name()
+    root = scratch_path(spark, "lake")
     export_with_source_names(DataFolder(spark, data_dir).tables(), root)
-    declare_tables(spark, root, database, partitions=["symbol"])
-    return contents.monthly_contents(spark, database)
+    with temporary_database(spark) as database:
+        declare_export(spark, root, database)
+        return materialize(contents.monthly_contents(spark, database))
+
+
+def compact_store(
+    spark: SparkSession, data_dir: str, *, daily_from_ms: int = DAILY_LOADS_FROM_MS
+) -> DataFrame:
+    """Store the tables as a backfill and daily loads, compact them, and count the files."""
+    folder = DataFolder(spark, data_dir)
+    store, tables = folder.empty_store(), folder.tables()
+    store.put_cursors(folder.cursors())
+
+    def load_of(time: str) -> Column:
+        return floor_time(F.greatest(time, F.lit(daily_from_ms - 1)), DAY_MS)
+
+    for (day,) in sorted(main_values(tables).select(load_of("time_ms")).distinct().collect()):
+        store.upsert({feed: rows.where(load_of(feed.time) == day) for feed, rows in tables.items()})
+    before = materialize(store.measure(materialize(main_values(tables).select(*SERIES).distinct())))
+    store.compact()
+    files = store.measure(before.select(*SERIES, F.col("files").alias("files_before")))
+    stored = with_cursor(contents.series_inventory(store.tables()), store.cursors())
+    counted = join_null_safe(stored, files.withColumnRenamed("files", "files_after"), SERIES)
+    return counted.drop("null_cells", "total_rows")
 
 
 def symbol_scan(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -78,5 +103,5 @@ def import_cursors(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _unpacked(folder: DataFolder) -> str:
     root = scratch_path(folder.spark, "objects")
-    write_objects(folder.lake_objects(), root)
+    write_objects(folder.lake_objects().repartition(task_count(folder.spark), "object_key"), root)
     return root

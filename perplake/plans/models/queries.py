@@ -7,6 +7,7 @@ from perplake.feeds import FUNDING, INDEX_KLINES, KLINES
 from perplake.folders import materialize, scratch_path
 from perplake.functions.times import epoch_ms
 from perplake.plans.features.matrix import POSITIONING_FEATURES, RATIO_FEATURES, hourly_matrix
+from perplake.plans.features.serving import MATRIX_SCHEMA
 from perplake.plans.market.carry import hourly_basis
 from perplake.plans.market.prices import hourly_returns
 from perplake.plans.models import anomalies, forecasts, per_symbol, structure
@@ -58,6 +59,12 @@ def anomalous_hours(spark: SparkSession, data_dir: str) -> DataFrame:
     return anomalies.rank_anomalies(hourly_matrix(DataFolder(spark, data_dir).tables()))
 
 
+def volatile_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The squeezes and faults in a ready-made matrix of thinly traded contracts, ranked."""
+    matrix = DataFolder(spark, data_dir).read("volatile_matrix", MATRIX_SCHEMA)
+    return anomalies.rank_anomalies(matrix)
+
+
 def direction_classifier(
     spark: SparkSession,
     data_dir: str,

@@ -45,17 +45,21 @@ def matrix_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     return series.explain_coverage(DataFolder(spark, data_dir).tables())
 
 
-def candle_validation(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Separate sound from impossible candles, and list the rules broken."""
+def candle_validation(
+    spark: SparkSession, data_dir: str, *, quarantine_path: str | None = None
+) -> DataFrame:
+    """Write sound and impossible candles apart to ``quarantine_path``, and list broken rules."""
     checked = validation.check_candles(DataFolder(spark, data_dir).tables(CANDLE_FEEDS))
-    offenders = validation.quarantine(checked, scratch_path(spark, "candles"))
+    offenders = validation.quarantine(checked, quarantine_path or scratch_path(spark, "candles"))
     return validation.violations(offenders, "open_time")
 
 
-def snapshot_validation(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Separate sound from faulty snapshots, and list the rules broken."""
+def snapshot_validation(
+    spark: SparkSession, data_dir: str, *, quarantine_path: str | None = None
+) -> DataFrame:
+    """Write sound and faulty snapshots apart to ``quarantine_path``, and list broken rules."""
     checked = validation.check_snapshots(DataFolder(spark, data_dir).tables(SNAPSHOT_FEEDS))
-    offenders = validation.quarantine(checked, scratch_path(spark, "snapshots"))
+    offenders = validation.quarantine(checked, quarantine_path or scratch_path(spark, "snapshots"))
     return validation.violations(offenders, "timestamp")
 
 

@@ -5,7 +5,7 @@ from concurrent.futures import ThreadPoolExecutor
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import SparkSession
 
 Item = TypeVar("Item")
 Result = TypeVar("Result")
@@ -18,14 +18,12 @@ def is_local(spark: SparkSession) -> bool:
 
 def apply_defaults(spark: SparkSession) -> None:
     """Set a few tuning options, unless the session already has its own values for them."""
-    cores = spark.sparkContext.defaultParallelism
-    defaults = {
-        # Split a hot symbol in a join even when the next step groups by the same key.
-        "spark.sql.adaptive.forceOptimizeSkewedJoin": True,
-        # Spark would start one task per symbol folder, which costs more than listing it.
-        "spark.sql.sources.parallelPartitionDiscovery.parallelism": max(cores, 8),
-    }
+    # Split a hot symbol in a join even when the next step groups by the same key.
+    defaults = {"spark.sql.adaptive.forceOptimizeSkewedJoin": True}
     if is_local(spark):
+        cores = spark.sparkContext.defaultParallelism
+        # Spark would start one task per symbol folder, which costs more than listing a local one.
+        defaults["spark.sql.sources.parallelPartitionDiscovery.parallelism"] = cores
         # A stream opens a state store for each of these, and the usual 200 swamp one machine.
         defaults["spark.sql.shuffle.partitions"] = cores
     for option, value in defaults.items():
@@ -39,15 +37,6 @@ def task_count(spark: SparkSession) -> int:
     return max(shuffle_partitions, spark.sparkContext.defaultParallelism)
 
 
-def spread(scan: DataFrame, column: str) -> DataFrame:
-    """Share out a scan that has fewer splits than there are cores; leave a larger one as it is.
-
-    Splits go by compressed size, which understates the work in rows that hold whole documents.
-    """
-    cores = scan.sparkSession.sparkContext.defaultParallelism
-    return scan.repartition(cores, column) if scan.rdd.getNumPartitions() < cores else scan
-
-
 def in_parallel(
     spark: SparkSession, job: Callable[[Item], Result], items: Collection[Item]
 ) -> dict[Item, Result]:

@@ -1,55 +1,72 @@
-"""Declaring a lake's folders as SQL tables."""
+"""Declaring folders of Parquet files as SQL tables."""
 
 import re
 import uuid
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
+from itertools import batched
 
-from pyspark.sql import SparkSession
+from pyspark.sql import Row, SparkSession
 
-from perplake.feeds import FEEDS, Feed
-from perplake.folders import Folder
-from perplake.session import apply_defaults, in_parallel
-from perplake.sources.store import endpoint_path
+from perplake.folders import Folder, Scratch
+from perplake.session import apply_defaults
+from perplake.sources.files import EMPTY_VALUE
 
-STORE_PARTITIONS = ("symbol", "segment")
+_PARTITIONS_PER_STATEMENT = 1000
 
 
 def unused_database_name() -> str:
     return f"perplake_{uuid.uuid4().hex[:12]}"
 
 
-def declare_tables(
-    spark: SparkSession,
-    root: str,
-    database: str,
-    feeds: Sequence[Feed] = FEEDS,
-    partitions: Sequence[str] = STORE_PARTITIONS,
+def create_database(spark: SparkSession, database: str, home: str) -> None:
+    if not re.fullmatch(r"\w+", database, re.ASCII):
+        raise ValueError(f"not a plain database name: {database!r}")
+    location = _quoted(Folder(spark, home).path)
+    spark.sql(f"CREATE DATABASE IF NOT EXISTS {database} LOCATION {location}")
+
+
+@contextmanager
+def temporary_database(spark: SparkSession) -> Iterator[str]:
+    """A new database for the length of a ``with`` block. The files of its tables outlast it."""
+    database = unused_database_name()
+    with Scratch(spark) as home:
+        create_database(spark, database, home.path)
+        try:
+            yield database
+        finally:
+            spark.sql(f"DROP DATABASE {database} CASCADE")
+
+
+def declare_table(
+    spark: SparkSession, name: str, path: str, schema: str, partitions: Sequence[str]
 ) -> None:
-    """Declare one external table per feed over the ``endpoint=`` folders under ``root``.
+    """Declare an external table, whose columns match the files' names in any case.
 
-    Columns are typed and lower-case, and match the files' names in any case. Calling this again
-    leaves the files alone and makes newly written symbols visible.
+    Calling this again leaves the files alone.
     """
-    if not re.fullmatch(r"\w+", database, re.ASCII):
-        raise ValueError(f"not a plain database name: {database!r}")
     apply_defaults(spark)
-    home = Folder(spark, f"{root}/_meta/catalog")
-    spark.sql(f"CREATE DATABASE IF NOT EXISTS {database} LOCATION {_quoted(home.path)}")
+    folder = Folder(spark, path)
+    folder.create()
+    spark.sql(
+        f"CREATE TABLE IF NOT EXISTS {name} ({schema}) USING parquet "
+        f"PARTITIONED BY ({', '.join(partitions)}) LOCATION {_quoted(folder.path)}"
+    )
+    spark.catalog.recoverPartitions(name)
+
+
+def add_partitions(spark: SparkSession, name: str, partitions: Sequence[Row]) -> None:
+    """Make the files of some partitions show in a table, without looking at any other."""
 
-    def declare(feed: Feed) -> None:
-        table = f"{database}.{feed.table}"
-        folder = Folder(spark, endpoint_path(root, feed))
-        folder.create()
-        folder_columns = [f"{name} string" for name in partitions if name not in feed.columns]
-        spark.sql(
-            f"CREATE TABLE IF NOT EXISTS {table} ({', '.join([feed.schema, *folder_columns])}) "
-            f"USING parquet PARTITIONED BY ({', '.join(partitions)}) "
-            f"LOCATION {_quoted(folder.path)}"
-        )
-        spark.catalog.recoverPartitions(table)
+    def clause(partition: Row) -> str:
+        levels = partition.asDict().items()
+        values = (f"{level} = {_quoted(str(value) or EMPTY_VALUE)}" for level, value in levels)
+        return f"PARTITION ({', '.join(values)})"
 
-    in_parallel(spark, declare, feeds)
+    for some in batched(partitions, _PARTITIONS_PER_STATEMENT):
+        spark.sql(f"ALTER TABLE {name} ADD IF NOT EXISTS {' '.join(map(clause, some))}")
 
 
 def _quoted(text: str) -> str:
-    return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"
+    # An unescaped "${" would be taken for a variable.
+    return "'" + re.sub(r"[\\'{]", r"\\\g<0>", text) + "'"

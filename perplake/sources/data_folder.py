@@ -6,8 +6,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from perplake.feeds import FEEDS, Feed, Tables
 from perplake.folders import scratch_path
-from perplake.session import apply_defaults, spread, together
+from perplake.session import apply_defaults, together
 from perplake.sources.objects import OBJECT_SCHEMA
+from perplake.sources.recorded import RECORD_SCHEMA
 from perplake.sources.replies import read_pages
 from perplake.sources.store import CURSOR_SCHEMA, MarketStore, is_store, landing_path
 from perplake.sources.trades import TRADE_SCHEMA
@@ -30,7 +31,7 @@ class DataFolder:
     def table(self, feed: Feed) -> DataFrame:
         if self._store:
             return self._store.read(feed).select(*feed.columns)
-        return self._read(feed.table, feed.schema)
+        return self.read(feed.table, feed.schema)
 
     def tables(self, feeds: Sequence[Feed] = FEEDS) -> Tables:
         return {feed: self.table(feed) for feed in feeds}
@@ -42,16 +43,19 @@ class DataFolder:
     def cursors(self) -> DataFrame:
         if self._store:
             return self._store.cursors()
-        return self._read("series_cursors", CURSOR_SCHEMA)
+        return self.read("series_cursors", CURSOR_SCHEMA)
 
     def configs(self) -> DataFrame:
-        return self._read("collector_configs", CONFIG_SCHEMA)
+        return self.read("collector_configs", CONFIG_SCHEMA)
 
     def trades(self) -> DataFrame:
-        return self._read("trades", TRADE_SCHEMA)
+        return self.read("trades", TRADE_SCHEMA)
 
     def lake_objects(self) -> DataFrame:
-        return spread(self._read("lake_objects", OBJECT_SCHEMA), "object_key")
+        return self.read("lake_objects", OBJECT_SCHEMA)
+
+    def exchange_records(self) -> DataFrame:
+        return self.read("exchange_records", RECORD_SCHEMA)
 
     def empty_store(self, feeds: Sequence[Feed] = FEEDS) -> MarketStore:
         """A store in scratch space, for jobs that write: the folder itself is never changed."""
@@ -66,5 +70,5 @@ class DataFolder:
         together(self.spark, *copies)
         return store
 
-    def _read(self, name: str, schema: str) -> DataFrame:
+    def read(self, name: str, schema: str) -> DataFrame:
         return self.spark.read.schema(schema).parquet(f"{self.path}/{name}.parquet")

@@ -24,6 +24,14 @@ SNAPSHOT_ROWS = """
 
 MAIN_VALUE = "coalesce(close, fundingrate, sumopeninterest, longshortratio)"
 
+TABLE_NAME = """
+    CASE endpoint WHEN 'klines' THEN 'klines' WHEN 'indexPriceKlines' THEN 'index_price_klines'
+         WHEN 'fundingRate' THEN 'funding_rate' WHEN 'openInterestHist' THEN 'open_interest'
+         WHEN 'globalLongShortAccountRatio' THEN 'global_ls_account_ratio'
+         WHEN 'topLongShortAccountRatio' THEN 'top_ls_account_ratio'
+         ELSE 'top_ls_position_ratio' END
+"""
+
 STORED_ROWS = f"""
     SELECT * RENAME (open_time AS time_ms) FROM ({CANDLE_ROWS})
     UNION ALL BY NAME SELECT * RENAME ("timestamp" AS time_ms) FROM ({SNAPSHOT_ROWS})

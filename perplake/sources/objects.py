@@ -2,42 +2,75 @@
 
 import uuid
 from collections.abc import Iterator
+from fnmatch import fnmatchcase
+from functools import partial
 
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyarrow import fs
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from perplake.folders import Folder
-from perplake.operators.frames import empty_frame, union_all
+from perplake.session import task_count
 
 OBJECT_SCHEMA = "object_key string, content binary"
 
+# What opening or decoding a missing, forbidden or damaged file can raise.
+READ_ERRORS = (pa.ArrowException, OSError, ValueError)
+
+_ENTRY = pa.schema({"object_key": pa.string(), "is_folder": pa.bool_()})
 
-def read_objects(spark: SparkSession, root: str, folder: str, pattern: str) -> DataFrame:
-    """The files matching ``pattern`` anywhere under ``root/folder``, keyed relative to ``root``.
 
-    Spark's scans skip empty files, but those are damage that an import has to report. They are
-    added back from the list of names that Spark holds for the scan anyway. Names that begin with
-    a dot or an underscore stay hidden, as they are everywhere in Spark.
+def list_objects(spark: SparkSession, root: str, folder: str, pattern: str) -> DataFrame:
+    """The ``object_key`` of each file matching ``pattern`` anywhere under ``root/folder``.
+
+    Tasks do the listing, and share out what they find after each of the first levels. Unlike a
+    Spark scan, this sees empty files and those whose names begin with a dot or an underscore.
     """
-    top = Folder(spark, root)
-    if not top.child(folder).exists():
-        return empty_frame(spark, OBJECT_SCHEMA)
-    files = spark.read.load(
-        top.child(folder).path, "binaryFile", recursiveFileLookup=True, pathGlobFilter=pattern
-    )
-    found = files.select(F.col("_metadata.file_path").alias("uri"), "content")
-    listed = spark.createDataFrame(pa.table({"uri": pa.array(files.inputFiles(), pa.string())}))
-
-    def keyed(frame: DataFrame) -> DataFrame:
-        path = F.url_decode(F.replace("uri", F.lit("+"), F.lit("%2B")))
-        path = F.regexp_replace(path, r"\A(\w+):///", "$1:/")
-        return frame.withColumn("object_key", F.substr(path, F.lit(len(top.path) + 2))).drop("uri")
-
-    found = keyed(found)
-    empty = keyed(listed).join(found, "object_key", "left_anti").withColumn("content", F.lit(b""))
-    return union_all([found, empty]).select("object_key", "content")
+    uri = Folder(spark, root).path
+
+    def descend(batches: Iterator[pa.RecordBatch], recursive: bool) -> Iterator[pa.RecordBatch]:
+        files, top = arrow_file_system(uri)
+        for batch in batches:
+            yield batch.filter(pc.invert(batch["is_folder"]))
+            for key in batch["object_key"].filter(batch["is_folder"]):
+                listing = files.get_file_info(fs.FileSelector(f"{top}/{key}", True, recursive))
+                entries = [
+                    {"object_key": entry.path[len(top) + 1 :], "is_folder": not entry.is_file}
+                    for entry in listing
+                    if (entry.is_file and fnmatchcase(entry.base_name, pattern))
+                    or (entry.type == fs.FileType.Directory and not recursive)
+                ]
+                yield pa.RecordBatch.from_pylist(entries, _ENTRY)
+
+    found = spark.createDataFrame(pa.table([[folder], [True]], _ENTRY))
+    for recursive in (False, False, True):
+        deeper = found.mapInArrow(partial(descend, recursive=recursive), found.schema)
+        found = deeper.repartition(task_count(spark), "object_key")
+    return found.select("object_key")
+
+
+def read_objects(spark: SparkSession, root: str, folder: str, pattern: str) -> DataFrame:
+    """The files of ``list_objects`` with their ``content``, which is null if it cannot be read."""
+    uri = Folder(spark, root).path
+
+    def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        files, top = arrow_file_system(uri)
+        for batch in batches:
+            for index, key in enumerate(batch["object_key"]):
+                try:
+                    with files.open_input_file(f"{top}/{key}") as source:
+                        content = pa.array([source.read()], pa.binary())
+                except READ_ERRORS:
+                    content = pa.nulls(1, pa.binary())
+                yield batch.slice(index, 1).append_column("content", content)
+
+    return list_objects(spark, root, folder, pattern).mapInArrow(read, OBJECT_SCHEMA)
+
+
+def describe_error(error: Exception) -> str:
+    return str(error) or type(error).__name__
 
 
 def write_objects(objects: DataFrame, root: str) -> int:

@@ -16,7 +16,6 @@ from perplake.functions.columns import switch
 from perplake.functions.numbers import parse_number_sql
 from perplake.functions.payloads import is_json_object, json_array_size, json_elements_sql
 from perplake.operators.frames import join_null_safe
-from perplake.session import spread
 
 PAGE_SCHEMA = (
     "page_id bigint, run_id bigint, collector_id bigint, endpoint string, symbol string, "
@@ -31,7 +30,7 @@ ARRIVAL = ("fetched_at", "page_id", "position")
 
 def read_pages(spark: SparkSession, path: str) -> DataFrame:
     """All pages landed in a Parquet file, or anywhere under a folder."""
-    return spread(spark.read.schema(PAGE_SCHEMA).parquet(path, recursiveFileLookup=True), "page_id")
+    return spark.read.schema(PAGE_SCHEMA).parquet(path, recursiveFileLookup=True)
 
 
 def per_feed(feeds: Sequence[Feed], value: Callable[[Feed], object]) -> Column:

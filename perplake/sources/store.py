@@ -2,13 +2,15 @@
 
 ::
 
-    <root>/endpoint=<endpoint>/symbol=<symbol>/segment=<period>-<year>/*.parquet
+    <root>/endpoint=<endpoint>/symbol=<symbol>/period=<period>/year=<year>/*.parquet
     <root>/_meta/cursors/feed=<endpoint>/*.json
     <root>/_meta/landing/run-<id>/*.parquet
+    <root>/_meta/matrix/symbol=<symbol>/year=<year>/*.parquet
+    <root>/_meta/repairs/run-<id>/*.parquet
     <root>/_meta/reports/<name>/run=<id>/*.parquet
 
-A segment is one year of one series, at most about 105,000 rows at the finest period. An increment
-rewrites only the segments it adds to, however long the history behind them.
+A folder is one year of one series, at most about 105,000 rows at the finest period; funding has no
+period level. An increment adds a file to it, and ``compact`` merges those files from time to time.
 """
 
 import uuid
@@ -19,10 +21,11 @@ from pyspark.sql import functions as F
 
 from perplake.feeds import FEEDS, SERIES, Feed, Tables
 from perplake.folders import Folder
-from perplake.functions.times import iso_utc, now_ms, utc_day
-from perplake.operators.latest import upsert
+from perplake.functions.times import iso_utc, now_ms
+from perplake.operators.frames import empty_frame, union_all, with_series
 from perplake.session import in_parallel
-from perplake.sources.table import KeyedTable, Partitions
+from perplake.sources.catalog import create_database
+from perplake.sources.table import KeyedTable
 
 # A cursor as it is written in JSON. Frames use the same names in lower case.
 CURSOR_RECORD_SCHEMA = (
@@ -35,11 +38,14 @@ CURSOR_SCHEMA = CURSOR_RECORD_SCHEMA.lower()
 # replaces one from a newer, so replies can be loaded in any order.
 ORIGIN = ("fetched_at", "page_id")
 
+DAMAGE_SCHEMA = "endpoint string, symbol string, period string, problem string"
 
-def segment(feed: Feed) -> Column:
-    """The folder name for a row's period and year, such as ``1h-2024``, or ``2024`` alone."""
-    period = [] if feed.period == "absent" else ["period"]
-    return F.concat_ws("-", *period, F.year(utc_day(feed.time)).cast("string"))
+
+def _series_levels(feed: Feed) -> dict[str, Column]:
+    if feed.period == "optional":
+        # A folder's name cannot tell a null from an empty text, so this period stays in the files.
+        return {"symbol": F.col("symbol"), "period_label": F.coalesce("period", F.lit("none"))}
+    return {name: F.col(name) for name in feed.series_columns}
 
 
 def endpoint_path(root: str, feed: Feed) -> str:
@@ -50,6 +56,10 @@ def landing_path(root: str) -> str:
     return f"{root}/_meta/landing"
 
 
+def matrix_path(root: str) -> str:
+    return f"{root}/_meta/matrix"
+
+
 def is_store(spark: SparkSession, path: str) -> bool:
     return any(name.startswith("endpoint=") for name in Folder(spark, path).subfolders())
 
@@ -67,7 +77,9 @@ class MarketStore:
                 endpoint_path(root, feed),
                 ", ".join([feed.schema, *[f"{column} bigint" for column in ORIGIN]]),
                 feed.key,
-                {"symbol": F.col("symbol"), "segment": segment(feed)},
+                _series_levels(feed),
+                time=feed.time,
+                yearly=True,
                 version=ORIGIN,
             )
             for feed in feeds
@@ -78,27 +90,70 @@ class MarketStore:
             CURSOR_RECORD_SCHEMA,
             SERIES,
             {"feed": F.col("endpoint")},
+            version=["last_startTime"],
             file_format="json",
         )
 
     def read(self, feed: Feed, symbols: DataFrame | None = None) -> DataFrame:
         """A feed's rows with their origin. Given ``symbols``, no other symbol's files are read."""
-        rows = self._tables[feed].read()
-        if symbols is None:
-            return rows
-        listed = symbols.select("symbol")
-        return Partitions(listed, ["symbol"]).select(rows).join(listed, "symbol", "left_semi")
+        table = self._tables[feed]
+        return table.read() if symbols is None else table.read_groups(symbols.select("symbol"))
 
     def tables(self) -> Tables:
         return in_parallel(self.spark, self.read, self.feeds)
 
+    def tables_since(self, wanted: DataFrame) -> tuple[Tables, DataFrame]:
+        """Per feed, the files that a ``symbol`` and ``period`` need from their time ``since`` on.
+
+        Also returns the series among them that are damaged, and whose rows are thus incomplete.
+        """
+
+        def read(feed: Feed) -> tuple[DataFrame, DataFrame]:
+            return self._tables[feed].read_since(wanted.withColumns(_series_levels(feed)))
+
+        found = in_parallel(self.spark, read, self.feeds)
+        tables = {feed: rows for feed, (rows, _) in found.items()}
+        return tables, self._damage_report({feed: bad for feed, (_, bad) in found.items()})
+
+    def measure(self, series: DataFrame) -> DataFrame:
+        """Add each series' number of ``files`` and its ``total_rows``, null if it is damaged.
+
+        Both come from the footers of its own files.
+        """
+        total_rows = F.expr("aggregate(files.rows, 0L, (total, rows) -> total + rows)")
+        listed = union_all(
+            table.with_files(
+                series.where(F.col("endpoint") == feed.endpoint).withColumns(table.groups)
+            )
+            for feed, table in self._tables.items()
+        )
+        counts = {"total_rows": total_rows, "files": F.size("files").cast("bigint")}
+        return listed.withColumns(counts).select(*series.columns, *counts)
+
     def replace(self, tables: Tables) -> None:
-        """Overwrite every year of a series that the rows cover; all other files stay."""
+        """Make the rows the whole content of their series; the files of all others stay."""
         in_parallel(self.spark, lambda feed: self._tables[feed].replace(tables[feed]), tables)
 
-    def upsert(self, tables: Tables) -> None:
-        """Merge rows in by series and time. Nothing is deleted, and a repeat changes nothing."""
-        in_parallel(self.spark, lambda feed: self._tables[feed].upsert(tables[feed]), tables)
+    def upsert(self, tables: Tables) -> DataFrame:
+        """Merge rows in by series and time. Nothing is deleted, and a repeat changes nothing.
+
+        A series with an unreadable file is left as it is, and returned with its ``problem``.
+        """
+
+        def merge(feed: Feed) -> DataFrame:
+            return self._tables[feed].upsert_where_sound(tables[feed])
+
+        return self._damage_report(in_parallel(self.spark, merge, tables))
+
+    def compact(self) -> None:
+        """Merge the small files of each series and year into one, changing no row or cursor."""
+        in_parallel(self.spark, KeyedTable.compact, self._tables.values())
+
+    def declare(self, database: str) -> None:
+        """Declare each feed as a table in a database. Later writes keep them current."""
+        create_database(self.spark, database, f"{self.root}/_meta/catalog")
+        names = {feed: f"{database}.{feed.table}" for feed in self.feeds}
+        in_parallel(self.spark, lambda feed: self._tables[feed].declare(names[feed]), names)
 
     def cursors(self) -> DataFrame:
         """Where each series resumes: ``last_starttime`` is the last time loaded."""
@@ -109,9 +164,7 @@ class MarketStore:
         """Store cursor records, except those that would move a series back."""
         names = self._cursors.columns
         records = cursors.select(*map(str.lower, names)).toDF(*names)
-        self._cursors.recover()
-        merged = upsert(self._cursors.read(), records, SERIES, version=["last_startTime"])
-        self._cursors.replace(merged)
+        self._cursors.upsert(records)
 
     def advance_cursors(self, loaded: DataFrame, clock_ms: int | None = None) -> None:
         """Move each series' cursor to its greatest ``time_ms`` in ``loaded``."""
@@ -138,3 +191,11 @@ class MarketStore:
     def reports(self, name: str) -> DataFrame:
         """All reports of one name. ``run`` begins with the time at which each was filed."""
         return self.spark.read.parquet(f"{self.root}/_meta/reports/{name}")
+
+    def _damage_report(self, damaged: Tables) -> DataFrame:
+        reports = [empty_frame(self.spark, DAMAGE_SCHEMA)]
+        for feed, groups in damaged.items():
+            if feed.period == "optional":
+                groups = groups.withColumn("period", F.nullif("period_label", F.lit("none")))
+            reports.append(with_series(groups, feed))
+        return union_all(reports).groupBy(*SERIES).agg(F.min("problem").alias("problem"))

@@ -1,27 +1,29 @@
 """Upserts into a partitioned folder of plain files, for one writer at a time."""
 
-import math
 from collections.abc import Iterable, Mapping, Sequence
+from urllib.parse import quote
 
-from pyspark.sql import Column, DataFrame, SparkSession
+import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from perplake.folders import Folder, OwnFolder
+from perplake.functions.times import utc_year
 from perplake.operators.frames import empty_frame
 from perplake.operators.latest import upsert
-from perplake.session import apply_defaults, task_count
+from perplake.session import apply_defaults, task_count, together
+from perplake.sources.catalog import add_partitions, declare_table
+from perplake.sources.files import files_under
 
-# Up to this many wanted partitions are named in a scan's filter; more are found by a join.
-MAX_LISTED_PARTITIONS = 50_000
-
-# A year of one series at the finest period fits; a larger partition is written by several tasks.
+# A year of one series at the finest period fits.
 ROWS_PER_FILE = 250_000
 
-_PARTITIONS_PER_TASK = 8
 _CHANGE = "_change"
 _READY = "_READY"
 _RECOVERED = "_RECOVERED"
+_WHOLE_GROUPS = "_WHOLE_GROUPS"
 
 # On a plain file system Hadoop puts a checksum file beside every file, doubling their number.
 _WITHOUT_CHECKSUM_FILES = {
@@ -30,63 +32,23 @@ _WITHOUT_CHECKSUM_FILES = {
 }
 
 
-class Partitions:
-    """The partitions that some rows fall into, as far as an aggregate ``having`` holds for them.
-
-    They are listed by hash, which keeps arbitrary text out of filters; a collision merely lets one
-    more whole partition through.
-    """
-
-    def __init__(self, rows: DataFrame, columns: Iterable[str], having: str = "true"):
-        self._columns = list(columns)
-        self._identity = f"xxhash64({', '.join(self._columns)})"
-        groups = rows.groupBy(*self._columns).agg(
-            F.expr("count(*) AS _rows"), F.expr(f"{having} AS _wanted")
-        )
-        self._wanted = groups.where("_wanted")
-        listed = self._wanted.selectExpr(self._identity, "_rows").take(MAX_LISTED_PARTITIONS + 1)
-        self._sizes = dict(listed) if len(listed) <= MAX_LISTED_PARTITIONS else None
-
-    def __bool__(self) -> bool:
-        return self._sizes != {}
-
-    def select(self, rows: DataFrame) -> DataFrame:
-        """Narrow any rows to these partitions, in a way that lets a scan skip the other folders.
-
-        Spark's dynamic pruning would be dropped whenever no broadcast is planned.
-        """
-        if self._sizes is None:
-            if len(self._columns) > 1:
-                # The innermost level is the time, of which an increment touches few values.
-                rows = Partitions(self._wanted, self._columns[-1:]).select(rows)
-            return rows.join(self._wanted, self._columns, "left_semi").select(*rows.columns)
-        hashes = ", ".join(f"{identity}L" for identity in self._sizes)
-        return rows.where(f"{self._identity} IN ({hashes})" if hashes else "false")
-
-    def distribute(self, rows: DataFrame, order: Sequence[str]) -> DataFrame:
-        """Shuffle these partitions' rows so that each gets one file, unless it is oversized."""
-        if self._sizes is None:
-            return rows.hint("rebalance", *self._columns)
-        sizes = self._sizes.values()
-        worthwhile = max(1, len(sizes) / _PARTITIONS_PER_TASK, sum(sizes) / ROWS_PER_FILE)
-        tasks = min(math.ceil(worthwhile), task_count(rows.sparkSession))
-        if max(sizes, default=0) > ROWS_PER_FILE:
-            return rows.repartitionByRange(tasks, *order)
-        return rows.repartition(tasks, *self._columns)
-
-
 class KeyedTable:
-    """A table with one row per key, in which a write touches only the partitions it has rows for.
+    """A table with one row per key, in which a write costs what its rows cost.
+
+    Only the folders that rows fall into are listed. Rows beyond a folder's last time are appended
+    as a new file, and a folder is rewritten only if rows reach back into it and change something.
 
-    Spark's dynamic overwrite is not atomic: a crash while it commits can leave a partition
-    missing. New partition contents are therefore staged first, and the next writer finishes any
-    overwrite that was staged but not completed. Rows to be written are read twice, so they
-    should be cheap to read.
+    Spark's dynamic overwrite is not atomic: a crash while it commits can leave a folder missing.
+    New contents are therefore staged first, and the next writer finishes any overwrite that was
+    staged but not completed. Rows to be written are read several times, so they should be cheap.
 
     Args:
         schema: The columns, as DDL.
         key: Identifies a row, and orders the rows within a file.
-        partitions: The folder levels, each a non-null text computed from the key.
+        groups: The folder levels that name a *group* of rows, such as a series. Each is a non-null
+            text computed from the key.
+        time: The key's time column. Without one, all rows count as reaching back.
+        yearly: Whether a group is divided into one folder per ``year`` of that time.
         version: Columns by which a stored row outranks an incoming one with the same key.
     """
 
@@ -96,8 +58,10 @@ class KeyedTable:
         path: str,
         schema: str,
         key: Sequence[str],
-        partitions: Mapping[str, Column],
+        groups: Mapping[str, Column],
         *,
+        time: str | None = None,
+        yearly: bool = False,
         version: Sequence[str] = (),
         file_format: str = "parquet",
     ):
@@ -105,75 +69,203 @@ class KeyedTable:
         self.folder = Folder(spark, path)
         self.columns = StructType.fromDDL(schema).names
         self.key = key
-        self.partitions = dict(partitions)
+        self.groups = dict(groups)
+        self.time = time
         self.version = version
         self.file_format = file_format
-        derived = [f"{name} string" for name in partitions if name not in self.columns]
-        self._file_schema = ", ".join([schema, *derived])
+        self._levels = self.groups | ({"year": utc_year(time)} if yearly else {})
+        derived = [f"{name} string" for name in groups if name not in self.columns]
+        self._file_schema = ", ".join([schema, *derived, *["year int"] * yearly])
         self._staging = self.folder.child("_staging")
+        self._published = self.folder.child("_published")
 
     def read(self) -> DataFrame:
         """All rows. A missing folder is an empty table; any other read error is raised."""
-        return self._scan().select(*self.columns)
+        return self._scan([""] if self.folder.exists() else []).select(*self.columns)
+
+    def read_groups(self, wanted: DataFrame) -> DataFrame:
+        """The rows of the groups whose leading levels ``wanted`` names. No other is listed."""
+        return self._read_files(self.with_files(wanted.distinct()).select("files").toArrow())
+
+    def read_since(self, wanted: DataFrame) -> tuple[DataFrame, DataFrame]:
+        """The rows of groups from their ``since`` on, and the groups that are too damaged to tell.
+
+        Older rows come along, among them each group's last one before that time.
+        """
+        before = "array_max(filter(files.last_time, time -> time < since))"
+        needed = f"filter(files, file -> file.last_time >= coalesce({before}, since))"
+        listed = self.with_files(wanted).withColumn("files", F.expr(needed))
+        found = listed.select(*self.groups, "files", "problem").toArrow()
+        return self._read_files(found), self._damaged(found)
+
+    def with_files(self, groups: DataFrame, verify_from: Column | None = None) -> DataFrame:
+        """Add the ``files`` below the leading levels of each row, and a ``problem`` with any."""
+        levels = [level for level in self.groups if level in groups.columns]
+        files = files_under(self.folder.path, levels, self.time, F.lit(verify_from))
+        # These rows are tiny but slow, so their partitions must not be merged by size.
+        shared_out = groups.repartition(task_count(self.spark), F.xxhash64(*levels))
+        listed = shared_out.withColumn("files", files)
+        return listed.withColumn("problem", F.array_min("files.problem"))
 
     def replace(self, rows: DataFrame) -> None:
-        """Make ``rows`` the whole content of the partitions they fall into."""
-        rows = rows.withColumns(self.partitions)
+        """Make ``rows`` the whole content of their groups.
+
+        Files of years that the new rows do not reach are set aside under ``_retired``.
+        """
+        rows = rows.withColumns(self._levels)
         if not self.folder.exists():
-            self._save(rows, Partitions(rows, self.partitions), "append")
+            self._save(rows, "append")
             return
         self.recover()
-        self._stage_and_publish(rows)
+        self._stage_and_publish(rows, _WHOLE_GROUPS)
 
     def upsert(self, rows: DataFrame) -> None:
-        """Merge in rows with distinct keys, rewriting only partitions that really change."""
-        rows = rows.withColumns(self.partitions)
-        if not self.folder.exists():
-            self._save(rows, Partitions(rows, self.partitions), "append")
-            return
+        """Merge in rows with distinct keys. A damaged file in one of their groups is an error."""
+        if damaged := self.upsert_where_sound(rows).first():
+            raise OSError(damaged.problem)
+
+    def upsert_where_sound(self, rows: DataFrame) -> DataFrame:
+        """Like ``upsert``, but leave damaged groups alone and return them with the ``problem``."""
+        rows = rows.withColumns(self._levels)
         self.recover()
-        if touched := Partitions(rows, self.partitions):
-            stored = touched.select(self._scan())
-            merged = upsert(stored, rows, self.key, version=self.version, change=_CHANGE)
-            self._stage_and_publish(merged)
+        plan = self._plan(rows)
+        sound = plan.filter(pc.field("problem").is_null())
+        reached = sound.filter(pc.field("reached").is_valid())
+        others = plan.filter(pc.field("problem").is_valid() | pc.field("reached").is_valid())
+
+        def append() -> None:
+            if len(others) < len(plan):
+                self._save(self._join(rows, others, "left_anti"), "append")
+
+        def merge() -> None:
+            if len(reached):
+                stored = self._scan(reached["reached"].to_pylist())
+                incoming = self._join(rows, reached, "left_semi")
+                self._stage_and_publish(self._merged(stored, incoming))
+
+        together(self.spark, append, merge)
+        self._register(self._frame(sound))
+        return self._damaged(plan)
+
+    def compact(self) -> None:
+        """Merge the files of each folder that has more than it needs. Damaged ones are left."""
+        self.recover()
+        top = next(iter(self.groups))
+        groups = self._frame(pa.table({top: pa.array(self.folder.values_of(top), pa.string())}))
+        files = self.with_files(groups).select(F.inline("files"))
+        is_scattered = F.count("*") > F.ceil(F.sum("rows") / ROWS_PER_FILE)
+        is_due = is_scattered & (F.count("problem") == 0)
+        folders = files.groupBy("folder").agg(is_due.alias("due"))
+        if due := folders.where("due").toArrow()["folder"].to_pylist():
+            self._stage_and_publish(self._scan(due))
 
     def recover(self) -> None:
         """Finish an overwrite that an earlier writer staged and did not complete."""
         for name in self._staging.subfolders():
             staged = self._staging.child(name)
             if staged.is_marked(_READY) and not staged.is_marked(_RECOVERED):
-                self._publish(self.spark.read.parquet(f"{staged.path}/rows"))
+                self._publish(staged)
                 staged.mark(_RECOVERED)
 
-    def _scan(self) -> DataFrame:
-        if not self.folder.exists():
-            return empty_frame(self.spark, self._file_schema)
-        apply_defaults(self.spark)
-        reader = self.spark.read.schema(self._file_schema).option("mode", "FAILFAST")
-        rows = reader.load(self.folder.path, self.file_format)
-        # Spark reads an empty partition value back as null.
-        return rows.fillna("", subset=list(self.partitions))
+    def declare(self, name: str) -> None:
+        """Declare this as a catalog table, to which every later write adds its own folders."""
+        self._published.child(name).create()
+        declare_table(self.spark, name, self.folder.path, self._file_schema, list(self._levels))
 
-    def _stage_and_publish(self, rows: DataFrame) -> None:
+    def _plan(self, rows: DataFrame) -> pa.Table:
+        """The folders of some rows: which are ``reached`` back into, and which have a problem."""
+        first_time = F.min(self.time) if self.time else F.min(F.lit(None).cast("bigint"))
+        touched = rows.groupBy(*self._levels).agg(first_time.alias("first_time"))
+
+        def is_reached(file: Column) -> Column:
+            overlaps = F.coalesce(file["last_time"] >= F.col("first_time"), F.lit(True))
+            if "year" in self._levels:
+                return overlaps & _is_in_year(file, F.col("year"))
+            return overlaps
+
+        reached = F.array_min(F.filter("files", is_reached)["folder"]).alias("reached")
+        listed = self.with_files(touched, F.col("first_time"))
+        return listed.select(*self._levels, reached, "problem").toArrow()
+
+    def _merged(self, stored: DataFrame, rows: DataFrame) -> DataFrame:
+        """The new content of the folders in which something changes, by a single shuffle."""
+        merged = upsert(
+            stored, rows, self._order(), version=self.version, change=_CHANGE, by=list(self._levels)
+        )
+        changes = F.count(_CHANGE).over(Window.partitionBy(*self._levels))
+        return merged.withColumn(_CHANGE, changes).where(F.col(_CHANGE) > 0).drop(_CHANGE)
+
+    def _stage_and_publish(self, rows: DataFrame, *markers: str) -> None:
         staged = OwnFolder(self.spark, self._staging.path)
-        path = f"{staged.path}/rows"
-        rows.write.parquet(path)
-        staged.mark(_READY)
-        self._publish(self.spark.read.schema(rows.schema).parquet(path))
+        rows.write.parquet(f"{staged.path}/rows")
+        for marker in (*markers, _READY):
+            staged.mark(marker)
+        self._publish(staged)
         # Unmarked first, so that a half-removed folder is never taken for a complete one.
         staged.unmark(_READY)
         staged.remove()
 
-    def _publish(self, rows: DataFrame) -> None:
-        has_changed = f"count({_CHANGE}) > 0" if _CHANGE in rows.columns else "true"
-        if changed := Partitions(rows, self.partitions, has_changed):
-            self._save(changed.select(rows).drop(_CHANGE), changed, "overwrite")
+    def _publish(self, staged: Folder) -> None:
+        rows = self.spark.read.schema(self._file_schema).parquet(f"{staged.path}/rows")
+        self._save(rows, "overwrite")
+        if "year" in self._levels and staged.is_marked(_WHOLE_GROUPS):
+            self._retire_other_years(rows)
+        self._register(rows)
+
+    def _retire_other_years(self, rows: DataFrame) -> None:
+        groups = rows.groupBy(*self.groups).agg(F.collect_set("year").alias("years"))
+        files = self.with_files(groups).select("years", F.explode("files").alias("file"))
+        outdated = files.where(~F.exists("years", lambda year: _is_in_year(F.col("file"), year)))
+        for folder, name in outdated.select("file.folder", "file.name").collect():
+            shelf = f"_retired/{quote(folder, safe='')}"
+            self.folder.child(shelf).create()
+            self.folder.move(f"{folder}/{name}", f"{shelf}/{name}")
 
-    def _save(self, rows: DataFrame, partitions: Partitions, mode: str) -> None:
-        options = {"partitionOverwriteMode": "dynamic", "ignoreNullFields": "false"}
+    def _register(self, rows: DataFrame) -> None:
+        for name in filter(self.spark.catalog.tableExists, self._published.subfolders()):
+            add_partitions(self.spark, name, rows.select(*self._levels).distinct().collect())
+
+    def _save(self, rows: DataFrame, mode: str) -> None:
+        options = {
+            "partitionOverwriteMode": "dynamic",
+            "ignoreNullFields": "false",
+            "maxRecordsPerFile": ROWS_PER_FILE,
+        }
         if self.file_format == "parquet" and self.folder.path.startswith("file:"):
             # Parquet pages carry checksums of their own.
             options |= _WITHOUT_CHECKSUM_FILES
-        order = list(dict.fromkeys([*self.partitions, *self.key]))
-        writer = partitions.distribute(rows, order).sortWithinPartitions(*order).write
-        writer.save(self.folder.path, self.file_format, mode, list(self.partitions), **options)
+        by_folder = rows.repartition(task_count(self.spark), *self._levels)
+        writer = by_folder.sortWithinPartitions(*self._order()).write
+        writer.save(self.folder.path, self.file_format, mode, list(self._levels), **options)
+
+    def _order(self) -> list[str]:
+        return list(dict.fromkeys([*self._levels, *self.key]))
+
+    def _scan(self, places: Iterable[str]) -> DataFrame:
+        paths = [f"{self.folder.path}/{place}" for place in places]
+        if not paths:
+            return empty_frame(self.spark, self._file_schema)
+        apply_defaults(self.spark)
+        reader = self.spark.read.schema(self._file_schema)
+        rows = reader.load(paths, self.file_format, basePath=self.folder.path, mode="FAILFAST")
+        # Spark reads an empty partition value back as null.
+        return rows.fillna("", subset=list(self.groups))
+
+    def _read_files(self, listed: pa.Table) -> DataFrame:
+        files = pc.list_flatten(listed["files"]).to_pylist()
+        return self._scan(f"{it['folder']}/{it['name']}" for it in files).select(*self.columns)
+
+    def _join(self, rows: DataFrame, folders: pa.Table, how: str) -> DataFrame:
+        return rows.join(self._frame(folders), list(self._levels), how)
+
+    def _damaged(self, listed: pa.Table) -> DataFrame:
+        return self._frame(listed.select([*self.groups, "problem"]).drop_null())
+
+    def _frame(self, table: pa.Table) -> DataFrame:
+        # Spark would stop reading at the first empty chunk.
+        whole = table.combine_chunks() if len(table) else table.schema.empty_table()
+        return self.spark.createDataFrame(whole)
+
+
+def _is_in_year(file: Column, year: Column) -> Column:
+    return file["folder"].endswith(F.concat(F.lit("/year="), year))

@@ -6,7 +6,6 @@ from pyspark.sql.streaming import StreamingQuery
 
 from perplake.feeds import CANDLE_FEEDS, INDEX_KLINES, KLINES, Feed
 from perplake.functions.market import basis_rate
-from perplake.functions.times import utc_day
 from perplake.sources.replies import (
     ARRIVAL,
     PAGE_SCHEMA,
@@ -25,8 +24,9 @@ BASIS_SCHEMA = (
 
 
 def basis_table(spark: SparkSession, path: str) -> KeyedTable:
-    week = F.coalesce(F.trunc(utc_day("open_time"), "week").cast("string"), F.lit(""))
-    return KeyedTable(spark, path, BASIS_SCHEMA, KLINES.key, {"week": week})
+    # Cut by series, like the store: a backfill or a revision of one leaves all others alone.
+    series = {name: F.col(name) for name in KLINES.series_columns}
+    return KeyedTable(spark, path, BASIS_SCHEMA, KLINES.key, series, time="open_time", yearly=True)
 
 
 def start_basis(inbox: Inbox, table: KeyedTable) -> StreamingQuery:

@@ -1,12 +1,16 @@
 """The final results of the stream jobs, stated in DuckDB SQL."""
 
 from perplake.plans.features.duckdb_sql import BASIS_RATE, PERIOD_BARS, hourly_matrix_of
+from perplake.plans.ingest.duckdb_sql import COLLECTED_RECORDS
 from perplake.sources.duckdb_sql import (
     FINISHED_RECORDS,
     MAIN_VALUE,
     PAGES,
+    STORED_ROWS,
+    TABLE_NAME,
     last_arrivals,
     records_of,
+    same_series,
     stored_after,
 )
 
@@ -17,6 +21,34 @@ STREAM_INGEST = f"""
 
 STREAM_FEATURE_MATRIX = hourly_matrix_of(stored_after(FINISHED_RECORDS))
 
+_IS_EARLY = f"""EXISTS (
+    FROM api_pages p
+    WHERE p.run_id = r.run_id AND {same_series("p", "r")} AND p.fetched_at < 1709683200000
+)"""
+
+
+def _published_contents(stage: int) -> str:
+    return f"""
+    SELECT {stage} AS stage, table_name, symbol, count(*) AS row_count, count(value) AS value_count,
+           min(time_ms) AS first_time, max(time_ms) AS last_time
+    FROM (
+        SELECT {TABLE_NAME} AS table_name, symbol, time_ms, {MAIN_VALUE} AS value FROM stage{stage}
+        UNION ALL
+        SELECT unnest(['feature_matrix', 'feature_matrix_stored']), symbol, ts, funding_rate
+        FROM ({hourly_matrix_of(f"FROM stage{stage}")})
+    ) GROUP BY ALL"""
+
+
+TABLES_WITHOUT_UPKEEP = f"""
+    WITH collected AS MATERIALIZED (FROM ({COLLECTED_RECORDS}) r WHERE {_IS_EARLY}),
+    streamed AS MATERIALIZED (FROM ({FINISHED_RECORDS}) r WHERE NOT {_IS_EARLY}),
+    stage1 AS MATERIALIZED (FROM ({STORED_ROWS}) WHERE time_ms < 1704067200000),
+    stage2 AS MATERIALIZED ({STORED_ROWS}),
+    stage3 AS MATERIALIZED ({stored_after("FROM collected")}),
+    stage4 AS MATERIALIZED ({stored_after("FROM collected UNION ALL FROM streamed")})
+    {" UNION ALL ".join(map(_published_contents, range(1, 5)))}
+"""
+
 STREAM_SERIES_HEALTH = f"""
     SELECT endpoint, symbol, period, count(*) AS page_count, count(*) - count(items) AS bad_pages,
            count(*) FILTER (status = 429) AS rate_limited,

@@ -26,13 +26,17 @@ _FAILURE_SCHEMA = f"{_SERIES_SCHEMA}, failure struct<fetched_at: bigint, page_id
 
 
 class SeriesHealth:
-    """The health table under ``path``, with the open failures that it is counted from."""
+    """The health table under ``path``, with the open failures that it is counted from.
 
-    def __init__(self, spark: SparkSession, path: str):
-        by_endpoint = {"endpoint": F.col("endpoint")}
-        self._table = KeyedTable(spark, f"{path}/series", HEALTH_SCHEMA, SERIES, by_endpoint)
+    Both are cut into ``shards`` by symbol, a number to keep for the life of the tables. A trigger
+    reads and rewrites only the shards of its own symbols.
+    """
+
+    def __init__(self, spark: SparkSession, path: str, shards: int = 64):
+        by_symbol = {"shard": F.pmod(F.xxhash64("symbol"), F.lit(shards)).cast("string")}
+        self._table = KeyedTable(spark, f"{path}/series", HEALTH_SCHEMA, SERIES, by_symbol)
         self._failures = KeyedTable(
-            spark, f"{path}/failures", _FAILURE_SCHEMA, [*SERIES, "failure"], by_endpoint
+            spark, f"{path}/failures", _FAILURE_SCHEMA, [*SERIES, "failure"], by_symbol
         )
 
     def read(self) -> DataFrame:
@@ -49,7 +53,8 @@ class SeriesHealth:
         # A failure before a good page can never count again. One that a repeated micro-batch
         # brings a second time is absorbed by the distinct.
         self._failures.recover()
-        failures = self._failures.read().union(new_failures).distinct()
+        shards = series.withColumns(self._failures.groups).select("shard")
+        failures = self._failures.read_groups(shards).union(new_failures).distinct()
         still_open = scratch.save(
             join_null_safe(failures, series.select(*SERIES, "last_good"), SERIES, "left")
             .where("last_good IS NULL OR failure > last_good")

@@ -1,19 +1,28 @@
 """The stream jobs, each run to its end over a replay of a data folder's pages or trades."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from perplake.feeds import CANDLE_FEEDS
-from perplake.folders import scratch_path
-from perplake.operators.frames import main_values
+from perplake.folders import materialize, scratch_path
+from perplake.functions.times import epoch_ms
+from perplake.operators.frames import join_null_safe, main_values, union_all
 from perplake.plans.features.serving import ServedMatrix
+from perplake.plans.features.view import publish, published_contents
+from perplake.plans.ingest.collection import run_collection
+from perplake.plans.ingest.loader import store_rows
+from perplake.sources.catalog import temporary_database
 from perplake.sources.data_folder import DataFolder
-from perplake.sources.replies import of_endpoints
+from perplake.sources.replies import FETCH, of_endpoints
 from perplake.streaming.basis import basis_table, start_basis
 from perplake.streaming.health import SeriesHealth
 from perplake.streaming.ingest import start_ingest
-from perplake.streaming.replay import replay_fetches, replay_pages, replay_trades
+from perplake.streaming.replay import replay, replay_fetches, replay_pages, replay_trades
 from perplake.streaming.trades import bar_table, start_bars, start_taker_flow, taker_flow_table
 
+PUBLISHED_MS = epoch_ms("2024-01-01")
+STREAMED_FROM_MS = epoch_ms("2024-03-06")
+
 
 def stream_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every stored row after the replies have streamed in, with the page that it came from."""
@@ -33,6 +42,43 @@ def stream_feature_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
     return matrix.read()
 
 
+def tables_without_upkeep(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    published_ms: int = PUBLISHED_MS,
+    streamed_from_ms: int = STREAMED_FROM_MS,
+) -> DataFrame:
+    """What SQL sees after publishing once, and after a later load, collection run and stream."""
+    folder = DataFolder(spark, data_dir)
+    store, tables, pages = folder.empty_store(), folder.tables().items(), folder.pages()
+    is_early = F.col("fetched_at") < streamed_from_ms
+    early = materialize(pages.where(is_early).select(*FETCH).distinct())
+    stages = []
+    with temporary_database(spark) as database:
+
+        def take_stock() -> None:
+            seen = published_contents(spark, database)
+            stages.append(materialize(seen.select(F.lit(len(stages) + 1).alias("stage"), "*")))
+
+        store.replace({feed: rows.where(rows[feed.time] < published_ms) for feed, rows in tables})
+        publish(spark, store.root, database)
+        take_stock()
+
+        later = {feed: rows.where(rows[feed.time] >= published_ms) for feed, rows in tables}
+        store_rows(store, later)
+        store.put_cursors(folder.cursors())
+        take_stock()
+
+        run_collection(store, folder.configs(), join_null_safe(pages, early, FETCH, "left_semi"))
+        take_stock()
+
+        late = join_null_safe(pages, early, FETCH, "left_anti")
+        replay(late, FETCH, lambda inbox: start_ingest(inbox, store), deliveries=1)
+        take_stock()
+    return union_all(stages)
+
+
 def stream_series_health(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each series' failures, last success and failure streak after the replies have streamed in."""
     health = SeriesHealth(spark, scratch_path(spark, "health"))

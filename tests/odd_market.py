@@ -9,11 +9,13 @@ from pathlib import Path
 import pyarrow as pa
 import pyarrow.parquet as pq
 
-from perplake.feeds import FEEDS, FUNDING, INDEX_KLINES, KLINES, Feed
+from perplake.feeds import FEEDS, FUNDING, INDEX_KLINES, KLINES, PERIODIC_FEEDS, Feed
 from perplake.functions.times import DAY_MS, HOUR_MS, PERIOD_WIDTHS, epoch_ms
+from perplake.plans.features.serving import MATRIX_SCHEMA
 from perplake.plans.ingest.queries import LIQUIDATIONS
 from perplake.sources.data_folder import CONFIG_SCHEMA
 from perplake.sources.objects import OBJECT_SCHEMA
+from perplake.sources.recorded import RECORD_SCHEMA
 from perplake.sources.replies import PAGE_SCHEMA
 from perplake.sources.store import CURSOR_SCHEMA
 from perplake.sources.trades import TRADE_SCHEMA
@@ -62,6 +64,8 @@ def write_odd_market(folder: Path, *, seed: int = 7, keep_rows: bool = True) ->
         "collector_configs": (CONFIG_SCHEMA, _configs()),
         "trades": (TRADE_SCHEMA, market.trades()),
         "lake_objects": (OBJECT_SCHEMA, _cursor_objects()),
+        "exchange_records": (RECORD_SCHEMA, market.exchange_records()),
+        "volatile_matrix": (MATRIX_SCHEMA, [{"symbol": "A", "ts": STORED_UNTIL}]),
     }
     for name, (ddl, rows) in tables.items():
         fields = [column.replace("`", "").split() for column in ddl.split(",")]
@@ -118,6 +122,20 @@ class _Market:
         pages = [page | {"page_id": page_id} for page_id, page in enumerate(pages)]
         return pages + self.dice.sample(pages, 40)
 
+    def exchange_records(self) -> list[dict]:
+        records = []
+        for feed in PERIODIC_FEEDS:
+            for symbol, period, width, bars in _series_of(feed):
+                labels = {"endpoint": feed.endpoint, "symbol": symbol, "period": period}
+                for back in range(1, bars + 1):
+                    for delay in self.dice.choices([[0], [], [3], [0, 9]], [7, 1, 1, 1])[0]:
+                        time = STORED_UNTIL - back * width + delay
+                        own_time = self._sometimes(time, [time - width, time + width], 0.1)
+                        text = json.dumps(self._record(feed, symbol, own_time, width))
+                        record = self._sometimes(text, [text[:-9]], 0.1 if back < 200 else 0)
+                        records.append(labels | {"time_ms": time, "record": record})
+        return records
+
     def trades(self) -> list[dict]:
         trades = []
         for trade_id in self.dice.sample(range(-500, 5000), 1500):

@@ -1,21 +1,27 @@
 import itertools
 import json
 from collections import defaultdict
+from pathlib import Path
 
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from perplake.feeds import FUNDING, KLINES, MARKET_LAUNCH_MS, OPEN_INTEREST, Feed, Field
+from perplake.folders import Folder, Scratch
 from perplake.functions.times import HOUR_MS
 from perplake.plans.ingest import queries
-from perplake.plans.ingest.collection import collect_symbols
+from perplake.plans.ingest.collection import collect_symbols, run_collection
 from perplake.plans.ingest.duckdb_sql import COLLECTOR_SYMBOLS, RUN_OUTCOMES
 from perplake.plans.ingest.history import apply_runs
 from perplake.plans.ingest.loader import decode_batch, load, load_rows
+from perplake.plans.ingest.planning import collector_settings
+from perplake.plans.ingest.repair import repair_gaps
 from perplake.sources import replies
+from perplake.sources.data_folder import CONFIG_SCHEMA
+from perplake.sources.paging import Reply
 from perplake.sources.store import CURSOR_SCHEMA, MarketStore
-from tests.builders import START, data_files, frame, hour, page, pages
+from tests.builders import START, data_files, frame, hour, page, pages, record
 from tests.comparison import assert_matches_sql, connect, rows_of
 
 DATASET_KEYS = {
@@ -103,6 +109,67 @@ def test_no_cursor_moves_if_the_data_cannot_be_written(spark, store, monkeypatch
     assert store.cursors().isEmpty()
 
 
+def test_a_damaged_series_is_reported_and_left_while_the_others_load(spark, store):
+    def landed(values):
+        symbols = [page(symbol, values) for symbol in ("CUT", "GOOD", "TORN")]
+        return pages(spark, *symbols, page("CUT", values, period="4h"))
+
+    load(store, landed({-1: 1.0, 0: 1.0}))
+    # The damage is made up: one file of an earlier year loses its footer, and one its first page.
+    (cut,) = Path(store.root).glob("*/symbol=CUT/period=1h/year=2023/*.parquet")
+    (torn,) = Path(store.root).glob("*/symbol=TORN/*/year=2024/*.parquet")
+    cut.write_bytes(cut.read_bytes()[:500])
+    torn.write_bytes(b"PAR1" + bytes(40) + torn.read_bytes()[44:])
+    before = data_files(store.root, "TORN")
+
+    settings = [(0, "CUT,GOOD,TORN", "1h"), (1, "CUT", "4h")]
+    summary = run_collection(
+        store, frame(spark, CONFIG_SCHEMA, settings), landed({0: 2.0, 1: 2.0}), lookback_ms=HOUR_MS
+    )
+    assert rows_of(summary.select("symbol", "period", "status", "new_rows", "total_rows")) == [
+        ("CUT", "1h", "error", 0, None),
+        ("CUT", "4h", "ok", 2, 3),
+        ("GOOD", "1h", "ok", 2, 3),
+        ("TORN", "1h", "error", 0, 2),
+    ]
+    moved = store.cursors().where(f"last_starttime = {hour(1)}").select("symbol", "period")
+    assert rows_of(moved) == [("CUT", "4h"), ("GOOD", "1h")]
+    assert data_files(store.root, "TORN") == before
+
+
+def test_a_load_leaves_no_scratch_table(spark, store):
+    with Scratch(spark) as scratch:
+        shared = Folder(spark, scratch.path.rpartition("/")[0])
+    before = shared.subfolders()
+    run_collection(store, collector_settings(spark, ["A"]), pages(spark, page("A", {0: 1.0})))
+    load(store, pages(spark, page("A", {0: 2.0})), lookback_ms=HOUR_MS)
+    assert shared.subfolders() == before
+
+
+def test_members_behind_an_array_do_not_pass_for_one(spark):
+    landed = pages(spark, page("A", {}, body='[1],"x":2'), page("B", {}, body="[1],[2]"))
+    verdicts = replies.fetch_verdicts(replies.page_outcomes(landed))
+    assert rows_of(verdicts.select("verdict")) == [("error",), ("error",)]
+
+
+def test_a_second_repair_asks_only_for_what_is_still_missing(spark, store):
+    offered = {hour(n): record(KLINES, hour(n), 2.0) for n in range(1700) if n != 1600}
+
+    def source(request):
+        times = range(request.start_time - HOUR_MS, request.end_time + 1, HOUR_MS)
+        return Reply(200, json.dumps([offered[time] for time in times if time in offered]))
+
+    def repair():
+        outcomes = repair_gaps(store, source, clock_ms=hour(2000))
+        return rows_of(outcomes.select("start_time", "buckets", "new_rows", "total_rows"))
+
+    load(store, pages(spark, page("A", {0: 1.0, 1700: 1.0})))
+    assert repair() == [(hour(1), 1500, 1500, 1700), (hour(1501), 199, 198, 1700)]
+    assert repair() == [(hour(1600), 1, 0, 1700)]
+    assert store.read(KLINES).where("close = 1").count() == 2
+    assert store.cursors().first().last_starttime == hour(1700)
+
+
 def test_a_replay_rewrites_no_file(spark, store):
     landed = pages(spark, page("A", {0: 1.0, 1: None}))
     load(store, landed)

@@ -1,5 +1,6 @@
 import io
 import math
+import os
 import re
 
 import pyarrow as pa
@@ -42,30 +43,39 @@ def test_files_of_drifting_types_import_into_one_schema(spark, tmp_path):
         data_key("TEXT"): parquet(fundingTime=["8", "8.5"], fundingRate=[[1], [2]]),
         data_key("LONG"): parquet(fundingTime=[1] * 20_000, fundingRate=range(20_000)),
         data_key("NONE"): parquet(fundingTime=pa.array([], pa.int64())),
+        data_key(".Y"): parquet(fundingTime=[5]),
+        data_key("A:B"): parquet(fundingTime=[6]),
         data_key("CUT"): parquet(fundingTime=[1])[:-9],
         data_key("EMPTY"): b"",
+        data_key("HUGE"): b"",
         data_key("OLD") + ".bak": parquet(fundingTime=[1]),
         data_key("A").replace("/A-", "/B-"): parquet(fundingTime=[1]),
         data_key("A", endpoint="unknownFeed"): b"",
         "market-lake/_watermark/CUT-fundingRate-period=None.json": b'{"last_startTime": 1}',
         "market-lake/_watermark/007-fundingRate-period=None.json": b'{"last_startTime": 3}',
+        "market-lake/_watermark/.Y-fundingRate-period=None.json": b'{"last_startTime": 5}',
+        "market-lake/_watermark/A:B-fundingRate-period=None.json": b'{"last_startTime": 6}',
     }
     root = f"{tmp_path}/old lake"
     write_objects(frame(spark, OBJECT_SCHEMA, list(objects.items())), root)
+    os.truncate(f"{root}/{data_key('HUGE')}", 3 << 30)
     store = MarketStore(spark, f"{tmp_path}/store", [FUNDING])
 
     unreadable = legacy.import_series_files(store, root)
-    assert rows_of(unreadable.select("object_key")) == [(data_key("CUT"),), (data_key("EMPTY"),)]
+    quarantined = [(data_key(symbol),) for symbol in ("CUT", "EMPTY", "HUGE")]
+    assert rows_of(unreadable.select("object_key")) == quarantined
     assert rows_of(store.read(FUNDING).select(*FUNDING.columns)) == [
+        (".Y", 5, None, None),
         ("007", 1, 2.0, None),
         ("007", 3, 4.0, 20.0),
+        ("A:B", 6, None, None),
         ("LONG", 1, 19_999.0, None),
         ("TEXT", 8, None, None),
         ("Ø-+%41", 1_700_000_000_000, math.inf, None),
     ]
     legacy.import_cursor_files(store, root, without=unreadable)
     cursors = store.cursors().select("symbol", "period", "last_starttime")
-    assert rows_of(cursors) == [("007", None, 3)]
+    assert rows_of(cursors) == [(".Y", None, 5), ("007", None, 3), ("A:B", None, 6)]
 
 
 def test_the_sample_lake_imports_as_it_reads_file_by_file(spark, sample_dir):

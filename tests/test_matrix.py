@@ -4,7 +4,8 @@ from pyspark.sql import functions as F
 from perplake.feeds import FEEDS, FUNDING, INDEX_KLINES, KLINES, OPEN_INTEREST, PERIODIC_FEEDS
 from perplake.plans.features import matrix
 from perplake.plans.features.serving import ServedMatrix
-from perplake.plans.features.view import publish
+from perplake.plans.features.view import publish, query_range
+from perplake.plans.ingest.loader import store_rows
 from perplake.sources.catalog import unused_database_name
 from perplake.sources.data_folder import DataFolder
 from perplake.sources.store import MarketStore
@@ -98,6 +99,37 @@ def test_the_view_reads_only_the_symbol_asked_for_and_each_table_once(spark, tmp
     assert rows_of(served) == rows_of(matrix.hourly_matrix(tables).where("symbol = 'AAA'"))
 
 
+def test_a_range_opens_no_other_period_and_no_later_year(spark, tmp_path):
+    tables, database = worked_tables(spark), unused_database_name()
+    store = MarketStore(spark, str(tmp_path))
+    store.replace(tables)
+    store.replace({KLINES: tables[KLINES].withColumn("period", F.lit("5m"))})
+    publish(spark, store.root, database, stored_matrix=False)
+    for path in data_files(tmp_path):
+        if {"period=5m", "year=2025"} & set(path.parts):
+            path.write_bytes(b"made-up damage")
+    found = rows_of(query_range(spark, database, hour(9), hour(17) + 1))
+    assert found == rows_of(matrix.matrix_between(tables, hour(9), hour(17) + 1))
+    assert [it[-1] for it in found] == [0.0002, 0.0002, None]
+    analyst = spark.newSession()
+    analyst.sql(f"USE {database}")
+    assert rows_of(analyst.sql(f"FROM feature_matrix_between({hour(9)}, {hour(18)})")) == found
+
+
+def test_the_stored_matrix_follows_a_load_without_reading_older_files(spark, tmp_path):
+    tables, database = worked_tables(spark), unused_database_name()
+    store = MarketStore(spark, str(tmp_path))
+    store.replace(tables)
+    publish(spark, store.root, database)
+    for path in tmp_path.glob("**/year=2024/*.parquet"):
+        # Made-up damage to the rows alone, which only reading them would show.
+        path.write_bytes(b"PAR1" + bytes(60) + path.read_bytes()[64:])
+    new = {feed: [row(feed, "AAA", hour(20_000))] for feed in PERIODIC_FEEDS}
+    store_rows(store, {feed: frame(spark, feed.schema, rows) for feed, rows in new.items()})
+    stored = spark.table(f"{database}.feature_matrix_stored").where("year = 2026")
+    assert rows_of(stored.select("ts", "funding_rate")) == [(hour(20_000), 0.0004)]
+
+
 def test_a_refresh_merges_what_changed_and_touches_nothing_else(spark, tmp_path):
     served = ServedMatrix(spark, f"{tmp_path}/matrix")
     served.build(worked_tables(spark, lacking=KLINES))

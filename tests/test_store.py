@@ -8,8 +8,9 @@ import pytest
 
 from perplake import folders
 from perplake.feeds import FUNDING, KLINES
+from perplake.functions.times import utc_year
 from perplake.sources import table
-from perplake.sources.catalog import declare_tables, unused_database_name
+from perplake.sources.catalog import unused_database_name
 from perplake.sources.data_folder import DataFolder
 from perplake.sources.store import MarketStore
 from tests.builders import data_files, frame, hour, row
@@ -46,33 +47,88 @@ def test_a_missing_table_is_empty_but_a_damaged_one_fails(store):
         store.read(KLINES).collect()
 
 
-@pytest.mark.parametrize("listed", [table.MAX_LISTED_PARTITIONS, 0], ids=["filter", "join"])
-def test_an_upsert_rewrites_only_the_years_of_series_that_change(spark, store, monkeypatch, listed):
+def test_an_upsert_rewrites_only_the_years_of_series_that_change(spark, store):
     store.upsert(candles(spark, [("007", hour(4), 4.0)], period="4h"))
     before = data_files(store.root)
-    monkeypatch.setattr(table, "MAX_LISTED_PARTITIONS", listed)
     store.upsert(candles(spark, [("007", hour(2), None), ("007", hour(0), 3.0), STORED[3]]))
 
     (rewritten,) = data_files(store.root) - before
     assert [path.parent for path in before - data_files(store.root)] == [rewritten.parent]
-    assert rewritten.match("endpoint=klines/symbol=007/segment=1h-2024/*")
+    assert rewritten.match("endpoint=klines/symbol=007/period=1h/year=2024/*")
     in_file = pq.ParquetFile(rewritten).read(["open_time", "close"]).to_pydict()
     assert in_file == {"open_time": [hour(0), hour(1), hour(2)], "close": [3.0, 1.0, None]}
 
 
 def test_unordered_rows_are_written_in_time_order_one_series_per_file(spark, odd_dir, tmp_path):
     store = MarketStore(spark, str(tmp_path), [KLINES])
+    rows = DataFolder(spark, odd_dir).table(KLINES)
+    years = rows.groupBy("symbol", "period", utc_year("open_time"))
+    expected = sorted(sorted(it[-1]) for it in years.agg({"open_time": "collect_list"}).collect())
     for _write in ("first", "replacing"):
-        store.replace(DataFolder(spark, odd_dir).tables([KLINES]))
+        store.replace({KLINES: rows})
         files = [pq.ParquetFile(path).read().to_pydict() for path in data_files(tmp_path)]
         assert len(files) > 10
-        assert all(rows["open_time"] == sorted(rows["open_time"]) for rows in files)
-        assert all(len(set(rows["period"])) == 1 for rows in files)
+        assert sorted(file["open_time"] for file in files) == expected
 
 
-def test_replacing_drops_the_old_rows_of_the_years_covered(spark, store):
+def test_adding_a_day_to_a_full_year_rewrites_no_file_and_lists_no_other_symbol(spark, store):
+    store.replace(candles(spark, [("007", hour(number), 1.0) for number in range(8760)]))
+    # Made up: a layout that fails any scan that lists it.
+    stray = Path(store.root, "endpoint=klines/symbol=7/odd=1/stray.parquet")
+    stray.parent.mkdir()
+    spoil([stray])
+    before = data_files(store.root)
+    store.upsert(candles(spark, [("007", hour(8760 + number), 2.0) for number in range(24)]))
+    (added,) = data_files(store.root) - before
+    assert before < data_files(store.root) and pq.ParquetFile(added).metadata.num_rows == 24
+    store.upsert(candles(spark, [("007", hour(5), 2.0)]))
+    listed = store.read(KLINES, symbols=frame(spark, "symbol string", [("007",)]))
+    assert listed.where("close = 2").count() == 25
+
+
+def test_one_upsert_can_append_to_some_series_and_merge_into_others(spark, store):
+    store.replace(candles(spark, [(f"S{n}", hour(1), 1.0) for n in range(20)]))
+    store.upsert(candles(spark, [(f"S{n}", hour(1 + (n % 7 > 0)), 2.0) for n in range(20)]))
+    counts = store.read(KLINES).where("symbol LIKE 'S%'").groupBy("close").count()
+    assert rows_of(counts) == [(1.0, 17), (2.0, 20)]
+
+
+def test_replacing_a_series_drops_all_its_years_and_leaves_other_periods(spark, store):
+    store.upsert(candles(spark, [("007", hour(-4), 4.0)], period="4h"))
+    others = {path for path in data_files(store.root) if not path.match("*=007/period=1h/*/*")}
     store.replace(candles(spark, [("007", hour(5), 5.0)]))
-    assert closes(store.read(KLINES)) == [STORED[0], ("007", hour(5), 5.0), STORED[3]]
+    assert closes(store.read(KLINES)) == [("007", hour(5), 5.0), STORED[3]]
+    assert len(others) == 2 and others < data_files(store.root)
+
+
+def test_a_replacement_cut_short_is_finished_by_the_next_writer(spark, store, monkeypatch):
+    def crash(*_arguments):
+        raise OSError("made-up crash before the old years are set aside")
+
+    with monkeypatch.context() as patch, pytest.raises(OSError):
+        patch.setattr(folders.Folder, "move", crash)
+        store.replace(candles(spark, [("007", hour(5), 5.0)]))
+    store.recover()
+    assert closes(store.read(KLINES)) == [("007", hour(5), 5.0), STORED[3]]
+
+
+def test_compaction_merges_only_scattered_folders_and_survives_a_crash(spark, store, monkeypatch):
+    def lose_the_partition(*_arguments):
+        shutil.rmtree(f"{store.root}/endpoint=klines/symbol=007/period=1h/year=2024")
+        raise OSError("made-up crash between removing the old folder and moving in the new")
+
+    for number in (3, 4):
+        store.upsert(candles(spark, [("007", hour(number), None), ("", hour(number), 2.0)]))
+    rows, before = rows_of(store.read(KLINES)), data_files(store.root)
+    with monkeypatch.context() as patch, pytest.raises(OSError):
+        patch.setattr(table.KeyedTable, "_save", lose_the_partition)
+        store.compact()
+    store.compact()
+    after = data_files(store.root)
+    assert (len(before), len(after), len(before & after)) == (7, 4, 2)
+    assert rows_of(store.read(KLINES)) == rows
+    store.compact()
+    assert data_files(store.root) == after
 
 
 def test_other_symbols_files_are_never_opened(spark, store):
@@ -82,7 +138,7 @@ def test_other_symbols_files_are_never_opened(spark, store):
     assert closes(store.read(KLINES, symbols=listed)) == [*STORED[:3], ("007", hour(3), 3.0)]
 
 
-def test_an_oversized_partition_is_written_by_several_tasks(spark, store, monkeypatch):
+def test_an_oversized_partition_is_written_as_several_files(spark, store, monkeypatch):
     monkeypatch.setattr(table, "ROWS_PER_FILE", 100)
     store.upsert(candles(spark, [("HOT", hour(number), 1.0) for number in range(400)]))
     paths = data_files(store.root, "HOT")
@@ -93,17 +149,17 @@ def test_an_oversized_partition_is_written_by_several_tasks(spark, store, monkey
 
 def test_an_overwrite_cut_short_is_finished_by_the_next_writer(spark, store, monkeypatch):
     def lose_the_partition(*_arguments):
-        shutil.rmtree(f"{store.root}/endpoint=klines/symbol=007/segment=1h-2024")
+        shutil.rmtree(f"{store.root}/endpoint=klines/symbol=007/period=1h/year=2024")
         raise OSError("made-up crash between removing the old folder and moving in the new")
 
     with monkeypatch.context() as patch, pytest.raises(OSError):
         patch.setattr(table.KeyedTable, "_save", lose_the_partition)
-        store.upsert(candles(spark, [("007", hour(3), 3.0)]))
+        store.upsert(candles(spark, [("007", hour(0), 3.0)]))
 
     restarted = MarketStore(spark, store.root, [KLINES])
     restarted.upsert(candles(spark, [("007", hour(4), 4.0)]))
     restarted.recover()
-    added = [("007", hour(3), 3.0), ("007", hour(4), 4.0)]
+    added = [("007", hour(0), 3.0), ("007", hour(4), 4.0)]
     assert closes(restarted.read(KLINES)) == sorted(STORED + added)
 
 
@@ -128,14 +184,17 @@ def test_damaged_cursors_fail_instead_of_starting_a_backfill(spark, store):
         store.cursors().collect()
 
 
-def test_declaring_again_keeps_the_files_and_shows_new_symbols(spark, store):
+def test_declared_tables_show_new_symbols_and_years_and_can_be_declared_again(spark, store):
     database = unused_database_name()
-    declare_tables(spark, store.root, database, store.feeds)
+    store.declare(database)
     assert closes(spark.table(f"{database}.klines")) == STORED
-    added = [("7", hour(2), 2.0), ("NEW", hour(1), 2.0)]
+    added = [("7", hour(2), 2.0), ("7", hour(9000), 2.0), ("NEW", hour(1), 2.0)]
+    added.append(("Z ${env:HOME}\\*[]", hour(1), 2.0))
     store.upsert(candles(spark, added))
+    assert closes(spark.table(f"{database}.klines")) == STORED + added
     files = data_files(store.root)
-    declare_tables(spark, store.root, database, store.feeds)
+    store.upsert(candles(spark, added))
+    store.declare(database)
     assert closes(spark.table(f"{database}.klines")) == STORED + added
     assert data_files(store.root) == files
 
