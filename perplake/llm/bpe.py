@@ -22,7 +22,7 @@ from pyspark.sql.types import ArrayType, IntegerType, StructField, StructType
 from perplake.functions.columns import ColumnOrName
 from perplake.llm.batches import list_column, offsets_of, slices
 from perplake.llm.columns import fingerprint
-from perplake.llm.tokens import ENCODE_BYTES, WordwiseEncoder, load_tokenizer
+from perplake.llm.tokens import ENCODE_BYTES, SharedTokenizer, WordwiseEncoder
 
 # How many ids each end of a window must reproduce. It outreaches every pre-tokenizer rule.
 _AGREEMENT = 16
@@ -35,7 +35,7 @@ _VISIBLE_BYTES = (*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100))
 
 def encode_texts(
     docs: DataFrame,
-    definition: str,
+    tokenizer: SharedTokenizer,
     *,
     id_column: str = "doc_id",
     text_column: str = "text",
@@ -47,31 +47,30 @@ def encode_texts(
     its id is null or repeated. Other columns are ignored.
 
     Args:
-        definition: The JSON of a byte-level BPE tokenizer that does not normalize.
+        tokenizer: A byte-level BPE tokenizer that does not normalize.
         leaf_chars: Texts up to this length are one leaf, encoded where they are read.
     """
-    _require_byte_level(definition)
+    tokenizer.derived(_require_byte_level)
     text = F.coalesce(text_column, F.lit(""))
     texts = docs.select(F.col(id_column).alias("id"), text.alias("text"))
     is_long = F.length("text") > leaf_chars
-    leaves = _encode(_leaves(texts.where(is_long), leaf_chars), definition)
-    encoded = _encode(texts.where(~is_long), definition).union(_concatenate(leaves, definition))
+    leaves = _encode(_leaves(texts.where(is_long), leaf_chars), tokenizer)
+    encoded = _encode(texts.where(~is_long), tokenizer).union(_concatenate(leaves, tokenizer))
     return encoded.withColumnRenamed("id", id_column)
 
 
-def decode_ids(ids: ColumnOrName, definition: str) -> Column:
+def decode_ids(ids: ColumnOrName, tokenizer: SharedTokenizer) -> Column:
     """The text of an array of ids, special tokens included.
 
     A null array gives an empty text. Null and unknown ids are skipped, and bytes that are no
     UTF-8 become U+FFFD.
     """
-    _require_byte_level(definition)
-    spellings = pa.array([*_token_bytes(definition), b""], pa.binary())
-    unknown = len(spellings) - 1
+    tokenizer.derived(_require_byte_level)
 
     @F.arrow_udf("string")
     def decode(rows: pa.Array) -> pa.Array:
-        texts = [pa.array([], pa.string())]
+        spellings = pa.array([*tokenizer.derived(_token_bytes), b""], pa.binary())
+        unknown, texts = len(spellings) - 1, [pa.array([], pa.string())]
         for start in range(0, len(rows), _DECODE_ROWS):
             part = rows.slice(start, _DECODE_ROWS)
             flat = part.flatten().fill_null(unknown).to_numpy()
@@ -127,29 +126,29 @@ def _leaves(texts: DataFrame, leaf_chars: int) -> DataFrame:
     return leaves.groupBy(*leaves.columns).agg(F.count("*").alias("copies"))
 
 
-def _encode(rows: DataFrame, definition: str) -> DataFrame:
+def _encode(rows: DataFrame, tokenizer: SharedTokenizer) -> DataFrame:
     """Replace the column ``text`` by ``ids``."""
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = WordwiseEncoder(definition)
         for batch in slices(batches, "text", ENCODE_BYTES):
-            ids = list_column(*encoder.encode(batch["text"]))
+            ids = list_column(*tokenizer.derived(WordwiseEncoder).encode(batch["text"]))
             yield batch.drop_columns("text").append_column("ids", ids)
 
     return rows.mapInArrow(encode, StructType([*rows.drop("text").schema, _IDS]))
 
 
-def _concatenate(leaves: DataFrame, definition: str) -> DataFrame:
+def _concatenate(leaves: DataFrame, tokenizer: SharedTokenizer) -> DataFrame:
     """Join each text's encoded leaves, level by level."""
 
     def concatenate(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        tokenizer, spellings = load_tokenizer(definition), _token_bytes(definition)
-        added = tokenizer.get_added_tokens_decoder().values()
+        library = tokenizer.derived(WordwiseEncoder).tokenizer
+        spellings = tokenizer.derived(_token_bytes)
+        added = library.get_added_tokens_decoder().values()
         reach = 2 * _AGREEMENT + max((len(token.content.encode()) for token in added), default=0)
 
         def encode_anew(ids: np.ndarray) -> np.ndarray:
             text = b"".join(spellings[token] for token in ids.tolist()).decode()
-            return np.array(tokenizer.encode(text, add_special_tokens=False).ids, np.int32)
+            return np.array(library.encode(text, add_special_tokens=False).ids, np.int32)
 
         def root(nodes: Sequence[np.ndarray]) -> np.ndarray:
             middle = len(nodes) // 2

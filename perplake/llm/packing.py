@@ -19,7 +19,7 @@ from pyspark.sql.types import StructType
 from perplake.folders import materialize
 from perplake.llm.batches import binary_column, slices, sorted_groups
 from perplake.llm.columns import spare_name
-from perplake.llm.tokens import PACKED_ID, unpack_ids
+from perplake.llm.tokens import PACKED_ID, BatchStep, unpack_ids
 from perplake.session import task_count
 
 _PIECE_SCHEMA = (
@@ -46,6 +46,7 @@ def cut_examples(
     *,
     id_column: str = "doc_id",
     mask_column: str | None = None,
+    encode: BatchStep | None = None,
 ) -> DataFrame:
     """Cut each example's packed ``ids`` into the fewest pieces that each fit a sequence.
 
@@ -56,14 +57,16 @@ def cut_examples(
     Args:
         mask_column: One byte per token, 0 where it bears no loss, as in a prompt. Tokens that no
             mask covers bear loss.
+        encode: Makes the ids from a column ``text``.
     """
     max_tokens, _, max_loss = astuple(limits)
     mask = F.col(mask_column) if mask_column else F.lit(None).cast("binary")
-    rows = examples.select(F.col(id_column).alias("id"), "ids", mask.alias("mask"))
+    content = "text" if encode else "ids"
+    rows = examples.select(F.col(id_column).alias("id"), content, mask.alias("mask"))
     schema = StructType([*examples.select(id_column).schema, *StructType.fromDDL(_PIECE_SCHEMA)])
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in slices(batches, "ids"):
+        for batch in slices(encode(batches) if encode else batches, "ids"):
             ids, offsets = unpack_ids(batch["ids"])
             bears_loss = np.ones(len(ids), np.uint8)
             for row, given in enumerate(batch["mask"].to_pylist()):

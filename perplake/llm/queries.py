@@ -13,7 +13,7 @@ from perplake.llm.quality import VERDICT_COLUMNS, judge_quality
 from perplake.llm.quality_model import train_quality_model
 from perplake.llm.sharding import assign_shards
 from perplake.llm.token_files import read_token_files, write_corpus
-from perplake.llm.tokens import read_tokenizer, tokenize
+from perplake.llm.tokens import SharedTokenizer, read_tokenizer, tokenizing
 from perplake.llm.url_filters import Rule, judge_urls, rule_table
 from perplake.session import apply_defaults
 
@@ -58,12 +58,12 @@ def bpe_round_trip(
     spark: SparkSession, data_dir: str, *, tokenizer_dir: str | None = None
 ) -> DataFrame:
     """Encode and decode every document, and report digests of its ids and of the decoded text."""
-    definition = read_tokenizer(BYTE_TOKENIZER, tokenizer_dir)
-    return encode_texts(read_table(spark, data_dir, "documents"), definition).select(
+    tokenizer = SharedTokenizer(spark, read_tokenizer(BYTE_TOKENIZER, tokenizer_dir))
+    return encode_texts(read_table(spark, data_dir, "documents"), tokenizer).select(
         "doc_id",
         F.size("ids").cast("long").alias("n_tokens"),
         F.sha2(F.array_join(F.col("ids").cast("array<string>"), ","), 256).alias("ids_sha256"),
-        F.sha2(decode_ids("ids", definition), 256).alias("decoded_sha256"),
+        F.sha2(decode_ids("ids", tokenizer), 256).alias("decoded_sha256"),
     )
 
 
@@ -102,8 +102,8 @@ def packed_documents(
 def packing_plan(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
     """Where each piece of each document goes, with a checksum in place of its ids."""
     limits = Limits(tokens=1024, segments=64, loss_tokens=1024)
-    examples = tokenize(docs, read_tokenizer(BYTE_TOKENIZER, tokenizer_dir), end_id=0)
-    pieces = cut_examples(examples, limits).select(
+    tokenizer = SharedTokenizer(docs.sparkSession, read_tokenizer(BYTE_TOKENIZER, tokenizer_dir))
+    pieces = cut_examples(docs, limits, encode=tokenizing(tokenizer, end_id=0)).select(
         "doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens", "loss_tokens"
     )
     return pack_pieces(pieces, limits).drop("loss_tokens")
@@ -121,8 +121,8 @@ def token_file_round_trip(
 ) -> DataFrame:
     """Write all documents as token files, to ``path`` or to scratch space, and read them back."""
     path = path or scratch_path(spark, "tokens")
-    definition = read_tokenizer(WORD_TOKENIZER, tokenizer_dir)
-    write_corpus(read_table(spark, data_dir, "documents"), path, definition, end_id=1)
+    tokenizer = SharedTokenizer(spark, read_tokenizer(WORD_TOKENIZER, tokenizer_dir))
+    write_corpus(read_table(spark, data_dir, "documents"), path, tokenizer, end_id=1)
     return read_token_files(spark, path).select(
         "doc_id", "start", "n_tokens", F.crc32("ids").alias("ids_crc32")
     )

@@ -26,7 +26,7 @@ from pyspark.sql import functions as F
 from perplake.folders import Folder
 from perplake.llm.batches import binary_column, offsets_of, slices
 from perplake.llm.simple8b import BLOCK_IDS, decode_blocks, encode_blocks
-from perplake.llm.tokens import PACKED_ID, tokenize, unpack_ids
+from perplake.llm.tokens import PACKED_ID, BatchStep, SharedTokenizer, tokenizing, unpack_ids
 from perplake.operators.scans import running_sum, scan
 from perplake.session import task_count
 from perplake.sources.objects import arrow_file_system
@@ -44,7 +44,7 @@ _IDS_AT_ONCE = 1 << 20
 def write_corpus(
     docs: DataFrame,
     path: str,
-    definition: str,
+    tokenizer: SharedTokenizer,
     end_id: int,
     *,
     id_column: str = "doc_id",
@@ -58,11 +58,18 @@ def write_corpus(
     texts = docs.select(F.col(id_column).alias("doc_id"), F.col(text_column).alias("text"))
     # Texts are smaller than their ids, and sorting reads its input twice, so they are sorted first.
     in_order = texts.orderBy("doc_id", F.xxhash64("text"))
-    write_token_files(tokenize(in_order, definition, end_id), path)
+    write_token_files(in_order, path, encode=tokenizing(tokenizer, end_id))
 
 
-def write_token_files(rows: DataFrame, path: str, *, inline_bits: int = 20) -> None:
-    """Write ``doc_id`` and packed ``ids``, in the frame's order, to a folder that must be new."""
+def write_token_files(
+    rows: DataFrame, path: str, *, encode: BatchStep | None = None, inline_bits: int = 20
+) -> None:
+    """Write ``doc_id`` and packed ``ids``, in the frame's order, to a folder that must be new.
+
+    Args:
+        encode: Makes the ids from a column ``text``.
+        inline_bits: Wider ids are escaped.
+    """
     folder = Folder(rows.sparkSession, path)
     if folder.exists():
         raise FileExistsError(folder.path)
@@ -73,14 +80,15 @@ def write_token_files(rows: DataFrame, path: str, *, inline_bits: int = 20) -> N
         first = next(batches, None)
         if first is None:
             return
+        batches = chain([first], batches)
         part = TaskContext.get().partitionId()
         name = f"tokens-{part:06}-{uuid.uuid4().hex}.s8b"
         files, top = arrow_file_system(uri)
         with files.open_output_stream(f"{top}/{name}") as stream:
-            n_tokens = _write_file(stream, chain([first], batches), inline_bits)
+            n_tokens = _write_file(stream, encode(batches) if encode else batches, inline_bits)
         yield pa.record_batch({"part": [part], "file": [name], "n_tokens": [n_tokens]})
 
-    typed = rows.select(F.col("doc_id").cast("long"), "ids")
+    typed = rows.select(F.col("doc_id").cast("long"), "text" if encode else "ids")
     typed.mapInArrow(write, _MANIFEST_SCHEMA).write.parquet(f"{uri}/manifest")
 
 

@@ -5,15 +5,14 @@ integers, which Spark copies in one piece.
 """
 
 import os
-from collections.abc import Iterator
+import string
+from collections.abc import Callable, Iterator
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql import SparkSession
 from tokenizers import Tokenizer
 
 from perplake.llm.batches import binary_column, flat_bytes, flat_lists, slices
@@ -21,15 +20,14 @@ from perplake.llm.batches import binary_column, flat_bytes, flat_lists, slices
 PACKED_ID = np.dtype("<u4")
 ENCODE_BYTES = 4 << 20
 
-_MAX_REMEMBERED_BYTES = 48 << 20
+BatchStep = Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]
+
+_MAX_REMEMBERED_BYTES = 64 << 20
 _PROBE = "It's 12 o'clock,  isn't it? \n\nYes:\tthe naïve of the 3.5 !\r\n last\nline "
 
 
 def read_tokenizer(name: str, folder: str | None = None) -> str:
-    """The JSON definition of a tokenizer, from ``folder`` or else from ``$TOKENIZER_DIR``.
-
-    Jobs carry the definition with them, so executors need no copy of the file.
-    """
+    """The JSON definition of a tokenizer, from ``folder`` or else from ``$TOKENIZER_DIR``."""
     return Path(folder or os.environ["TOKENIZER_DIR"], name).read_text(encoding="utf-8")
 
 
@@ -48,28 +46,44 @@ def unpack_ids(packed: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return data.view(PACKED_ID), offsets // PACKED_ID.itemsize
 
 
+class SharedTokenizer:
+    """A tokenizer's definition as a broadcast, so executors need no copy of its file.
+
+    A Python worker keeps a broadcast from task to task, and with it whatever was built from it.
+    """
+
+    def __init__(self, spark: SparkSession, definition: str):
+        self._state = spark.sparkContext.broadcast({"definition": definition})
+
+    def derived[Built](self, build: Callable[[str], Built]) -> Built:
+        """What ``build`` makes of the definition, made once per process."""
+        state = self._state.value
+        if build.__name__ not in state:
+            state[build.__name__] = build(state["definition"])
+        return state[build.__name__]
+
+
 class WordwiseEncoder:
     """Gives the library's ids for whole texts, but asks it only once for each distinct word.
 
-    The usual BPE pre-tokenizers always start afresh where white space follows something else, so
-    the ids of a text are those of the stretches between such places. A tokenizer that is seen to
-    behave otherwise is given whole texts.
+    The usual BPE pre-tokenizers always start afresh where white space follows something else, and
+    where punctuation follows a letter. The ids of a text are those of the stretches between such
+    places. A tokenizer that is seen to behave otherwise is given whole texts.
     """
 
     def __init__(self, definition: str):
         self.tokenizer = load_tokenizer(definition)
-        spaces = filter(str.isspace, map(chr, range(1 << 16)))
-        self._ends_word = ~np.isin(np.arange(256), [space.encode()[-1] for space in spaces])
-        self._forget()
-        if not self._splits_at_spaces():
-            self._ends_word[:] = False
+        self._words, self._ids = pa.array([], pa.binary()), pa.array([], pa.list_(pa.int32()))
+        self._edges = _word_edges(self.tokenizer)
+        whole = self.tokenizer.encode(_PROBE, add_special_tokens=False).ids
+        if self.encode(pa.array([_PROBE]))[0].tolist() != whole:
+            self._edges[:] = False
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts and their offsets. A null text has none."""
         data, offsets = flat_bytes(texts)
         is_cut = np.zeros(len(data) + 1, bool)
-        gaps = np.flatnonzero((data[1:] == ord(" ")) | (data[1:] == ord("\n")))
-        is_cut[gaps + 1] = self._ends_word[data[gaps]]
+        is_cut[1:-1] = self._edges.ravel()[data[:-1].astype(np.uint16) << 8 | data[1:]]
         is_cut[offsets] = True
         cuts = np.flatnonzero(is_cut)
         words = binary_column(data, cuts).dictionary_encode()
@@ -78,7 +92,9 @@ class WordwiseEncoder:
 
     def _look_up(self, words: pa.Array) -> pa.Array:
         if self._words.nbytes + self._ids.nbytes > _MAX_REMEMBERED_BYTES:
-            self._forget()
+            # The words that were met first tend to be the frequent ones.
+            kept = slice(len(self._words) // 2)
+            self._words, self._ids = self._words[kept], self._ids[kept]
         wanted = pc.index_in(self._words, words).fill_null(-1).to_numpy()
         places = np.full(len(words), -1)
         places[wanted[wanted >= 0]] = np.flatnonzero(wanted >= 0)
@@ -92,38 +108,32 @@ class WordwiseEncoder:
         self._words, self._ids = pa.concat_arrays([self._words, unseen]), pa.concat_arrays(ids)
         return self._ids.take(places)
 
-    def _forget(self) -> None:
-        self._words, self._ids = pa.array([], pa.binary()), pa.array([], pa.list_(pa.int32()))
-
-    def _splits_at_spaces(self) -> bool:
-        added = self.tokenizer.get_added_tokens_decoder().values()
-        if any(token.rstrip or token.content.split() != [token.content] for token in added):
-            return False
-        whole = self.tokenizer.encode(_PROBE, add_special_tokens=False).ids
-        return self.encode(pa.array([_PROBE]))[0].tolist() == whole
-
 
-def tokenize(
-    docs: DataFrame,
-    definition: str,
-    end_id: int,
-    *,
-    id_column: str = "doc_id",
-    text_column: str = "text",
-) -> DataFrame:
-    """Each row's id and its packed ``ids``, closed by ``end_id``, in the order of the input.
+def tokenizing(tokenizer: SharedTokenizer, end_id: int) -> BatchStep:
+    """A step that replaces ``text`` by its packed ``ids``, closed by ``end_id``.
 
-    A null text counts as empty. Other columns are ignored.
+    A null text counts as empty. Operators run it in their own workers, which spares the ids a trip
+    through the JVM.
     """
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = WordwiseEncoder(definition)
         for batch in slices(batches, "text", ENCODE_BYTES):
-            ids, offsets = encoder.encode(batch["text"])
+            ids, offsets = tokenizer.derived(WordwiseEncoder).encode(batch["text"])
             closed = np.insert(ids.astype(PACKED_ID), offsets[1:], end_id)
             packed = binary_column(closed, offsets + np.arange(len(offsets)))
-            yield pa.record_batch([batch["id"], packed], [id_column, "ids"])
-
-    texts = docs.select(F.col(id_column).alias("id"), F.col(text_column).alias("text"))
-    schema = StructType().add(id_column, texts.schema["id"].dataType).add("ids", "binary")
-    return texts.mapInArrow(encode, schema)
+            yield batch.drop_columns("text").append_column("ids", packed)
+
+    return encode
+
+
+def _word_edges(tokenizer: Tokenizer) -> np.ndarray:
+    """For each pair of bytes, whether a new word begins between them."""
+    edges = np.zeros((256, 256), bool)
+    edges[:, list(b" \n")] = True
+    edges[[space.encode()[-1] for space in filter(str.isspace, map(chr, range(1 << 16)))]] = False
+    edges[np.ix_(list(string.ascii_letters.encode()), list(string.punctuation.encode()))] = True
+    for token in tokenizer.get_added_tokens_decoder().values():
+        spelling = list(token.content.encode())
+        edges[spelling[:-1], spelling[1:]] = False
+        edges &= not (token.rstrip or token.single_word)
+    return edges

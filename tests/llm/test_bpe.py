@@ -10,7 +10,7 @@ from hypothesis import strategies as st
 from perplake.llm.batches import list_column
 from perplake.llm.bpe import decode_ids, encode_texts
 from perplake.llm.queries import BYTE_TOKENIZER, WORD_TOKENIZER, bpe_round_trip
-from perplake.llm.tokens import WordwiseEncoder, load_tokenizer, read_tokenizer
+from perplake.llm.tokens import SharedTokenizer, WordwiseEncoder, load_tokenizer, read_tokenizer
 from tests.builders import frame
 from tests.comparison import assert_same_rows, rows_of
 from tests.llm.corpus import ODD_TEXTS, documents, library_ids, odd_rows, sample_texts
@@ -19,8 +19,8 @@ FRAGMENTS = [*"ab' \n\t!1é\u00a0\u0301日🙂", "  ", "'ll", "'s", "the", "<|en
 
 
 @pytest.fixture(scope="module")
-def definition():
-    return read_tokenizer(BYTE_TOKENIZER)
+def tokenizer(spark):
+    return SharedTokenizer(spark, read_tokenizer(BYTE_TOKENIZER))
 
 
 @pytest.fixture(scope="module", params=[BYTE_TOKENIZER, WORD_TOKENIZER])
@@ -39,41 +39,41 @@ def test_encoding_word_by_word_equals_encoding_whole_texts(encoder, texts):
     assert_encodes_as_the_library(encoder, [*texts, *ODD_TEXTS])
 
 
-def test_a_tokenizer_that_does_not_split_at_spaces_gets_whole_texts(definition):
-    prefixed = json.loads(definition)
+def test_a_tokenizer_that_does_not_split_at_spaces_gets_whole_texts():
+    prefixed = json.loads(read_tokenizer(BYTE_TOKENIZER))
     prefixed["pre_tokenizer"]["add_prefix_space"] = True
     assert_encodes_as_the_library(WordwiseEncoder(json.dumps(prefixed)), ["a\nb c", *ODD_TEXTS])
 
 
 @pytest.mark.parametrize("leaf_chars", [1, 7, 300])
-def test_joined_leaves_equal_the_whole_text(spark, definition, leaf_chars):
+def test_joined_leaves_equal_the_whole_text(spark, tokenizer, leaf_chars):
     mixes = ["".join(random.Random(seed).choices(FRAGMENTS, k=600)) for seed in range(8)]
     unbroken = ["a" * 3001, "ab" * 999 + "a", "=" * 9001, " " * 999 + "x", "🙂" * 333, "'s" * 500]
     texts = [*mixes, *unbroken, *ODD_TEXTS]
     docs = documents(spark, list(enumerate(texts)))
-    result = encode_texts(docs, definition, leaf_chars=leaf_chars)
+    result = encode_texts(docs, tokenizer, leaf_chars=leaf_chars)
     assert_same_rows(rows_of(result), list(enumerate(library_ids(BYTE_TOKENIZER, texts))))
 
 
-def test_every_odd_row_makes_the_round_trip(spark, definition):
+def test_every_odd_row_makes_the_round_trip(spark, tokenizer):
     rows = [*odd_rows(), (99, "long " * 5000), (99, "long " * 5000), (None, "word " * 5000)]
-    encoded = encode_texts(documents(spark, rows), definition)
-    decoded = rows_of(encoded.select("doc_id", decode_ids("ids", definition)))
+    encoded = encode_texts(documents(spark, rows), tokenizer)
+    decoded = rows_of(encoded.select("doc_id", decode_ids("ids", tokenizer)))
     assert_same_rows(decoded, [(doc, text or "") for doc, text in rows])
-    assert encode_texts(documents(spark, []), definition).collect() == []
+    assert encode_texts(documents(spark, []), tokenizer).collect() == []
 
 
-def test_arbitrary_ids_decode_as_in_the_library(spark, definition):
+def test_arbitrary_ids_decode_as_in_the_library(spark, tokenizer):
     draws = [random.Random(seed).choices([*range(300), 50256, 60000], k=40) for seed in range(200)]
     rows = frame(spark, "n long, ids array<int>", [*enumerate(draws), (-1, None), (-2, [None, -5])])
-    texts = load_tokenizer(definition).decode_batch(draws, skip_special_tokens=False)
-    decoded = rows_of(rows.select("n", decode_ids("ids", definition)))
+    texts = tokenizer.derived(load_tokenizer).decode_batch(draws, skip_special_tokens=False)
+    decoded = rows_of(rows.select("n", decode_ids("ids", tokenizer)))
     assert_same_rows(decoded, [*enumerate(texts), (-1, ""), (-2, "")])
 
 
 def test_a_tokenizer_that_changes_the_text_is_refused(spark):
     with pytest.raises(ValueError, match="byte-level"):
-        encode_texts(documents(spark, []), read_tokenizer(WORD_TOKENIZER))
+        encode_texts(documents(spark, []), SharedTokenizer(spark, read_tokenizer(WORD_TOKENIZER)))
 
 
 def test_the_digests_of_the_sample(spark, sample_dir):

@@ -10,7 +10,7 @@ from hypothesis import strategies as st
 from perplake.llm.queries import WORD_TOKENIZER, token_file_round_trip
 from perplake.llm.simple8b import BLOCK_IDS, decode_blocks, encode_blocks
 from perplake.llm.token_files import TokenFile, read_token_files, write_corpus, write_token_files
-from perplake.llm.tokens import read_tokenizer
+from perplake.llm.tokens import SharedTokenizer, read_tokenizer
 from tests.builders import frame
 from tests.comparison import assert_same_rows, rows_of
 from tests.llm.corpus import documents, library_ids, odd_rows, sample_texts
@@ -47,15 +47,15 @@ def test_the_sample_reads_back_in_id_order(spark, sample_dir):
 
 @pytest.mark.parametrize("rows", [odd_rows(), []], ids=["odd", "empty"])
 def test_all_rows_read_back(spark, tmp_path, rows):
-    path, definition = f"{tmp_path}/tokens", read_tokenizer(WORD_TOKENIZER)
-    write_corpus(documents(spark, rows), path, definition, end_id=1)
+    path, tokenizer = f"{tmp_path}/tokens", SharedTokenizer(spark, read_tokenizer(WORD_TOKENIZER))
+    write_corpus(documents(spark, rows), path, tokenizer, end_id=1)
     found = read_token_files(spark, path).orderBy("start").collect()
     expected = zip([doc for doc, _ in rows], closed([text for _, text in rows]), strict=True)
     assert_same_rows([(row.doc_id, row.ids) for row in found], list(expected))
     order = [-1 if row.doc_id is None else row.doc_id for row in found]
     assert order == sorted(order)
     with pytest.raises(FileExistsError):
-        write_corpus(documents(spark, rows), path, definition, end_id=1)
+        write_corpus(documents(spark, rows), path, tokenizer, end_id=1)
 
 
 def test_any_stretch_decodes_alone_and_only_listed_files_count(spark, tmp_path):
