@@ -44,6 +44,7 @@ HINTS = (
 _HINT_OF = {word: hint for hint, words in enumerate(HINTS) for word in words.split()}
 _NAME_PART = re.compile(r"[A-Z]?[a-z]+|[A-Z]+(?![a-z])")
 
+_ENDLESS_NUMBER = re.compile(r"&#[0-9]{100,}")
 _VOID = set("area base br col embed hr img input link meta source track wbr".split())
 _CONTROLS = {"input", "button", "select", "textarea"}
 _UNSEEN = {"button", "select", "template", "svg", "object", "video", "audio", "canvas"}
@@ -126,8 +127,8 @@ class _Reader(HTMLParser):
         self._open_tags, self._styles = Counter(), {}
         self._parts, self._link_chars, self._hints, self._after_break = [], 0, -1, False
         self.nodes.append((-1, 0, GROUP_OF["#page"], 0, 0, 0, ""))
-        # The parser rejects unknown marked sections, which browsers take for comments.
-        self.feed(html.replace("<![", "<! ["))
+        # The parser rejects endless numbers, and marked sections that browsers take for comments.
+        self.feed(_ENDLESS_NUMBER.sub("&#0", html).replace("<![", "<! ["))
         if not self.rawdata.startswith("<"):
             self.close()
         self._end_block()
@@ -139,7 +140,7 @@ class _Reader(HTMLParser):
             self.handle_endtag("p")
             while self._open[-1][0] in _ENDS.get(tag, ()):
                 self.handle_endtag(self._open[-1][0])
-        elif tag == "a":
+        elif tag == self._open[-1][0] == "a":
             self.handle_endtag("a")
         elif tag == "br":
             self._parts.append(" ")

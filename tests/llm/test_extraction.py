@@ -50,6 +50,8 @@ def model(spark):
         ("<ul><li>a<li>b</ul><table><tr><td>c<td>d<tr><td>e", list("abcde")),
         ("<p hidden>a</p><p style='display: none'>b<p>c<button>d</button>", ["c"]),
         ("<![odd]><P>1 < 2 &amp", ["1 < 2 &"]),
+        pytest.param(f"<p>a &#{'9' * 5000};", ["a \ufffd"], id="endless number"),
+        ("<a name=top><p>a <a href=/>b</a> c", ["a b c"]),
         ("<p>cut off <a href='", ["cut off"]),
     ],
 )
