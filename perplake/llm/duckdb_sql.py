@@ -71,7 +71,8 @@ URL_VERDICTS = f"""
                ('block', 'example.com', '/de/'), ('allow', 'org', '/fr/')
     ),
     spam(word) AS (
-        VALUES ('bets'), ('betting'), ('casino'), ('pills'), ('poker'), ('porn'), ('viagra'), ('xxx')
+        VALUES ('bets'), ('betting'), ('casino'), ('pills'), ('poker'),
+               ('porn'), ('viagra'), ('xxx')
     )
     SELECT page_id, u.host, u.path, s.host || s.path AS rule,
            coalesce(s.verdict, if(word IS NULL, 'allow', 'block')) AS verdict,

@@ -63,7 +63,7 @@ def unite(labels: np.ndarray, row: int, partners: np.ndarray) -> None:
 
 def name_classes(nodes: DataFrame, edges: DataFrame, scratch: Scratch) -> DataFrame:
     """Add ``component_id``, the least ``first_id`` within reach of (node, other) edges."""
-    components = connected_components(edges, "node", "other")
+    components = connected_components(edges, "node", "other", scratch)
     linked = components.join(nodes, "node")
     least = linked.groupBy("component").agg(F.min("first_id").alias("least"))
     named = components.join(scratch.save(least), "component").select("node", "least")

@@ -210,8 +210,9 @@ def _is_similar[Count: (Column, np.ndarray)](shared: Count, sizes: Count, percen
 
 def _unsettled_pools(followers: DataFrame, edges: DataFrame, scratch: Scratch) -> DataFrame:
     """The followers of buckets with several classes. Their ``group`` is the largest of these."""
+    components = connected_components(edges, "node", "other", scratch)
     classed = scratch.save(
-        followers.join(connected_components(edges, "node", "other"), "node", "left").select(
+        followers.join(components, "node", "left").select(
             "bucket", "node", F.coalesce("component", "node").alias("component")
         )
     )
