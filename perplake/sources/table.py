@@ -1,5 +1,6 @@
 """Upserts into a partitioned folder of plain files, for one writer at a time."""
 
+import secrets
 from collections.abc import Iterable, Mapping, Sequence
 from urllib.parse import quote
 
@@ -230,6 +231,8 @@ class KeyedTable:
             "partitionOverwriteMode": "dynamic",
             "ignoreNullFields": "false",
             "maxRecordsPerFile": ROWS_PER_FILE,
+            # Under the usual 0, Hadoop would also commit the finished tasks of a killed append.
+            "mapreduce.job.application.attempt.id": 1 + secrets.randbits(30),
         }
         if self.file_format == "parquet" and self.folder.path.startswith("file:"):
             # Parquet pages carry checksums of their own.

@@ -163,6 +163,17 @@ def test_an_overwrite_cut_short_is_finished_by_the_next_writer(spark, store, mon
     assert closes(restarted.read(KLINES)) == sorted(STORED + added)
 
 
+def test_the_leftovers_of_a_killed_append_double_no_row(spark, store):
+    # Made up: a task had finished, but its job was killed before it could commit.
+    leftover = MarketStore(spark, f"{store.root}-elsewhere", [KLINES])
+    added = [("7", hour(2), 2.0)]
+    leftover.replace(candles(spark, added))
+    task = f"{store.root}/endpoint=klines/_temporary/0/task_202401010000_0001_m_000000"
+    shutil.copytree(f"{leftover.root}/endpoint=klines", task)
+    store.upsert(candles(spark, added))
+    assert closes(store.read(KLINES)) == STORED + added
+
+
 def test_cursors_are_json_records_that_never_move_back(spark, store):
     for time, clock in [(5, 1000), (9, 1709776800123), (7, 3000)]:
         store.advance_cursors(frame(spark, LOADED, [("fundingRate", "007", None, time)]), clock)
