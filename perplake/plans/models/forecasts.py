@@ -168,13 +168,13 @@ def funding_cases(matrix: DataFrame, funding: DataFrame) -> DataFrame:
     hours = over_nearby_rows(timeline, ["symbol"], "ts", add_basis, back_ms=reach)
     bends = [F.greatest(F.col("mean_basis") - knot, F.lit(0.0)) for knot in _BASIS_KNOTS]
     has_basis = F.col("mean_basis").isNotNull()
-    drivers = [F.when(has_basis, it) for it in (F.col("mean_basis"), F.col("late_basis"), *bends)]
+    signals = [F.when(has_basis, it) for it in (F.col("mean_basis"), F.col("late_basis"), *bends)]
 
     def add_inputs(window: WindowSpec) -> dict[str, Column]:
         past = window.rangeBetween(-_LEVEL_SPAN_MS, -HOUR_MS)
         usual_rate = F.avg(F.when(has_basis, F.col("actual_rate"))).over(past)
         excess = clip(F.col("previous_rate") - usual_rate, _WILD_CHANGE)
-        return {"inputs": _inputs(excess, *[it - F.avg(it).over(past) for it in drivers])}
+        return {"inputs": _inputs(excess, *[it - F.avg(it).over(past) for it in signals])}
 
     settled = hours.where(F.col("actual_rate").isNotNull() & (F.col("basis_hours") > 0))
     cases = over_nearby_rows(settled, ["symbol"], "ts", add_inputs, back_ms=_LEVEL_SPAN_MS)
