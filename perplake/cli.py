@@ -23,6 +23,7 @@ from perplake.plans.lake.export import export_with_source_names
 from perplake.plans.market import queries as market_queries
 from perplake.plans.models import queries as model_queries
 from perplake.plans.quality import queries as quality_queries
+from perplake.session import CHEAP_PROCESSES
 from perplake.sources.data_folder import CONFIG_SCHEMA
 from perplake.sources.exchange import DEFAULT_REQUESTS_PER_SECOND, ExchangeSource
 from perplake.sources.replies import read_pages
@@ -59,6 +60,7 @@ def main(argv: Sequence[str] | None = None) -> None:
 
 def _session() -> SparkSession:
     builder = SparkSession.builder.appName("perplake")
+    builder.config("spark.driver.defaultJavaOptions", CHEAP_PROCESSES)
     # Recording the call site of every column expression triples the time to build a plan.
     builder.config("spark.python.sql.dataFrameDebugging.enabled", "false")
     # One load compiles more classes than the default cache holds, so every trigger would recompile.

@@ -17,7 +17,7 @@ from perplake.operators.frames import join_null_safe, main_values, with_series
 from perplake.operators.latest import keep_last, upsert
 from perplake.plans.features.serving import ServedMatrix
 from perplake.plans.ingest.planning import resume_time, with_cursor
-from perplake.session import together
+from perplake.session import task_count, together
 from perplake.sources.replies import (
     ARRIVAL,
     FETCH,
@@ -81,11 +81,13 @@ def judge_fetches(
 def admitted_records(pages: DataFrame, feeds: Sequence[Feed], fetches: DataFrame) -> DataFrame:
     """All records of the fetches that were judged good, with their ``resume_from``.
 
-    Everything else is settled on the narrow fetches, so this is the only join that the bodies take
-    part in. Pass a written table: Spark then knows its size, and broadcasts it if it is small.
+    Everything else is settled on the narrow fetches, so the bodies are shuffled just once. That
+    serves the join, and evens out the decoding, which costs far more than file sizes suggest.
     """
-    admitted = fetches.where(F.col("verdict") == "ok").select(*FETCH, "resume_from")
-    return explode_records(join_null_safe(pages, admitted, FETCH), feeds)
+    fetch = F.struct(*FETCH).alias("fetch")
+    admitted = fetches.where(F.col("verdict") == "ok").select(fetch, "resume_from")
+    shared_out = pages.select("*", fetch).repartition(task_count(pages.sparkSession), "fetch")
+    return explode_records(shared_out.join(admitted, "fetch").drop("fetch"), feeds)
 
 
 def is_in_range() -> Column:

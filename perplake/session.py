@@ -1,5 +1,6 @@
 """Session settings that the jobs count on, and running independent jobs side by side."""
 
+import sys
 from collections.abc import Callable, Collection
 from concurrent.futures import ThreadPoolExecutor
 from typing import TypeVar
@@ -7,6 +8,10 @@ from typing import TypeVar
 from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
+# Without its native library Hadoop starts a process for every local file and folder that it makes.
+# This is the JVM's cheaper way of starting one.
+CHEAP_PROCESSES = "-Djdk.lang.Process.launchMechanism=VFORK" if sys.platform == "linux" else ""
+
 Item = TypeVar("Item")
 Result = TypeVar("Result")
 

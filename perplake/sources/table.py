@@ -127,6 +127,10 @@ class KeyedTable:
 
     def upsert_where_sound(self, rows: DataFrame) -> DataFrame:
         """Like ``upsert``, but leave damaged groups alone and return them with the ``problem``."""
+        if not self.folder.exists():
+            self.replace(rows)
+            texts = [f"{name} string" for name in (*self.groups, "problem")]
+            return empty_frame(self.spark, ", ".join(texts))
         rows = rows.withColumns(self._levels)
         self.recover()
         plan = self._plan(rows)
