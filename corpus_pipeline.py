@@ -8,7 +8,7 @@ output.
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from perplake.folders import materialize
+from perplake.folders import Scratch, materialize
 from perplake.llm.columns import spare_name
 from perplake.llm.line_dedup import remove_repeated_lines
 from perplake.llm.minhash import drop_near_duplicates
@@ -65,6 +65,8 @@ STAGES = [
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply the stages to ``documents``. Each result is written as Parquet and read by the next."""
     docs = read_table(spark, sf_dir, "documents")
-    for _, stage in STAGES:
-        docs = materialize(stage(spark, docs, sf_dir))
-    return docs
+    *earlier, last = dict(STAGES).values()
+    with Scratch(spark) as scratch:
+        for stage in earlier:
+            docs = scratch.save(stage(spark, docs, sf_dir))
+        return materialize(last(spark, docs, sf_dir))
