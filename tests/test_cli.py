@@ -4,7 +4,7 @@ from perplake.cli import main, named_queries
 from perplake.feeds import FEEDS, KLINES
 from perplake.sources.catalog import unused_database_name
 from perplake.sources.store import MarketStore
-from tests.builders import hour, page, pages
+from tests.builders import data_files, hour, page, pages
 from tests.comparison import rows_of
 
 
@@ -40,6 +40,14 @@ def test_collect_publish_stream_and_query_one_store(spark, tmp_path):
     folders = f"--landing {tmp_path}/inbox --checkpoint {tmp_path}/seen --matrix {tmp_path}/matrix"
     main(f"stream --store {root} {folders}".split())
     assert rows_of(spark.read.parquet(f"{tmp_path}/matrix").select("close")) == [(2.0,), (4.0,)]
+    stored = spark.table(f"{database}.feature_matrix_stored")
+    assert rows_of(stored.select("close")) == [(2.0,), (4.0,)]
+
+    files = data_files(root)
+    main(f"compact --store {root}".split())
+    # The store has no gap, so this made-up address is never called.
+    main(f"repair --store {root} --exchange-url https://exchange.invalid".split())
+    assert data_files(root) == files
 
     main(f"run latest_features --data {root} --output {tmp_path}/latest".split())
     latest = spark.read.parquet(f"{tmp_path}/latest")
