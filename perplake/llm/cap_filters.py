@@ -17,12 +17,13 @@ from perplake.llm.batches import offsets_of
 
 # Short vectors are rotated into this many dimensions, where small caps are still wide in angle.
 _MIN_DIMENSIONS = 64
-_MAX_BLOCK_WORDS = 512
-_FILTERS_PER_CODE = 12
+_MAX_BLOCK_WORDS = 2048
+# The filters of one code tend to fail together, so many short lists beat a few long ones.
+_FILTERS_PER_CODE = 4
 # How many unrelated vectors share a given filter of a vector, on average.
 _STRANGERS = 0.05
 _TRIAL_PAIRS = 2048
-_VECTORS_AT_ONCE = 512
+_VECTORS_AT_ONCE = 128
 
 
 @dataclass(frozen=True)

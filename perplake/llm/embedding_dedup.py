@@ -109,12 +109,21 @@ def _shared_filters(nodes: DataFrame, block_rows: int, scratch: Scratch) -> Data
     passes = nodes.select(
         "node", F.size("vector").alias("length"), F.posexplode("filters").alias("index", "filter")
     )
-    shared = passes.groupBy("length", "filter").count().where(F.col("count") > 1)
-    groups = shared.select(
-        "length",
-        "filter",
-        F.monotonically_increasing_id().alias("group"),
-        F.ceil(F.col("count") / block_rows).alias("blocks"),
+    identity = fingerprint("node")
+    holders = F.struct(F.bit_xor(identity["high"]), F.bit_xor(identity["low"]))
+    groups = (
+        passes.groupBy("length", "filter")
+        .agg(F.count("*").alias("size"), holders.alias("holders"))
+        .where(F.col("size") > 1)
+        # Of the filters that pass the very same nodes, only the lowest has anything to count.
+        .groupBy("length", "size", "holders")
+        .agg(F.min("filter").alias("filter"))
+        .select(
+            "length",
+            "filter",
+            F.monotonically_increasing_id().alias("group"),
+            F.ceil(F.col("size") / block_rows).alias("blocks"),
+        )
     )
     return (
         passes.join(scratch.save(groups), ["length", "filter"])
@@ -134,6 +143,10 @@ def _shared_filters(nodes: DataFrame, block_rows: int, scratch: Scratch) -> Data
 
 def _link_tile(tile: pa.RecordBatch, first_rows: int, threshold: float) -> pa.RecordBatch | None:
     """Count the links that are this filter's to count, and span them with a forest."""
+    lower, offsets = flat_lists(tile["lower"])
+    codes = pa.array(lower).dictionary_encode().indices.to_numpy()
+    if np.bincount(codes).max(initial=0) == len(tile):
+        return None
     units = _unit_rows(tile["vector"])
     left, right = slice(0, first_rows), slice(first_rows % len(tile), len(tile))
     is_link = units[left] @ units[right].T >= threshold
@@ -141,7 +154,7 @@ def _link_tile(tile: pa.RecordBatch, first_rows: int, threshold: float) -> pa.Re
         is_link = np.triu(is_link, 1)
     if not is_link.any():
         return None
-    is_link &= ~_overlaps(tile["lower"][left], tile["lower"][right])
+    is_link &= ~_overlaps(codes, offsets[: first_rows + 1], offsets[right.start :])
 
     copies, nodes = tile["copies"].to_numpy(), tile["node"].to_numpy()
     links, labels = np.zeros_like(copies), nodes.copy()
@@ -153,19 +166,16 @@ def _link_tile(tile: pa.RecordBatch, first_rows: int, threshold: float) -> pa.Re
     return pa.record_batch({"node": nodes, "other": labels, "links": links}).filter(links > 0)
 
 
-def _overlaps(left: pa.Array, right: pa.Array) -> np.ndarray:
-    """Which lists on the left have an item in common with which on the right."""
-    items, offsets = flat_lists(pa.concat_arrays([left, right]))
-    distinct, codes = np.unique(items, return_inverse=True)
-    split = offsets[len(left)]
-    columns = owners_of(offsets)[split:] - len(left)
-    holders = np.zeros((len(distinct), -(-len(right) // 8)), np.uint8)
-    np.bitwise_or.at(holders, (codes[split:], columns // 8), (128 >> columns % 8).astype(np.uint8))
+def _overlaps(codes: np.ndarray, left: np.ndarray, right: np.ndarray) -> np.ndarray:
+    """Which lists of codes at the offsets ``left`` have one in common with which at ``right``."""
+    columns, width = owners_of(right).astype(np.uint64), len(right) - 1
+    holders = np.zeros((codes.max(initial=0) + 1, -(-width // 64)), "<u8")
+    np.add.at(holders, (codes[right[0] : right[-1]], columns // 64), 1 << columns % 64)
 
-    met = np.zeros((len(left), holders.shape[1]), np.uint8)
-    filled = np.flatnonzero(np.diff(offsets[: len(left) + 1]))
-    met[filled] = np.bitwise_or.reduceat(holders[codes[:split]], offsets[filled])
-    return np.unpackbits(met, axis=1, count=len(right)).view(bool)
+    met = np.zeros((len(left) - 1, holders.shape[1]), holders.dtype)
+    filled = np.flatnonzero(np.diff(left))
+    met[filled] = np.bitwise_or.reduceat(holders[codes[: left[-1]]], left[filled])
+    return np.unpackbits(met.view(np.uint8), axis=1, count=width, bitorder="little").view(bool)
 
 
 def _unit_rows(vectors: pa.Array) -> np.ndarray:
