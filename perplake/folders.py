@@ -10,6 +10,12 @@ from pyspark.sql import DataFrame, SparkSession
 
 from perplake.session import is_local
 
+# On a plain file system Hadoop puts a checksum file beside every file, doubling their number.
+_WITHOUT_CHECKSUM_FILES = {
+    "fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem",
+    "fs.file.impl.disable.cache": "true",
+}
+
 
 class Folder:
     """A path with the few metadata operations that DataFrames do not offer."""
@@ -31,6 +37,10 @@ class Folder:
     def create(self) -> None:
         self._files.mkdirs(self._location)
 
+    def parquet_options(self) -> dict[str, str]:
+        """How to write Parquet here, whose pages carry checksums of their own."""
+        return _WITHOUT_CHECKSUM_FILES if self.path.startswith("file:") else {}
+
     def subfolders(self) -> list[str]:
         """The names of the folders directly inside, sorted; none if this folder is missing."""
         if not self.exists():
@@ -90,7 +100,7 @@ class Scratch(OwnFolder):
     def save(self, frame: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
         """Compute a frame once, as a Parquet table, and return the scan of that table."""
         path = f"{self.path}/{uuid.uuid4().hex}"
-        frame.write.partitionBy(*partition_by).parquet(path)
+        frame.write.partitionBy(*partition_by).options(**self.parquet_options()).parquet(path)
         return self.spark.read.schema(frame.schema).parquet(path)
 
 

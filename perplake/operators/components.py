@@ -24,7 +24,7 @@ def connected_components(
             )
         )
         while not _all_stars(links):
-            links = passes.save(_small_star(passes.save(_large_star(links))))
+            links = passes.save(_small_star(_large_star(links)))
         members = links.select(F.col("high").alias("node"), F.col("low").alias("component"))
         nodes = members.union(links.select("low", "low").distinct())
         return (scratch or Scratch(edges.sparkSession)).save(nodes)

@@ -26,12 +26,6 @@ _READY = "_READY"
 _RECOVERED = "_RECOVERED"
 _WHOLE_GROUPS = "_WHOLE_GROUPS"
 
-# On a plain file system Hadoop puts a checksum file beside every file, doubling their number.
-_WITHOUT_CHECKSUM_FILES = {
-    "fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem",
-    "fs.file.impl.disable.cache": "true",
-}
-
 
 class KeyedTable:
     """A table with one row per key, in which a write costs what its rows cost.
@@ -238,9 +232,8 @@ class KeyedTable:
             # Under the usual 0, Hadoop would also commit the finished tasks of a killed append.
             "mapreduce.job.application.attempt.id": 1 + secrets.randbits(30),
         }
-        if self.file_format == "parquet" and self.folder.path.startswith("file:"):
-            # Parquet pages carry checksums of their own.
-            options |= _WITHOUT_CHECKSUM_FILES
+        if self.file_format == "parquet":
+            options |= self.folder.parquet_options()
         by_folder = rows.repartition(task_count(self.spark), *self._levels)
         writer = by_folder.sortWithinPartitions(*self._order()).write
         writer.save(self.folder.path, self.file_format, mode, list(self._levels), **options)
