@@ -78,7 +78,7 @@ def train_quality_model(
         .withColumn("held_out", each_of(range(_FOLDS)))
     )
     fits = (
-        examples.repartition(task_count(docs.sparkSession), "held_out")
+        examples.repartitionById(task_count(docs.sparkSession), "held_out")
         .groupBy("held_out")
         .applyInArrow(_fit_fold, _FIT_SCHEMA)
         .collect()
