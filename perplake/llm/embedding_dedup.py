@@ -1,8 +1,9 @@
 """Near-duplicate embeddings, found by joining vectors on the spherical-cap filters they pass.
 
-Equal vectors become one node. Filters that only one node passes are set aside before any vector is
-shuffled, and the nodes of the others are compared exactly, tile by tile. A pair may share many
-filters, and is counted in the lowest of them alone.
+Equal vectors become one node, and the nodes that pass a filter form its group. A pair may share many
+groups, and is counted in the largest of them alone. Groups that have nothing to count are set aside
+on numbers, before any vector joins them. The nodes of the others are compared exactly, tile by
+tile, so a cluster of near copies costs about one group and not one for each of its filters.
 """
 
 from collections.abc import Iterator, Mapping
@@ -55,13 +56,18 @@ def near_duplicate_vectors(
         distinct = usable.groupBy("vector").agg(
             F.count("*").alias("copies"), F.min("id").alias("first_id")
         )
-        described = {"content": fingerprint("vector"), "filters": _passed_filters(designs)}
+        described = {
+            "content": fingerprint("vector"),
+            "length": F.size("vector"),
+            "filters": _passed_filters(designs),
+        }
         nodes = scratch.save(
             distinct.withColumns(described).withColumn("node", F.monotonically_increasing_id())
         )
+        memberships = _without_covered(_memberships(nodes, scratch), scratch)
         found = scratch.save(
             compare_tiles(
-                _shared_filters(nodes, block_rows, scratch),
+                _dealt_into_blocks(nodes, memberships, block_rows),
                 partial(_link_tile, threshold=threshold),
                 "node long, other long, links long",
             )
@@ -104,47 +110,59 @@ def _passed_filters(designs: Mapping[int, Design]) -> Column:
     return decode("vector")
 
 
-def _shared_filters(nodes: DataFrame, block_rows: int, scratch: Scratch) -> DataFrame:
-    """The nodes of each filter that several pass, with the ``lower`` filters they pass too."""
-    passes = nodes.select(
-        "node", F.size("vector").alias("length"), F.posexplode("filters").alias("index", "filter")
-    )
+def _memberships(nodes: DataFrame, scratch: Scratch) -> DataFrame:
+    """Each ``node`` with the ``group`` and ``size`` of every filter that others pass too."""
+    passes = nodes.select("node", "length", F.explode("filters").alias("filter"))
     identity = fingerprint("node")
     holders = F.struct(F.bit_xor(identity["high"]), F.bit_xor(identity["low"]))
     groups = (
         passes.groupBy("length", "filter")
         .agg(F.count("*").alias("size"), holders.alias("holders"))
         .where(F.col("size") > 1)
-        # Of the filters that pass the very same nodes, only the lowest has anything to count.
+        # One filter stands for all that pass the very same nodes.
         .groupBy("length", "size", "holders")
         .agg(F.min("filter").alias("filter"))
-        .select(
-            "length",
-            "filter",
-            F.monotonically_increasing_id().alias("group"),
-            F.ceil(F.col("size") / block_rows).alias("blocks"),
-        )
+        .select("length", "filter", "size", F.monotonically_increasing_id().alias("group"))
     )
-    return (
-        passes.join(scratch.save(groups), ["length", "filter"])
-        .join(nodes, "node")
-        .select(
-            "group",
-            "blocks",
-            F.col("blocks").alias("open_blocks"),
-            F.pmod(F.xxhash64("node"), "blocks").alias("block"),
-            "node",
-            "copies",
-            "vector",
-            F.slice("filters", 1, F.col("index")).alias("lower"),
-        )
+    return passes.join(scratch.save(groups), ["length", "filter"]).select("node", "size", "group")
+
+
+def _largest_first(memberships: DataFrame) -> DataFrame:
+    """Each node's ``groups``, of which it has no more than filters, in an order that all share."""
+    groups = F.sort_array(F.collect_list(F.struct("size", "group")), asc=False)
+    return memberships.groupBy("node").agg(groups.alias("groups"))
+
+
+def _without_covered(memberships: DataFrame, scratch: Scratch) -> DataFrame:
+    """Leave out the groups whose nodes all have one and the same other group as their largest."""
+    members = scratch.save(_largest_first(memberships)).select(
+        "node", F.col("groups")[0]["group"].alias("largest"), F.inline("groups")
+    )
+    is_needed = (F.min("largest") != F.max("largest")) | (F.min("largest") == F.col("group"))
+    needed = members.groupBy("group").agg(is_needed.alias("needed")).where("needed")
+    return members.join(scratch.save(needed.select("group")), "group", "left_semi")
+
+
+def _dealt_into_blocks(nodes: DataFrame, memberships: DataFrame, block_rows: int) -> DataFrame:
+    """The members of each group with their vectors, and the ``larger`` groups they are in too."""
+    listed = nodes.join(_largest_first(memberships), "node")
+    blocks = F.ceil(F.col("own.size") / block_rows)
+    return listed.select("*", F.posexplode("groups").alias("index", "own")).select(
+        "own.group",
+        blocks.alias("blocks"),
+        blocks.alias("open_blocks"),
+        F.pmod(F.xxhash64("node"), blocks).alias("block"),
+        "node",
+        "copies",
+        "vector",
+        F.slice("groups.group", 1, F.col("index")).alias("larger"),
     )
 
 
 def _link_tile(tile: pa.RecordBatch, first_rows: int, threshold: float) -> pa.RecordBatch | None:
-    """Count the links that are this filter's to count, and span them with a forest."""
-    lower, offsets = flat_lists(tile["lower"])
-    codes = pa.array(lower).dictionary_encode().indices.to_numpy()
+    """Count the links that are this group's to count, and span them with a forest."""
+    larger, offsets = flat_lists(tile["larger"])
+    codes = pa.array(larger).dictionary_encode().indices.to_numpy()
     if np.bincount(codes).max(initial=0) == len(tile):
         return None
     units = _unit_rows(tile["vector"])

@@ -4,9 +4,11 @@ import numpy as np
 import pyarrow.parquet as pq
 import pytest
 
+from perplake.llm import embedding_dedup
 from perplake.llm.cap_filters import CapFilters, design_filters, list_decode
 from perplake.llm.duckdb_sql import EMBEDDING_DUPLICATES
 from perplake.llm.embedding_dedup import near_duplicate_vectors
+from perplake.llm.links import compare_tiles
 from perplake.llm.queries import embedding_duplicates
 from tests.builders import frame
 from tests.comparison import assert_matches_sql, assert_same_rows, rows_of
@@ -64,6 +66,19 @@ def test_links_and_classes_equal_brute_force(spark, tmp_path, block_rows):
     assert_matches_sql(result, EMBEDDING_DUPLICATES, str(tmp_path))
 
 
+def test_a_cluster_of_near_copies_is_not_compared_anew_for_every_filter(spark, monkeypatch):
+    def counting(members, *others):
+        compared.append(members.count())
+        return compare_tiles(members, *others)
+
+    compared, random = [], np.random.default_rng(2)
+    monkeypatch.setattr(embedding_dedup, "compare_tiles", counting)
+    cluster = turned(random, np.tile(unit(random.normal(size=64)), (300, 1)), 0.995)
+    result = near_duplicate_vectors(frame(spark, VECTORS, list(enumerate(cluster.tolist()))))
+    assert_same_rows(rows_of(result), [(row, 299, 0, row == 0) for row in range(300)])
+    assert compared[0] <= 2 * len(cluster)
+
+
 def test_null_and_repeated_ids(spark):
     east, north = [1.0, 0.0], [0.0, 1.0]
     table = frame(spark, VECTORS, [(7, east), (7, east), (None, east), (None, north)])
