@@ -5,7 +5,8 @@ lines. In their suffix array, the copies of a run of ``d`` lines form one interv
 every longest common prefix is at least ``d``. The earliest place in an interval is the original,
 and all others are later copies. Overlapping copies merge into the maximal runs that are deleted.
 
-Texts are read twice and shuffled at most once. Everything in between works on numbers.
+Texts are read twice and shuffled at most once. Everything in between works on numbers, and equal
+strings are sorted once, however many documents carry them.
 """
 
 from pyspark.sql import Column, DataFrame, Window
@@ -43,8 +44,9 @@ def remove_repeated_lines(
     with Scratch(docs.sparkSession) as scratch:
         split = docs.select(document.alias("document"), lines.alias("lines"))
         symbols = scratch.save(_strings(_repeated_lines(split, scratch), min_chars))
-        copies = _later_copies(build_suffix_array(symbols, scratch), symbols, scratch)
-        runs = materialize(_maximal_runs(copies))
+        distinct, repeats = _each_string_once(symbols, scratch)
+        copies = _later_copies(build_suffix_array(distinct, scratch), distinct, scratch)
+        runs = materialize(_maximal_runs(copies.unionByName(repeats)))
 
     key, found = spare_name(docs, "document"), spare_name(docs, "found")
     joined = docs.withColumn(key, document).join(runs.toDF(key, found), key, "left")
@@ -105,6 +107,28 @@ def _strings(lines: DataFrame, min_chars: int) -> DataFrame:
     return useful.withColumn("place", F.monotonically_increasing_id()).drop("chars")
 
 
+def _each_string_once(symbols: DataFrame, scratch: Scratch) -> tuple[DataFrame, DataFrame]:
+    """The symbols of the earliest of equal strings, and the others as ``first`` up to ``end``.
+
+    Every suffix of such another string would only tie with the earliest one's, and lose.
+    """
+    named = symbols.withColumn("string", F.col("place") + F.col("remaining"))
+    placed = fingerprint(F.struct("remaining", "symbol"))
+    content = F.struct(F.bit_xor(placed["high"]), F.bit_xor(placed["low"]))
+    strings = named.groupBy("string").agg(content.alias("content"))
+    earliest = scratch.save(
+        strings.groupBy("content").agg(F.min("string").alias("string")).select("string")
+    )
+    heads = named.where(F.col("remaining") == F.col("length"))
+    repeats = heads.join(earliest, "string", "left_anti").select(*_run_of(F.col("length")))
+    return scratch.save(named.join(earliest, "string", "left_semi").drop("string")), repeats
+
+
+def _run_of(n_lines: Column) -> list[Column]:
+    end = (F.col("line_no") + n_lines).cast("int")
+    return [F.col("document"), F.col("line_no").alias("first"), end.alias("end")]
+
+
 def _later_copies(array: SuffixArray, symbols: DataFrame, scratch: Scratch) -> DataFrame:
     """The runs that are long enough and also start earlier, as lines ``first`` up to ``end``."""
     starts = symbols.where(F.col("min_depth").isNotNull())
@@ -118,11 +142,8 @@ def _later_copies(array: SuffixArray, symbols: DataFrame, scratch: Scratch) -> D
     partial = members.join(originals, ["depth", "place"], "left_anti").select("place", "depth")
     # A suffix that shares its entry with an earlier one is a copy up to its end.
     whole = array.ranks.join(array.entries, "place", "left_anti").select("place")
-    return starts.join(partial.unionByName(whole, allowMissingColumns=True), "place").select(
-        "document",
-        F.col("line_no").alias("first"),
-        (F.col("line_no") + F.coalesce("depth", "remaining")).cast("int").alias("end"),
-    )
+    copies = starts.join(partial.unionByName(whole, allowMissingColumns=True), "place")
+    return copies.select(*_run_of(F.coalesce("depth", "remaining")))
 
 
 def _maximal_runs(copies: DataFrame) -> DataFrame:

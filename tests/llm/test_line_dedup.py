@@ -5,7 +5,7 @@ from collections import defaultdict
 import pytest
 
 from perplake.folders import Scratch
-from perplake.llm import suffix_array
+from perplake.llm import line_dedup, suffix_array
 from perplake.llm.line_dedup import remove_repeated_lines
 from perplake.llm.queries import deduplicated_lines
 from tests.builders import frame
@@ -80,5 +80,20 @@ def test_odd_rows_stay_and_later_copies_go_as_maximal_runs(spark):
     assert keeps_clashing_columns(result)
 
 
+def test_equal_strings_are_sorted_once_and_reordered_ones_are_not_equal(spark, monkeypatch):
+    def counting(symbols, scratch):
+        sorted_symbols.append(symbols.count())
+        return suffix_array.build_suffix_array(symbols, scratch)
+
+    sorted_symbols, lines = [], ["the first line", "the second line", "the third line"]
+    monkeypatch.setattr(line_dedup, "build_suffix_array", counting)
+    texts = {doc: "\n".join([f"own {doc}", *lines]) for doc in range(500)}
+    texts[500] = "\n".join(reversed(lines))
+    result = remove_repeated_lines(documents(spark, list(texts.items())))
+    expected = [row[:2] for row in brute_force(texts, 30)]
+    assert_same_rows(rows_of(result.select("doc_id", "text")), expected)
+    assert sorted_symbols == [2 * len(lines)]
+
+
 def test_an_empty_table(spark):
     assert remove_repeated_lines(documents(spark, [])).collect() == []
