@@ -38,7 +38,7 @@ def test_list_decoding_finds_exactly_the_directions_above_the_level():
     assert list(zip(*list_decode(scores, 3), strict=True)) == expected
 
 
-@pytest.mark.parametrize("length, vectors", [(3, 100), (64, 50_000), (200, 10**6)])
+@pytest.mark.parametrize("length, vectors", [(3, 100), (64, 50_000), (200, 10**6), (200, 10**9)])
 def test_pairs_at_the_threshold_share_a_filter(length, vectors):
     random = np.random.default_rng(5)
     first = unit(random.normal(size=(500, length)))
