@@ -5,6 +5,9 @@ lines. In their suffix array, the copies of a run of ``d`` lines form one interv
 every longest common prefix is at least ``d``. The earliest place in an interval is the original,
 and all others are later copies. Overlapping copies merge into the maximal runs that are deleted.
 
+A short run can repeat by chance, so it goes only if enough documents carry it, as they do a footer
+or a licence line. Such runs are counted directly, beside the suffix array.
+
 Texts are read twice and shuffled at most once. Everything in between works on numbers, and equal
 strings are sorted once, however many documents carry them.
 """
@@ -24,14 +27,16 @@ def remove_repeated_lines(
     docs: DataFrame,
     *,
     min_chars: int = 30,
+    min_documents: int = 3,
     id_column: str = "doc_id",
     text_column: str = "text",
     runs_column: str = "removed_runs",
 ) -> DataFrame:
-    """Delete every line that lies in a run of ``min_chars`` or more which also starts earlier.
+    """Delete every line that lies in a long or common run which also starts earlier.
 
-    Lines end at ``\\n`` and compare exactly. A run is one or more consecutive lines, measured with
-    the line breaks between them, so short lines go only as part of a longer repeat. Earlier means
+    Lines end at ``\\n`` and compare exactly. A run is one or more consecutive lines. It is long
+    from ``min_chars`` on, measured with the line breaks between them. However short, it is common
+    if it is not all white space and occurs in ``min_documents`` documents or more. Earlier means
     in a document of lower id, or higher up in the same one. The first copy of a line always stays.
 
     Returns all rows and columns with the text replaced. ``runs_column`` is added or replaced, and
@@ -43,10 +48,12 @@ def remove_repeated_lines(
     lines = F.split(text_column, "\n")
     with Scratch(docs.sparkSession) as scratch:
         split = docs.select(document.alias("document"), lines.alias("lines"))
-        symbols = scratch.save(_strings(_repeated_lines(split, scratch), min_chars))
+        repeated = _repeated_lines(split, scratch)
+        symbols = scratch.save(_strings(repeated, min_chars))
         distinct, repeats = _each_string_once(symbols, scratch)
         copies = _later_copies(build_suffix_array(distinct, scratch), distinct, scratch)
-        runs = materialize(_maximal_runs(copies.unionByName(repeats)))
+        common = _common_copies(_short_runs(repeated, min_chars), min_documents, scratch)
+        runs = materialize(_maximal_runs(copies.unionByName(repeats).unionByName(common)))
 
     key, found = spare_name(docs, "document"), spare_name(docs, "found")
     joined = docs.withColumn(key, document).join(runs.toDF(key, found), key, "left")
@@ -64,6 +71,7 @@ def _repeated_lines(split: DataFrame, scratch: Scratch) -> DataFrame:
             "document",
             "line_no",
             (F.length("line") + 1).alias("chars"),
+            F.col("line").rlike(r"(?U)\S").alias("has_text"),
             fingerprint("line").alias("content"),
         )
     )
@@ -72,21 +80,25 @@ def _repeated_lines(split: DataFrame, scratch: Scratch) -> DataFrame:
     return scratch.save(lines.join(scratch.save(alphabet), "content").drop("content"))
 
 
-def _strings(lines: DataFrame, min_chars: int) -> DataFrame:
-    """Number the lines in corpus order, and cut them into strings wherever one is missing.
-
-    Runs that start at a line are long enough from ``min_depth`` lines on, which is null if none
-    is. Beyond ``max_depth`` they are long enough without that line too, and so need no look.
-    """
+def _in_strings(lines: DataFrame) -> DataFrame:
+    """Add each line's ``string`` of consecutive lines, and its character ``start`` and ``end``."""
     ordered = lines.repartitionByRange("document").distinct()
     in_document = Window.partitionBy("document").orderBy("line_no")
-    marked = ordered.withColumns(
+    return ordered.withColumns(
         {
             "string": F.col("line_no") - F.row_number().over(in_document),
             "end": F.sum("chars").over(in_document),
         }
     ).withColumn("start", F.col("end") - F.col("chars"))
 
+
+def _strings(lines: DataFrame, min_chars: int) -> DataFrame:
+    """Number the lines in corpus order, and cut them into strings wherever one is missing.
+
+    Runs that start at a line are long enough from ``min_depth`` lines on, which is null if none
+    is. Beyond ``max_depth`` they are long enough without that line too, and so need no look.
+    """
+    marked = _in_strings(lines.drop("has_text"))
     string = Window.partitionBy("document", "string")
 
     def lines_within_reach(edge: str) -> Column:
@@ -146,6 +158,36 @@ def _later_copies(array: SuffixArray, symbols: DataFrame, scratch: Scratch) -> D
     return copies.select(*_run_of(F.coalesce("depth", "remaining")))
 
 
+def _short_runs(lines: DataFrame, min_chars: int) -> DataFrame:
+    """The runs under ``min_chars`` in which exactly one line has text, with their ``symbols``.
+
+    A run with more text is covered by these, and each of them occurs wherever that run does.
+    """
+    in_reach = Window.partitionBy("document", "string").orderBy("start").rangeBetween(0, min_chars)
+    ahead = F.collect_list(F.struct("symbol", "end", "has_text")).over(in_reach)
+    run = F.slice("ahead", 1, F.col("depth"))
+    return (
+        _in_strings(lines.where(F.col("chars") <= min_chars))
+        .withColumn("ahead", ahead)
+        .withColumn("depth", F.explode(F.sequence(F.lit(1), F.size("ahead"))))
+        .where(F.array_max(run["end"]) - F.col("start") <= min_chars)
+        .where(F.size(F.array_remove(run["has_text"], False)) == 1)
+        .select(*_run_of(F.col("depth")), run["symbol"].alias("symbols"))
+    )
+
+
+def _common_copies(runs: DataFrame, min_documents: int, scratch: Scratch) -> DataFrame:
+    """All but the earliest copy of each run that ``min_documents`` documents or more carry."""
+    runs, position = scratch.save(runs), F.struct("document", "first")
+    originals = (
+        runs.groupBy("symbols")
+        .agg(F.min(position).alias("original"), F.count_distinct("document").alias("documents"))
+        .where(F.col("documents") >= min_documents)
+    )
+    copies = runs.join(scratch.save(originals), "symbols").where(position != F.col("original"))
+    return copies.select("document", "first", "end")
+
+
 def _maximal_runs(copies: DataFrame) -> DataFrame:
     """Merge the copies that overlap or touch, into one sorted list per document."""
     in_order = Window.partitionBy("document").orderBy("first", "end")

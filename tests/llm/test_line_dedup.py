@@ -15,16 +15,33 @@ from tests.llm.corpus import documents, keeps_clashing_columns, odd_rows, sample
 LONG = "a line that is long enough by itself"
 
 
-def brute_force(texts, min_chars):
+def carriers_of_short_runs(texts, min_chars):
+    carriers = defaultdict(set)
+    for doc, text in texts.items():
+        lines = text.split("\n")
+        for start in range(len(lines)):
+            for end in range(start + 1, len(lines) + 1):
+                if len(run := "\n".join(lines[start:end])) >= min_chars:
+                    break
+                carriers[run].add(doc)
+    return carriers
+
+
+def brute_force(texts, min_chars, min_documents=3):
     """Compare the lines from every position with those from every earlier one."""
-    earlier, result = defaultdict(list), []
+
+    def is_long_or_common(run):
+        return len(run) >= min_chars or (run.strip() and len(carriers[run]) >= min_documents)
+
+    earlier, result, carriers = defaultdict(list), [], carriers_of_short_runs(texts, min_chars)
     for doc, text in sorted(texts.items()):
         lines, gone = text.split("\n"), set()
         for start, line in enumerate(lines):
             shared = (os.path.commonprefix([lines[start:], other]) for other in earlier[line])
             run = max(shared, key=len, default=[])
-            if run and len("\n".join(run)) >= min_chars:
-                gone.update(range(start, start + len(run)))
+            while run and not is_long_or_common("\n".join(run)):
+                run = run[:-1]
+            gone.update(range(start, start + len(run)))
             earlier[line].append(lines[start:])
         kept = [line for number, line in enumerate(lines) if number not in gone]
         result.append((doc, "\n".join(kept), len(gone)))
@@ -50,17 +67,34 @@ def test_the_suffix_array_equals_sorting_all_suffixes(spark, monkeypatch):
         assert_same_rows(rows_of(entries), expected)
 
 
+# No run is in 1,000 documents, so in those cases the suffix array alone has to find every copy.
+@pytest.mark.parametrize("min_documents", [3, 1000])
 @pytest.mark.parametrize("min_chars", [0, 9, 30])
-def test_deleted_lines_equal_brute_force(spark, min_chars):
+def test_deleted_lines_equal_brute_force(spark, min_chars, min_documents):
     draw = random.Random(min_chars)
     choices = ["", "a", "bb", "é🙂", "four", "twelve chars", LONG, *map(str, range(6))]
     texts = {doc: "\n".join(draw.choices(choices, k=draw.randint(1, 14))) for doc in range(150)}
     texts |= {-1: "\n".join(["ab"] * 16), 200: texts[3], 201: f"unique\n{texts[4]}\nalso unique"}
-    result = remove_repeated_lines(documents(spark, list(texts.items())), min_chars=min_chars)
-    expected = [row[:2] for row in brute_force(texts, min_chars)]
+    docs = documents(spark, list(texts.items()))
+    result = remove_repeated_lines(docs, min_chars=min_chars, min_documents=min_documents)
+    expected = [row[:2] for row in brute_force(texts, min_chars, min_documents)]
     assert_same_rows(rows_of(result.select("doc_id", "text")), expected)
 
 
+def test_a_short_footer_of_many_documents_goes_and_chance_repeats_stay(spark):
+    # The footer and the menu are made up for the test.
+    footer, menu = "All rights reserved.", "Home\n\nAbout"
+    originals = [(None, f"top\n{footer}\nbottom"), (50, f"top 50\n{menu}\nbottom 50")]
+    carried = dict.fromkeys(range(40), footer) | dict.fromkeys([51, 52], menu)
+    copies = [(doc, f"top {doc}\n{run}\nbottom {doc}") for doc, run in carried.items()]
+    in_two_documents = [(60, "Yes.\nfirst\nYes.\nsecond\nYes."), *[(61, "third\nYes.")] * 3]
+    blank = [(doc, f"top {doc}\n\n \u00a0\nbottom {doc}") for doc in range(70, 80)]
+    untouched = [*originals, *in_two_documents, *blank]
+    result = remove_repeated_lines(documents(spark, [*copies, *untouched]))
+    cut = [(doc, f"top {doc}\nbottom {doc}") for doc in carried]
+    assert_same_rows(rows_of(result.select("doc_id", "text")), [*cut, *untouched])
+
+
 def test_the_sample_equals_brute_force_without_python(spark, sample_dir):
     result = deduplicated_lines(spark, sample_dir).drop("removed_runs")
     assert_same_rows(rows_of(result), brute_force(sample_texts(sample_dir), 30))
