@@ -104,7 +104,7 @@ def _stream(options: argparse.Namespace) -> None:
     store = MarketStore(spark, options.store)
     matrix = ServedMatrix(spark, options.matrix) if options.matrix else None
     if matrix and matrix.read().isEmpty():
-        matrix.build(store.tables())
+        matrix.build(store.tables(HOURLY))
     inbox = Inbox(
         spark, options.landing, options.checkpoint, options.files_per_trigger, options.interval
     )
