@@ -8,6 +8,7 @@ import pyarrow.parquet as pq
 import pytest
 
 from perplake.feeds import KLINES
+from perplake.sources import small_files
 from perplake.sources.store import MarketStore
 from tests.builders import data_files, frame, hour, row
 from tests.comparison import rows_of
@@ -76,3 +77,25 @@ def test_tables_keep_to_their_period_and_to_the_files_they_began_with(spark, sto
     assert rows_of(hourly.select(*KLINES.key)) == [("A", "1h", hour(0))]
     with pytest.raises(Exception, match="unreadable file"):
         store.tables()[KLINES].collect()
+
+
+def test_tasks_do_not_multiply_with_the_series_revised(spark, store):
+    store.replace(candles(spark, [0, 2]))
+    with stage_sizes(spark) as sizes:
+        store.upsert(candles(spark, [1, 2], 2.0))
+    counts = store.tables()[KLINES].groupBy("open_time", "close").count()
+    assert rows_of(counts) == [(hour(n), it, len(SYMBOLS)) for n, it in enumerate([1.0, 2.0, 2.0])]
+    assert max(sizes) <= few_tasks(spark)
+    assert len(data_files(store.root)) == len(SYMBOLS)
+
+
+def test_only_spark_replaces_the_files_of_an_earlier_run(spark, store, monkeypatch):
+    store.replace(candles(spark, [0], symbols=["", "OLD"]))
+    monkeypatch.setattr(small_files, "_RUN", uuid.uuid4())
+    symbols = ["", "NEW", "OLD"]
+    store.upsert(candles(spark, [1], symbols=symbols))
+    revised = candles(spark, [0, 1], 2.0, symbols)
+    store.upsert(revised)
+    assert rows_of(store.tables()[KLINES].select(*KLINES.columns)) == rows_of(revised[KLINES])
+    assert writers(data_files(store.root, "OLD")) == {"parquet-mr"}
+    assert writers(data_files(store.root, "NEW")) == {"parquet-cpp-arrow"}
