@@ -8,7 +8,7 @@ import pyarrow.parquet as pq
 import pytest
 
 from perplake.feeds import KLINES
-from perplake.sources import small_files
+from perplake.sources import small_files, table
 from perplake.sources.store import MarketStore
 from tests.builders import data_files, frame, hour, row
 from tests.comparison import rows_of
@@ -99,3 +99,12 @@ def test_only_spark_replaces_the_files_of_an_earlier_run(spark, store, monkeypat
     assert rows_of(store.tables()[KLINES].select(*KLINES.columns)) == rows_of(revised[KLINES])
     assert writers(data_files(store.root, "OLD")) == {"parquet-mr"}
     assert writers(data_files(store.root, "NEW")) == {"parquet-cpp-arrow"}
+
+
+def test_rows_that_a_stopped_load_has_written_start_no_overwrite(spark, store, monkeypatch):
+    written = candles(spark, [0, 1], symbols=SYMBOLS[:5])
+    store.replace(written)
+    saved = []
+    monkeypatch.setattr(table.KeyedTable, "_save", lambda *arguments: saved.append(arguments))
+    store.upsert(written)
+    assert not saved
