@@ -28,7 +28,8 @@ def apply_runs(store: MarketStore, pages: DataFrame, clock_ms: int | None = None
         offered = scratch.save(eligible_records(pages, store.feeds, judged))
         fetches = scratch.save(_with_cursor_before(judged, offered))
         kept = scratch.save(_beyond_cursor(offered, fetches), partition_by=["endpoint"])
-        log = scratch.save(_run_log(fetches, kept, main_values(store.tables()), cursors))
+        stored = scratch.save(main_values(store.tables()).select(*RECORD_KEY))
+        log = scratch.save(_run_log(fetches, kept, stored, cursors))
         commit(store, Batch(store.feeds, judged, kept), clock_ms)
         return store.add_report("run_history", log)
 

@@ -8,9 +8,10 @@ import pyarrow.parquet as pq
 import pytest
 
 from perplake.feeds import KLINES
+from perplake.plans.ingest.history import apply_runs
 from perplake.sources import small_files, table
 from perplake.sources.store import MarketStore
-from tests.builders import data_files, frame, hour, row
+from tests.builders import data_files, frame, hour, page, pages, row
 from tests.comparison import rows_of
 
 SYMBOLS = ["", "007", "A/B=%41 *", "Ø+", *[f"S{number}" for number in range(1500)]]
@@ -108,3 +109,19 @@ def test_rows_that_a_stopped_load_has_written_start_no_overwrite(spark, store, m
     monkeypatch.setattr(table.KeyedTable, "_save", lambda *arguments: saved.append(arguments))
     store.upsert(written)
     assert not saved
+
+
+def test_the_run_log_goes_through_the_store_once(spark, store, monkeypatch):
+    store.replace(candles(spark, [0, 1], symbols=["A"]))
+    seen, stored = spark.sparkContext.accumulator(0), store.tables()[KLINES]
+
+    def counted(batches):
+        for batch in batches:
+            seen.add(len(batch))
+            yield batch
+
+    watched = {KLINES: stored.mapInArrow(counted, stored.schema)}
+    monkeypatch.setattr(store, "tables", lambda: watched)
+    log = apply_runs(store, pages(spark, page("A", {1: 2.0, 2: 2.0})))
+    assert rows_of(log.select("new_rows", "total_rows")) == [(2, 3)]
+    assert seen.value == 2
