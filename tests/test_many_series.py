@@ -125,3 +125,17 @@ def test_the_run_log_goes_through_the_store_once(spark, store, monkeypatch):
     log = apply_runs(store, pages(spark, page("A", {1: 2.0, 2: 2.0})))
     assert rows_of(log.select("new_rows", "total_rows")) == [(2, 3)]
     assert seen.value == 2
+
+
+def test_catching_up_opens_only_the_new_files_and_in_few_tasks(spark, store):
+    store.replace(candles(spark, [0]))
+    new = candles(spark, [1], 2.0)
+    store.upsert(new)
+    since = [(symbol, "1h", hour(1)) for symbol in SYMBOLS]
+    wanted = frame(spark, "symbol string, period string, since bigint", since)
+    with stage_sizes(spark) as sizes:
+        tables, damaged = store.tables_since(wanted)
+        found = rows_of(tables[KLINES].select(*KLINES.columns))
+    assert found == rows_of(new[KLINES]) and damaged.isEmpty()
+    assert max(sizes) <= few_tasks(spark)
+    assert store.tables_since(wanted.limit(0))[0][KLINES].isEmpty()
