@@ -139,3 +139,14 @@ def test_catching_up_opens_only_the_new_files_and_in_few_tasks(spark, store):
     assert found == rows_of(new[KLINES]) and damaged.isEmpty()
     assert max(sizes) <= few_tasks(spark)
     assert store.tables_since(wanted.limit(0))[0][KLINES].isEmpty()
+
+
+def test_tasks_do_not_multiply_with_the_series_compacted(spark, store):
+    for number in (0, 24):
+        store.upsert(candles(spark, [number]))
+    with stage_sizes(spark) as sizes:
+        store.compact()
+    found = store.tables()[KLINES].select(*KLINES.columns)
+    assert rows_of(found) == rows_of(candles(spark, [0, 24])[KLINES])
+    assert len(data_files(store.root)) == len(SYMBOLS)
+    assert max(sizes) <= few_tasks(spark)
