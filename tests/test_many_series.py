@@ -7,9 +7,11 @@ from contextlib import contextmanager
 import pyarrow.parquet as pq
 import pytest
 
+from perplake import session
 from perplake.feeds import KLINES
 from perplake.plans.ingest.history import apply_runs
 from perplake.sources import small_files, table
+from perplake.sources.catalog import temporary_database
 from perplake.sources.store import MarketStore
 from tests.builders import data_files, frame, hour, page, pages, row
 from tests.comparison import rows_of
@@ -150,3 +152,13 @@ def test_tasks_do_not_multiply_with_the_series_compacted(spark, store):
     assert rows_of(found) == rows_of(candles(spark, [0, 24])[KLINES])
     assert len(data_files(store.root)) == len(SYMBOLS)
     assert max(sizes) <= few_tasks(spark)
+
+
+def test_a_cluster_lists_a_published_table_without_a_task_per_folder(spark, store, monkeypatch):
+    store.replace(candles(spark, [0], symbols=SYMBOLS[:300]))
+    analyst = spark.newSession()
+    with temporary_database(analyst) as database, stage_sizes(spark) as sizes:
+        monkeypatch.setattr(session, "is_local", lambda _spark: False)
+        MarketStore(analyst, store.root, [KLINES]).declare(database)
+        assert analyst.table(f"{database}.klines").count() == 300
+    assert max(sizes) <= 2 * few_tasks(spark)
