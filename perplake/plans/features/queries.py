@@ -7,6 +7,7 @@ from perplake.folders import materialize, scratch_path
 from perplake.functions.times import DAY_MS, epoch_ms
 from perplake.plans.features import history, matrix, periods, serving, view
 from perplake.plans.ingest.loader import decode_batch
+from perplake.session import packing_small_files
 from perplake.sources.catalog import temporary_database
 from perplake.sources.data_folder import DataFolder
 
@@ -39,7 +40,7 @@ def feature_matrix_view(
 ) -> DataFrame:
     """Store the tables, publish them with the matrix view, and query a time range in SQL."""
     store = DataFolder(spark, data_dir).working_store(cursors=False)
-    with temporary_database(spark) as database:
+    with temporary_database(spark) as database, packing_small_files(spark):
         view.publish(spark, store.root, database, stored_matrix=False)
         return materialize(view.query_view(spark, database, start_ms, end_ms))
 

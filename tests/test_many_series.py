@@ -162,3 +162,16 @@ def test_a_cluster_lists_a_published_table_without_a_task_per_folder(spark, stor
         MarketStore(analyst, store.root, [KLINES]).declare(database)
         assert analyst.table(f"{database}.klines").count() == 300
     assert max(sizes) <= 2 * few_tasks(spark)
+
+
+def test_small_files_are_packed_into_few_scan_tasks_for_the_length_of_a_block(spark, store):
+    store.replace(candles(spark, [0]))
+    analyst = MarketStore(spark.newSession(), store.root, [KLINES])
+
+    def scan_tasks():
+        return analyst.read(KLINES).rdd.getNumPartitions()
+
+    usual = scan_tasks()
+    with session.packing_small_files(analyst.spark):
+        assert scan_tasks() <= few_tasks(spark)
+    assert scan_tasks() == usual >= len(SYMBOLS) // 32
