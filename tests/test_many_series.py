@@ -175,3 +175,12 @@ def test_small_files_are_packed_into_few_scan_tasks_for_the_length_of_a_block(sp
     with session.packing_small_files(analyst.spark):
         assert scan_tasks() <= few_tasks(spark)
     assert scan_tasks() == usual >= len(SYMBOLS) // 32
+
+
+def test_whole_series_are_replaced_inside_tasks(spark, store):
+    symbols = SYMBOLS[:10]
+    store.replace(candles(spark, [-1, 0], symbols=symbols))
+    new = candles(spark, [1], 2.0, symbols)
+    store.replace(new)
+    assert rows_of(store.tables()[KLINES].select(*KLINES.columns)) == rows_of(new[KLINES])
+    assert writers(data_files(store.root)) == {"parquet-cpp-arrow"}
