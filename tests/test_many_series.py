@@ -184,3 +184,23 @@ def test_whole_series_are_replaced_inside_tasks(spark, store):
     store.replace(new)
     assert rows_of(store.tables()[KLINES].select(*KLINES.columns)) == rows_of(new[KLINES])
     assert writers(data_files(store.root)) == {"parquet-cpp-arrow"}
+
+
+def test_writing_tasks_do_not_multiply_with_the_shuffle_partitions(spark, store):
+    wide = spark.newSession()
+    wide.conf.set("spark.sql.shuffle.partitions", 10 * few_tasks(spark))
+    rows = candles(wide, [0], symbols=SYMBOLS[:50])
+    with stage_sizes(spark) as sizes:
+        MarketStore(wide, store.root, [KLINES]).replace(rows)
+    assert rows_of(store.read(KLINES).select(*KLINES.columns)) == rows_of(rows[KLINES])
+    assert max(sizes) <= few_tasks(spark)
+
+
+def test_a_listing_of_main_values_decodes_no_other_value(spark, store):
+    store.replace(candles(spark, [0], 2.0, symbols=["A"]))
+    (path,) = data_files(store.root)
+    footer, content = pq.read_metadata(path), path.read_bytes()
+    start = footer.row_group(0).column(footer.schema.names.index("high")).data_page_offset
+    # Made-up damage to one column.
+    path.write_bytes(content[:start] + bytes(8) + content[start + 8 :])
+    assert rows_of(store.main_values("page_id")) == [("klines", "A", "1h", hour(0), 2.0, None)]
