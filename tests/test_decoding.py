@@ -1,10 +1,13 @@
 """How much work it takes to turn replies into rows. The replies are made up."""
 
-from perplake.feeds import KLINES
+from pyspark.sql import functions as F
+
+from perplake.feeds import FUNDING, KLINES
+from perplake.functions import payloads
 from perplake.operators.latest import keep_last
 from perplake.plans.ingest import loader
 from perplake.sources.replies import ARRIVAL, typed_rows
-from tests.builders import hour, page, pages
+from tests.builders import frame, hour, page, pages
 from tests.comparison import rows_of
 
 
@@ -17,3 +20,16 @@ def test_the_last_arrivals_are_found_without_shuffling_a_record(spark, capsys):
     assert "Exchange" not in after_decoding
     closes = typed_rows(kept, KLINES).select("open_time", "close")
     assert rows_of(closes) == [(hour(0), 1.0), (hour(1), 2.0)]
+
+
+def test_an_ordinary_body_is_not_parsed_for_hidden_members(spark, monkeypatch):
+    monkeypatch.setattr(payloads, "_is_alone", lambda text: F.raise_error(F.col(text)).isNull())
+    landed = pages(spark, *[page("A", {0: 1.0, 1: 1.0}, feed) for feed in (KLINES, FUNDING)])
+    assert rows_of(landed.select(payloads.json_array_size("body"))) == [(2,), (2,)]
+
+
+def test_nothing_hides_behind_an_array(spark):
+    tails = [',"a":1', ' \n,\t"a":[2]', ",'a':1", ",a:1", ",[2]", "[2]", "]", "}", ",", " x"]
+    sizes = {f"[1]{tail}": None for tail in tails} | {'[[1],"a"]': 2, " [1] \n": 1}
+    texts = frame(spark, "text string", [(text,) for text in sizes])
+    assert dict(texts.select("text", payloads.json_array_size("text")).collect()) == sizes
