@@ -223,3 +223,14 @@ def test_a_cluster_must_name_its_shared_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(ValueError, match="spark.checkpoint.dir"):
         folders.Scratch(SimpleNamespace(sparkContext=context, conf={}))
+
+
+def test_one_inspection_of_a_series_holds_for_all_its_years(spark, store):
+    (old,) = [path for path in data_files(store.root, "007") if "year=2023" in path.parts]
+    # Made-up damage to the rows alone, which only reading them would show.
+    old.write_bytes(b"PAR1" + bytes(60) + old.read_bytes()[64:])
+    before = data_files(store.root, "007")
+    new = [("007", hour(-1), 2.0), ("007", hour(3), 2.0), ("7", hour(2), 2.0)]
+    assert rows_of(store.upsert(candles(spark, new)).select("symbol")) == [("007",)]
+    assert data_files(store.root, "007") == before
+    assert len(data_files(store.root, "7")) == 2
