@@ -19,7 +19,7 @@ from perplake.feeds import (
 )
 from perplake.folders import materialize, scratch_path
 from perplake.functions.times import DAY_MS, epoch_ms
-from perplake.operators.frames import join_null_safe, main_values, stack_tables
+from perplake.operators.frames import join_null_safe, stack_tables
 from perplake.plans.ingest import collection, drill, history, loader, planning, repair, reports
 from perplake.session import task_count
 from perplake.sources import replies
@@ -102,7 +102,7 @@ def cold_start_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
     folder = DataFolder(spark, data_dir)
     store = folder.empty_store()
     loader.load(store, folder.pages())
-    return planning.with_cursor(main_values(store.tables()), store.cursors())
+    return planning.with_cursor(store.main_values(), store.cursors())
 
 
 def late_data_replay(spark: SparkSession, data_dir: str, *, lookback_ms: int = DAY_MS) -> DataFrame:

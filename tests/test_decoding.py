@@ -33,3 +33,12 @@ def test_nothing_hides_behind_an_array(spark):
     sizes = {f"[1]{tail}": None for tail in tails} | {'[[1],"a"]': 2, " [1] \n": 1}
     texts = frame(spark, "text string", [(text,) for text in sizes])
     assert dict(texts.select("text", payloads.json_array_size("text")).collect()) == sizes
+
+
+def test_a_batch_parses_its_numbers_once_however_often_it_is_read(spark, capsys):
+    landed = pages(spark, page("A", {0: 1.5}), page("A", {0: 2.5}, FUNDING))
+    tables = loader.decode_batch(landed, [KLINES, FUNDING], None).tables()
+    tables[KLINES].explain()
+    assert "RLIKE" not in capsys.readouterr().out
+    assert rows_of(tables[KLINES].select("close", "num_trades")) == [(1.5, 3)]
+    assert rows_of(tables[FUNDING].select(*FUNDING.columns)) == [("A", hour(0), 2.5, 2.5)]
