@@ -204,3 +204,12 @@ def test_a_listing_of_main_values_decodes_no_other_value(spark, store):
     # Made-up damage to one column.
     path.write_bytes(content[:start] + bytes(8) + content[start + 8 :])
     assert rows_of(store.main_values("page_id")) == [("klines", "A", "1h", hour(0), 2.0, None)]
+
+
+def test_declaring_a_table_starts_no_job_to_size_its_folders(spark, store):
+    store.replace(candles(spark, [0], symbols=SYMBOLS[:50]))
+    with temporary_database(spark) as database:
+        with stage_sizes(spark) as sizes:
+            store.declare(database)
+        assert spark.table(f"{database}.klines").count() == 50
+    assert not sizes
