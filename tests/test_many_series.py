@@ -8,11 +8,12 @@ import pyarrow.parquet as pq
 import pytest
 
 from perplake import session
-from perplake.feeds import KLINES
+from perplake.feeds import CANDLE_FEEDS, KLINES
 from perplake.plans.ingest.history import apply_runs
 from perplake.sources import small_files, table
 from perplake.sources.catalog import temporary_database
 from perplake.sources.store import MarketStore
+from perplake.streaming.queries import stream_basis
 from tests.builders import data_files, frame, hour, page, pages, row
 from tests.comparison import rows_of
 
@@ -213,3 +214,13 @@ def test_declaring_a_table_starts_no_job_to_size_its_folders(spark, store):
             store.declare(database)
         assert spark.table(f"{database}.klines").count() == 50
     assert not sizes
+
+
+def test_tasks_do_not_multiply_with_the_series_of_a_published_basis(spark, tmp_path):
+    landed = [page(symbol, {0: 1.0}, feed) for symbol in SYMBOLS for feed in CANDLE_FEEDS]
+    pages(spark, *landed).write.parquet(f"{tmp_path}/api_pages.parquet")
+    basis = stream_basis(spark, str(tmp_path))
+    with stage_sizes(spark) as sizes:
+        found = rows_of(basis)
+    assert sorted(found) == [(symbol, "1h", hour(0), 1.0, 1.0, 0.0) for symbol in sorted(SYMBOLS)]
+    assert max(sizes) <= few_tasks(spark)
