@@ -61,7 +61,8 @@ def feature_matrix_refresh(
     served = serving.ServedMatrix(spark, scratch_path(spark, "feature_matrix"))
     served.build(tables)
     batch = decode_batch(folder.pages(), FEEDS, folder.cursors(), lookback_ms=lookback_ms)
-    return served.refresh(batch.applied_to(tables), materialize(serving.stale_from(batch.records)))
+    stale = materialize(serving.stale_from(batch.records))
+    return served.refresh(batch.applied_to(serving.stale_rows(tables, stale)), stale)
 
 
 def latest_features(spark: SparkSession, data_dir: str) -> DataFrame:

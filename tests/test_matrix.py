@@ -2,14 +2,15 @@ import pytest
 from pyspark.sql import functions as F
 
 from perplake.feeds import FEEDS, FUNDING, INDEX_KLINES, KLINES, OPEN_INTEREST, PERIODIC_FEEDS
-from perplake.plans.features import matrix
+from perplake.operators.latest import upsert
+from perplake.plans.features import matrix, queries
 from perplake.plans.features.serving import ServedMatrix
 from perplake.plans.features.view import publish, query_range
 from perplake.plans.ingest.loader import store_rows
 from perplake.sources.catalog import unused_database_name
 from perplake.sources.data_folder import DataFolder
-from perplake.sources.store import MarketStore
-from tests.builders import data_files, frame, hour, row
+from perplake.sources.store import CURSOR_SCHEMA, MarketStore
+from tests.builders import data_files, frame, hour, page, pages, row
 from tests.comparison import rows_of
 
 # symbol, hour, close, index close, volume, bought by takers. Open interest lacks AAA's hour 16.
@@ -145,3 +146,22 @@ def test_a_refresh_merges_what_changed_and_touches_nothing_else(spark, tmp_path)
 
     assert served.refresh(completed, stale).isEmpty()
     assert data_files(tmp_path) == files
+
+
+def test_only_the_stale_rows_of_a_table_take_part_in_its_merge(spark, tmp_path, monkeypatch):
+    given = {feed.table: rows for feed, rows in worked_tables(spark).items()}
+    given["api_pages"] = pages(spark, page("AAA", {24: 7.0}))
+    given["series_cursors"] = frame(spark, CURSOR_SCHEMA, [("AAA", "1h", "klines", 0, 0, "")])
+    for name, rows in given.items():
+        rows.write.parquet(f"{tmp_path}/{name}.parquet")
+    merged = []
+
+    def watched(stored, *others):
+        merged.append(stored)
+        return upsert(stored, *others)
+
+    monkeypatch.setattr("perplake.plans.ingest.loader.upsert", watched)
+    changes = queries.feature_matrix_refresh(spark, str(tmp_path))
+    assert rows_of(changes.select("ts", "close", "change")) == [(hour(24), 7.0, "update")]
+    candles = merged[FEEDS.index(KLINES)].select("symbol", "open_time")
+    assert rows_of(candles) == [("AAA", hour(24)), ("AAA", hour(9000))]
