@@ -12,6 +12,7 @@ from perplake.feeds import CANDLE_FEEDS, KLINES
 from perplake.plans.ingest.history import apply_runs
 from perplake.sources import small_files, table
 from perplake.sources.catalog import temporary_database
+from perplake.sources.objects import OBJECT_SCHEMA, list_objects, write_objects
 from perplake.sources.store import MarketStore
 from perplake.streaming.queries import stream_basis
 from tests.builders import data_files, frame, hour, page, pages, row
@@ -224,3 +225,14 @@ def test_tasks_do_not_multiply_with_the_series_of_a_published_basis(spark, tmp_p
         found = rows_of(basis)
     assert sorted(found) == [(symbol, "1h", hour(0), 1.0, 1.0, 0.0) for symbol in sorted(SYMBOLS)]
     assert max(sizes) <= few_tasks(spark)
+
+
+def test_listing_tasks_do_not_multiply_with_the_shuffle_partitions(spark, tmp_path):
+    keys, root = sorted(f"lake/feed/S{number}/data.bin" for number in range(50)), f"{tmp_path}/old"
+    write_objects(frame(spark, OBJECT_SCHEMA, [(key, b"") for key in keys]), root)
+    wide = spark.newSession()
+    wide.conf.set("spark.sql.shuffle.partitions", 10 * few_tasks(spark))
+    with stage_sizes(spark) as sizes:
+        found = list_objects(wide, root, "lake", "*.bin").collect()
+    assert sorted(key for (key,) in found) == keys
+    assert max(sizes) <= few_tasks(spark)
